@@ -1,0 +1,117 @@
+"""Strictly typed access to JSON held as ``VARIANT``.
+
+Spark's casts are lenient: ``"12"``, ``12.5`` and ``true`` all become numbers. Here a value is read
+only as a type that its JSON kind fits. The expressions are SQL text, because a projection of a wide
+nested schema would otherwise take thousands of calls into the JVM to build.
+"""
+
+from __future__ import annotations
+
+import re
+from dataclasses import dataclass
+
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DecimalType,
+    FractionalType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+# JSON text up to and including the next number, outside any string, that ends in .0 or .00 etc.
+_UP_TO_WHOLE_FRACTION = r'\G((?:[^".]++|"(?:[^"\\]++|\\.)*+"|\.(?!0++(?![0-9eE])))*+\.0++)'
+_PLAIN_NAME = re.compile(r"\w+", re.ASCII)
+_SOURCE_NOTE = "JSON field: "
+
+
+def parse_json(text: str) -> str:
+    """SQL for the first JSON value in ``text``, null if it is malformed.
+
+    ``VARIANT`` drops trailing zeros, so ``12.0`` would come back as a whole number. Such numbers
+    get an exponent first, which keeps them fractions.
+    """
+    marked = f"regexp_replace({text}, r'{_UP_TO_WHOLE_FRACTION}', '$1e0')"
+    return f"try_parse_json(if(contains({text}, '.0'), {marked}, {text}))"
+
+
+def field_for(json_field: str, column: str, data_type: DataType) -> StructField:
+    """A column that is filled from ``json_field``. If the names differ, its comment says so."""
+    note = None if column == json_field else {"comment": _SOURCE_NOTE + json_field}
+    return StructField(column, data_type, True, note)
+
+
+def json_name(field: StructField) -> str:
+    """The JSON field that fills a column."""
+    note = field.metadata.get("comment", "")
+    return note.removeprefix(_SOURCE_NOTE) if note.startswith(_SOURCE_NOTE) else field.name
+
+
+def _literal(text: str) -> str:
+    """A string literal. Field names come from the data, so unusual ones never appear as SQL text."""
+    return f"'{text}'" if _PLAIN_NAME.fullmatch(text) else f"cast(X'{text.encode().hex()}' AS string)"
+
+
+@dataclass(frozen=True)
+class JsonValue:
+    """The value at ``path`` inside the ``VARIANT`` expression ``root``. Its methods return SQL."""
+
+    root: str
+    path: str = "$"
+
+    def member(self, name: str) -> JsonValue:
+        """A field of this object; case matters."""
+        if _PLAIN_NAME.fullmatch(name):
+            return JsonValue(self.root, f"{self.path}.{name}")
+        return JsonValue(f"try_element_at({self.cast('map<string, variant>')}, {_literal(name)})")
+
+    def cast(self, sql_type: str) -> str:
+        return f"try_variant_get({self.root}, '{self.path}', '{sql_type}')"
+
+    def _has_type(self, pattern: str) -> str:
+        return f"(schema_of_variant({self.cast('variant')}) RLIKE r'^(?:{pattern})')"
+
+    def is_object(self) -> str:
+        return f"({self.cast('struct<>')} IS NOT NULL)"
+
+    def is_integer(self) -> str:
+        """A number without point or exponent, also beyond 64 bits."""
+        return self._has_type(r"BIGINT|DECIMAL\(\d+,0\)")
+
+    def elements(self) -> str:
+        """The elements of an array; null for any other kind."""
+        return self.cast("array<variant>")
+
+    def field_names(self) -> str:
+        return f"map_keys({self.cast('map<string, struct<>>')})"
+
+    def only_string(self) -> str:
+        """The text of a string; null for any other kind."""
+        return f"if({self._has_type('STRING')}, {self.cast('string')}, NULL)"
+
+    def typed(self, data_type: DataType) -> str:
+        """The value as ``data_type``, null where it does not fit. A string takes any JSON text."""
+        match data_type:
+            case StringType() | ArrayType(elementType=StringType()):
+                return self.cast(data_type.simpleString())
+            case ArrayType():
+                return f"transform({self.elements()}, item -> {JsonValue('item').typed(data_type.elementType)})"
+            case StructType():
+                members = ", ".join(f"{_literal(field.name)}, {self.column(field)}" for field in data_type)
+                return f"if({self.is_object()}, named_struct({members}), NULL)"
+            case BooleanType():
+                fits = self._has_type("BOOLEAN")
+            case IntegralType() | DecimalType(scale=0):
+                fits = self.is_integer()
+            case FractionalType():
+                fits = self._has_type("BIGINT|DECIMAL|DOUBLE")
+            case _:
+                fits = self._has_type("STRING")
+        return f"if({fits}, {self.cast(data_type.simpleString())}, NULL)"
+
+    def column(self, field: StructField) -> str:
+        """The value that this object gives to a column."""
+        return self.member(json_name(field)).typed(field.dataType)

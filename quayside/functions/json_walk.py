@@ -1,0 +1,41 @@
+"""Visit every value of a JSON document. Nesting has no depth limit, which SQL cannot follow."""
+
+from __future__ import annotations
+
+import json
+from collections import Counter
+from collections.abc import Iterable
+
+_KINDS = {
+    type(None): "null",
+    bool: "boolean",
+    int: "integer",
+    float: "fraction",
+    str: "string",
+    list: "array",
+    dict: "object",
+}
+
+
+def count_values(sound_pieces: Iterable[str]) -> Counter[tuple[str, str]]:
+    """How often each (field path, kind) occurs in texts that start with records.
+
+    A path joins field names with dots and adds ``[]`` for elements, as in ``attachments[].name``.
+    """
+    decode = json.JSONDecoder().raw_decode
+    values = []
+    for piece in sound_pieces:
+        document, _ = decode(piece.lstrip())
+        for record in document if isinstance(document, list) else [document]:
+            values += record.items()
+
+    seen = []
+    while values:
+        path, value = values.pop()
+        kind = _KINDS[type(value)]
+        seen.append((path, kind))
+        if kind == "object":
+            values += [(f"{path}.{name}", member) for name, member in value.items()]
+        elif kind == "array":
+            values += [(f"{path}[]", element) for element in value]
+    return Counter(seen)
