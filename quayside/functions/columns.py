@@ -17,6 +17,11 @@ def first_code(otherwise: str | None = None, /, **conditions: Column) -> Column:
     return verdict.otherwise(otherwise)
 
 
+def quoted(name: str) -> str:
+    """A column name that may hold any character, dots included, as an identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def lookup(values: Mapping[str, object], key: Column | str) -> Column:
     """The value for ``key`` in a small mapping, such as one with an entry per table; null if it has none."""
     return F.try_element_at(F.map_from_arrays(F.lit(list(values)).cast("array<string>"), F.lit(list(values.values()))), key)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.functions.columns import quoted
 from quayside.functions.json_values import json_name
 from quayside.operators.evolution import EMPTY_OBJECT, payload
 from quayside.session import small_frame
@@ -43,8 +44,8 @@ def filled_values(warehouse: Warehouse, names: Iterable[str], known: StructType,
 def _fields(schema: StructType, known: StructType, path: str = "", parent: str = "") -> Iterator[tuple[str, Column]]:
     """Each JSON field's name, and whether its first column is filled."""
     for name, column in {json_name(column): column for column in reversed(schema.fields)}.items():
-        quoted = f"{parent}`{column.name.replace('`', '``')}`"
+        identifier = parent + quoted(column.name)
         if column.dataType != EMPTY_OBJECT:
-            yield path + name, F.isnotnull(quoted)
+            yield path + name, F.isnotnull(identifier)
         if name in known.names and isinstance(column.dataType, StructType):
-            yield from _fields(column.dataType, StructType(), f"{name}.", f"{quoted}.")
+            yield from _fields(column.dataType, StructType(), f"{name}.", f"{identifier}.")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from quayside.functions.columns import quoted
 from quayside.schemas import stacked
 from quayside.scratch import Scratch
 from quayside.session import small_frame
@@ -80,7 +81,6 @@ def added_columns(stored: DataType, wanted: DataType, path: str = "") -> Iterato
     elif isinstance(wanted, StructType):
         for field in wanted:
             if field.name in stored.names:
-                quoted = field.name.replace("`", "``")
-                yield from added_columns(stored[field.name].dataType, field.dataType, f"{path}`{quoted}`.")
+                yield from added_columns(stored[field.name].dataType, field.dataType, f"{path}{quoted(field.name)}.")
             else:
                 yield path + StructType([field]).toDDL()

@@ -92,7 +92,7 @@ def run_load_requests(world):
 
 
 def audit_batch(world):
-    for feed, *_, result in world.load_prefix_feeds() + world.load_manifest_feeds():
+    for feed, result in world.load_prefix_feeds():
         if result.outcome == "LOADED":
             yield feed.table, *result[1:], result.n_rows
 
@@ -130,6 +130,15 @@ def stream_ingest_manifests(world):
         yield *batch, rows[0]["_manifest_key"], _n_distinct(rows, "_source_file"), len(rows), _n_corrupt(rows)
 
 
+def stream_batch_readiness(world):
+    for manifest in world.manifests.values():
+        times = [world.objects[key]["last_modified"] for key in manifest.keys if key in world.objects]
+        if manifest.status == "COMPLETE" and manifest.keys:
+            n_late = sum(landed_at > manifest.last_modified for landed_at in times)
+            ready_at = max(manifest.last_modified, *times) if len(times) == len(manifest.keys) else None
+            yield manifest.key, len(manifest.keys), len(times), n_late, ready_at
+
+
 def ingest_evolving_schema(world):
     def fits(kind, column):
         widens = column == "string" and kind not in ("array", "object") or (kind, column) == ("integer", "fraction")
