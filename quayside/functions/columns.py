@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def first_code(otherwise: str | None = None, /, **conditions: Column) -> Column:
-    """The name of the first condition that is true, else ``otherwise``. Null counts as false."""
-    (code, condition), *rest = conditions.items()
-    verdict = F.when(condition, code)
-    for code, condition in rest:
-        verdict = verdict.when(condition, code)
+def first_code(otherwise: str | None = None, /, **conditions: Column | str) -> Column:
+    """The name of the first true condition, given as a column or as SQL, else ``otherwise``. Null counts as false."""
+    verdict = None
+    for code, condition in conditions.items():
+        holds = F.expr(condition) if isinstance(condition, str) else condition
+        verdict = F.when(holds, code) if verdict is None else verdict.when(holds, code)
     return verdict.otherwise(otherwise)
 
 
@@ -24,7 +24,8 @@ def quoted(name: str) -> str:
 
 def lookup(values: Mapping[str, object], key: Column | str) -> Column:
     """The value for ``key`` in a small mapping, such as one with an entry per table; null if it has none."""
-    return F.try_element_at(F.map_from_arrays(F.lit(list(values)).cast("array<string>"), F.lit(list(values.values()))), key)
+    keys = F.lit(list(values)).cast("array<string>")
+    return F.try_element_at(F.map_from_arrays(keys, F.lit(list(values.values()))), key)
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -17,17 +17,23 @@ _KINDS = {
 }
 
 
-def count_values(sound_pieces: Iterable[str]) -> Counter[tuple[str, str]]:
-    """How often each (field path, kind) occurs in texts that start with records.
+def count_values(pieces: Iterable[str]) -> Counter[tuple[str, str]]:
+    """How often each (field path, kind) occurs in the sound records of a file's pieces.
 
     A path joins field names with dots and adds ``[]`` for elements, as in ``attachments[].name``.
     """
-    decode = json.JSONDecoder().raw_decode
+    # With int as the reader of NaN and Infinity, those words are errors, as they are in JSON.
+    decode = json.JSONDecoder(parse_constant=int).raw_decode
     values = []
-    for piece in sound_pieces:
-        document, _ = decode(piece.lstrip())
-        for record in document if isinstance(document, list) else [document]:
-            values += record.items()
+    for piece in pieces:
+        try:
+            document, _ = decode(piece.lstrip(" \t\r\n") or "[]")
+        except (ValueError, RecursionError):
+            continue
+        records = document if isinstance(document, list) else [document]
+        if all(isinstance(record, dict) for record in records):
+            for record in records:
+                values += record.items()
 
     seen = []
     while values:

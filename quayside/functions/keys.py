@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 _IDENTIFIER = "[A-Za-z_][A-Za-z0-9_]*"
 TABLE_NAME = rf"{_IDENTIFIER}\.{_IDENTIFIER}\.{_IDENTIFIER}"
 
+# SQL for whether the name in ``object_key`` starts with _ or a dot, which marks a file that holds no data.
+IS_HIDDEN = "(left(substring_index(object_key, '/', -1), 1) IN ('_', '.'))"
+
 
 def is_table_name(name: Column | str) -> Column:
     return F.rlike(name, F.lit(rf"\A{TABLE_NAME}\z"))
@@ -19,11 +22,6 @@ def is_json(key: Column | str) -> Column:
     return F.substring(key, -5, 5).rlike(r"(?i)\.json")
 
 
-def is_hidden(key: Column | str) -> Column:
-    """Whether the file name starts with ``_`` or ``.``, which marks a file that holds no data."""
-    return F.substring(F.substring_index(key, "/", -1), 1, 1).isin("_", ".")
-
-
 def without_leading_slashes(key: Column | str) -> Column:
     return F.ltrim(key, F.lit("/"))
 

@@ -10,7 +10,7 @@ from quayside.operators.records import parse_files
 _FIELD_TERMS = r"""array_prepend(
     transform(regexp_extract_all(coalesce(field.value, ''), r'\p{L}{2,}', 0), word -> concat(field.key, '=', word)),
     field.key)"""
-_FIELDS = f"flatten(transform(records, item -> map_entries({JsonValue('item').cast('map<string, string>')})))"
+_FIELDS = f"flatten(transform(array_compact(records.record), item -> map_entries({JsonValue('item').cast('map<string, string>')})))"
 
 
 def with_terms(files: DataFrame) -> DataFrame:

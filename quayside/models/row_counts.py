@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import lookup
-from quayside.functions.keys import is_hidden
+from quayside.functions.keys import IS_HIDDEN
 from quayside.operators.batches import FILE
 
 # Used only while no file at all has been loaded.
@@ -42,4 +42,4 @@ class RowCountModel:
         """Add ``predicted_rows`` to feed files. Hidden files have none."""
         width = F.coalesce(lookup(self.bytes_per_row, "target_table"), F.lit(self.overall))
         estimate = F.rint(F.greatest("size_bytes", F.lit(0)) / width)
-        return files.withColumn("predicted_rows", F.when(is_hidden("object_key"), 0.0).otherwise(estimate))
+        return files.withColumn("predicted_rows", F.when(F.expr(IS_HIDDEN), 0.0).otherwise(estimate))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import first_code
 from quayside.operators.integrity import verify_manifests
+from quayside.operators.joins import join_per_key
 from quayside.operators.manifests import OK, explode_entries
 from quayside.operators.prefixes import fingerprint_listings, prefix_batch_id
 from quayside.scratch import materialize
@@ -41,10 +42,16 @@ def skip_loaded_files(files: DataFrame, rows: DataFrame) -> DataFrame:
     return files.join(rows.select(*FILE).distinct(), FILE, "left_anti")
 
 
+def mark_loaded_files(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add ``is_loaded``: whether :func:`skip_loaded_files` would skip the file."""
+    loaded = rows.select(*FILE).distinct().selectExpr("*", "true AS is_loaded")
+    return files.join(loaded, FILE, "left").fillna({"is_loaded": False})
+
+
 def mark_loaded_batches(batches: DataFrame, rows: DataFrame) -> DataFrame:
     """Add ``already_loaded`` and ``loaded_at`` to rows with a ``target_table`` and a ``batch_id``."""
-    marked = batches.join(batch_loads(rows), ["target_table", "batch_id"], "left")
-    return marked.withColumn("already_loaded", F.isnotnull("loaded_at"))
+    marked = join_per_key(batches, batch_loads(rows), ["target_table", "batch_id"], "left")
+    return marked.selectExpr("*", "loaded_at IS NOT NULL AS already_loaded")
 
 
 def resolve_manifests(parsed: DataFrame, store: LandingStore) -> DataFrame:
@@ -62,5 +69,5 @@ def resolve_prefixes(prefixes: DataFrame, store: LandingStore) -> DataFrame:
         "prefix",
         F.coalesce("n_files", F.lit(0)).alias("n_files"),
         prefix_batch_id("prefix", "fingerprint").alias("batch_id"),
-        first_code(OK, NOT_FOUND=F.isnull("fingerprint")).alias("code"),
+        first_code(OK, NOT_FOUND="fingerprint IS NULL").alias("code"),
     )

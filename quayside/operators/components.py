@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import join_per_key
 from quayside.scratch import Scratch
 
 # A task shortens the chains among this many of its links at a time, which bounds its memory.
@@ -29,7 +30,8 @@ def smallest_connected(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK)
     scratch = Scratch(links.sparkSession)
     shorten = partial(_shorten_chains, links_per_chunk=links_per_chunk)
     while True:
-        links = scratch.keep(links.select("node", "parent").distinct().mapInArrow(shorten, "node string, parent string"))
+        links = links.select("node", "parent").distinct()
+        links = scratch.keep(links.mapInArrow(shorten, "node string, parent string"))
         if _are_stars(links):
             return links
         links = _small_star(_large_star(links))
@@ -44,15 +46,16 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's children over to its smallest parent."""
-    smallest = links.groupBy(F.col("node").alias("via")).agg(F.min("parent").alias("grandparent"))
-    joined = links.join(smallest, F.col("parent") == F.col("via"), "left")
+    smallest = links.groupBy("node").agg(F.min("parent").alias("grandparent")).withColumnRenamed("node", "parent")
+    joined = join_per_key(links, smallest, ["parent"], "left")
     return joined.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its other parents, to its smallest parent."""
     smallest = links.groupBy("node").agg(F.min("parent").alias("smallest"))
-    return links.join(smallest, "node").selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent")
+    joined = join_per_key(links, smallest, ["node"])
+    return joined.selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent")
 
 
 def _shorten_chains(batches: Iterator[pa.RecordBatch], links_per_chunk: int) -> Iterator[pa.RecordBatch]:

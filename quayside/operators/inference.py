@@ -19,8 +19,11 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from quayside.operators.records import explode_records
 from quayside.session import settings
 
+# What a corrupt record adds to a schema.
+_CORRUPT = """parse_json('{"_corrupt_record": ""}')"""
 _OBJECT_OR_QUOTED_NAME = re.compile(r"(`[^`]*`)|\bOBJECT<")
 
 
@@ -33,12 +36,7 @@ def infer_schemas(parsed: DataFrame, batch: Sequence[str]) -> dict[tuple, Struct
 
     Tasks merge the schemas of their own records first, and one schema per group is collected.
     """
-    corrupt_marker = """if(array_size(corrupt) > 0, array(parse_json('{"_corrupt_record": ""}')), array())"""
-    shapes = (
-        parsed.selectExpr(*batch, f"explode(concat(records, {corrupt_marker})) AS record")
-        .groupBy(*batch)
-        .agg(F.schema_of_variant_agg("record"))
-    )
+    shapes = explode_records(parsed).groupBy(*batch).agg(F.expr(f"schema_of_variant_agg(coalesce(record, {_CORRUPT}))"))
     # Without this, Spark would merge fields whose names differ only in case.
     with settings(parsed.sparkSession, {"spark.sql.caseSensitive": "true"}):
         return {tuple(group): _parse_shape(shape) for *group, shape in shapes.collect()}

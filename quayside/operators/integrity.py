@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import first_code
+from quayside.operators.joins import join_per_key
 from quayside.operators.manifests import (
     distinct_keys,
     document_fault,
@@ -17,23 +18,29 @@ from quayside.operators.manifests import (
 from quayside.scratch import materialize
 from quayside.sources.store import LandingStore
 
+# An entry's first failure, as a struct that sorts by phase and then by the entry's place.
+_RANKED_FAILURE = """cast(
+    CASE
+        WHEN document_fault IS NOT NULL THEN struct(1, NULL AS pos, NULL AS object_key, document_fault AS code)
+        WHEN key_fault IS NOT NULL THEN struct(2, pos, object_key, key_fault AS code)
+        WHEN uniqueness_fault IS NOT NULL THEN struct(3, NULL AS pos, NULL AS object_key, uniqueness_fault AS code)
+        WHEN object_fault IS NOT NULL THEN struct(4, pos, object_key, object_fault AS code)
+    END AS struct<phase: int, pos: int, object_key: string, code: string>)"""
+
 
 def _content_fault() -> Column:
     return first_code(
-        MISSING_OBJECT=F.isnull("actual_size"),
-        SIZE_MISMATCH=F.col("actual_size") != F.col("size_bytes"),
-        SHA256_MISMATCH=~F.col("actual_sha256").eqNullSafe(F.col("sha256")),
+        MISSING_OBJECT="actual_size IS NULL",
+        SIZE_MISMATCH="actual_size != size_bytes",
+        SHA256_MISMATCH="actual_sha256 IS DISTINCT FROM sha256",
     )
 
 
 def missing_objects(entries: DataFrame, objects: DataFrame) -> DataFrame:
     """Every key that a manifest names and the store lacks, with its first place in the manifest."""
-    return (
-        entries.where("object_key IS NOT NULL")
-        .join(objects.select("object_key"), "object_key", "left_anti")
-        .groupBy("manifest_key", "object_key")
-        .agg(F.min("pos").alias("first_pos"))
-    )
+    named = entries.where("object_key IS NOT NULL")
+    missing = join_per_key(named, objects.select("object_key"), ["object_key"], "left_anti")
+    return missing.groupBy("manifest_key", "object_key").agg(F.min("pos").alias("first_pos"))
 
 
 def check_sizes(entries: DataFrame, objects: DataFrame) -> DataFrame:
@@ -43,7 +50,7 @@ def check_sizes(entries: DataFrame, objects: DataFrame) -> DataFrame:
         entries.where("size_bytes IS NOT NULL")
         .join(stored, "object_key")
         .selectExpr("manifest_key", "pos", "object_key", "size_bytes AS expected_size", "actual_size")
-        .withColumn("code", first_code("OK", SIZE_MISMATCH=F.col("actual_size") != F.col("expected_size")))
+        .withColumn("code", first_code("OK", SIZE_MISMATCH="actual_size != expected_size"))
     )
 
 
@@ -58,10 +65,9 @@ def check_checksums(entries: DataFrame, objects: DataFrame, store: LandingStore)
     digests = store.with_bodies(right_size.select("object_key").distinct()).select(
         "object_key", F.sha2("body", 256).alias("actual_sha256")
     )
-    differs = F.col("actual_sha256") != F.col("expected_sha256")
-    return right_size.join(digests, "object_key").select(
-        *right_size.columns, "actual_sha256", first_code("OK", SHA256_MISMATCH=differs).alias("code")
-    )
+    code = first_code("OK", SHA256_MISMATCH="actual_sha256 != expected_sha256")
+    compared = join_per_key(right_size, digests, ["object_key"])
+    return compared.select(*right_size.columns, "actual_sha256", code.alias("code"))
 
 
 def verify_payloads(entries: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -80,31 +86,22 @@ def verify_manifests(parsed: DataFrame, store: LandingStore) -> DataFrame:
     """One all-or-nothing verdict per parsed manifest: ``code`` is ``OK`` or its first failure.
 
     Failures rank by phase (document, keys, uniqueness, objects), then by the entry's place.
-    ``pos`` and ``object_key`` name the failing entry, if one entry is to blame. ``complete_at`` is
-    when the last of the manifest's objects was uploaded.
+    ``pos`` and ``object_key`` name the failing entry, if one entry is to blame. The manifest keeps
+    its ``last_modified`` and ``batch_id``, and gains ``n_entries`` and ``complete_at``, the time at
+    which the last of its objects was uploaded.
     """
     declared = explode_entries(parsed.where(document_fault().isNull())).select("object_key", "size_bytes").dropna()
-    judged = parsed.select(
-        "manifest_key",
-        "entries",
-        document_fault().alias("document_fault"),
-        first_code(DUPLICATE_KEY=F.array_size(distinct_keys()) < F.array_size("entries")).alias("uniqueness_fault"),
-    )
-    failure = F.coalesce(
-        _failure(1, F.col("document_fault"), of_entry=False),
-        _failure(2, key_fault(), of_entry=True),
-        _failure(3, F.col("uniqueness_fault"), of_entry=False),
-        _failure(4, F.coalesce(metadata_fault(), _content_fault()), of_entry=True),
+    judged = parsed.withColumns(
+        {
+            "n_entries": F.expr("bigint(array_size(entries))"),
+            "document_fault": document_fault(),
+            "uniqueness_fault": first_code(DUPLICATE_KEY=F.array_size(distinct_keys()) < F.array_size("entries")),
+        }
     )
+    entries = join_per_key(explode_entries(judged, keep_empty=True), store.inspect(declared), ["object_key"], "left")
     return (
-        explode_entries(judged, keep_empty=True)
-        .join(store.inspect(declared), "object_key", "left")
-        .groupBy("manifest_key")
-        .agg(F.min(failure).alias("failure"), F.max("uploaded_at").alias("complete_at"))
-        .select("manifest_key", or_ok("failure.code").alias("code"), "failure.pos", "failure.object_key", "complete_at")
+        entries.withColumns({"key_fault": key_fault(), "object_fault": F.coalesce(metadata_fault(), _content_fault())})
+        .groupBy("manifest_key", "last_modified", "batch_id", "n_entries")
+        .agg(F.expr(f"min({_RANKED_FAILURE}) AS failure"), F.max("uploaded_at").alias("complete_at"))
+        .selectExpr("* EXCEPT (failure)", "coalesce(failure.code, 'OK') AS code", "failure.pos", "failure.object_key")
     )
-
-
-def _failure(phase: int, code: Column, *, of_entry: bool) -> Column:
-    entry = [F.when(F.lit(of_entry), F.col(name)).alias(name) for name in ("pos", "object_key")]
-    return F.when(code.isNotNull(), F.struct(F.lit(phase).alias("phase"), *entry, code.alias("code")))

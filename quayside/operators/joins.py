@@ -1,7 +1,9 @@
-"""Joining narrow rows, such as keys, to rows that hold whole files."""
+"""Joins that stay balanced when one key is hot, or when one side holds whole files."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +11,26 @@ MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
 
 
+def join_per_key(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which very many may share a key, to a ``summary`` with one row per key.
+
+    Adaptive execution splits a hot key over many tasks, but only if both sides come straight from
+    a shuffle and nothing above relies on their partitioning. An aggregate on the join key prevents
+    that. Adding the key's hash to the join gives it shuffles of its own, and a cheap first sort column.
+    """
+    key_hash = f"hash({', '.join(key)}) AS _key_hash"
+    joined = rows.selectExpr("*", key_hash).join(summary.selectExpr("*", key_hash), ["_key_hash", *key], how)
+    return joined.drop("_key_hash")
+
+
 def bytes_in_memory(rows: DataFrame) -> Column:
     """An aggregate that measures about how much memory a hash table of ``rows`` takes."""
-    text = F.concat_ws(" " * 8, *(F.col(name).cast("string") for name in rows.columns))
-    return F.coalesce(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES), F.lit(0))
+    widths = " + ".join(f"8 + zeroifnull(octet_length(string({name})))" for name in rows.columns)
+    return F.expr(f"zeroifnull(sum({_ROW_OVERHEAD_BYTES} + {widths}))")
 
 
 def as_narrow_side(rows: DataFrame, measured_bytes: int, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Broadcast ``rows`` if they are within the limit, so that the files stay where they are.
+    """Broadcast ``rows`` if they are within the limit, so that the files they meet stay where they are.
 
     Beyond it both sides are shuffled, and ``rows`` are hashed so that the files need no sort.
     """

@@ -86,23 +86,23 @@ def distinct_keys() -> Column:
 def document_fault() -> Column:
     """Why a parsed manifest as a whole cannot be loaded; null if it can."""
     return first_code(
-        MALFORMED_MANIFEST=~F.col("readable"),
-        NOT_COMPLETE=~F.col("status").eqNullSafe(COMPLETE),
-        NO_FILES=F.array_size("entries") == 0,
+        MALFORMED_MANIFEST="NOT readable",
+        NOT_COMPLETE=f"status IS DISTINCT FROM '{COMPLETE}'",
+        NO_FILES="array_size(entries) = 0",
     )
 
 
 def key_fault() -> Column:
     """What is wrong with an entry's key; null if nothing."""
-    return first_code(INVALID_KEY=F.isnull("object_key"), NOT_JSON=~is_json("object_key"))
+    return first_code(INVALID_KEY="object_key IS NULL", NOT_JSON=~is_json("object_key"))
 
 
 def metadata_fault() -> Column:
     """What is wrong with an entry's declared size or digest; null if nothing."""
     return first_code(
-        ENTRY_NOT_OBJECT=~F.col("is_object"),
-        INVALID_SIZE_METADATA=F.isnull("size_bytes"),
-        INVALID_SHA256_METADATA=F.isnull("sha256"),
+        ENTRY_NOT_OBJECT="NOT is_object",
+        INVALID_SIZE_METADATA="size_bytes IS NULL",
+        INVALID_SHA256_METADATA="sha256 IS NULL",
     )
 
 

@@ -4,6 +4,8 @@ A file's *pieces* are its lines or, in the multiline layout, its whole text. A p
 with an object, or with an array of only objects, gives one *sound* record per object; what follows
 that value is ignored. A blank piece gives nothing. Any other piece is one *corrupt* record, kept
 as text. Hidden files have no records.
+
+All functions take files with ``object_key``, ``body`` and ``multiline``.
 """
 
 from __future__ import annotations
@@ -14,59 +16,57 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.columns import with_costly_column
 from quayside.functions.json_values import JsonValue, parse_json
-from quayside.functions.keys import is_hidden
+from quayside.functions.keys import IS_HIDDEN
 from quayside.session import accept_repeated_json_names
 
 RECORD = JsonValue("record")
 
 # UTF-8 without its byte order mark; bad bytes become U+FFFD.
 _TEXT = "make_valid_utf8(cast(if(startswith(body, X'EFBBBF'), substring(body, 4), body) AS string))"
-# Lines end in LF, CRLF or CR. The empty line that this makes out of CRLF is blank, so it is dropped.
-_PIECES = f"if(multiline, array({_TEXT}), split(replace({_TEXT}, char(13), char(10)), char(10)))"
-_OPENING = "left(trim(LEADING concat(' ', char(9), char(10), char(13)) FROM piece), 1)"
+# Lines end in LF, CRLF or CR. The empty line that this makes out of CRLF is blank, so it gives nothing.
+PIECES = f"""
+    CASE
+        WHEN {IS_HIDDEN} THEN array()
+        WHEN multiline THEN array({_TEXT})
+        ELSE split(replace({_TEXT}, char(13), char(10)), char(10))
+    END"""
+# A piece's objects, or a single null if it is corrupt. The outer transform only names the elements.
 _OBJECTS = f"""
-    CASE {_OPENING}
+    CASE left(trim(LEADING concat(' ', char(9), char(10), char(13)) FROM piece), 1)
         WHEN '{{' THEN array({parse_json("piece")})
         WHEN '[' THEN transform(
-            {JsonValue(parse_json("piece")).elements()}, item -> if({JsonValue("item").is_object()}, item, NULL))
+            array({JsonValue(parse_json("piece")).elements()}),
+            items -> if(forall(items, item -> {JsonValue("item").is_object()}), items, array(NULL)))[0]
         WHEN '' THEN array()
+        ELSE array(NULL)
     END"""
-_IS_SOUND = "coalesce(forall(piece.objects, item -> item IS NOT NULL), false)"
+_RECORDS = f"""flatten(transform({PIECES}, piece -> transform(
+    {_OBJECTS}, record -> named_struct('record', record, '_corrupt_record', if(record IS NULL, piece, NULL)))))"""
+
+
+def read_records(files: DataFrame) -> DataFrame:
+    """One row per record: a sound one has the variant ``record``, a corrupt one the text ``_corrupt_record``."""
+    accept_repeated_json_names(files.sparkSession)
+    return files.selectExpr("* EXCEPT (body)", f"inline({_RECORDS})")
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Replace the ``body`` of each file by what it holds in the layout named by ``multiline``.
+    """One row per file, with the array ``records`` in place of its body and the counts of those records.
 
-    Adds ``records`` (the sound ones, as variants), ``corrupt`` (texts), their counts ``n_sound``,
-    ``n_corrupt`` and ``n_records``, and ``sound_pieces`` (the raw text behind ``records``).
-    Columns that the caller does not select are never computed.
+    The counts are ``n_sound``, ``n_corrupt`` and their sum ``n_records``.
     """
     accept_repeated_json_names(files.sparkSession)
-    pieces = F.expr(f"transform({_PIECES}, piece -> named_struct('text', piece, 'objects', {_OBJECTS}))")
-    return (
-        with_costly_column(files, "_pieces", F.when(is_hidden("object_key"), F.array()).otherwise(pieces))
-        .selectExpr(
-            "* EXCEPT (body, _pieces)",
-            f"flatten(filter(_pieces, piece -> {_IS_SOUND}).objects) AS records",
-            f"filter(_pieces, piece -> NOT {_IS_SOUND}).text AS corrupt",
-            f"filter(_pieces, piece -> {_IS_SOUND} AND array_size(piece.objects) > 0).text AS sound_pieces",
-        )
-        .selectExpr("*", "bigint(array_size(records)) AS n_sound", "bigint(array_size(corrupt)) AS n_corrupt")
-        .selectExpr("*", "n_sound + n_corrupt AS n_records")
+    return with_costly_column(files, "records", F.expr(_RECORDS)).selectExpr(
+        "* EXCEPT (body)",
+        "bigint(array_size(records)) AS n_records",
+        "bigint(array_size(array_compact(records._corrupt_record))) AS n_corrupt",
+        "n_records - n_corrupt AS n_sound",
     )
 
 
 def explode_records(parsed: DataFrame) -> DataFrame:
-    """One row per record of parsed files: either ``record`` or ``_corrupt_record`` is set."""
-    rows = """concat(
-        transform(records, item -> named_struct('record', item, '_corrupt_record', string(NULL))),
-        transform(corrupt, text -> named_struct('record', cast(NULL AS variant), '_corrupt_record', text)))"""
-    return parsed.selectExpr("*", f"inline({rows})").drop("records", "corrupt", "sound_pieces")
-
-
-def read_records(files: DataFrame) -> DataFrame:
-    """One row per record of the files, malformed ones included."""
-    return explode_records(parse_files(files))
+    """The rows of :func:`read_records`, from files that are parsed already."""
+    return parsed.selectExpr("* EXCEPT (records)", "inline(records)")
 
 
 def record_fields(schema: StructType) -> list[Column]:

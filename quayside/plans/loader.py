@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.operators.audit import audit_lines, parse_audit_lines
-from quayside.operators.records import parse_files
+from quayside.operators.joins import join_per_key
 from quayside.operators.requests import validate_requests
-from quayside.plans.outcomes import LOADED, settle_outcomes
+from quayside.plans.outcomes import IS_LOADED, settle_outcomes
 from quayside.plans.resolution import resolve_runs
 from quayside.scratch import Scratch
-from quayside.sinks.batches import append_files, with_lineage
+from quayside.sinks.batches import READING, append_files, stage_files, with_lineage
 from quayside.sinks.warehouse import Warehouse
 from quayside.sources.store import LandingStore
 from quayside.storage import Location
 
-_READ = ["object_key", "multiline"]
+_WORKING_COLUMNS = ("run_id", "n_entries", "already_loaded")
 
 
 @dataclass(frozen=True)
@@ -41,44 +41,47 @@ class Loader:
     audit_log: str | None = None
     strict_types: bool = False
 
-    def run(self, requests: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
+    def run(self, requests: DataFrame, ingested_at: datetime | None = None, *, dry_run: bool = False) -> DataFrame:
         """Run the requests with the same result as if they went one by one, in their ``turn``.
 
         Returns each request with its ``outcome``, ``batch_id``, ``source_files``, ``source_rows``
         and ``written_rows``; ``code`` and ``failed_key`` explain a refusal. The outcome is the first
         that applies of ``BAD_REQUEST``, ``NOT_FOUND``, ``REJECTED`` (the manifest does not verify),
         ``NO_NEW_FILES``, ``ALREADY_LOADED``, ``NO_RECORDS`` (none is sound) and ``LOADED``. Only
-        the last changes a table, and a failed request stops no other.
+        the last changes a table, and a failed request stops no other. A ``dry_run`` returns the
+        same but neither appends nor logs.
 
         The number of Spark jobs does not grow with the number of requests. Each wanted file is
-        parsed once, and each table takes all of its batches in a single append.
+        parsed once per table, and each table takes all of its batches in a single append.
         """
+        spark = self.warehouse.spark
         ingested_at = ingested_at or datetime.now(UTC)
-        results = Scratch(requests.sparkSession)
-        with Scratch(requests.sparkSession) as scratch:
+        with Scratch(spark) as scratch:
             runs, queue = scratch.keep_and_measure(
                 _as_runs(requests),
-                tables=F.collect_set(F.when(F.isnotnull("load_mode"), F.col("target_table"))),
+                tables=F.expr("collect_set(if(code = 'OK', target_table, NULL))"),
                 modes=F.collect_set("load_mode"),
                 n_runs=F.count("load_mode"),
             )
             lineage = self.warehouse.lineage(queue["tables"])
             runs, members = resolve_runs(runs, queue["modes"], self.store, lineage, scratch)
 
-            wanted = members.where("is_wanted").select(*_READ, "size_bytes").distinct()
-            parsed = parse_files(self.store.with_body_parts(wanted))
-            parsed = scratch.keep(parsed.select(*_READ, "records", "corrupt", "n_sound", "n_records"))
-            counts = parsed.groupBy(*_READ).agg(*(F.sum(count).alias(count) for count in ("n_sound", "n_records")))
-
+            staged = stage_files(members.drop("file_set").distinct(), self.store, scratch)
+            counts = staged.groupBy(*READING).agg(*(F.sum(count).alias(count) for count in ("n_sound", "n_records")))
             contested = "prefix" in queue["modes"] and queue["n_runs"] > len(queue["tables"])
             outcomes, members = settle_outcomes(
-                runs, members.join(counts, _READ, "left"), results, files_are_contested=contested
+                runs, join_per_key(members, counts, READING), scratch, files_are_contested=contested
+            )
+
+            # The outcomes are the caller's, so they outlive the folder with the staged files.
+            outcomes, found = Scratch(spark).keep_and_measure(
+                outcomes.drop(*_WORKING_COLUMNS), n_loads=F.expr(f"count_if({IS_LOADED})")
             )
-            loads = outcomes.where(F.col("outcome") == LOADED)
-            if not loads.isEmpty():
-                self._append(loads, members, parsed, ingested_at, scratch)
+            if found["n_loads"] and not dry_run:
+                loads = outcomes.where(IS_LOADED)
+                self._append(loads, members, staged, ingested_at, scratch)
                 self._log(loads)
-        return outcomes.drop("run_id", "file_set", "already_loaded")
+        return outcomes.drop("file_set")
 
     def logged_loads(self) -> DataFrame:
         """The lines of the audit log so far, with their fields typed."""
@@ -87,12 +90,12 @@ class Loader:
         return parse_audit_lines(spark.read.schema("log_text string").text(folders))
 
     def _append(
-        self, loads: DataFrame, members: DataFrame, parsed: DataFrame, ingested_at: datetime, scratch: Scratch
+        self, loads: DataFrame, members: DataFrame, staged: DataFrame, ingested_at: datetime, scratch: Scratch
     ) -> None:
-        batches = loads.selectExpr("file_set", "target_table", "batch_id", "nullif(manifest_key, '') AS manifest_key")
-        placements = scratch.keep_for_join(members.select("file_set", *_READ).join(batches, "file_set").drop("file_set"))
+        batches = loads.selectExpr("file_set", "batch_id", "nullif(manifest_key, '') AS manifest_key")
+        placements = scratch.keep_for_join(members.join(batches, "file_set").select(*READING, "batch_id", "manifest_key"))
         files = with_lineage(
-            parsed.join(placements, _READ), self.store, ingested_at, F.col("batch_id"), F.col("manifest_key")
+            staged.join(placements, READING), self.store, ingested_at, F.col("batch_id"), F.col("manifest_key")
         )
         append_files(self.warehouse, files, self.declared, strict=self.strict_types)
 
@@ -104,6 +107,4 @@ class Loader:
 def _as_runs(requests: DataFrame) -> DataFrame:
     if "as_of" not in requests.columns:
         requests = requests.selectExpr("*", "timestamp(NULL) AS as_of")
-    return validate_requests(requests).selectExpr(
-        "*", "string(NULL) AS failed_key", "monotonically_increasing_id() AS run_id"
-    )
+    return validate_requests(requests).selectExpr("*", "monotonically_increasing_id() AS run_id")

@@ -5,71 +5,77 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import first_code
+from quayside.operators.joins import join_per_key
 from quayside.scratch import Scratch
 
 LOADED = "LOADED"
+IS_LOADED = f"outcome = '{LOADED}'"
+
+_BATCH = ["target_table", "batch_id"]
+_FILE = ["target_table", "object_key"]
+_TOTALS = ["n_files", "n_sound", "n_records"]
+_OUTCOME = f"""
+    CASE
+        WHEN load_mode IS NULL THEN 'BAD_REQUEST'
+        WHEN code = 'NOT_FOUND' THEN 'NOT_FOUND'
+        WHEN code != 'OK' THEN 'REJECTED'
+        WHEN source_files = 0 THEN 'NO_NEW_FILES'
+        WHEN already_loaded OR loading_turn < turn THEN 'ALREADY_LOADED'
+        WHEN n_sound > 0 THEN '{LOADED}'
+        ELSE 'NO_RECORDS'
+    END"""
 
 
 def settle_outcomes(
     runs: DataFrame, members: DataFrame, scratch: Scratch, *, files_are_contested: bool
 ) -> tuple[DataFrame, DataFrame]:
-    """The runs with their outcomes and counts, and the members that remain in their batches.
+    """The resolved runs with their outcomes and counts, and the members that remain in their batches.
 
     ``members`` carry ``n_sound`` and ``n_records``. Runs affect later ones in two ways. The first
     run with a sound record uses up its batch id, which is one aggregation. And a run that loads
     takes its files away from later prefix runs on the same table, which may then load nothing and
-    so leave their other files to still later runs. That is repeated until nothing changes. A run
-    depends only on earlier ones, so this always ends, and at the sequential result.
+    so leave their other files to still later runs. That is repeated until no file changes hands.
+    A run depends only on earlier ones, so this always ends, and at the sequential result.
     """
-    outcomes, remaining = scratch.keep(_judge(runs, members)), members
+    sized, remaining = scratch.keep(_with_totals(runs, members)), members
+    outcomes = _judge(sized)
+    if files_are_contested:
+        outcomes, members = scratch.keep(outcomes), scratch.keep(members)
     while files_are_contested:
-        remaining = _without_taken_files(members, outcomes)
-        earlier = outcomes.select("run_id", (F.col("outcome") == LOADED).alias("had_loaded"))
+        remaining = scratch.keep(_without_taken_files(members, outcomes))
+        guessed = outcomes.select(*runs.columns, F.expr(f"{IS_LOADED} AS was_loaded"))
         outcomes, changes = scratch.keep_and_measure(
-            _judge(runs, remaining).join(earlier, "run_id"),
-            n_runs=F.count_if((F.col("outcome") == LOADED) != F.col("had_loaded")),
+            _judge(_with_totals(guessed, remaining)),
+            n_runs=F.expr(f"count_if(n_records > 0 AND was_loaded != ({IS_LOADED}))"),
         )
         files_are_contested = changes["n_runs"] > 0
-    return outcomes.drop("had_loaded"), remaining
+    return outcomes.drop("was_loaded", *_TOTALS), remaining
 
 
-def _judge(runs: DataFrame, members: DataFrame) -> DataFrame:
+def _with_totals(runs: DataFrame, members: DataFrame) -> DataFrame:
     totals = members.groupBy("file_set").agg(
-        F.count("*").alias("source_files"), F.sum("n_sound").alias("n_sound"), F.sum("n_records").alias("n_records")
-    )
-    sized = runs.join(totals, "file_set", "left").fillna(0, ["source_files", "n_sound"])
-    batch = ["target_table", "batch_id"]
-    first_loads = sized.where("n_sound > 0").groupBy(*batch).agg(F.min("turn").alias("loading_turn"))
-    outcome = first_code(
-        LOADED,
-        BAD_REQUEST=F.isnull("load_mode"),
-        NOT_FOUND=F.expr("code = 'NOT_FOUND'"),
-        REJECTED=F.expr("code != 'OK'"),
-        NO_NEW_FILES=F.expr("source_files = 0"),
-        ALREADY_LOADED=F.expr("already_loaded OR loading_turn < turn"),
-        NO_RECORDS=F.expr("n_sound = 0"),
+        F.count("*").alias("n_files"), F.sum("n_sound").alias("n_sound"), F.sum("n_records").alias("n_records")
     )
-    n_rows = F.when(F.col("outcome") == LOADED, F.col("n_records")).otherwise(0)
-    return (
-        sized.join(first_loads, batch, "left")
-        .withColumn("outcome", outcome)
-        .select(*runs.columns, "outcome", "source_files", n_rows.alias("source_rows"), n_rows.alias("written_rows"))
+    return join_per_key(runs, totals, ["file_set"], "left")
+
+
+def _judge(sized: DataFrame) -> DataFrame:
+    first_loads = sized.where("n_sound > 0").groupBy(*_BATCH).agg(F.min("turn").alias("loading_turn"))
+    return join_per_key(sized, first_loads, _BATCH, "left").selectExpr(
+        "* EXCEPT (loading_turn)",
+        "coalesce(n_entries, n_files, 0) AS source_files",
+        f"{_OUTCOME} AS outcome",
+        f"if({IS_LOADED}, n_records, 0) AS source_rows",
+        "source_rows AS written_rows",
     )
 
 
 def _without_taken_files(members: DataFrame, outcomes: DataFrame) -> DataFrame:
-    loads = outcomes.where(F.col("outcome") == LOADED).select("file_set", "target_table", "turn")
-    taken = (
-        members.where("n_records > 0")
-        .join(loads, "file_set")
-        .groupBy("target_table", "object_key")
-        .agg(F.min("turn").alias("taken_in"))
-    )
-    prefix_runs = outcomes.where("load_mode = 'prefix'").select("file_set", "target_table", "turn")
+    loads = outcomes.where(IS_LOADED).select("file_set", "turn")
+    taken = members.where("n_records > 0").join(loads, "file_set").groupBy(*_FILE).agg(F.min("turn").alias("taken_in"))
+    prefix_runs = outcomes.where("load_mode = 'prefix'").select("file_set", "turn")
     return (
-        members.join(prefix_runs, "file_set", "left")
-        .join(taken, ["target_table", "object_key"], "left")
-        .where("taken_in IS NULL OR taken_in >= turn")
-        .select(*members.columns)
+        join_per_key(members.join(prefix_runs, "file_set", "left"), taken, _FILE, "left")
+        .where("coalesce(taken_in >= turn, true)")
+        .drop("turn", "taken_in")
     )

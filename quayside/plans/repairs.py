@@ -15,22 +15,23 @@ from pyspark.sql.types import StructType
 from quayside.operators.batches import BATCH, FILE, file_loads, skip_loaded_files
 from quayside.operators.evolution import evolve
 from quayside.operators.feeds import table_names
-from quayside.operators.records import parse_files, read_records, record_fields
+from quayside.operators.inference import infer_schemas
+from quayside.operators.records import read_records, record_fields
 from quayside.schemas import BRONZE, CORE_FIELDS, LINEAGE
 from quayside.scratch import Scratch, materialize
-from quayside.sinks.batches import StagedBatches, append_files, with_lineage
+from quayside.sinks.batches import READING, append_files, stage_files, table_rows, with_lineage
 from quayside.sinks.warehouse import Warehouse
 from quayside.sources.store import LandingStore
 
-_TO_READ = [*FILE, "object_key", "size_bytes", "multiline"]
+_TO_READ = [*READING, "size_bytes", "_source_file"]
 
 
 def catch_up(files: DataFrame, store: LandingStore, warehouse: Warehouse, batch_id: str) -> None:
     """Append all files that are not loaded as one batch per table, whether a manifest names them or not."""
     with Scratch(warehouse.spark) as scratch:
         pending = scratch.keep(skip_loaded_files(files, warehouse.lineage(table_names(files))).select(*_TO_READ))
-        parsed = parse_files(store.with_body_parts(pending))
-        append_files(warehouse, with_lineage(parsed, store, datetime.now(UTC), F.lit(batch_id)), CORE_FIELDS)
+        staged = stage_files(pending, store, scratch)
+        append_files(warehouse, with_lineage(staged, store, datetime.now(UTC), F.lit(batch_id)), CORE_FIELDS)
 
 
 def reload_overwritten_files(files: DataFrame, store: LandingStore, warehouse: Warehouse) -> None:
@@ -41,13 +42,14 @@ def reload_overwritten_files(files: DataFrame, store: LandingStore, warehouse: W
     loads = file_loads(warehouse.lineage(table_names(files)))
     with Scratch(warehouse.spark) as scratch:
         stale = scratch.keep(files.join(loads, FILE).where("last_modified > last_loaded_at").select(*_TO_READ))
-        parsed = parse_files(store.with_body_parts(stale))
-        staged = StagedBatches(scratch, with_lineage(parsed, store, datetime.now(UTC), F.lit("reload")))
+        staged = with_lineage(stage_files(stale, store, scratch), store, datetime.now(UTC), F.lit("reload"))
+        inferred = infer_schemas(staged, ["target_table"])
 
         def swap_rows(name: str) -> None:
-            schema = evolve(warehouse.schema(name), staged.schemas.get((name,), StructType()))
+            schema = evolve(warehouse.schema(name), inferred.get((name,), StructType()))
             kept = warehouse.read_stacked([name], schema).join(stale, FILE, "left_anti")
-            warehouse.replace(kept.unionByName(staged.rows((name,), schema)), {name: schema})
+            reloaded = table_rows(staged.where(F.col("target_table") == name), schema)
+            warehouse.replace(kept.unionByName(reloaded), {name: schema})
 
         warehouse.for_each_table(table_names(stale), swap_rows)
 
@@ -77,13 +79,10 @@ def repair_incomplete_files(files: DataFrame, store: LandingStore, warehouse: Wa
             .selectExpr(
                 "target_table",
                 *LINEAGE.names,
-                "array_compact(array(record)) AS records",
-                "array_compact(array(_corrupt_record)) AS corrupt",
-                "bigint(record IS NOT NULL) AS n_sound",
-                "explode(array_repeat(1L, int(n_missing))) AS n_records",
+                "array_repeat(struct(record, _corrupt_record), int(n_missing)) AS records",
             )
         )
-        append_files(warehouse, restored, CORE_FIELDS)
+        append_files(warehouse, scratch.keep(restored, partition_by=["target_table"]), CORE_FIELDS)
 
 
 def _digested_records(files: DataFrame, store: LandingStore) -> DataFrame:

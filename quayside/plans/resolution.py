@@ -1,115 +1,103 @@
 """First half of a load: from requests to batch ids and files, without parsing any record.
 
-Requests that read the same files in the same layout share a *file set*, so a manifest that is
-requested many times is verified, and has its files listed, only once.
+Runs that read the same files in the same way share a *file set*, so a manifest that is requested
+many times is verified, and has its files listed, only once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import first_code
-from quayside.operators.batches import mark_loaded_batches, skip_loaded_files
+from quayside.operators.batches import mark_loaded_batches, mark_loaded_files
 from quayside.operators.integrity import verify_manifests
-from quayside.operators.manifests import OK, explode_entries, parse_manifests
+from quayside.operators.manifests import explode_entries, parse_manifests
 from quayside.operators.prefixes import fingerprint_listings, prefix_batch_id
 from quayside.scratch import Scratch
-from quayside.session import small_frame
+from quayside.sinks.batches import READING
 from quayside.sources.store import LandingStore
 
-_MEMBER = "file_set string, object_key string, size_bytes bigint, multiline boolean, is_wanted boolean"
+_MEMBER = ["file_set", *READING, "size_bytes"]
 
 
-def resolve_runs(
-    runs: DataFrame, modes: Collection[str], store: LandingStore, lineage: DataFrame, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """Resolve validated requests that have a ``run_id`` and use the load ``modes`` given.
+class Resolution(NamedTuple):
+    """What the runs would read.
 
-    Returns the runs and the members of their file sets. A run whose ``code`` is still ``OK`` gains
-    a ``batch_id``, ``already_loaded`` and a ``file_set``. A member ``is_wanted`` if some run could
-    still load it. ``lineage`` is the load state before the first run.
+    ``runs``
+        Each run with ``code`` and ``failed_key`` and, if that code is ``OK``, its ``batch_id``,
+        ``already_loaded`` and ``file_set``. A manifest run also has ``n_entries``.
+    ``members``
+        The files of each ``file_set`` that could still be loaded.
     """
-    sources = [
-        source(runs.where(F.col("load_mode") == mode), store, scratch)
-        for mode, source in (("manifest", _ManifestRuns), ("prefix", _PrefixRuns))
-        if mode in modes
-    ]
-    bad_requests = runs.where("load_mode IS NULL").selectExpr("*", "string(NULL) AS batch_id", "string(NULL) AS file_set")
-    resolved = reduce(DataFrame.unionByName, [source.resolved() for source in sources], bad_requests)
-    resolved = scratch.keep(mark_loaded_batches(resolved, lineage))
 
-    members = small_frame(runs.sparkSession, [], _MEMBER)
-    for source in sources:
-        members = members.union(source.members(resolved, lineage).select(*members.columns))
-    return resolved, scratch.keep(members)
+    runs: DataFrame
+    members: DataFrame
 
 
-def _is_visible(uploaded_at: str) -> Column:
-    return F.col(uploaded_at) <= F.coalesce("as_of", uploaded_at)
-
+def resolve_runs(
+    runs: DataFrame, modes: Collection[str], store: LandingStore, lineage: DataFrame, scratch: Scratch
+) -> Resolution:
+    """Resolve validated requests that have a ``run_id`` and use no other load modes than ``modes``.
 
-class _ManifestRuns:
+    ``lineage`` is the load state before the first run.
+    """
+    resolved = runs.where("load_mode IS NULL").selectExpr(
+        "*",
+        *(f"string(NULL) AS {name}" for name in ("failed_key", "batch_id", "file_set")),
+        "bigint(NULL) AS n_entries",
+        "false AS already_loaded",
+    )
+    members = resolved.where("false").selectExpr("*", "'' AS object_key", "0L AS size_bytes").select(*_MEMBER)
+    for mode, resolve in {"manifest": _resolve_manifests, "prefix": _resolve_prefixes}.items():
+        if mode in modes:
+            of_mode = resolve(runs.where(f"load_mode = '{mode}'"), store, lineage, scratch)
+            resolved = resolved.unionByName(of_mode.runs.drop("loaded_at"), allowMissingColumns=True)
+            members = members.union(of_mode.members)
+    return Resolution(resolved, members)
+
+
+def _resolve_manifests(runs: DataFrame, store: LandingStore, lineage: DataFrame, scratch: Scratch) -> Resolution:
     """A manifest's batch is all of its files, provided that every one of them verifies."""
-
-    def __init__(self, runs: DataFrame, store: LandingStore, scratch: Scratch) -> None:
-        self._runs = runs
-        self._store = store
-        self._manifests = scratch.keep(parse_manifests(store.read_manifests(runs)))
-
-    def resolved(self) -> DataFrame:
-        verdicts = verify_manifests(self._manifests, self._store).selectExpr(
-            "manifest_key", "code AS verdict", "object_key AS culprit", "complete_at"
-        )
-        manifests = self._manifests.select("manifest_key", "last_modified", "batch_id").join(verdicts, "manifest_key")
-        came_too_early = (F.col("verdict") == OK) & ~_is_visible("complete_at")
-        code = F.when(_is_visible("last_modified"), F.coalesce(first_code(MISSING_OBJECT=came_too_early), "verdict"))
-        is_valid = F.col("code") == OK
-        return (
-            self._runs.join(manifests, "manifest_key", "left")
-            .withColumns({"code": code.otherwise("NOT_FOUND"), "failed_key": F.col("culprit")})
-            .select(
-                *self._runs.columns,
-                F.when(is_valid, F.col("batch_id")).alias("batch_id"),
-                F.when(is_valid, F.concat_ws(":", "multiline", "manifest_key")).alias("file_set"),
-            )
-        )
-
-    def members(self, resolved: DataFrame, lineage: DataFrame) -> DataFrame:
-        file_sets = (
-            resolved.where("load_mode = 'manifest' AND file_set IS NOT NULL")
-            .groupBy("file_set", "manifest_key", "multiline")
-            .agg(F.bool_or(~F.col("already_loaded")).alias("is_wanted"))
-        )
-        return explode_entries(file_sets.join(self._manifests, "manifest_key"))
-
-
-class _PrefixRuns:
+    manifests = scratch.keep(parse_manifests(store.read_manifests(runs)))
+    verdicts = verify_manifests(manifests, store).selectExpr("manifest_key", "struct(*) AS verdict")
+    judged = runs.drop("code").join(verdicts, "manifest_key", "left").selectExpr(
+        "* EXCEPT (verdict)",
+        """CASE
+            WHEN verdict IS NULL OR verdict.last_modified > as_of THEN 'NOT_FOUND'
+            WHEN verdict.code = 'OK' AND verdict.complete_at > as_of THEN 'MISSING_OBJECT'
+            ELSE verdict.code
+        END AS code""",
+        "if(code = verdict.code, verdict.object_key, NULL) AS failed_key",
+        "if(code = 'OK', verdict.batch_id, NULL) AS batch_id",
+        "if(code = 'OK', verdict.n_entries, NULL) AS n_entries",
+        "if(code = 'OK', concat_ws(' ', target_table, multiline, manifest_key), NULL) AS file_set",
+    )
+    resolved = scratch.keep(mark_loaded_batches(judged, lineage))
+
+    pending = resolved.where("code = 'OK' AND NOT already_loaded")
+    file_sets = pending.select("file_set", "target_table", "multiline", "manifest_key").distinct()
+    members = explode_entries(file_sets.join(manifests, "manifest_key"))
+    return Resolution(resolved, scratch.keep(members.select(*_MEMBER)))
+
+
+def _resolve_prefixes(runs: DataFrame, store: LandingStore, lineage: DataFrame, scratch: Scratch) -> Resolution:
     """A prefix's batch is the listed files that are not loaded, under the id of the whole listing."""
-
-    def __init__(self, runs: DataFrame, store: LandingStore, scratch: Scratch) -> None:
-        self._runs = runs
-        self._store = store
-        listed = runs.join(store.list_files(runs.select("prefix").distinct()), "prefix")
-        self._listed = scratch.keep(
-            listed.where(_is_visible("last_modified")).select("run_id", "target_table", "object_key", "size_bytes")
-        )
-
-    def resolved(self) -> DataFrame:
-        return (
-            self._runs.join(fingerprint_listings(self._listed, "run_id"), "run_id", "left")
-            .withColumn("code", first_code(OK, NOT_FOUND=F.isnull("fingerprint")))
-            .select(
-                *self._runs.columns,
-                prefix_batch_id("prefix", "fingerprint").alias("batch_id"),
-                F.col("run_id").cast("string").alias("file_set"),
-            )
-        )
-
-    def members(self, resolved: DataFrame, lineage: DataFrame) -> DataFrame:
-        new_files = skip_loaded_files(self._listed.withColumn("_source_file", self._store.uri()), lineage)
-        runs = resolved.selectExpr("run_id", "file_set", "multiline", "NOT already_loaded AS is_wanted")
-        return new_files.join(runs, "run_id")
+    runs = runs.selectExpr("* EXCEPT (code)", "string(run_id) AS file_set")
+    listed = (
+        runs.join(store.list_files(runs.select("prefix").distinct()), "prefix")
+        .where("as_of IS NULL OR last_modified <= as_of")
+        .select(*_MEMBER, store.uri().alias("_source_file"))
+    )
+    listed = scratch.keep(mark_loaded_files(listed, lineage).drop("_source_file"))
+
+    named = runs.join(fingerprint_listings(listed, "file_set"), "file_set", "left").withColumns(
+        {
+            "code": F.expr("if(fingerprint IS NULL, 'NOT_FOUND', 'OK')"),
+            "batch_id": prefix_batch_id("prefix", "fingerprint"),
+        }
+    )
+    resolved = mark_loaded_batches(named.drop("n_files", "fingerprint"), lineage)
+    return Resolution(resolved, listed.where("NOT is_loaded").select(*_MEMBER))

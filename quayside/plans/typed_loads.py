@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row
@@ -14,11 +15,11 @@ from quayside.functions.dates import utc_week
 from quayside.operators.batches import skip_loaded_files
 from quayside.operators.evolution import evolve, new_fields
 from quayside.operators.feeds import table_names
-from quayside.operators.records import parse_files
+from quayside.operators.inference import infer_schemas
 from quayside.plans.outcomes import LOADED
 from quayside.scratch import Scratch
 from quayside.session import small_frame
-from quayside.sinks.batches import StagedBatches, with_lineage
+from quayside.sinks.batches import READING, stage_files, table_rows, with_lineage
 from quayside.sinks.warehouse import Warehouse
 from quayside.sources.store import LandingStore
 
@@ -37,34 +38,35 @@ def load_weeks_strictly(files: DataFrame, store: LandingStore, warehouse: Wareho
     turned away leaves rows and schema as they were. All files are parsed, and all schemas inferred,
     in one pass; only the appends to one table follow each other.
     """
-    new_files = skip_loaded_files(files, warehouse.lineage(table_names(files))).select(
-        "target_table", "object_key", "size_bytes", "multiline", utc_week("last_modified").alias("week_start")
-    )
-    batch_id = F.concat(F.lit("week:"), F.col("week_start").cast("string"))
-    parsed = with_lineage(parse_files(store.with_body_parts(new_files)), store, datetime.now(UTC), batch_id)
-
+    new_files = skip_loaded_files(files, warehouse.lineage(table_names(files)))
+    new_files = new_files.select(*READING, "size_bytes", utc_week("last_modified").alias("week_start"))
     with Scratch(warehouse.spark) as scratch:
-        staged = StagedBatches(scratch, parsed, _WEEK)
-        totals = staged.files.groupBy(*_WEEK).agg(F.sum("n_sound").alias("n_sound"), F.sum("n_records").alias("n_rows"))
+        staged = stage_files(new_files, store, scratch, by=_WEEK)
+        staged = with_lineage(staged, store, datetime.now(UTC), F.expr("concat('week:', week_start)"))
+        schemas = infer_schemas(staged, _WEEK)
+        totals = staged.groupBy(*_WEEK).agg(F.sum("n_sound").alias("n_sound"), F.sum("n_records").alias("n_rows"))
         weeks = defaultdict(list)
         for week in sorted(totals.collect()):
             weeks[week.target_table].append(week)
 
         def load_table(name: str) -> list[tuple]:
-            return [(name, week.week_start, *_load_week(week, staged, warehouse)) for week in weeks[name]]
+            return [(name, week.week_start, *_load_week(week, staged, schemas, warehouse)) for week in weeks[name]]
 
         reports = warehouse.for_each_table(weeks, load_table)
     return small_frame(warehouse.spark, [row for report in reports for row in report], _REPORT)
 
 
-def _load_week(week: Row, staged: StagedBatches, warehouse: Warehouse) -> tuple[str, str, str, int]:
+def _load_week(
+    week: Row, staged: DataFrame, schemas: Mapping[tuple, StructType], warehouse: Warehouse
+) -> tuple[str, str, str, int]:
     if week.n_sound == 0:
         return "NO_RECORDS", "", "", 0
-    batch = (week.target_table, week.week_start)
-    stored = warehouse.schema(week.target_table) or StructType()
+    name, inferred = week.target_table, schemas[week.target_table, week.week_start]
+    stored = warehouse.schema(name) or StructType()
     try:
-        schema = evolve(stored, staged.schemas[batch], strict=True)
+        schema = evolve(stored, inferred, strict=True)
     except IncompatibleSchema as clash:
         return clash.code, "", ",".join(clash.fields), 0
-    warehouse.append(staged.rows(batch, schema), {week.target_table: schema})
-    return LOADED, ",".join(new_fields(stored, staged.schemas[batch])), "", week.n_rows
+    batch = staged.where((F.col("target_table") == name) & (F.col("week_start") == week.week_start))
+    warehouse.append(table_rows(batch, schema), {name: schema})
+    return LOADED, ",".join(new_fields(stored, inferred)), "", week.n_rows

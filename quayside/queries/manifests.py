@@ -90,7 +90,7 @@ def verify_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loader's all-or-nothing verdict on each manifest, naming its first failure."""
     snapshot = Snapshot(spark, data_dir)
     parsed = materialize(parse_manifests(snapshot.manifests))
-    return integrity.verify_manifests(parsed, snapshot.store).drop("complete_at")
+    return integrity.verify_manifests(parsed, snapshot.store).select("manifest_key", "code", "pos", "object_key")
 
 
 def build_manifests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from quayside.functions.columns import lookup
 from quayside.functions.json_values import JsonValue
 from quayside.functions.json_walk import count_values
 from quayside.operators.inference import infer_schemas, leaves
-from quayside.operators.records import parse_files
+from quayside.operators.records import PIECES, parse_files
 from quayside.schemas import LOADER_COLUMNS
 from quayside.session import small_frame
 
@@ -29,13 +29,9 @@ def schema_drift(files: DataFrame) -> DataFrame:
 
     ``is_mixed`` marks the paths that have more than one kind besides null.
     """
-    per_file = (
-        parse_files(files)
-        .select("target_table", "last_modified", "sound_pieces")
-        .mapInArrow(
-            _count_values_per_file,
-            "target_table string, last_modified timestamp, field_path string, kind string, n_values bigint",
-        )
+    per_file = files.selectExpr("target_table", "last_modified", f"{PIECES} AS pieces").mapInArrow(
+        _count_values_per_file,
+        "target_table string, last_modified timestamp, field_path string, kind string, n_values bigint",
     )
     kinds_of_path = Window.partitionBy("target_table", "field_path")
     return (
@@ -55,12 +51,12 @@ def _count_values_per_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         counts = [
             # JSON can spell half of a surrogate pair in a name, which UTF-8 cannot hold.
             (file_no, path.encode(errors="replace").decode(), kind, n_values)
-            for file_no, pieces in enumerate(batch["sound_pieces"])
+            for file_no, pieces in enumerate(batch["pieces"])
             for (path, kind), n_values in count_values(pieces.as_py()).items()
         ]
         if counts:
             file_nos, *counted = (pa.array(column) for column in zip(*counts))
-            files = batch.drop_columns("sound_pieces").take(file_nos)
+            files = batch.drop_columns("pieces").take(file_nos)
             yield pa.record_batch([*files.columns, *counted], [*files.schema.names, "field_path", "kind", "n_values"])
 
 
@@ -77,7 +73,7 @@ def sampled_fields(files: DataFrame, share: float = 0.1, at_least: int = 200) ->
     last_tickets = dict(lowest.groupBy("target_table").agg(F.greatest(F.max("ticket"), F.lit(share))).collect())
     sample = files.where(F.col("ticket") <= lookup(last_tickets, "target_table"))
 
-    names = F.expr(f"flatten(transform(records, item -> {JsonValue('item').field_names()}))")
+    names = F.expr(f"flatten(transform(array_compact(records.record), item -> {JsonValue('item').field_names()}))")
     having = (
         parse_files(sample)
         .select("target_table", F.explode(F.array_except(names, F.lit(LOADER_COLUMNS.names))).alias("field_name"))

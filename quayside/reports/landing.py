@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import first_code
 from quayside.functions.keys import folder_of, is_json
 from quayside.operators.feeds import files_with_feeds
+from quayside.operators.joins import join_per_key
 from quayside.operators.ordering import with_row_number
 from quayside.scratch import materialize
 
@@ -63,10 +64,10 @@ def identical_files(objects: DataFrame) -> DataFrame:
             "object_key", "last_modified", F.sha2("body", 256).alias("sha256")
         )
     )
-    groups = digests.groupBy("sha256").agg(
-        F.count("*").alias("n_copies"), F.min(F.struct("last_modified", "object_key"))["object_key"].alias("original_key")
-    )
-    return digests.join(groups.where("n_copies > 1"), "sha256").select("object_key", "sha256", "n_copies", "original_key")
+    earliest = F.min(F.struct("last_modified", "object_key"))["object_key"]
+    groups = digests.groupBy("sha256").agg(F.count("*").alias("n_copies"), earliest.alias("original_key"))
+    copies = join_per_key(digests, groups.where("n_copies > 1"), ["sha256"])
+    return copies.select("object_key", "sha256", "n_copies", "original_key")
 
 
 def file_size_quantiles(files: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:

@@ -93,7 +93,7 @@ def record_lineage(rows: DataFrame, sources: DataFrame) -> DataFrame:
         )
         .selectExpr("* EXCEPT (latest)", "latest.*")
     )
-    state = first_code("PRESENT", GONE=F.isnull("last_modified"), CHANGED=F.expr("last_modified > _ingested_at"))
+    state = first_code("PRESENT", GONE="last_modified IS NULL", CHANGED="last_modified > _ingested_at")
     return records.join(sources.select("_source_file", "last_modified", "uploader"), "_source_file", "left").select(
         *record,
         "n_rows",
@@ -143,7 +143,7 @@ def unusual_batches(
     median = "(get(recent, int((size(recent) - 1) DIV 2)) + get(recent, int(size(recent) DIV 2))) / 2"
     verdict = first_code(
         "USUAL",
-        NO_HISTORY=F.isnull("usual_rows"),
+        NO_HISTORY="usual_rows IS NULL",
         LARGE=F.col("n_rows") > factor * F.col("usual_rows"),
         SMALL=factor * F.col("n_rows") < F.col("usual_rows"),
     )

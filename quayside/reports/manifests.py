@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.keys import is_json
 from quayside.operators.components import smallest_connected
+from quayside.operators.joins import join_per_key
 from quayside.operators.manifests import COMPLETE, distinct_keys
 from quayside.operators.ordering import with_row_number
 from quayside.operators.records import parse_files
@@ -24,7 +25,7 @@ def batch_row_counts(parsed: DataFrame, store: LandingStore) -> DataFrame:
     )
     counts = parse_files(store.with_bodies(named.where(is_json("object_key")).select(*file).distinct()))
     return (
-        named.join(counts.select(*file, "n_records", "n_corrupt"), file, "left")
+        join_per_key(named, counts.select(*file, "n_records", "n_corrupt"), file, "left")
         .groupBy("target_table", "manifest_key")
         .agg(
             F.count("n_records").alias("source_files"),
@@ -86,7 +87,7 @@ def overlap_groups(parsed: DataFrame) -> DataFrame:
     thing = ["target_table", "thing"]
     holders = manifests.select("target_table", "node", F.explode("things").alias("thing"))
     hubs = holders.groupBy(*thing).agg(F.min("node").alias("parent"), F.count("*").alias("n")).where("n > 1")
-    roots = smallest_connected(holders.join(hubs, thing).where("node != parent"))
+    roots = smallest_connected(join_per_key(holders, hubs, thing).where("node != parent"))
 
     grouped = manifests.join(roots, "node", "left").selectExpr(
         "target_table",

@@ -22,11 +22,11 @@ def reconcile_log(logs: DataFrame, rows: DataFrame) -> DataFrame:
     )
     verdict = first_code(
         "MATCH",
-        NOT_LOGGED=F.expr("logged_loads = 0"),
-        NOT_STORED=F.expr("stored_rows = 0"),
-        ROWS_MISSING=F.expr("stored_rows < logged_rows"),
-        ROWS_EXTRA=F.expr("stored_rows > logged_rows"),
-        LOADED_TWICE=F.expr("logged_loads > 1"),
+        NOT_LOGGED="logged_loads = 0",
+        NOT_STORED="stored_rows = 0",
+        ROWS_MISSING="stored_rows < logged_rows",
+        ROWS_EXTRA="stored_rows > logged_rows",
+        LOADED_TWICE="logged_loads > 1",
     )
     return logged.join(stored, batch, "full").fillna(0).withColumn("verdict", verdict)
 
@@ -36,11 +36,11 @@ def reconcile_files(files: DataFrame, rows: DataFrame) -> DataFrame:
     landed = parse_files(files).select(*FILE, F.col("n_records").alias("source_rows"))
     verdict = first_code(
         "MATCH",
-        SOURCE_GONE=F.isnull("source_rows"),
-        EMPTY=F.expr("source_rows = 0 AND stored_rows = 0"),
-        PENDING=F.expr("stored_rows = 0"),
-        SHORT=F.expr("stored_rows < source_rows"),
-        SURPLUS=F.expr("stored_rows > source_rows"),
+        SOURCE_GONE="source_rows IS NULL",
+        EMPTY="source_rows = 0 AND stored_rows = 0",
+        PENDING="stored_rows = 0",
+        SHORT="stored_rows < source_rows",
+        SURPLUS="stored_rows > source_rows",
     )
     return (
         landed.join(file_loads(rows), FILE, "full")

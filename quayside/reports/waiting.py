@@ -70,9 +70,9 @@ def cleanup_plan(files: DataFrame, manifests: DataFrame, rows: DataFrame, now: C
     needed = explode_entries(pending).select(*file, F.lit(True).alias("is_needed")).distinct()
     decision = first_code(
         "DELETE",
-        KEEP_NOT_LOADED=F.isnull("last_loaded_at"),
-        KEEP_CHANGED=F.expr("last_modified > last_loaded_at"),
-        KEEP_NEEDED=F.col("is_needed"),
+        KEEP_NOT_LOADED="last_loaded_at IS NULL",
+        KEEP_CHANGED="last_modified > last_loaded_at",
+        KEEP_NEEDED="is_needed",
         KEEP_RECENT=F.unix_micros(now) - F.unix_micros("last_modified") < keep_days * MICROS_PER_DAY,
     )
     return (

@@ -19,6 +19,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Split the partitions of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load is many short stages, so what it costs to plan and compile them matters.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

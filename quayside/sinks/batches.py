@@ -1,4 +1,4 @@
-"""From parsed files to table rows: lineage, inferred schemas and the append."""
+"""From landed files to table rows: staging, lineage, inferred schemas and the append."""
 
 from __future__ import annotations
 
@@ -11,55 +11,53 @@ from pyspark.sql.types import StructType
 
 from quayside.operators.evolution import evolve, payload
 from quayside.operators.inference import infer_schemas
-from quayside.operators.records import explode_records, record_fields
+from quayside.operators.records import explode_records, parse_files, record_fields
 from quayside.schemas import LINEAGE, LOADER_COLUMNS
 from quayside.scratch import Scratch
 from quayside.sinks.warehouse import Warehouse
 from quayside.sources.store import LandingStore
 
+# One reading of a file: for which table, and in which layout.
+READING = ["target_table", "object_key", "multiline"]
 
-def with_lineage(
-    rows: DataFrame, store: LandingStore, ingested_at: datetime, batch_id: Column, manifest_key: Column | None = None
+
+def stage_files(
+    files: DataFrame, store: LandingStore, scratch: Scratch, by: Sequence[str] = ("target_table",)
 ) -> DataFrame:
-    """Add the four lineage columns to files, or records, that have an ``object_key``."""
-    values = (F.lit(ingested_at), batch_id, F.lit(manifest_key), store.uri())
-    return rows.withColumns({field.name: value.cast(field.dataType) for field, value in zip(LINEAGE, values)})
+    """Fetch and parse files, given as :data:`READING` and ``size_bytes``, and store them for the rest of a load.
 
+    Counting, schema inference and writing then see the same records, even if a file changes in the
+    meantime, and no JSON is parsed twice. Each write reads only the folder of its own ``by`` values.
+    """
+    return scratch.keep(parse_files(store.with_body_parts(files)), partition_by=by)
 
-class StagedBatches:
-    """Parsed files with lineage, stored by ``batch`` so that each write reads only its own share.
 
-    ``schemas`` has the inferred schema of every batch that has a record.
-    """
+def with_lineage(
+    rows: DataFrame, store: LandingStore, ingested_at: datetime, batch_id: Column, manifest_key: Column | None = None
+) -> DataFrame:
+    """Add the four lineage columns to files, or records, that have an ``object_key``."""
+    values = (F.lit(ingested_at), batch_id, F.lit(manifest_key).cast("string"), store.uri())
+    return rows.withColumns(dict(zip(LINEAGE.names, values, strict=True)))
 
-    def __init__(self, scratch: Scratch, parsed: DataFrame, batch: Sequence[str] = ("target_table",)) -> None:
-        self._batch = batch
-        columns = [*batch, *LINEAGE.names, "records", "corrupt", "n_sound", "n_records"]
-        self.files = scratch.keep(parsed.select(*columns), partition_by=batch)
-        self.schemas = infer_schemas(self.files, batch)
 
-    def rows(self, batch: tuple, schema: StructType) -> DataFrame:
-        """The records of one batch as stacked rows of a table with the given schema."""
-        files = self.files
-        for column, value in zip(self._batch, batch, strict=True):
-            files = files.where(F.col(column) == value)
-        return explode_records(files).select("target_table", *record_fields(payload(schema)), *LOADER_COLUMNS.names)
+def table_rows(parsed: DataFrame, schema: StructType) -> DataFrame:
+    """The records of parsed files with lineage, as stacked rows of a table with the given schema."""
+    return explode_records(parsed).select("target_table", *record_fields(payload(schema)), *LOADER_COLUMNS.names)
 
 
-def append_files(warehouse: Warehouse, parsed: DataFrame, declared: StructType, *, strict: bool = False) -> None:
-    """Append the records of parsed files with lineage, in one write per ``target_table``.
+def append_files(warehouse: Warehouse, staged: DataFrame, declared: StructType, *, strict: bool = False) -> None:
+    """Append the records of staged files with lineage, in one write per ``target_table``.
 
     A table that does not exist starts with the ``declared`` columns. Every schema is checked
     before the first table is touched.
     """
-    with Scratch(parsed.sparkSession) as scratch:
-        staged = StagedBatches(scratch, parsed)
-        schemas = {
-            name: evolve(warehouse.schema(name) or declared, inferred, strict=strict)
-            for (name,), inferred in staged.schemas.items()
-        }
+    schemas = {
+        name: evolve(warehouse.schema(name) or declared, inferred, strict=strict)
+        for (name,), inferred in infer_schemas(staged, ["target_table"]).items()
+    }
 
-        def append(name: str) -> None:
-            warehouse.append(staged.rows((name,), schemas[name]), {name: schemas[name]})
+    def append(name: str) -> None:
+        rows = table_rows(staged.where(F.col("target_table") == name), schemas[name])
+        warehouse.append(rows, {name: schemas[name]})
 
-        warehouse.for_each_table(sorted(schemas), append)
+    warehouse.for_each_table(sorted(schemas), append)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.errors import LoadError
-from quayside.functions.keys import folder_of, is_hidden, is_json
+from quayside.functions.keys import IS_HIDDEN, folder_of, is_json
 from quayside.operators.integrity import verify_manifests
 from quayside.operators.manifests import COMPLETE, OK, parse_manifests
 from quayside.operators.ordering import with_row_number
@@ -24,7 +24,7 @@ def build_manifests(objects: DataFrame, files_per_manifest: int = FILES_PER_MANI
     Each folder's files are cut, in key order, into groups with the batch ids ``<folder>#0``,
     ``<folder>#1`` and so on. Bodies are hashed in the scan, so only digests are shuffled.
     """
-    files = objects.where(is_json("object_key") & ~is_hidden("object_key") & (F.col("size_bytes") > 0)).select(
+    files = objects.where(is_json("object_key")).where(f"size_bytes > 0 AND NOT {IS_HIDDEN}").select(
         folder_of("object_key").alias("folder"),
         F.col("object_key").alias("key"),
         "size_bytes",
