@@ -15,8 +15,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DecimalType,
-    FractionalType,
-    IntegralType,
+    NumericType,
     StringType,
     StructField,
     StructType,
@@ -71,15 +70,16 @@ class JsonValue:
     def cast(self, sql_type: str) -> str:
         return f"try_variant_get({self.root}, '{self.path}', '{sql_type}')"
 
-    def _has_type(self, pattern: str) -> str:
-        return f"(schema_of_variant({self.cast('variant')}) RLIKE r'^(?:{pattern})')"
+    def text(self) -> str:
+        """The value as JSON text. A string keeps its quotes, so it never passes for a number."""
+        return f"to_json({self.cast('variant')})"
 
     def is_object(self) -> str:
         return f"({self.cast('struct<>')} IS NOT NULL)"
 
     def is_integer(self) -> str:
         """A number without point or exponent, also beyond 64 bits."""
-        return self._has_type(r"BIGINT|DECIMAL\(\d+,0\)")
+        return f"({self.text()} RLIKE '^-?[0-9]+$')"
 
     def elements(self) -> str:
         """The elements of an array; null for any other kind."""
@@ -90,7 +90,7 @@ class JsonValue:
 
     def only_string(self) -> str:
         """The text of a string; null for any other kind."""
-        return f"if({self._has_type('STRING')}, {self.cast('string')}, NULL)"
+        return f"if(schema_of_variant({self.cast('variant')}) = 'STRING', {self.cast('string')}, NULL)"
 
     def typed(self, data_type: DataType) -> str:
         """The value as ``data_type``, null where it does not fit. A string takes any JSON text."""
@@ -103,14 +103,14 @@ class JsonValue:
                 members = ", ".join(f"{_literal(field.name)}, {self.column(field)}" for field in data_type)
                 return f"if({self.is_object()}, named_struct({members}), NULL)"
             case BooleanType():
-                fits = self._has_type("BOOLEAN")
-            case IntegralType() | DecimalType(scale=0):
-                fits = self.is_integer()
-            case FractionalType():
-                fits = self._has_type("BIGINT|DECIMAL|DOUBLE")
+                return f"CASE {self.text()} WHEN 'true' THEN true WHEN 'false' THEN false END"
+            case DecimalType(scale=0):
+                text = f"if({self.is_integer()}, {self.text()}, NULL)"
+            case NumericType():
+                text = self.text()
             case _:
-                fits = self._has_type("STRING")
-        return f"if({fits}, {self.cast(data_type.simpleString())}, NULL)"
+                text = self.only_string()
+        return f"try_cast({text} AS {data_type.simpleString()})"
 
     def column(self, field: StructField) -> str:
         """The value that this object gives to a column."""

@@ -1,10 +1,14 @@
-"""Visit every value of a JSON document. Nesting has no depth limit, which SQL cannot follow."""
+"""Visit every value of many JSON records at once. Nesting has no depth limit, which SQL cannot follow."""
 
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterator, Sequence
+from itertools import chain, compress
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _KINDS = {
     type(None): "null",
@@ -17,31 +21,42 @@ _KINDS = {
 }
 
 
-def count_values(pieces: Iterable[str]) -> Counter[tuple[str, str]]:
-    """How often each (field path, kind) occurs in the sound records of a file's pieces.
-
-    A path joins field names with dots and adds ``[]`` for elements, as in ``attachments[].name``.
-    """
+def sound_records(pieces: Sequence[str]) -> Iterator[list[dict]]:
+    """The sound records of each piece of text."""
     # With int as the reader of NaN and Infinity, those words are errors, as they are in JSON.
     decode = json.JSONDecoder(parse_constant=int).raw_decode
-    values = []
     for piece in pieces:
         try:
             document, _ = decode(piece.lstrip(" \t\r\n") or "[]")
         except (ValueError, RecursionError):
-            continue
+            document = []
         records = document if isinstance(document, list) else [document]
-        if all(isinstance(record, dict) for record in records):
-            for record in records:
-                values += record.items()
+        yield records if all(isinstance(record, dict) for record in records) else []
+
+
+def values_by_depth(records: list[dict], owners: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``owner, field_path, kind`` of every value inside the records, one level of nesting at a time.
 
-    seen = []
+    A path joins field names with dots and adds ``[]`` for elements, as in ``attachments[].name``.
+    """
+    values, paths = records, pa.repeat("", len(records))
+    kinds = pa.repeat("object", len(records))
     while values:
-        path, value = values.pop()
-        kind = _KINDS[type(value)]
-        seen.append((path, kind))
-        if kind == "object":
-            values += [(f"{path}.{name}", member) for name, member in value.items()]
-        elif kind == "array":
-            values += [(f"{path}[]", element) for element in value]
-    return Counter(seen)
+        objects, field_parents = _containers(values, kinds, "object")
+        arrays, element_parents = _containers(values, kinds, "array")
+        # JSON can spell half of a surrogate pair in a name, which UTF-8 cannot hold.
+        names = pa.array([name.encode(errors="replace") for name in chain.from_iterable(objects)], pa.string())
+
+        values = [*chain.from_iterable(map(dict.values, objects)), *chain.from_iterable(arrays)]
+        kinds = pa.array([_KINDS[type(value)] for value in values], pa.string())
+        owners = owners[np.concatenate([field_parents, element_parents])]
+        field_paths = pc.binary_join_element_wise(paths.take(field_parents), names, ".")
+        paths = pa.concat_arrays([field_paths, pc.binary_join_element_wise(paths.take(element_parents), "[]", "")])
+        yield pa.record_batch({"owner": owners, "field_path": pc.utf8_slice_codeunits(paths, 1), "kind": kinds})
+
+
+def _containers(values: list, kinds: pa.Array, kind: str) -> tuple[list, np.ndarray]:
+    """The values of one kind, and the position of each repeated once for every member it has."""
+    is_of_kind = pc.equal(kinds, kind).to_numpy(zero_copy_only=False)
+    containers = list(compress(values, is_of_kind.tolist()))
+    return containers, np.repeat(np.flatnonzero(is_of_kind), [len(container) for container in containers])

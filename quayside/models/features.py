@@ -1,23 +1,23 @@
-"""What a file's records look like, as a bag of terms."""
+"""What a file's records look like, as counts of the words in their field names and values."""
 
 from __future__ import annotations
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 
-from quayside.functions.json_values import JsonValue
 from quayside.operators.records import parse_files
 
-_FIELD_TERMS = r"""array_prepend(
-    transform(regexp_extract_all(coalesce(field.value, ''), r'\p{L}{2,}', 0), word -> concat(field.key, '=', word)),
-    field.key)"""
-_FIELDS = f"flatten(transform(array_compact(records.record), item -> map_entries({JsonValue('item').cast('map<string, string>')})))"
+N_FEATURES = 2**14
 
+_WORDS = r"""flatten(transform(
+    array_compact(records.record), record -> array_distinct(regexp_extract_all(to_json(record), r'[\p{L}_]{2,}', 0))))"""
 
-def with_terms(files: DataFrame) -> DataFrame:
-    """The files that have a sound record, with ``terms`` in place of their body.
 
-    Every top-level field of every record gives its name, and ``name=word`` for each word in its value.
+def with_word_counts(files: DataFrame) -> DataFrame:
+    """The files that have a sound record, with the sparse vector ``word_counts`` in place of their body.
+
+    A word counts once for each record that has it, so a long text weighs no more than a short one.
     """
     kept = [name for name in files.columns if name != "body"]
-    terms = f"flatten(transform({_FIELDS}, field -> {_FIELD_TERMS})) AS terms"
-    return parse_files(files).where("n_sound > 0").selectExpr(*kept, terms)
+    words = parse_files(files).where("n_sound > 0").selectExpr(*kept, f"{_WORDS} AS words")
+    return HashingTF(inputCol="words", outputCol="word_counts", numFeatures=N_FEATURES).transform(words).drop("words")

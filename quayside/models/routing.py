@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.models.features import with_terms
+from quayside.models.features import with_word_counts
 from quayside.operators.feeds import files_with_feeds
 from quayside.scratch import Scratch
 
-N_FEATURES = 2**16
+# Smoothing is added for every possible word, so more of it would drown the few words of a small feed.
+SMOOTHING = 0.03
 
 
 def route_files(objects: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -31,9 +31,8 @@ def route_files(objects: DataFrame, feeds: DataFrame) -> DataFrame:
             "array_size(feeds) = 1 AND left(sha2(object_key, 256), 1) NOT IN ('0', '1', '2') AS is_training",
         )
     )
-    vectors = HashingTF(inputCol="terms", outputCol="features", numFeatures=N_FEATURES).transform(with_terms(files))
     vectors, seen = Scratch(objects.sparkSession).keep_and_measure(
-        vectors.drop("terms"), tables=F.collect_set(F.when(F.col("is_training"), F.col("actual_table")))
+        with_word_counts(files), tables=F.expr("collect_set(if(is_training, actual_table, NULL))")
     )
     to_route = vectors.where("NOT is_training")
     if not seen["tables"]:
@@ -41,5 +40,6 @@ def route_files(objects: DataFrame, feeds: DataFrame) -> DataFrame:
 
     tables = F.lit(sorted(seen["tables"]))
     training = vectors.where("is_training").withColumn("label", F.array_position(tables, F.col("actual_table")) - 1)
-    routed = NaiveBayes(smoothing=0.3).fit(training).transform(to_route)
-    return routed.select("object_key", "actual_table", tables[F.col("prediction").cast("int")].alias("predicted_table"))
+    routed = NaiveBayes(featuresCol="word_counts", smoothing=SMOOTHING).fit(training).transform(to_route)
+    predicted_table = tables[F.col("prediction").cast("int")]
+    return routed.select("object_key", "actual_table", predicted_table.alias("predicted_table"))

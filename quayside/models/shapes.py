@@ -2,66 +2,102 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import numpy as np
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import Normalizer, VectorSlicer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import utc_week
-from quayside.models.features import with_terms
+from quayside.models.features import with_word_counts
 from quayside.operators.feeds import files_with_feeds
-from quayside.scratch import Scratch
+from quayside.operators.joins import join_per_key
+from quayside.scratch import Scratch, materialize
 
-N_FEATURES = 2**12
-# A prefix is mixed if more than this share of its files is outside the main cluster of their week.
+# Files are compared on this many of the commonest words, leaving out those that nearly all files have.
+N_WORDS = 256
+NEARLY_ALL = 0.9
+REFINEMENTS = 4
+# A prefix is mixed if, of its files whose cluster is this sure, more than this share is in a side cluster.
+SURE_ABOVE = 0.9
 MIXED_ABOVE = 0.4
 
+_PREFIX = r"""coalesce(
+    array_max(transform(feeds, feed -> trim(LEADING '/' FROM feed.prefix))),
+    regexp_extract(object_key, r'\A(?:[^/]*/){0,2}', 0))"""
+
 
 def cluster_files(objects: DataFrame, feeds: DataFrame, n_clusters: int | None = None) -> DataFrame:
-    """One row per JSON file with a sound record: its ``prefix`` and ``cluster_id``, and that prefix's verdict.
+    """Per JSON file with a sound record: its ``cluster_id``, the ``confidence`` in it, and its prefix's verdict.
 
-    Files are clustered by k-means on the TF-IDF of their field names and words; keys and feeds play
-    no part in it. By default there are as many clusters as feeds. A file's prefix is the longest
-    feed prefix that lists it, or else its first two folders.
+    Files are clustered on their field names and words; keys and feeds play no part in it. By
+    default there are up to two clusters for each feed. A file's prefix is the longest feed prefix
+    that lists it, or else its first two folders.
 
     A dataset whose schema changes moves from one cluster to another, whereas mixed datasets land
-    side by side. So ``mixed_share`` counts the files that are outside the cluster that most of the
-    prefix's files of the same week are in.
+    side by side. So ``mixed_share`` counts the confidently placed files that are outside the
+    cluster that most of the prefix's files of the same week are in.
     """
     files = files_with_feeds(objects, feeds).select(
         "object_key",
         "body",
         utc_week("last_modified").alias("week"),
         F.array_contains("feeds.multiline", True).alias("multiline"),
-        F.coalesce(F.array_max("feeds._start"), F.regexp_extract("object_key", r"\A(?:[^/]*/){0,2}", 0)).alias("prefix"),
+        F.expr(_PREFIX).alias("prefix"),
     )
-    scratch = Scratch(objects.sparkSession)
-    counts = HashingTF(inputCol="terms", outputCol="counts", numFeatures=N_FEATURES).transform(with_terms(files))
-    counts, found = scratch.keep_and_measure(counts.drop("terms"), n_files=F.count("*"))
-    if found["n_files"]:
-        counts = _clusterer(n_clusters or max(2, feeds.count())).fit(counts).transform(counts)
-    else:
-        counts = counts.withColumn("cluster_id", F.lit(0))
-    clustered = scratch.keep(counts.select("object_key", "prefix", "week", "cluster_id"))
+    with Scratch(objects.sparkSession) as scratch:
+        clustered = _with_clusters(with_word_counts(files), n_clusters or 2 * max(1, feeds.count()), scratch)
+        clustered = materialize(clustered.select("object_key", "prefix", "week", "cluster_id", "confidence"))
 
     verdicts = (
-        clustered.groupBy("prefix", "week", "cluster_id")
+        clustered.where(F.col("confidence") > SURE_ABOVE)
+        .groupBy("prefix", "week", "cluster_id")
         .count()
         .groupBy("prefix", "week")
         .agg(F.sum("count").alias("n_files"), F.max("count").alias("n_in_main"))
         .groupBy("prefix")
         .agg((1 - F.sum("n_in_main") / F.sum("n_files")).alias("mixed_share"))
+    )
+    return (
+        join_per_key(clustered, verdicts, ["prefix"], "left")
+        .selectExpr("object_key", "prefix", "cluster_id", "confidence", "zeroifnull(mixed_share) AS mixed_share")
         .withColumn("is_mixed_prefix", F.col("mixed_share") > MIXED_ABOVE)
     )
-    return clustered.join(verdicts, "prefix").select("object_key", "prefix", "cluster_id", "mixed_share", "is_mixed_prefix")
 
 
-def _clusterer(n_clusters: int) -> Pipeline:
-    return Pipeline(
-        stages=[
-            IDF(inputCol="counts", outputCol="weights", minDocFreq=2),
-            Normalizer(inputCol="weights", outputCol="features"),
-            KMeans(k=n_clusters, maxIter=10, seed=1, predictionCol="cluster_id"),
-        ]
-    )
+def _with_clusters(files: DataFrame, n_clusters: int, scratch: Scratch) -> DataFrame:
+    """Start from k-means, then let a naive Bayes model of the clusters reassign the files a few times.
+
+    K-means alone splits a dataset by the chance values of its smallest files. The reassignment fits
+    a mixture of word distributions, in which those files go back to the dataset that explains them.
+    """
+    files, found = scratch.keep_and_measure(files, n_files=F.count("*"))
+    words = _telling_words(files, found["n_files"]) if found["n_files"] else []
+    if not words:
+        return files.withColumns({"cluster_id": F.lit(0), "confidence": F.lit(1.0)})
+    sliced = VectorSlicer(inputCol="word_counts", outputCol="features", indices=words).transform(files)
+    files = scratch.keep(sliced.drop("word_counts"))
+
+    directions = Normalizer(inputCol="features", outputCol="direction").transform(files)
+    means = KMeans(k=n_clusters, featuresCol="direction", initSteps=1, maxIter=4, seed=1)
+    assigned = means.fit(directions).transform(directions)
+    for _ in range(REFINEMENTS):
+        assigned = NaiveBayes(labelCol="cluster", smoothing=0.3).fit(_as_labels(assigned, n_clusters)).transform(files)
+    confidence = F.array_max(vector_to_array("probability"))
+    return assigned.withColumns({"cluster_id": F.col("prediction").cast("int"), "confidence": confidence})
+
+
+def _as_labels(assigned: DataFrame, n_clusters: int) -> DataFrame:
+    # Stating the number of classes saves the pass that would count them.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": n_clusters}}
+    return assigned.select("features", F.col("prediction").cast("double").alias("cluster", metadata=classes))
+
+
+def _telling_words(files: DataFrame, n_files: int) -> list[int]:
+    files_with_word = files.agg(Summarizer.numNonZeros(F.col("word_counts"))).first()[0].toArray()
+    commonest = np.argsort(-files_with_word, kind="stable")
+    is_telling = (files_with_word > 0) & (files_with_word <= NEARLY_ALL * n_files)
+    return sorted(commonest[is_telling[commonest]][:N_WORDS].tolist())

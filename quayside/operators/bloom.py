@@ -14,9 +14,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import MAX_BROADCAST_BYTES
+from quayside.scratch import materialize
+
 WORDS = [f"word_{number}" for number in range(8)]
 # Two bytes per key, for about one false positive in a thousand.
 KEYS_PER_BLOCK = 32
+_BLOCK_BYTES_IN_MEMORY = 128
 
 
 def _block(key: Sequence[str], n_blocks: int) -> Column:
@@ -32,10 +36,14 @@ def _bits(key: Sequence[str]) -> dict[str, Column]:
     }
 
 
-def build_filter(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Summarise the distinct values of ``key``. Repeated rows change nothing."""
+def build_filter(rows: DataFrame, key: Sequence[str], max_blocks: int | None = None) -> DataFrame:
+    """Summarise the distinct values of ``key``. Repeated rows change nothing.
+
+    ``max_blocks`` bounds the size. A filter that is too small still has no false negatives.
+    """
     n_keys = rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*key)))).first()[0]
     n_blocks = n_keys // KEYS_PER_BLOCK + 1
+    n_blocks = min(n_blocks, max_blocks or n_blocks)
     words = [F.bit_or(bit).alias(word) for word, bit in _bits(key).items()]
     return rows.groupBy(_block(key, n_blocks).alias("block")).agg(*words).withColumn("n_blocks", F.lit(n_blocks))
 
@@ -48,3 +56,12 @@ def probe_filter(rows: DataFrame, key: Sequence[str], summary: DataFrame, name:
     all_set = reduce(and_, [F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(key).items()])
     probes = rows.join(summary, _block(key, any_block.n_blocks) == F.col("block"), "left")
     return probes.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(name))
+
+
+def screen(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Without shuffling ``rows``, drop most of those whose key is not among the ``wanted``, and no other.
+
+    The filter that is broadcast for this has a fixed greatest size, however many keys are wanted.
+    """
+    summary = materialize(build_filter(wanted, key, MAX_BROADCAST_BYTES // _BLOCK_BYTES_IN_MEMORY))
+    return probe_filter(rows, key, F.broadcast(summary), "_maybe").where("_maybe").drop("_maybe")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from quayside.functions.columns import first_code, with_costly_column
 from quayside.functions.json_values import JsonValue, parse_json
@@ -29,13 +30,13 @@ _ENTRY = JsonValue("entry")
 
 _RAW_ENTRY = f"""named_struct(
     'key', trim(LEADING '/' FROM coalesce({_ENTRY.member("key").only_string()}, {_ENTRY.only_string()})),
-    'size', if({_ENTRY.member("size_bytes").is_integer()}, {_ENTRY.member("size_bytes").cast("bigint")}, NULL),
-    'digest', {_ENTRY.member("sha256").only_string()},
+    'size', {_ENTRY.member("size_bytes").typed(LongType())},
+    'digest', {_ENTRY.member("sha256").text()},
     'is_object', {_ENTRY.is_object()})"""
 _CHECKED_ENTRY = r"""named_struct(
     'object_key', if(raw.key RLIKE r'\P{IsWhite_Space}', raw.key, NULL),
     'size_bytes', if(raw.size > 0, raw.size, NULL),
-    'sha256', if(raw.digest RLIKE r'\A[0-9a-f]{64}\z', raw.digest, NULL),
+    'sha256', if(raw.digest RLIKE r'\A"[0-9a-f]{64}"\z', substring(raw.digest, 2, 64), NULL),
     'is_object', raw.is_object)"""
 _CONTENT = f"""named_struct(
     'status', {_DOCUMENT.member("status").only_string()},

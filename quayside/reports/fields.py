@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import lookup
 from quayside.functions.json_values import JsonValue
-from quayside.functions.json_walk import count_values
+from quayside.functions.json_walk import sound_records, values_by_depth
 from quayside.operators.inference import infer_schemas, leaves
 from quayside.operators.records import PIECES, parse_files
 from quayside.schemas import LOADER_COLUMNS
 from quayside.session import small_frame
 
+_SIGHTING = ["target_table", "field_path", "kind"]
+_FILES_AT_ONCE = 500
+
 
 def inferred_leaves(files: DataFrame) -> DataFrame:
     """The leaves of the schema that a load of all of a feed's files would infer."""
@@ -29,35 +34,38 @@ def schema_drift(files: DataFrame) -> DataFrame:
 
     ``is_mixed`` marks the paths that have more than one kind besides null.
     """
-    per_file = files.selectExpr("target_table", "last_modified", f"{PIECES} AS pieces").mapInArrow(
-        _count_values_per_file,
-        "target_table string, last_modified timestamp, field_path string, kind string, n_values bigint",
+    partial_counts = files.selectExpr("target_table", "last_modified", f"{PIECES} AS pieces").mapInArrow(
+        _count_values,
+        "target_table string, field_path string, kind string,"
+        " n_values bigint, n_files bigint, first_seen timestamp, last_seen timestamp",
     )
     kinds_of_path = Window.partitionBy("target_table", "field_path")
     return (
-        per_file.groupBy("target_table", "field_path", "kind")
+        partial_counts.groupBy(*_SIGHTING)
         .agg(
             F.sum("n_values").alias("n_values"),
-            F.count("*").alias("n_files"),
-            F.min("last_modified").alias("first_seen"),
-            F.max("last_modified").alias("last_seen"),
+            F.sum("n_files").alias("n_files"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
         .withColumn("is_mixed", F.count_if(F.col("kind") != "null").over(kinds_of_path) > 1)
     )
 
 
-def _count_values_per_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count a few files at a time, because parsed JSON takes many times the memory of its text."""
+    totals = [("count_all", "sum"), ("owner", "count"), ("last_modified", "min"), ("last_modified", "max")]
     for batch in batches:
-        counts = [
-            # JSON can spell half of a surrogate pair in a name, which UTF-8 cannot hold.
-            (file_no, path.encode(errors="replace").decode(), kind, n_values)
-            for file_no, pieces in enumerate(batch["pieces"])
-            for (path, kind), n_values in count_values(pieces.as_py()).items()
-        ]
-        if counts:
-            file_nos, *counted = (pa.array(column) for column in zip(*counts))
-            files = batch.drop_columns("pieces").take(file_nos)
-            yield pa.record_batch([*files.columns, *counted], [*files.schema.names, "field_path", "kind", "n_values"])
+        for start in range(0, len(batch), _FILES_AT_ONCE):
+            files = batch.slice(start, _FILES_AT_ONCE)
+            records = list(sound_records(files["pieces"].flatten().to_pandas().tolist()))
+            owners = np.repeat(files["pieces"].value_parent_indices().to_numpy(), list(map(len, records)))
+            if levels := list(values_by_depth(list(chain.from_iterable(records)), owners)):
+                values = pa.Table.from_batches(levels)
+                counts = values.group_by(values.column_names, use_threads=False).aggregate([([], "count_all")])
+                for column in ("target_table", "last_modified"):
+                    counts = counts.append_column(column, files[column].take(counts["owner"]))
+                yield from counts.group_by(_SIGHTING, use_threads=False).aggregate(totals).to_batches()
 
 
 def sampled_fields(files: DataFrame, share: float = 0.1, at_least: int = 200) -> DataFrame:

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, TimestampType
 
 from quayside.functions.dates import utc_day
-from quayside.functions.json_values import JsonValue
 from quayside.operators.records import RECORD, read_records
 from quayside.schemas import LOADER_COLUMNS
-from quayside.scratch import Scratch
+from quayside.session import settings
 
 # Spark's default formats would cut timestamps to milliseconds.
 _EXACT_TIMESTAMPS = {
@@ -21,6 +20,18 @@ _EXACT_TIMESTAMPS = {
     "timeZone": "UTC",
 }
 
+# A record as one line with its origin. Only one that may have a reserved name is taken apart for that.
+_BUNDLED_LINE = f"""
+    CASE
+        WHEN record IS NULL OR text = '{{}}'
+            THEN to_json(struct(_corrupt_record, _source_file), map('ignoreNullFields', 'true'))
+        WHEN NOT contains(text, '"_')
+            THEN concat(trim(TRAILING '}}' FROM to_json(struct(_source_file))), ',', substring(text, 2))
+        ELSE to_json(map_concat(
+            map_filter({RECORD.cast("map<string, variant>")}, (name, _) -> name NOT IN {tuple(LOADER_COLUMNS.names)}),
+            map('_source_file', cast(_source_file AS variant))))
+    END"""
+
 
 def export_daily(rows: DataFrame, time_column: str, folder: str, rows_per_file: int = 20_000) -> None:
     """Land a table as JSON Lines under ``folder/day=<UTC day>/``, with all its columns.
@@ -47,42 +58,36 @@ def export_daily(rows: DataFrame, time_column: str, folder: str, rows_per_file:
 class DailyBundles:
     """Many small landed files repacked as few large ones, under ``folder``.
 
-    ``records/target_table=<feed>/landed_day=<day>/`` has one line per sound record, with all its
-    payload fields and its origin as ``_source_file``. ``corrupt/`` has the malformed texts.
+    ``kind=sound/target_table=<feed>/landed_day=<day>/`` has one line per sound record, with all its
+    payload fields and its origin as ``_source_file``. The side folder ``kind=corrupt/`` has the
+    malformed texts with their origins.
     """
 
     spark: SparkSession
     folder: str
 
     def write(self, files: DataFrame) -> None:
-        """Repack feed files. The rebalance splits a busy day over several tasks and merges quiet ones."""
-        fields = F.expr(RECORD.cast("map<string, variant>"))
-        kept = F.map_filter(fields, lambda name, _: ~name.isin(LOADER_COLUMNS.names))
-        origin = F.create_map(F.lit("_source_file"), F.col("_source_file").cast("variant"))
-        day = ["target_table", "landed_day"]
-        lines = read_records(files.withColumn("landed_day", utc_day("last_modified"))).select(
-            *day, "_source_file", "_corrupt_record", F.to_json(F.map_concat(kept, origin)).alias("line")
+        """Repack feed files in one pass. A day is one file, unless it is so busy that Spark splits it."""
+        folders = ["kind", "target_table", "landed_day"]
+        lines = (
+            read_records(files.withColumn("landed_day", utc_day("last_modified")))
+            .selectExpr("*", "to_json(record) AS text", "if(record IS NULL, 'corrupt', 'sound') AS kind")
+            .selectExpr(*folders, f"{_BUNDLED_LINE} AS line")
         )
-        with Scratch(self.spark) as scratch:
-            lines = scratch.keep(lines)
-            sound = lines.where("line IS NOT NULL").select(*day, "line")
-            sound.hint("rebalance", *day).write.partitionBy(*day).text(f"{self.folder}/records")
-            lines.where("line IS NULL").drop("line").hint("rebalance").write.json(f"{self.folder}/corrupt")
+        # Merging small shuffle partitions would save no file, and leave all folders to a few tasks.
+        with settings(self.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            lines.hint("rebalance", *folders).write.partitionBy(*folders).text(self.folder)
 
     def totals(self) -> DataFrame:
         """Per feed and day, what the written files hold: sources, records and the sum of ``amount``."""
-        schema = "_source_file string, amount variant, target_table string, landed_day date"
-        sound, corrupt = (
-            self.spark.read.schema(schema).json(f"{self.folder}/{name}").withColumn("is_sound", F.lit(name == "records"))
-            for name in ("records", "corrupt")
-        )
+        schema = "_source_file string, amount double, kind string, target_table string, landed_day date"
         return (
-            sound.unionByName(corrupt)
+            self.spark.read.json(self.folder, schema, allowNonNumericNumbers=False)
             .groupBy("target_table", "landed_day")
             .agg(
                 F.count_distinct("_source_file").alias("n_sources"),
-                F.count_if("is_sound").alias("n_records"),
-                F.count_if(~F.col("is_sound")).alias("n_corrupt"),
-                F.sum(F.expr(JsonValue("amount").typed(DoubleType()))).alias("total_amount"),
+                F.count_if(F.col("kind") == "sound").alias("n_records"),
+                F.count_if(F.col("kind") == "corrupt").alias("n_corrupt"),
+                F.sum("amount").alias("total_amount"),
             )
         )

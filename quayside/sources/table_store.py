@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.keys import is_json, without_leading_slashes
+from quayside.operators.bloom import screen
 from quayside.operators.joins import MAX_BROADCAST_BYTES, as_narrow_side, bytes_in_memory
 from quayside.operators.prefixes import PrefixSet
 from quayside.sources.store import LandingStore
@@ -52,9 +53,11 @@ class TableStore(LandingStore):
     def inspect(self, declared: DataFrame) -> DataFrame:
         keys = declared.select("object_key")
         objects, key_bytes = self._in_key_range(keys)
-        # With too many keys to broadcast, hashing every body in the scan is cheaper than shuffling them.
         if key_bytes <= self.max_broadcast_bytes:
             objects = objects.join(F.broadcast(keys), "object_key", "left_semi")
+        else:
+            # Hashing a few bodies too many in the scan is far cheaper than shuffling them all.
+            objects = screen(objects, keys, ["object_key"])
         return objects.selectExpr(
             "object_key",
             "size_bytes AS actual_size",
@@ -64,6 +67,8 @@ class TableStore(LandingStore):
 
     def with_bodies(self, files: DataFrame) -> DataFrame:
         objects, file_bytes = self._in_key_range(files)
+        if file_bytes > self.max_broadcast_bytes:
+            objects = screen(objects, files, ["object_key"])
         files = as_narrow_side(files, file_bytes, self.max_broadcast_bytes)
         return objects.select("object_key", "body").join(files, "object_key")
 
