@@ -22,6 +22,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--table", default=DEFAULT_TABLE, help="catalog.namespace.table (default: %(default)s)")
     parser.add_argument("--multiline", action="store_true", help="each file is one JSON document")
     parser.add_argument("--strict-types", action="store_true", help="refuse fields that do not fit their column")
+    parser.add_argument("--dry-run", action="store_true", help="verify and count, but change no table")
     tables = parser.add_mutually_exclusive_group(required=True)
     tables.add_argument("--warehouse", metavar="FOLDER", help="keep Parquet tables under this folder")
     tables.add_argument("--provider", metavar="FORMAT", help="keep tables of this format in the session's catalogs")
@@ -39,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     loader = Loader(FileStore(options.root), warehouse, strict_types=options.strict_types)
     source = {"manifest_key" if options.mode == "manifest" else "prefix": options.source}
     try:
-        result = ingest(loader, options.table, multiline=options.multiline, **source)
+        result = ingest(loader, options.table, multiline=options.multiline, dry_run=options.dry_run, **source)
     except LoadError as refusal:
         print(refusal, file=sys.stderr)
         return 1

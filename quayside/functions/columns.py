@@ -28,10 +28,10 @@ def lookup(values: Mapping[str, object], key: Column | str) -> Column:
     return F.try_element_at(F.map_from_arrays(keys, F.lit(list(values.values()))), key)
 
 
-def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is evaluated exactly once per row.
+def with_costly_column(rows: DataFrame, name: str, sql: str) -> DataFrame:
+    """Add a column whose SQL is evaluated exactly once per row.
 
     Catalyst copies a projected expression into every filter that it pushes past it, which would
     parse a document again for each use. Filters on a generator's output stay above it.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.selectExpr("*", f"explode(array({sql})) AS {name}")

@@ -21,26 +21,15 @@ _KINDS = {
 }
 
 
-def sound_records(pieces: Sequence[str]) -> Iterator[list[dict]]:
-    """The sound records of each piece of text."""
-    # With int as the reader of NaN and Infinity, those words are errors, as they are in JSON.
-    decode = json.JSONDecoder(parse_constant=int).raw_decode
-    for piece in pieces:
-        try:
-            document, _ = decode(piece.lstrip(" \t\r\n") or "[]")
-        except (ValueError, RecursionError):
-            document = []
-        records = document if isinstance(document, list) else [document]
-        yield records if all(isinstance(record, dict) for record in records) else []
-
-
-def values_by_depth(records: list[dict], owners: np.ndarray) -> Iterator[pa.RecordBatch]:
+def values_by_depth(records: Sequence[str], owners: np.ndarray) -> Iterator[pa.RecordBatch]:
     """``owner, field_path, kind`` of every value inside the records, one level of nesting at a time.
 
-    A path joins field names with dots and adds ``[]`` for elements, as in ``attachments[].name``.
+    ``owners`` has a number for each record, such as that of its file. A path joins field names with
+    dots and adds ``[]`` for elements, as in ``attachments[].name``.
     """
-    values, paths = records, pa.repeat("", len(records))
-    kinds = pa.repeat("object", len(records))
+    decode = json.JSONDecoder().raw_decode
+    values = [decode(record.lstrip())[0] for record in records]
+    paths, kinds = pa.repeat("", len(values)), pa.repeat("object", len(values))
     while values:
         objects, field_parents = _containers(values, kinds, "object")
         arrays, element_parents = _containers(values, kinds, "array")

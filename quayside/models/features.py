@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 
+from quayside.functions.json_text import on_one_line
 from quayside.operators.records import parse_files
 
 N_FEATURES = 2**14
 
-_WORDS = r"""flatten(transform(
-    array_compact(records.record), record -> array_distinct(regexp_extract_all(to_json(record), r'[\p{L}_]{2,}', 0))))"""
+_UNESCAPED = f"if(contains(record, char(92)), {on_one_line('record')}, record)"
+_WORDS = rf"""flatten(transform(
+    array_compact(records.record),
+    record -> array_distinct(regexp_extract_all({_UNESCAPED}, r'[\p{{L}}_]{{2,}}', 0))))"""
 
 
 def with_word_counts(files: DataFrame) -> DataFrame:

@@ -18,11 +18,11 @@ from pyspark.sql.types import (
 )
 
 from quayside.errors import IncompatibleSchema
-from quayside.functions.json_values import field_for, json_name
-from quayside.schemas import LOADER_COLUMNS, stacked
+from quayside.schemas import LOADER_COLUMNS, column_for, json_name, stacked
 
 # Parquet cannot store a struct without fields, so objects that were always empty get a placeholder.
 EMPTY_OBJECT = StructType().add("_empty", StringType())
+_RESERVED = stacked(LOADER_COLUMNS).names
 
 
 def payload(schema: StructType) -> StructType:
@@ -33,14 +33,18 @@ def payload(schema: StructType) -> StructType:
 def evolve(stored: StructType, batch: StructType, *, strict: bool = False) -> StructType:
     """The schema of a table after it has taken a batch with the inferred schema ``batch``.
 
-    New fields become columns, at any depth. A field that its column cannot hold gets a second
-    column, such as ``priority_2``, so no value is lost; the same goes for a name that differs from
-    another only in case. With ``strict``, a top-level clash of kinds raises instead.
+    New fields become columns, at any depth; a name that is taken, if only in another case, gets a
+    number, as in ``Status_2``. A field with values that its column cannot hold gets a second column,
+    such as ``priority_text``, which has them as text, so no value is lost. With ``strict``, a
+    top-level clash of kinds raises instead.
     """
     if strict and (clashes := clashing_fields(stored, batch)):
         raise IncompatibleSchema(clashes)
-    grown = _grow(payload(stored), payload(batch), reserved=stacked(LOADER_COLUMNS).names)
-    return StructType([*grown, *LOADER_COLUMNS])
+    columns = _grow(payload(stored), payload(batch), _RESERVED).fields
+    for field in payload(batch):
+        if not any(json_name(column) == field.name and _holds(column.dataType, field.dataType) for column in columns):
+            columns.append(column_for(field.name, _free_name(f"{field.name}_text", columns, _RESERVED), StringType()))
+    return StructType([*columns, *LOADER_COLUMNS])
 
 
 def new_fields(stored: StructType, batch: StructType) -> list[str]:
@@ -68,43 +72,41 @@ def _kind_fits(kind: type[DataType], column: type[DataType]) -> bool:
     return kind in (column, NullType) or (kind, column) == (LongType, DoubleType)
 
 
-def _grow(stored: StructType, batch: StructType, reserved: Iterable[str] = ()) -> StructType:
-    columns = {column.name: column for column in stored}
-    taken = {name.lower() for name in chain(columns, reserved)}
-    fed_by: dict[str, list[StructField]] = {}
-    for column in stored:
-        fed_by.setdefault(json_name(column), []).append(column)
-
-    for field in batch:
-        for column in fed_by.get(field.name, []):
-            if (grown := _absorb(column.dataType, field.dataType)) is not None:
-                columns[column.name] = StructField(column.name, grown, True, column.metadata)
-                break
-        else:
-            name = _free_name(field.name, taken)
-            taken.add(name.lower())
-            columns[name] = field_for(field.name, name, _storable(field.dataType))
-    return StructType(list(columns.values()))
-
-
-def _free_name(wanted: str, taken: set[str]) -> str:
+def _grow(stored: DataType, values: DataType, reserved: Iterable[str] = ()) -> DataType:
+    """``stored`` with a column for every field of ``values`` that has none, wherever their kinds agree."""
+    match stored, values:
+        case ArrayType(), ArrayType():
+            return ArrayType(_grow(stored.elementType, values.elementType))
+        case StructType(), StructType():
+            columns, fields = [], {field.name: field.dataType for field in values}
+            for column in stored:
+                grown = _grow(column.dataType, fields.pop(json_name(column), NullType()))
+                columns.append(StructField(column.name, grown, True, column.metadata))
+            for name, data_type in fields.items():
+                columns.append(column_for(name, _free_name(name, columns, reserved), _storable(data_type)))
+            return StructType(columns)
+    return stored
+
+
+def _free_name(wanted: str, columns: Iterable[StructField], reserved: Iterable[str]) -> str:
+    taken = {name.lower() for name in chain(reserved, (column.name for column in columns))}
     candidates = chain([wanted], (f"{wanted}_{number}" for number in count(2)))
     return next(name for name in candidates if name and name.lower() not in taken)
 
 
-def _absorb(column: DataType, values: DataType) -> DataType | None:
-    """The type of a column after it has taken ``values``, or None if it cannot hold them."""
+def _holds(column: DataType, values: DataType) -> bool:
+    """Whether a column that has grown for ``values`` can take all of them."""
     match column, values:
         case StructType(), StructType():
-            return _grow(column, values)
+            members = {json_name(member): member.dataType for member in column}
+            return all(_holds(members[field.name], field.dataType) for field in values)
         case ArrayType(), ArrayType():
-            element = _absorb(column.elementType, values.elementType)
-            return None if element is None else ArrayType(element)
+            return _holds(column.elementType, values.elementType)
         case (StringType(), _) | (_, NullType()):
-            return column
+            return True
         case (DoubleType(), LongType() | DecimalType()) | (DecimalType(precision=38, scale=0), LongType()):
-            return column
-    return column if column == values else None
+            return True
+    return column == values
 
 
 def _storable(inferred: DataType) -> DataType:

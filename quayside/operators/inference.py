@@ -19,11 +19,12 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from quayside.functions.json_text import VARIANT_SETTINGS, as_variant
 from quayside.operators.records import explode_records
 from quayside.session import settings
 
-# What a corrupt record adds to a schema.
-_CORRUPT = """parse_json('{"_corrupt_record": ""}')"""
+_SHAPE = f"""schema_of_variant_agg(
+    if(record IS NULL, parse_json('{{"_corrupt_record": ""}}'), {as_variant("record")}))"""
 _OBJECT_OR_QUOTED_NAME = re.compile(r"(`[^`]*`)|\bOBJECT<")
 
 
@@ -36,9 +37,9 @@ def infer_schemas(parsed: DataFrame, batch: Sequence[str]) -> dict[tuple, Struct
 
     Tasks merge the schemas of their own records first, and one schema per group is collected.
     """
-    shapes = explode_records(parsed).groupBy(*batch).agg(F.expr(f"schema_of_variant_agg(coalesce(record, {_CORRUPT}))"))
-    # Without this, Spark would merge fields whose names differ only in case.
-    with settings(parsed.sparkSession, {"spark.sql.caseSensitive": "true"}):
+    # Unless it is case-sensitive, Spark merges fields whose names differ only in case.
+    with settings(parsed.sparkSession, {**VARIANT_SETTINGS, "spark.sql.caseSensitive": "true"}):
+        shapes = explode_records(parsed).groupBy(*batch).agg(F.expr(_SHAPE))
         return {tuple(group): _parse_shape(shape) for *group, shape in shapes.collect()}
 
 

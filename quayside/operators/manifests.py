@@ -9,41 +9,35 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from quayside.functions.columns import first_code, with_costly_column
-from quayside.functions.json_values import JsonValue, parse_json
+from quayside.functions.json_text import from_json, is_one_object, mark_strings, only_string
 from quayside.functions.keys import is_json
-from quayside.session import accept_repeated_json_names
 
 COMPLETE = "COMPLETE"
 OK = "OK"
 
-# The JSON parser ignores whatever follows the first value, but a manifest must be exactly one
-# object. So the body is parsed as the first element of an array whose second is the body's own
-# digest. A body cannot contain that digest, so it is in place only if nothing came in between.
-_SEAL = "sha2(body, 256)"
-_SEALED = parse_json(f"""concat('[', try_validate_utf8(cast(body AS string)), ',"', {_SEAL}, '"]')""")
-_DOCUMENT = JsonValue("_document", "$[0]")
-_BATCH_ID = _DOCUMENT.member("batch_id")
-_ENTRY = JsonValue("entry")
-
+# A manifest is read with its strings marked, because "12" must not pass for a size, nor 12 for a key.
+_DOCUMENT_FIELDS = "`$status` string, `$batch_id` string, `$files` array<string>"
+_ENTRY_FIELDS = "`$key` string, `$size_bytes` bigint, `$sha256` string"
+
+_DOCUMENT = f"""if(
+    is_valid_utf8(string(body)) AND {is_one_object("string(body)")},
+    {from_json(mark_strings("string(body)"), _DOCUMENT_FIELDS)},
+    NULL)"""
+_DECLARED_ID = f"""coalesce(
+    nullif({only_string("_document.`$batch_id`")}, ''),
+    regexp_substr(_document.`$batch_id`, '^-?[1-9][0-9]*$'))"""
 _RAW_ENTRY = f"""named_struct(
-    'key', trim(LEADING '/' FROM coalesce({_ENTRY.member("key").only_string()}, {_ENTRY.only_string()})),
-    'size', {_ENTRY.member("size_bytes").typed(LongType())},
-    'digest', {_ENTRY.member("sha256").text()},
-    'is_object', {_ENTRY.is_object()})"""
-_CHECKED_ENTRY = r"""named_struct(
-    'object_key', if(raw.key RLIKE r'\P{IsWhite_Space}', raw.key, NULL),
-    'size_bytes', if(raw.size > 0, raw.size, NULL),
-    'sha256', if(raw.digest RLIKE r'\A"[0-9a-f]{64}"\z', substring(raw.digest, 2, 64), NULL),
-    'is_object', raw.is_object)"""
-_CONTENT = f"""named_struct(
-    'status', {_DOCUMENT.member("status").only_string()},
-    'declared_id', if(
-        {_BATCH_ID.is_integer()}, nullif({_BATCH_ID.cast("string")}, '0'), nullif({_BATCH_ID.only_string()}, '')),
-    'entries', transform(
-        transform({_DOCUMENT.member("files").elements()}, entry -> {_RAW_ENTRY}), raw -> {_CHECKED_ENTRY}))"""
+    'text', element,
+    'fields', if(startswith(element, '{{'), {from_json("element", _ENTRY_FIELDS)}, NULL))"""
+_KEY = f"""trim(LEADING '/' FROM {only_string("coalesce(raw.fields.`$key`, raw.text)")})"""
+_ENTRY = rf"""named_struct(
+    'object_key', if({_KEY} RLIKE r'\P{{IsWhite_Space}}', {_KEY}, NULL),
+    'size_bytes', if(raw.fields.`$size_bytes` > 0, raw.fields.`$size_bytes`, NULL),
+    'sha256', if(raw.fields.`$sha256` RLIKE r'\A\$[0-9a-f]{{64}}\z', substring(raw.fields.`$sha256`, 2), NULL),
+    'is_object', left(raw.text, 1) <=> '{{')"""
+_ENTRIES = f"transform(transform(_document.`$files`, element -> {_RAW_ENTRY}), raw -> {_ENTRY})"
 
 
 def parse_manifests(manifests: DataFrame) -> DataFrame:
@@ -59,16 +53,13 @@ def parse_manifests(manifests: DataFrame) -> DataFrame:
         Per element of ``files``: ``object_key`` without leading slashes, ``size_bytes`` and
         ``sha256``, each null unless well-formed, and ``is_object``.
     """
-    accept_repeated_json_names(manifests.sparkSession)
-    readable = f"{JsonValue('_document', '$[1]').cast('string')} = {_SEAL} AND {_DOCUMENT.is_object()}"
-    documents = manifests.selectExpr("*", f"{_SEALED} AS _document")
-    return with_costly_column(documents, "_content", F.expr(f"if({readable}, {_CONTENT}, NULL)")).selectExpr(
-        "* EXCEPT (body, _document, _content)",
-        "_content IS NOT NULL AS readable",
-        "_content.status",
-        "coalesce(_content.declared_id, manifest_key) AS batch_id",
-        "_content.declared_id IS NULL AS id_from_key",
-        "coalesce(_content.entries, array()) AS entries",
+    documents = with_costly_column(manifests, "_document", _DOCUMENT)
+    return with_costly_column(documents, "entries", f"coalesce({_ENTRIES}, array())").selectExpr(
+        "* EXCEPT (body, _document)",
+        "_document IS NOT NULL AS readable",
+        f"{only_string('_document.`$status`')} AS status",
+        f"coalesce({_DECLARED_ID}, manifest_key) AS batch_id",
+        f"{_DECLARED_ID} IS NULL AS id_from_key",
     )
 
 

@@ -2,51 +2,48 @@
 
 A file's *pieces* are its lines or, in the multiline layout, its whole text. A piece that begins
 with an object, or with an array of only objects, gives one *sound* record per object; what follows
-that value is ignored. A blank piece gives nothing. Any other piece is one *corrupt* record, kept
-as text. Hidden files have no records.
+that value is ignored. A blank piece gives nothing. Any other piece is one *corrupt* record. Hidden
+files have no records.
 
-All functions take files with ``object_key``, ``body`` and ``multiline``.
+Files come with ``object_key``, ``body`` and ``multiline``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.columns import with_costly_column
-from quayside.functions.json_values import JsonValue, parse_json
+from quayside.functions.json_text import STRICT, count_objects, from_json, opening
 from quayside.functions.keys import IS_HIDDEN
-from quayside.session import accept_repeated_json_names
-
-RECORD = JsonValue("record")
+from quayside.schemas import json_name, with_json_names
 
 # UTF-8 without its byte order mark; bad bytes become U+FFFD.
 _TEXT = "make_valid_utf8(cast(if(startswith(body, X'EFBBBF'), substring(body, 4), body) AS string))"
 # Lines end in LF, CRLF or CR. The empty line that this makes out of CRLF is blank, so it gives nothing.
-PIECES = f"""
+_PIECES = f"""
     CASE
         WHEN {IS_HIDDEN} THEN array()
         WHEN multiline THEN array({_TEXT})
         ELSE split(replace({_TEXT}, char(13), char(10)), char(10))
     END"""
-# A piece's objects, or a single null if it is corrupt. The outer transform only names the elements.
+# The texts of a piece's objects, or a single null if the piece is corrupt.
 _OBJECTS = f"""
-    CASE left(trim(LEADING concat(' ', char(9), char(10), char(13)) FROM piece), 1)
-        WHEN '{{' THEN array({parse_json("piece")})
-        WHEN '[' THEN transform(
-            array({JsonValue(parse_json("piece")).elements()}),
-            items -> if(forall(items, item -> {JsonValue("item").is_object()}), items, array(NULL)))[0]
+    CASE {opening("piece")}
+        WHEN '{{' THEN array(if({count_objects("piece")} = 1, piece, NULL))
+        WHEN '[' THEN if({count_objects("piece")} >= 0, {from_json("piece", "array<string>")}, array(NULL))
         WHEN '' THEN array()
         ELSE array(NULL)
     END"""
-_RECORDS = f"""flatten(transform({PIECES}, piece -> transform(
-    {_OBJECTS}, record -> named_struct('record', record, '_corrupt_record', if(record IS NULL, piece, NULL)))))"""
+_RECORDS = f"""flatten(transform({_PIECES}, piece -> transform(
+    {_OBJECTS}, object -> named_struct('record', object, '_corrupt_record', if(object IS NULL, piece, NULL)))))"""
 
 
 def read_records(files: DataFrame) -> DataFrame:
-    """One row per record: a sound one has the variant ``record``, a corrupt one the text ``_corrupt_record``."""
-    accept_repeated_json_names(files.sparkSession)
+    """One row per record, with its text in ``record`` if it is sound and in ``_corrupt_record`` if not."""
     return files.selectExpr("* EXCEPT (body)", f"inline({_RECORDS})")
 
 
@@ -55,8 +52,7 @@ def parse_files(files: DataFrame) -> DataFrame:
 
     The counts are ``n_sound``, ``n_corrupt`` and their sum ``n_records``.
     """
-    accept_repeated_json_names(files.sparkSession)
-    return with_costly_column(files, "records", F.expr(_RECORDS)).selectExpr(
+    return with_costly_column(files, "records", _RECORDS).selectExpr(
         "* EXCEPT (body)",
         "bigint(array_size(records)) AS n_records",
         "bigint(array_size(array_compact(records._corrupt_record))) AS n_corrupt",
@@ -69,6 +65,20 @@ def explode_records(parsed: DataFrame) -> DataFrame:
     return parsed.selectExpr("* EXCEPT (records)", "inline(records)")
 
 
-def record_fields(schema: StructType) -> list[Column]:
-    """The columns of ``schema``, filled from ``record``; null where a field is absent or does not fit."""
-    return [F.expr(RECORD.column(field)).alias(field.name) for field in schema]
+def typed_records(records: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep``, and those of ``schema`` filled from ``record``.
+
+    A string column takes any value as its JSON text. Elsewhere a value that does not fit is null.
+    """
+    # One parse fills one column per field, so second columns of a field need a parse of their own.
+    firsts = {json_name(column): column.name for column in reversed(schema.fields)}.values()
+    groups = {
+        "_first": StructType([column for column in schema if column.name in firsts]),
+        "_second": StructType([column for column in schema if column.name not in firsts]),
+    }
+    parses = {
+        name: F.from_json("record", with_json_names(columns), STRICT).cast(columns.toNullable())
+        for name, columns in groups.items()
+        if columns.fields
+    }
+    return records.withColumns(parses).select(*keep, *(f"{name}.*" for name in parses))

@@ -50,12 +50,16 @@ def ingest(
     manifest_key: str | None = None,
     prefix: str | None = None,
     multiline: bool = False,
+    dry_run: bool = False,
 ) -> LoadResult:
-    """Run one request, with exactly one source. A refused load raises and changes nothing."""
+    """Run one request, with exactly one source. A refused load raises and changes nothing.
+
+    A ``dry_run`` verifies and counts, and tells what a real run would do now.
+    """
     request = single_request(
         loader.warehouse.spark, table, manifest_key=manifest_key, prefix=prefix, multiline=multiline
     )
-    run = loader.run(request).first()
+    run = loader.run(request, dry_run=dry_run).first()
 
     subject = f"{run.failed_key or manifest_key or prefix!r} for table {table!r}"
     if run.code in ("NOT_FOUND", "MISSING_OBJECT"):
@@ -64,6 +68,6 @@ def ingest(
         raise LoadError(run.code, subject)
     if run.outcome == "NO_RECORDS":
         raise LoadError(run.outcome, subject)
-    if run.outcome == LOADED:
+    if run.outcome == LOADED and not dry_run:
         log.info(AUDIT_MESSAGE, *(run[name] for name in AUDIT_FIELDS))
     return LoadResult(**{field.name: run[field.name] for field in fields(LoadResult)})

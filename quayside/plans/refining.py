@@ -8,12 +8,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import first_code, with_costly_column
+from quayside.functions.columns import first_code
 from quayside.functions.dates import utc_week
 from quayside.functions.json_repair import recover_objects
-from quayside.functions.json_values import parse_json
 from quayside.operators.batches import BATCH
-from quayside.operators.records import record_fields
+from quayside.operators.records import typed_records
 from quayside.schemas import CORE_FIELDS, LINEAGE
 from quayside.scratch import Scratch
 from quayside.sinks.warehouse import Warehouse
@@ -57,16 +56,14 @@ def salvage_records(rows: DataFrame) -> DataFrame:
     def salvage(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: [(json.dumps(fields), whole) for fields, whole in recover_objects(text)])
 
+    origin = ["target_table", *LINEAGE.names]
     objects = (
         rows.where(F.col("_corrupt_record").contains("{"))
-        .select("target_table", *LINEAGE.names, F.posexplode_outer(salvage("_corrupt_record")).alias("record_no", "found"))
-        .selectExpr("* EXCEPT (found)", "found.*")
-    )
-    return (
-        with_costly_column(objects, "record", F.expr(parse_json("salvaged_json")))
-        .select("target_table", *record_fields(CORE_FIELDS), "is_complete", "record_no", "salvaged_json", *LINEAGE.names)
-        .where("record_id IS NOT NULL")
+        .select(*origin, F.posexplode_outer(salvage("_corrupt_record")).alias("record_no", "found"))
+        .selectExpr(*origin, "record_no", "found.*", "found.salvaged_json AS record")
     )
+    records = typed_records(objects, CORE_FIELDS, keep=[*origin, "record_no", "is_complete", "salvaged_json"])
+    return records.where("record_id IS NOT NULL")
 
 
 class CurrentRecords:

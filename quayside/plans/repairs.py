@@ -16,7 +16,7 @@ from quayside.operators.batches import BATCH, FILE, file_loads, skip_loaded_file
 from quayside.operators.evolution import evolve
 from quayside.operators.feeds import table_names
 from quayside.operators.inference import infer_schemas
-from quayside.operators.records import read_records, record_fields
+from quayside.operators.records import read_records, typed_records
 from quayside.schemas import BRONZE, CORE_FIELDS, LINEAGE
 from quayside.scratch import Scratch, materialize
 from quayside.sinks.batches import READING, append_files, stage_files, table_rows, with_lineage
@@ -86,8 +86,9 @@ def repair_incomplete_files(files: DataFrame, store: LandingStore, warehouse: Wa
 
 
 def _digested_records(files: DataFrame, store: LandingStore) -> DataFrame:
-    records = read_records(store.with_body_parts(files)).select("*", *record_fields(CORE_FIELDS))
-    return records.select("target_table", *LINEAGE.names, "record", "_corrupt_record", _digest().alias("digest"))
+    kept = ["target_table", *LINEAGE.names, "record", "_corrupt_record"]
+    records = typed_records(read_records(store.with_body_parts(files)), CORE_FIELDS, kept)
+    return records.select(*kept, _digest().alias("digest"))
 
 
 def _digest() -> Column:

@@ -7,8 +7,26 @@ states the query of the same name in DuckDB's SQL, and the tests compare the two
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+from quayside.queries import batches, catalog, loading, maintenance, manifests, monitoring, planning, reading, streams
+
+_MODULES = (loading, catalog, reading, manifests, batches, monitoring, maintenance, streams, planning)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name: the public functions of this package's modules."""
+    return {
+        name: function
+        for module in _MODULES
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def sql_statements() -> dict[str, str]:
     """The text of every ``.sql`` file, by the name of the query that it states."""

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.columns import quoted
-from quayside.functions.json_values import json_name
 from quayside.operators.evolution import EMPTY_OBJECT, payload
+from quayside.schemas import json_name
 from quayside.session import small_frame
 from quayside.sinks.warehouse import Warehouse
 

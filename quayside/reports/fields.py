@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import lookup
-from quayside.functions.json_values import JsonValue
-from quayside.functions.json_walk import sound_records, values_by_depth
+from quayside.functions.json_walk import values_by_depth
 from quayside.operators.inference import infer_schemas, leaves
-from quayside.operators.records import PIECES, parse_files
+from quayside.operators.records import parse_files
 from quayside.schemas import LOADER_COLUMNS
 from quayside.session import small_frame
 
@@ -34,7 +31,8 @@ def schema_drift(files: DataFrame) -> DataFrame:
 
     ``is_mixed`` marks the paths that have more than one kind besides null.
     """
-    partial_counts = files.selectExpr("target_table", "last_modified", f"{PIECES} AS pieces").mapInArrow(
+    sound = parse_files(files).selectExpr("target_table", "last_modified", "array_compact(records.record) AS records")
+    partial_counts = sound.mapInArrow(
         _count_values,
         "target_table string, field_path string, kind string,"
         " n_values bigint, n_files bigint, first_seen timestamp, last_seen timestamp",
@@ -58,9 +56,8 @@ def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for start in range(0, len(batch), _FILES_AT_ONCE):
             files = batch.slice(start, _FILES_AT_ONCE)
-            records = list(sound_records(files["pieces"].flatten().to_pandas().tolist()))
-            owners = np.repeat(files["pieces"].value_parent_indices().to_numpy(), list(map(len, records)))
-            if levels := list(values_by_depth(list(chain.from_iterable(records)), owners)):
+            records, owners = files["records"].flatten(), files["records"].value_parent_indices()
+            if levels := list(values_by_depth(records.to_pylist(), owners.to_numpy())):
                 values = pa.Table.from_batches(levels)
                 counts = values.group_by(values.column_names, use_threads=False).aggregate([([], "count_all")])
                 for column in ("target_table", "last_modified"):
@@ -81,7 +78,7 @@ def sampled_fields(files: DataFrame, share: float = 0.1, at_least: int = 200) ->
     last_tickets = dict(lowest.groupBy("target_table").agg(F.greatest(F.max("ticket"), F.lit(share))).collect())
     sample = files.where(F.col("ticket") <= lookup(last_tickets, "target_table"))
 
-    names = F.expr(f"flatten(transform(array_compact(records.record), item -> {JsonValue('item').field_names()}))")
+    names = F.flatten(F.transform(F.array_compact("records.record"), lambda record: F.json_object_keys(record)))
     having = (
         parse_files(sample)
         .select("target_table", F.explode(F.array_except(names, F.lit(LOADER_COLUMNS.names))).alias("field_name"))

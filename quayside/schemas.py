@@ -1,6 +1,15 @@
 """The columns of bronze tables."""
 
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 # The fields that all feeds share, in the types that reports rely on.
 CORE_FIELDS = (
@@ -30,7 +39,31 @@ LOADER_COLUMNS = StructType([*StructType().add("_corrupt_record", StringType()),
 
 BRONZE = StructType([*CORE_FIELDS, *LOADER_COLUMNS])
 
+_SOURCE_NOTE = "JSON field: "
+
 
 def stacked(schema: StructType) -> StructType:
     """``schema`` as it looks when several tables share one DataFrame: led by the table's name."""
     return StructType([*StructType().add("target_table", StringType()), *schema])
+
+
+def column_for(json_field: str, name: str, data_type: DataType) -> StructField:
+    """A column that is filled from ``json_field``. If the names differ, its comment says so."""
+    note = None if name == json_field else {"comment": _SOURCE_NOTE + json_field}
+    return StructField(name, data_type, True, note)
+
+
+def json_name(column: StructField) -> str:
+    """The JSON field that fills a column."""
+    note = column.metadata.get("comment", "")
+    return note.removeprefix(_SOURCE_NOTE) if note.startswith(_SOURCE_NOTE) else column.name
+
+
+def with_json_names(data_type: DataType) -> DataType:
+    """The type to parse JSON with: every column, at any depth, named after the field that fills it."""
+    match data_type:
+        case StructType():
+            return StructType([StructField(json_name(item), with_json_names(item.dataType)) for item in data_type])
+        case ArrayType():
+            return ArrayType(with_json_names(data_type.elementType))
+    return data_type

@@ -43,7 +43,7 @@ class Scratch(OwnFolder):
         """Compute ``rows`` once and read them back, with their lineage cut and their true size known."""
         folder = self / uuid4().hex
         rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(folder.uri)
-        return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+        return self.spark.read.schema(rows.schema).parquet(folder.uri)
 
     def keep_and_measure(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
         """Like :meth:`keep`, and evaluate ``aggregates`` in the same pass."""

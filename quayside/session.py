@@ -32,14 +32,6 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(map=options).getOrCreate()
 
 
-def accept_repeated_json_names(spark: SparkSession) -> None:
-    """Let the last of a repeated name in a JSON object count, instead of failing the object.
-
-    Spark offers this only per session and reads it when a plan runs, so it has to stay set.
-    """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier ones back."""

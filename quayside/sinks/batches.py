@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from quayside.operators.evolution import evolve, payload
 from quayside.operators.inference import infer_schemas
-from quayside.operators.records import explode_records, parse_files, record_fields
-from quayside.schemas import LINEAGE, LOADER_COLUMNS
+from quayside.operators.records import explode_records, parse_files, typed_records
+from quayside.schemas import LINEAGE, LOADER_COLUMNS, stacked
 from quayside.scratch import Scratch
 from quayside.sinks.warehouse import Warehouse
 from quayside.sources.store import LandingStore
@@ -27,7 +27,7 @@ def stage_files(
     """Fetch and parse files, given as :data:`READING` and ``size_bytes``, and store them for the rest of a load.
 
     Counting, schema inference and writing then see the same records, even if a file changes in the
-    meantime, and no JSON is parsed twice. Each write reads only the folder of its own ``by`` values.
+    meantime, and the store is read once. Each write reads only the folder of its own ``by`` values.
     """
     return scratch.keep(parse_files(store.with_body_parts(files)), partition_by=by)
 
@@ -42,7 +42,7 @@ def with_lineage(
 
 def table_rows(parsed: DataFrame, schema: StructType) -> DataFrame:
     """The records of parsed files with lineage, as stacked rows of a table with the given schema."""
-    return explode_records(parsed).select("target_table", *record_fields(payload(schema)), *LOADER_COLUMNS.names)
+    return typed_records(explode_records(parsed), payload(schema), keep=stacked(LOADER_COLUMNS).names)
 
 
 def append_files(warehouse: Warehouse, staged: DataFrame, declared: StructType, *, strict: bool = False) -> None:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, TimestampType
 
 from quayside.functions.dates import utc_day
-from quayside.operators.records import RECORD, read_records
+from quayside.functions.json_text import STRICT, VARIANT_SETTINGS, as_variant, on_one_line
+from quayside.operators.records import read_records
 from quayside.schemas import LOADER_COLUMNS
 from quayside.session import settings
 
@@ -28,7 +29,9 @@ _BUNDLED_LINE = f"""
         WHEN NOT contains(text, '"_')
             THEN concat(trim(TRAILING '}}' FROM to_json(struct(_source_file))), ',', substring(text, 2))
         ELSE to_json(map_concat(
-            map_filter({RECORD.cast("map<string, variant>")}, (name, _) -> name NOT IN {tuple(LOADER_COLUMNS.names)}),
+            map_filter(
+                cast({as_variant("text")} AS map<string, variant>),
+                (name, _) -> name NOT IN {tuple(LOADER_COLUMNS.names)}),
             map('_source_file', cast(_source_file AS variant))))
     END"""
 
@@ -71,18 +74,18 @@ class DailyBundles:
         folders = ["kind", "target_table", "landed_day"]
         lines = (
             read_records(files.withColumn("landed_day", utc_day("last_modified")))
-            .selectExpr("*", "to_json(record) AS text", "if(record IS NULL, 'corrupt', 'sound') AS kind")
+            .selectExpr("*", f"{on_one_line('record')} AS text", "if(record IS NULL, 'corrupt', 'sound') AS kind")
             .selectExpr(*folders, f"{_BUNDLED_LINE} AS line")
         )
         # Merging small shuffle partitions would save no file, and leave all folders to a few tasks.
-        with settings(self.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        with settings(self.spark, {**VARIANT_SETTINGS, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
             lines.hint("rebalance", *folders).write.partitionBy(*folders).text(self.folder)
 
     def totals(self) -> DataFrame:
         """Per feed and day, what the written files hold: sources, records and the sum of ``amount``."""
         schema = "_source_file string, amount double, kind string, target_table string, landed_day date"
         return (
-            self.spark.read.json(self.folder, schema, allowNonNumericNumbers=False)
+            self.spark.read.json(self.folder, schema, **STRICT)
             .groupBy("target_table", "landed_day")
             .agg(
                 F.count_distinct("_source_file").alias("n_sources"),

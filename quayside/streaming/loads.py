@@ -15,11 +15,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from quayside.operators.batches import skip_loaded_files
 from quayside.operators.evolution import evolve
 from quayside.operators.feeds import feed_files, prefix_feeds, table_names
-from quayside.operators.records import read_records, record_fields
+from quayside.operators.records import parse_files
 from quayside.operators.requests import manifest_requests
 from quayside.plans.loader import Loader
-from quayside.schemas import CORE_FIELDS, LOADER_COLUMNS
-from quayside.sinks.batches import with_lineage
+from quayside.schemas import CORE_FIELDS
+from quayside.sinks.batches import table_rows, with_lineage
 from quayside.sinks.warehouse import Warehouse
 from quayside.sources.store import LandingStore
 from quayside.streaming.job import StreamingJob
@@ -42,12 +42,10 @@ class FileIngest(StreamingJob):
 
     def load(self, files: DataFrame, epoch: int) -> None:
         now = datetime.now(UTC)
-        records = read_records(skip_loaded_files(files, self._warehouse.lineage(self.tables)))
-        rows = with_lineage(records, self._store, now, F.lit(f"stream:{epoch}:{now:%Y%m%dT%H%M%S%f}"))
-        self._warehouse.append(
-            rows.select("target_table", *record_fields(CORE_FIELDS), *LOADER_COLUMNS.names),
-            {name: evolve(self._warehouse.schema(name) or CORE_FIELDS, CORE_FIELDS) for name in self.tables},
-        )
+        parsed = parse_files(skip_loaded_files(files, self._warehouse.lineage(self.tables)))
+        parsed = with_lineage(parsed, self._store, now, F.lit(f"stream:{epoch}:{now:%Y%m%dT%H%M%S%f}"))
+        schemas = {name: evolve(self._warehouse.schema(name) or CORE_FIELDS, CORE_FIELDS) for name in self.tables}
+        self._warehouse.append(table_rows(parsed, CORE_FIELDS), schemas)
 
 
 class ManifestIngest(StreamingJob):
