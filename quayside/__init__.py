@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from quayside.errors import IncompatibleSchema, LoadError, SourceNotFound
+from quayside.errors import ConcurrentWrite, IncompatibleSchema, LoadError, SourceNotFound
 from quayside.plans.ingest import LoadResult, ingest, ingest_manifest, ingest_prefix
 from quayside.plans.loader import Loader
 from quayside.session import build_session
@@ -16,6 +16,7 @@ from quayside.sources.table_store import TableStore
 
 __all__ = [
     "CatalogWarehouse",
+    "ConcurrentWrite",
     "FileStore",
     "FolderWarehouse",
     "IncompatibleSchema",

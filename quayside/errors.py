@@ -1,4 +1,4 @@
-"""Errors that stop a single load before it has changed anything."""
+"""Errors that stop a load before it has changed its table."""
 
 from __future__ import annotations
 
@@ -23,3 +23,7 @@ class IncompatibleSchema(LoadError):
     def __init__(self, fields: Sequence[str]) -> None:
         super().__init__("INCOMPATIBLE_SCHEMA", ", ".join(fields))
         self.fields = list(fields)
+
+
+class ConcurrentWrite(RuntimeError):
+    """Another job changed the table during this write, which was therefore not published. Run it again."""

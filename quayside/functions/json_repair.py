@@ -13,7 +13,7 @@ _OBJECT_END = re.compile(r"[\s,]*+\}")
 _VALUE_END = re.compile(r"\s*+[,}]")
 _TEXT_END = re.compile(r"\s*+\Z")
 # A string in either kind of quotes that holds bare quotes: it runs until another field or the end.
-_LOOSE_STRING = re.compile(rf"""(["'])(.*?)\1(?=\s*+(?:\}}|,\s*+{_NAME}))""", re.DOTALL)
+_LOOSE_STRING = re.compile(rf"""(["'])(.*?)\1(?=[\s,]*+\}}|\s*+,\s*+{_NAME})""", re.DOTALL)
 
 
 def recover_objects(text: str) -> Iterator[tuple[dict, bool]]:

@@ -82,7 +82,8 @@ def _with_clusters(files: DataFrame, n_clusters: int, scratch: Scratch) -> DataF
     files = scratch.keep(sliced.drop("word_counts"))
 
     directions = Normalizer(inputCol="features", outputCol="direction").transform(files)
-    means = KMeans(k=n_clusters, featuresCol="direction", initSteps=1, maxIter=4, seed=1)
+    # Unlike the block solver, the row solver copes with fewer distinct files than clusters.
+    means = KMeans(k=n_clusters, featuresCol="direction", solver="row", initSteps=1, maxIter=4, seed=1)
     assigned = means.fit(directions).transform(directions)
     for _ in range(REFINEMENTS):
         assigned = NaiveBayes(labelCol="cluster", smoothing=0.3).fit(_as_labels(assigned, n_clusters)).transform(files)

@@ -17,7 +17,8 @@ def with_running_total(
 
     A window over ``group`` would sort a hot group in one task. Instead the rows are cut into
     ranges of equal size, summed within each range, and shifted by the total of the ranges before.
-    The ranges come from a sample, so they are stored once for both of their readers.
+    The ranges come from a sample, so they are stored once for both of their readers. Drawing that
+    sample runs the last stage of ``rows`` one more time, so store them first if it is costly.
     """
     ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
     part = [*group, "_range"]

@@ -36,7 +36,12 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 
 def single_request(
-    spark: SparkSession, table: str, *, manifest_key: str | None = None, prefix: str | None = None, multiline: bool = False
+    spark: SparkSession,
+    table: str,
+    *,
+    manifest_key: str | None = None,
+    prefix: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     columns = "target_table string, manifest_key string, prefix string, multiline boolean, turn int"
     return small_frame(spark, [(table, manifest_key, prefix, multiline, 0)], columns)

@@ -13,7 +13,7 @@ from quayside.operators.audit import audit_lines, parse_audit_lines
 from quayside.operators.joins import join_per_key
 from quayside.operators.requests import validate_requests
 from quayside.plans.outcomes import IS_LOADED, settle_outcomes
-from quayside.plans.resolution import resolve_runs
+from quayside.plans.resolution import Resolver
 from quayside.scratch import Scratch
 from quayside.sinks.batches import READING, append_files, stage_files, with_lineage
 from quayside.sinks.warehouse import Warehouse
@@ -41,7 +41,14 @@ class Loader:
     audit_log: str | None = None
     strict_types: bool = False
 
-    def run(self, requests: DataFrame, ingested_at: datetime | None = None, *, dry_run: bool = False) -> DataFrame:
+    def run(
+        self,
+        requests: DataFrame,
+        *,
+        dry_run: bool = False,
+        manifests: DataFrame | None = None,
+        results: Scratch | None = None,
+    ) -> DataFrame:
         """Run the requests with the same result as if they went one by one, in their ``turn``.
 
         Returns each request with its ``outcome``, ``batch_id``, ``source_files``, ``source_rows``
@@ -52,10 +59,12 @@ class Loader:
         same but neither appends nor logs.
 
         The number of Spark jobs does not grow with the number of requests. Each wanted file is
-        parsed once per table, and each table takes all of its batches in a single append.
+        fetched once per table, and each table takes all of its batches in a single append.
+
+        Pass ``manifests`` if they are in hand already, so that the store is not asked for them.
+        The outcomes can be read for as long as ``results`` exists; by default until the application ends.
         """
-        spark = self.warehouse.spark
-        ingested_at = ingested_at or datetime.now(UTC)
+        spark, ingested_at = self.warehouse.spark, datetime.now(UTC)
         with Scratch(spark) as scratch:
             runs, queue = scratch.keep_and_measure(
                 _as_runs(requests),
@@ -64,7 +73,7 @@ class Loader:
                 n_runs=F.count("load_mode"),
             )
             lineage = self.warehouse.lineage(queue["tables"])
-            runs, members = resolve_runs(runs, queue["modes"], self.store, lineage, scratch)
+            runs, members = Resolver(self.store, lineage, scratch, manifests).resolve(runs, queue["modes"])
 
             staged = stage_files(members.drop("file_set").distinct(), self.store, scratch)
             counts = staged.groupBy(*READING).agg(*(F.sum(count).alias(count) for count in ("n_sound", "n_records")))
@@ -72,9 +81,7 @@ class Loader:
             outcomes, members = settle_outcomes(
                 runs, join_per_key(members, counts, READING), scratch, files_are_contested=contested
             )
-
-            # The outcomes are the caller's, so they outlive the folder with the staged files.
-            outcomes, found = Scratch(spark).keep_and_measure(
+            outcomes, found = (results or Scratch(spark)).keep_and_measure(
                 outcomes.drop(*_WORKING_COLUMNS), n_loads=F.expr(f"count_if({IS_LOADED})")
             )
             if found["n_loads"] and not dry_run:
@@ -93,10 +100,9 @@ class Loader:
         self, loads: DataFrame, members: DataFrame, staged: DataFrame, ingested_at: datetime, scratch: Scratch
     ) -> None:
         batches = loads.selectExpr("file_set", "batch_id", "nullif(manifest_key, '') AS manifest_key")
-        placements = scratch.keep_for_join(members.join(batches, "file_set").select(*READING, "batch_id", "manifest_key"))
-        files = with_lineage(
-            staged.join(placements, READING), self.store, ingested_at, F.col("batch_id"), F.col("manifest_key")
-        )
+        placements = members.join(batches, "file_set").select(*READING, "batch_id", "manifest_key")
+        placed = staged.join(scratch.keep_for_join(placements), READING)
+        files = with_lineage(placed, self.store, ingested_at, F.col("batch_id"), F.col("manifest_key"))
         append_files(self.warehouse, files, self.declared, strict=self.strict_types)
 
     def _log(self, loads: DataFrame) -> None:

@@ -57,44 +57,51 @@ def reload_overwritten_files(files: DataFrame, store: LandingStore, warehouse: W
 def repair_incomplete_files(files: DataFrame, store: LandingStore, warehouse: Warehouse) -> None:
     """Append the records that loaded, unchanged files hold more often than their table does.
 
-    Records and rows are compared as digests of their core fields and corrupt text, so no payload
-    is shuffled; only the files found short are read again. A restored row gets the lineage of its
-    file's first load, so that it does not look like a second, racing append.
+    Records and rows are compared on their core fields and corrupt text. A checksum per file on
+    either side finds the few files that differ, and only their records are shuffled and matched.
+    A restored row gets the lineage of its file's first load, so that it does not look like a
+    second, racing append.
     """
     stored = warehouse.read_stacked(table_names(files), BRONZE)
-    first_loads = stored.groupBy(*FILE).agg(F.min(F.struct("_ingested_at", "_batch_id", "_manifest_key")).alias("load"))
+    checksum = F.sum(F.xxhash64(_content()).cast("decimal(20, 0)")).alias("checksum")
+    loads = (
+        stored.groupBy("target_table", *LINEAGE.names)
+        .agg(checksum)
+        .groupBy(*FILE)
+        .agg(F.expr("min(struct(_ingested_at, _batch_id, _manifest_key)) AS load"), F.sum("checksum").alias("checksum"))
+    )
     with Scratch(warehouse.spark) as scratch:
         unchanged = scratch.keep(
-            files.join(first_loads, FILE).where("last_modified <= load._ingested_at").select(*_TO_READ, "load.*")
-        )
-        in_files = _digested_records(unchanged, store).select(*FILE, "digest", F.lit(1).alias("n"))
-        in_tables = stored.select(*FILE, _digest().alias("digest"), F.lit(-1).alias("n"))
-        balance = in_files.union(in_tables).groupBy(*FILE, "digest").agg(F.sum("n").alias("n_missing"))
-        missing = scratch.keep(balance.where("n_missing > 0"))
-
-        restored = (
-            _digested_records(unchanged.join(missing, FILE, "left_semi"), store)
-            .join(missing, [*FILE, "digest"])
-            .dropDuplicates([*FILE, "digest"])
-            .selectExpr(
-                "target_table",
-                *LINEAGE.names,
-                "array_repeat(struct(record, _corrupt_record), int(n_missing)) AS records",
-            )
+            files.join(loads, FILE).where("last_modified <= load._ingested_at").select(*_TO_READ, "load.*", "checksum")
         )
-        append_files(warehouse, scratch.keep(restored, partition_by=["target_table"]), CORE_FIELDS)
+        landed = _core_records(unchanged.select(*_TO_READ), store).groupBy(*FILE).agg(checksum)
+        differing = scratch.keep(unchanged.join(landed, [*FILE, "checksum"], "left_anti"))
+        missing = _missing_records(_core_records(differing, store), stored.join(differing, FILE, "left_semi"))
+        append_files(warehouse, scratch.keep(missing, partition_by=["target_table"]), CORE_FIELDS)
+
 
+def _core_records(files: DataFrame, store: LandingStore) -> DataFrame:
+    records = read_records(store.with_body_parts(files))
+    return typed_records(records, CORE_FIELDS, keep=records.columns)
 
-def _digested_records(files: DataFrame, store: LandingStore) -> DataFrame:
-    kept = ["target_table", *LINEAGE.names, "record", "_corrupt_record"]
-    records = typed_records(read_records(store.with_body_parts(files)), CORE_FIELDS, kept)
-    return records.select(*kept, _digest().alias("digest"))
+
+def _missing_records(records: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per file and content that the rows lack: the lineage, and in ``records`` a copy for each missing row."""
+    content = _content().alias("content")
+    landed = records.groupBy("target_table", *LINEAGE.names, content).agg(
+        F.count("*").alias("n_landed"), F.min(F.struct("record", "_corrupt_record")).alias("example")
+    )
+    return (
+        landed.join(rows.groupBy(*FILE, content).count(), [*FILE, "content"], "left")
+        .withColumn("n_missing", F.expr("int(n_landed - zeroifnull(count))"))
+        .where("n_missing > 0")
+        .select("target_table", *LINEAGE.names, F.array_repeat("example", "n_missing").alias("records"))
+    )
 
 
-def _digest() -> Column:
+def _content() -> Column:
     # Adding zero turns -0.0 into 0.0, which it equals.
-    content = F.struct(*CORE_FIELDS.names, "_corrupt_record").withField("amount", F.col("amount") + 0.0)
-    return F.unhex(F.sha2(F.to_json(content), 256))
+    return F.to_json(F.struct(*CORE_FIELDS.names, "_corrupt_record").withField("amount", F.col("amount") + 0.0))
 
 
 def rollback_raced_appends(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:

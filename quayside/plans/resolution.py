@@ -7,6 +7,7 @@ many times is verified, and has its files listed, only once.
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.batches import mark_loaded_batches, mark_loaded_files
 from quayside.operators.integrity import verify_manifests
+from quayside.operators.joins import join_per_key
 from quayside.operators.manifests import explode_entries, parse_manifests
 from quayside.operators.prefixes import fingerprint_listings, prefix_batch_id
 from quayside.scratch import Scratch
@@ -37,67 +39,70 @@ class Resolution(NamedTuple):
     members: DataFrame
 
 
-def resolve_runs(
-    runs: DataFrame, modes: Collection[str], store: LandingStore, lineage: DataFrame, scratch: Scratch
-) -> Resolution:
-    """Resolve validated requests that have a ``run_id`` and use no other load modes than ``modes``.
-
-    ``lineage`` is the load state before the first run.
-    """
-    resolved = runs.where("load_mode IS NULL").selectExpr(
-        "*",
-        *(f"string(NULL) AS {name}" for name in ("failed_key", "batch_id", "file_set")),
-        "bigint(NULL) AS n_entries",
-        "false AS already_loaded",
-    )
-    members = resolved.where("false").selectExpr("*", "'' AS object_key", "0L AS size_bytes").select(*_MEMBER)
-    for mode, resolve in {"manifest": _resolve_manifests, "prefix": _resolve_prefixes}.items():
-        if mode in modes:
-            of_mode = resolve(runs.where(f"load_mode = '{mode}'"), store, lineage, scratch)
-            resolved = resolved.unionByName(of_mode.runs.drop("loaded_at"), allowMissingColumns=True)
-            members = members.union(of_mode.members)
-    return Resolution(resolved, members)
-
-
-def _resolve_manifests(runs: DataFrame, store: LandingStore, lineage: DataFrame, scratch: Scratch) -> Resolution:
-    """A manifest's batch is all of its files, provided that every one of them verifies."""
-    manifests = scratch.keep(parse_manifests(store.read_manifests(runs)))
-    verdicts = verify_manifests(manifests, store).selectExpr("manifest_key", "struct(*) AS verdict")
-    judged = runs.drop("code").join(verdicts, "manifest_key", "left").selectExpr(
-        "* EXCEPT (verdict)",
-        """CASE
-            WHEN verdict IS NULL OR verdict.last_modified > as_of THEN 'NOT_FOUND'
-            WHEN verdict.code = 'OK' AND verdict.complete_at > as_of THEN 'MISSING_OBJECT'
-            ELSE verdict.code
-        END AS code""",
-        "if(code = verdict.code, verdict.object_key, NULL) AS failed_key",
-        "if(code = 'OK', verdict.batch_id, NULL) AS batch_id",
-        "if(code = 'OK', verdict.n_entries, NULL) AS n_entries",
-        "if(code = 'OK', concat_ws(' ', target_table, multiline, manifest_key), NULL) AS file_set",
-    )
-    resolved = scratch.keep(mark_loaded_batches(judged, lineage))
-
-    pending = resolved.where("code = 'OK' AND NOT already_loaded")
-    file_sets = pending.select("file_set", "target_table", "multiline", "manifest_key").distinct()
-    members = explode_entries(file_sets.join(manifests, "manifest_key"))
-    return Resolution(resolved, scratch.keep(members.select(*_MEMBER)))
-
-
-def _resolve_prefixes(runs: DataFrame, store: LandingStore, lineage: DataFrame, scratch: Scratch) -> Resolution:
-    """A prefix's batch is the listed files that are not loaded, under the id of the whole listing."""
-    runs = runs.selectExpr("* EXCEPT (code)", "string(run_id) AS file_set")
-    listed = (
-        runs.join(store.list_files(runs.select("prefix").distinct()), "prefix")
-        .where("as_of IS NULL OR last_modified <= as_of")
-        .select(*_MEMBER, store.uri().alias("_source_file"))
-    )
-    listed = scratch.keep(mark_loaded_files(listed, lineage).drop("_source_file"))
-
-    named = runs.join(fingerprint_listings(listed, "file_set"), "file_set", "left").withColumns(
-        {
-            "code": F.expr("if(fingerprint IS NULL, 'NOT_FOUND', 'OK')"),
-            "batch_id": prefix_batch_id("prefix", "fingerprint"),
-        }
-    )
-    resolved = mark_loaded_batches(named.drop("n_files", "fingerprint"), lineage)
-    return Resolution(resolved, listed.where("NOT is_loaded").select(*_MEMBER))
+@dataclass(frozen=True)
+class Resolver:
+    """``lineage`` is the load state before the first run. ``manifests``, if given, replace the store's."""
+
+    store: LandingStore
+    lineage: DataFrame
+    scratch: Scratch
+    manifests: DataFrame | None = None
+
+    def resolve(self, runs: DataFrame, modes: Collection[str]) -> Resolution:
+        """Resolve validated requests that have a ``run_id`` and use no other load modes than ``modes``."""
+        resolved = runs.where("load_mode IS NULL").selectExpr(
+            "*",
+            *(f"string(NULL) AS {name}" for name in ("failed_key", "batch_id", "file_set")),
+            "bigint(NULL) AS n_entries",
+            "false AS already_loaded",
+        )
+        members = resolved.where("false").selectExpr("*", "'' AS object_key", "0L AS size_bytes").select(*_MEMBER)
+        for mode, resolve in {"manifest": self._by_manifest, "prefix": self._by_prefix}.items():
+            if mode in modes:
+                of_mode = resolve(runs.where(f"load_mode = '{mode}'").drop("code"))
+                resolved = resolved.unionByName(of_mode.runs.drop("loaded_at"), allowMissingColumns=True)
+                members = members.union(of_mode.members)
+        return Resolution(resolved, members)
+
+    def _by_manifest(self, runs: DataFrame) -> Resolution:
+        """A manifest's batch is all of its files, provided that every one of them verifies."""
+        manifests = self.store.read_manifests(runs) if self.manifests is None else self.manifests
+        manifests = self.scratch.keep(parse_manifests(manifests))
+        verdicts = verify_manifests(manifests, self.store).selectExpr("manifest_key", "struct(*) AS verdict")
+        judged = join_per_key(runs, verdicts, ["manifest_key"], "left").selectExpr(
+            "* EXCEPT (verdict)",
+            """CASE
+                WHEN verdict IS NULL OR verdict.last_modified > as_of THEN 'NOT_FOUND'
+                WHEN verdict.code = 'OK' AND verdict.complete_at > as_of THEN 'MISSING_OBJECT'
+                ELSE verdict.code
+            END AS code""",
+            "if(code = verdict.code, verdict.object_key, NULL) AS failed_key",
+            "if(code = 'OK', verdict.batch_id, NULL) AS batch_id",
+            "if(code = 'OK', verdict.n_entries, NULL) AS n_entries",
+            "if(code = 'OK', concat_ws(' ', target_table, multiline, manifest_key), NULL) AS file_set",
+        )
+        resolved = self.scratch.keep(mark_loaded_batches(judged, self.lineage))
+
+        pending = resolved.where("code = 'OK' AND NOT already_loaded")
+        file_sets = pending.select("file_set", "target_table", "multiline", "manifest_key").distinct()
+        members = explode_entries(file_sets.join(manifests, "manifest_key"))
+        return Resolution(resolved, self.scratch.keep(members.select(*_MEMBER)))
+
+    def _by_prefix(self, runs: DataFrame) -> Resolution:
+        """A prefix's batch is the listed files that are not loaded, under the id of the whole listing."""
+        runs = runs.selectExpr("*", "string(run_id) AS file_set")
+        listed = (
+            runs.join(self.store.list_files(runs.select("prefix").distinct()), "prefix")
+            .where("as_of IS NULL OR last_modified <= as_of")
+            .select(*_MEMBER, self.store.uri().alias("_source_file"))
+        )
+        listed = self.scratch.keep(mark_loaded_files(listed, self.lineage).drop("_source_file"))
+
+        named = runs.join(fingerprint_listings(listed, "file_set"), "file_set", "left").withColumns(
+            {
+                "code": F.expr("if(fingerprint IS NULL, 'NOT_FOUND', 'OK')"),
+                "batch_id": prefix_batch_id("prefix", "fingerprint"),
+            }
+        )
+        resolved = mark_loaded_batches(named.drop("n_files", "fingerprint"), self.lineage)
+        return Resolution(resolved, listed.where("NOT is_loaded").select(*_MEMBER))

@@ -30,7 +30,7 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify and load manifests as they arrive, once per batch id, and summarise the new batches."""
     work = Workspace(spark, data_dir)
-    manifests = Replay.in_time_order(work.snapshot.manifests.drop("body"), "last_modified")
+    manifests = Replay.in_time_order(work.snapshot.manifests, "last_modified")
     backfill(ManifestIngest(manifests.stream, work.snapshot.feeds, work.loader, work.folder("job")), manifests)
     return stored_batches(work.appended_rows()).drop("n_appends")
 
@@ -66,7 +66,8 @@ def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the bronze tables and pass each version of a record on once."""
     work = Workspace(spark, data_dir)
     append = ["_source_file", "_ingested_at"]
-    rows = Replay.shuffled(work.snapshot.bronze_rows.select(*NewRecordVersions.VERSION, "_corrupt_record", *append), append)
+    needed = work.snapshot.bronze_rows.select(*NewRecordVersions.VERSION, "_corrupt_record", *append)
+    rows = Replay.shuffled(needed, append)
     job = NewRecordVersions(rows.stream, work.folder("job"))
     backfill(job, rows)
     return job.result()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,41 +11,45 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.columns import quoted
 from quayside.operators.evolution import EMPTY_OBJECT, payload
-from quayside.schemas import json_name
-from quayside.session import small_frame
+from quayside.schemas import BRONZE, CORE_FIELDS, json_name
 from quayside.sinks.warehouse import Warehouse
 
-_REPORT = "target_table string, field_name string, is_new boolean, old_values bigint, new_values bigint"
 
-
-def filled_values(warehouse: Warehouse, names: Iterable[str], known: StructType, is_new_row: Column) -> DataFrame:
+def filled_values(warehouse: Warehouse, names: Sequence[str], is_new_row: Column) -> DataFrame:
     """Per table and field with a value: in how many older and newer rows it is not null.
 
-    The fields are the top-level ones and those directly inside a struct of ``known``, named like
-    ``place.ward``. A field ``is_new`` if ``known`` lacks it.
+    The fields are the top-level ones and those directly inside a core field, named like
+    ``place.ward``. A field ``is_new`` unless it is part of the core fields.
     """
-    known_names = {name for name, _ in _fields(known, known)}
-    reports = []
-    for table in names:
-        rows = warehouse.read(table)
-        counts = [
-            F.struct(
-                F.lit(name).alias("field_name"),
-                F.lit(name not in known_names).alias("is_new"),
-                F.count_if(is_filled & ~is_new_row).alias("old_values"),
-                F.count_if(is_filled & is_new_row).alias("new_values"),
-            )
-            for name, is_filled in _fields(payload(rows.schema), known)
-        ]
-        reports.append(rows.agg(F.array(*counts).alias("counts")).select(F.lit(table), F.inline("counts")))
-    return reduce(DataFrame.union, reports, small_frame(warehouse.spark, [], _REPORT)).where("old_values + new_values > 0")
-
-
-def _fields(schema: StructType, known: StructType, path: str = "", parent: str = "") -> Iterator[tuple[str, Column]]:
-    """Each JSON field's name, and whether its first column is filled."""
+    core = dict(_fields(CORE_FIELDS))
+    reports = [_count_filled(warehouse.read_stacked(names, BRONZE), core, is_new_row, is_new=False)]
+    # The core fields are counted for all tables at once. Each table is then read only for its own columns.
+    for name in names:
+        schema = warehouse.schema(name)
+        if added := {field: column for field, column in _fields(payload(schema)) if field not in core}:
+            reports.append(_count_filled(warehouse.read_stacked([name], schema), added, is_new_row, is_new=True))
+    return (
+        reduce(DataFrame.union, reports)
+        .where("n > 0")
+        .groupBy("target_table", "field_name", "is_new")
+        .agg(F.expr("sum(if(is_new_row, 0, n)) AS old_values"), F.expr("sum(if(is_new_row, n, 0)) AS new_values"))
+    )
+
+
+def _count_filled(rows: DataFrame, columns: Mapping[str, str], is_new_row: Column, *, is_new: bool) -> DataFrame:
+    counts = F.map_from_arrays(F.lit(list(columns)), F.array(*map(F.count, columns.values())))
+    return (
+        rows.groupBy("target_table", is_new_row.alias("is_new_row"))
+        .agg(counts.alias("counts"))
+        .selectExpr("target_table", "is_new_row", "explode(counts) AS (field_name, n)", f"{is_new} AS is_new")
+    )
+
+
+def _fields(schema: StructType, path: str = "", parent: str = "") -> Iterator[tuple[str, str]]:
+    """Each JSON field's name, and the identifier of its first column."""
     for name, column in {json_name(column): column for column in reversed(schema.fields)}.items():
         identifier = parent + quoted(column.name)
         if column.dataType != EMPTY_OBJECT:
-            yield path + name, F.isnotnull(identifier)
-        if name in known.names and isinstance(column.dataType, StructType):
-            yield from _fields(column.dataType, StructType(), f"{name}.", f"{identifier}.")
+            yield path + name, identifier
+        if path + name in CORE_FIELDS.names and isinstance(column.dataType, StructType):
+            yield from _fields(column.dataType, f"{name}.", f"{identifier}.")

@@ -86,4 +86,5 @@ def sampled_fields(files: DataFrame, share: float = 0.1, at_least: int = 200) ->
         .count()
     )
     sizes = sample.groupBy("target_table").agg(F.count("*").alias("n_sampled"))
-    return having.join(sizes, "target_table").selectExpr("target_table", "field_name", "count / n_sampled AS file_share")
+    counts = having.join(sizes, "target_table")
+    return counts.selectExpr("target_table", "field_name", "count / n_sampled AS file_share")

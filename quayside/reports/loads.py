@@ -49,12 +49,17 @@ def stored_files(rows: DataFrame) -> DataFrame:
 
 def stored_batches(rows: DataFrame) -> DataFrame:
     """Per table and batch: its manifest, and how many files, rows, corrupt rows and appends it has."""
-    return rows.groupBy(*BATCH).agg(
-        F.min("_manifest_key").alias("_manifest_key"),
-        F.count_distinct("_source_file").alias("n_files"),
-        F.count("*").alias("n_rows"),
-        F.count("_corrupt_record").alias("n_corrupt"),
-        F.count_distinct("_ingested_at").alias("n_appends"),
+    return (
+        rows.groupBy(*BATCH, "_manifest_key", "_source_file", "_ingested_at")
+        .agg(F.count("*").alias("n_rows"), F.count("_corrupt_record").alias("n_corrupt"))
+        .groupBy(*BATCH)
+        .agg(
+            F.min("_manifest_key").alias("_manifest_key"),
+            F.count_distinct("_source_file").alias("n_files"),
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_corrupt").alias("n_corrupt"),
+            F.count_distinct("_ingested_at").alias("n_appends"),
+        )
     )
 
 
@@ -167,7 +172,10 @@ def table_profile(rows: DataFrame) -> DataFrame:
     return (
         weeks.selectExpr("*", "explode(array(string(week), 'all')) AS load_week")
         .groupBy("target_table", "load_week")
-        .agg(F.sum("n_rows").alias("n_rows"), *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted))
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+        )
     )
 
 

@@ -15,7 +15,9 @@ def reconcile_log(logs: DataFrame, rows: DataFrame) -> DataFrame:
     """Per table and batch id: the rows that audit lines report as written against the rows stored."""
     batch = ["target_table", "batch_id"]
     logged = (
-        logged_loads(logs).groupBy(*batch).agg(F.count("*").alias("logged_loads"), F.sum("written_rows").alias("logged_rows"))
+        logged_loads(logs)
+        .groupBy(*batch)
+        .agg(F.count("*").alias("logged_loads"), F.sum("written_rows").alias("logged_rows"))
     )
     stored = rows.groupBy("target_table", F.col("_batch_id").alias("batch_id")).agg(
         F.count_distinct("_source_file").alias("stored_files"), F.count("*").alias("stored_rows")
@@ -44,6 +46,7 @@ def reconcile_files(files: DataFrame, rows: DataFrame) -> DataFrame:
     )
     return (
         landed.join(file_loads(rows), FILE, "full")
-        .selectExpr("target_table", "_source_file AS source_file", "source_rows", "zeroifnull(stored_rows) AS stored_rows")
+        .fillna(0, ["stored_rows"])
+        .selectExpr("target_table", "_source_file AS source_file", "source_rows", "stored_rows")
         .withColumn("verdict", verdict)
     )

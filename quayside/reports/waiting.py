@@ -59,7 +59,9 @@ def lag_percentiles(feeds: DataFrame, files: DataFrame, rows: DataFrame) -> Data
     return feeds.select("target_table").join(percentiles, "target_table", "left").fillna(0, ["n_files"])
 
 
-def cleanup_plan(files: DataFrame, manifests: DataFrame, rows: DataFrame, now: Column, keep_days: int = 28) -> DataFrame:
+def cleanup_plan(
+    files: DataFrame, manifests: DataFrame, rows: DataFrame, now: Column, keep_days: int = 28
+) -> DataFrame:
     """Per feed file: ``DELETE``, or why it has to stay. Nothing is deleted here.
 
     A file stays if it is not loaded, was changed since, is named by one of the parsed feed

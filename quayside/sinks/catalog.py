@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from quayside.functions.columns import quoted
 from quayside.schemas import stacked
 from quayside.scratch import Scratch
-from quayside.session import small_frame
+from quayside.session import settings, small_frame
 from quayside.sinks.warehouse import Warehouse, name_parts
 
 
@@ -30,6 +32,7 @@ class CatalogWarehouse(Warehouse):
         self.spark = spark
         self.provider = provider
         self.properties = dict(properties or {})
+        self._settings_lock = Lock()
 
     def schema(self, name: str) -> StructType | None:
         name_parts(name)
@@ -49,10 +52,9 @@ class CatalogWarehouse(Warehouse):
             return False
         catalog, namespace, _ = name_parts(name)
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{catalog}`.`{namespace}`")
-        writer = small_frame(self.spark, [], schema).writeTo(name).using(self.provider)
-        for key, value in self.properties.items():
-            writer = writer.tableProperty(key, value)
-        writer.create()
+        properties = ", ".join(f"{quoted(key)} = {json.dumps(value)}" for key, value in self.properties.items())
+        with_properties = f"TBLPROPERTIES ({properties})" if properties else ""
+        self._run(f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING {self.provider} {with_properties}")
         return True
 
     def append(self, rows: DataFrame, tables: Mapping[str, StructType]) -> None:
@@ -70,9 +72,14 @@ class CatalogWarehouse(Warehouse):
     def _fit(self, rows: DataFrame, name: str, schema: StructType) -> DataFrame:
         """Give the table every column of ``schema``, and return its rows in the table's column order."""
         if not self.create_if_absent(name, schema) and (added := list(added_columns(self.schema(name), schema))):
-            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
+            self._run(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
         return rows.where(F.col("target_table") == name).to(self.schema(name))
 
+    def _run(self, statement: str) -> None:
+        # Column names come from senders, and ${env:NAME} in one must stay just a name.
+        with self._settings_lock, settings(self.spark, {"spark.sql.variable.substitute": "false"}):
+            self.spark.sql(statement)
+
 
 def added_columns(stored: DataType, wanted: DataType, path: str = "") -> Iterator[str]:
     """The ``ADD COLUMNS`` entries that turn ``stored`` into ``wanted``, nested fields included."""

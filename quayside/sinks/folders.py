@@ -8,6 +8,9 @@
 Every write goes to a new folder, and that folder counts only once its ``_schema.json`` exists. So a
 write that is stopped at any point leaves rows and schema as they were, on object stores too. A
 ``replace`` folder hides all earlier ones, which stay in place for readers that still use them.
+
+There are no locks. A write that finds its table changed when it is about to publish gives up, which
+keeps a compaction from hiding a load that finished in the meantime.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.errors import ConcurrentWrite
 from quayside.operators.feeds import table_names
 from quayside.schemas import stacked
 from quayside.session import small_frame
@@ -76,6 +80,11 @@ class FolderWarehouse(Warehouse):
         """The one step that makes a written folder part of its table."""
         (folder / _MARKER).write_text(schema.json())
 
+    def unused_folders(self, name: str) -> list[str]:
+        """The folders of replaced and unfinished writes, which can be removed while no job uses the table."""
+        table, in_use = self._table(name), {folder.uri for _, folder in self._writes(name)}
+        return [uri for child in table.child_names() if (uri := (table / child).uri) not in in_use]
+
     def _table(self, name: str) -> Location:
         return self.root / "/".join(name_parts(name))
 
@@ -97,6 +106,7 @@ class FolderWarehouse(Warehouse):
         return table / f"{latest + 1:09d}-{kind}-{uuid4().hex}"
 
     def _write(self, rows: DataFrame, tables: Mapping[str, StructType], kind: str, sort_by: Sequence[str] = ()) -> None:
+        before = {name: list(self._writes(name)) for name in tables}
         folders = {name: self._next_folder(name, kind) for name in tables}
         if len(folders) == 1:
             (folder,) = folders.values()
@@ -104,6 +114,8 @@ class FolderWarehouse(Warehouse):
         elif folders:
             self._write_in_one_job(rows, folders, sort_by)
         for name, folder in folders.items():
+            if list(self._writes(name)) != before[name]:
+                raise ConcurrentWrite(name)
             if kind == _REPLACE or folder.exists():
                 self.publish(folder, tables[name])
 

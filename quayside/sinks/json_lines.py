@@ -21,6 +21,9 @@ _EXACT_TIMESTAMPS = {
     "timeZone": "UTC",
 }
 
+# Merging small shuffle partitions would save no file, and would leave all folders to a few tasks.
+_ALL_TASKS_WRITE = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 # A record as one line with its origin. Only one that may have a reserved name is taken apart for that.
 _BUNDLED_LINE = f"""
     CASE
@@ -48,13 +51,10 @@ def export_daily(rows: DataFrame, time_column: str, folder: str, rows_per_file:
         for field in rows.schema
         if isinstance(field.dataType, DoubleType | FloatType)
     }
-    (
-        rows.withColumns({**finite, "day": F.coalesce(day.cast("string"), F.lit("undated"))})
-        .hint("rebalance", "day")
-        .write.options(ignoreNullFields=False, maxRecordsPerFile=rows_per_file, **_EXACT_TIMESTAMPS)
-        .partitionBy("day")
-        .json(folder)
-    )
+    by_day = rows.withColumns({**finite, "day": F.coalesce(day.cast("string"), F.lit("undated"))})
+    with settings(rows.sparkSession, _ALL_TASKS_WRITE):
+        writer = by_day.hint("rebalance", "day").write.partitionBy("day")
+        writer.options(ignoreNullFields=False, maxRecordsPerFile=rows_per_file, **_EXACT_TIMESTAMPS).json(folder)
 
 
 @dataclass(frozen=True)
@@ -77,8 +77,7 @@ class DailyBundles:
             .selectExpr("*", f"{on_one_line('record')} AS text", "if(record IS NULL, 'corrupt', 'sound') AS kind")
             .selectExpr(*folders, f"{_BUNDLED_LINE} AS line")
         )
-        # Merging small shuffle partitions would save no file, and leave all folders to a few tasks.
-        with settings(self.spark, {**VARIANT_SETTINGS, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        with settings(self.spark, VARIANT_SETTINGS | _ALL_TASKS_WRITE):
             lines.hint("rebalance", *folders).write.partitionBy(*folders).text(self.folder)
 
     def totals(self) -> DataFrame:

@@ -22,7 +22,7 @@ def build_manifests(objects: DataFrame, files_per_manifest: int = FILES_PER_MANI
     """Manifests, as ``manifest_key, last_modified, body``, for all JSON files that can hold data.
 
     Each folder's files are cut, in key order, into groups with the batch ids ``<folder>#0``,
-    ``<folder>#1`` and so on. Bodies are hashed in the scan, so only digests are shuffled.
+    ``<folder>#1`` and so on. Bodies are hashed once, in the scan, so only digests are shuffled.
     """
     files = objects.where(is_json("object_key")).where(f"size_bytes > 0 AND NOT {IS_HIDDEN}").select(
         folder_of("object_key").alias("folder"),
@@ -31,11 +31,12 @@ def build_manifests(objects: DataFrame, files_per_manifest: int = FILES_PER_MANI
         F.sha2("body", 256).alias("sha256"),
     )
     groups = (
-        with_row_number(files, ["folder"], ["key"], "file_no")
+        with_row_number(materialize(files), ["folder"], ["key"], "file_no")
         .groupBy("folder", F.expr(f"(file_no - 1) DIV {files_per_manifest}").alias("group_no"))
         .agg(F.sort_array(F.array_agg(F.struct("key", "size_bytes", "sha256"))).alias("files"))
     )
-    document = F.struct(F.concat_ws("#", "folder", "group_no").alias("batch_id"), F.lit(COMPLETE).alias("status"), "files")
+    batch_id = F.concat_ws("#", "folder", "group_no")
+    document = F.struct(batch_id.alias("batch_id"), F.lit(COMPLETE).alias("status"), "files")
     return groups.select(
         F.format_string("manifests/%spart-%05d.json", "folder", "group_no").alias("manifest_key"),
         F.current_timestamp().alias("last_modified"),

@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import io
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,6 +21,8 @@ from quayside.scratch import Scratch
 from quayside.sources.store import LandingStore
 
 PART_BYTES = 4 * 1024 * 1024
+# Most files are small, so a task would mostly wait for the store if it made one call at a time.
+CALLS_AT_ONCE = 8
 _OUTPUT_BATCH_BYTES = 16 * 1024 * 1024
 _ROW_BYTES = 1024
 
@@ -143,15 +147,20 @@ def _for_each(rows: DataFrame, call: Callable[[dict], Iterator[dict]], added_col
     schema = StructType([*rows.schema, *StructType.fromDDL(added_columns)])
     arrow_schema = to_arrow_schema(schema)
 
+    def extended_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        with ThreadPoolExecutor(CALLS_AT_ONCE) as pool:
+            for some_rows in batched((row for batch in batches for row in batch.to_pylist()), CALLS_AT_ONCE):
+                for results in pool.map(lambda row: [row | added for added in call(row)], some_rows):
+                    yield from results
+
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, pending_bytes = [], 0
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            for added in call(row):
-                pending.append(row | added)
-                pending_bytes += _ROW_BYTES + len(added.get("body", b""))
-                if pending_bytes >= _OUTPUT_BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-                    pending, pending_bytes = [], 0
+        for row in extended_rows(batches):
+            pending.append(row)
+            pending_bytes += _ROW_BYTES + len(row.get("body", b""))
+            if pending_bytes >= _OUTPUT_BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+                pending, pending_bytes = [], 0
         yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
     # A row of keys is tiny next to the work it stands for, so its size must not decide the task count.

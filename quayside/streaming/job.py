@@ -8,8 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import LongType, StructType
 
-from quayside.session import settings
+from quayside.session import settings, small_frame
+from quayside.storage import Location
 
 # No job drops late rows, so state grows with the data. RocksDB keeps it off the heap.
 _STATE_SETTINGS = {
@@ -32,6 +34,7 @@ class StreamingJob(ABC):
         self.spark = changes.sparkSession
         self.changes = changes
         self.folder = folder
+        self._rows_folder = f"{folder}/rows"
 
     @abstractmethod
     def _writer(self) -> DataStreamWriter:
@@ -47,15 +50,21 @@ class StreamingJob(ABC):
         """Process everything that has arrived since the last stop, then stop again."""
         self.start(availableNow=True).awaitTermination()
 
+    def _stored_rows(self, schema: str | StructType) -> DataFrame:
+        """What the micro-batches have stored so far; nothing before the first one."""
+        if not Location(self.spark, self._rows_folder).exists():
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(self._rows_folder)
+
 
 class AppendingJob(StreamingJob):
     """Stores final rows with Spark's exactly-once file sink."""
 
     def _writer(self) -> DataStreamWriter:
-        return self.changes.writeStream.format("parquet").option("path", f"{self.folder}/rows")
+        return self.changes.writeStream.format("parquet").option("path", self._rows_folder)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self.changes.schema).parquet(f"{self.folder}/rows")
+        return self._stored_rows(self.changes.schema)
 
 
 class UpdatingJob(StreamingJob):
@@ -67,10 +76,9 @@ class UpdatingJob(StreamingJob):
         return self.changes.writeStream.outputMode("update").foreachBatch(self._store)
 
     def _store(self, changed: DataFrame, epoch: int) -> None:
-        changed.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("append").parquet(f"{self.folder}/rows")
+        changed.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("append").parquet(self._rows_folder)
 
     def result(self) -> DataFrame:
         values = [name for name in self.changes.columns if name not in self.key]
-        versions = self.spark.read.schema(f"{self.changes.schema.toNullable().toDDL()}, epoch bigint")
-        newest = versions.parquet(f"{self.folder}/rows").groupBy(*self.key)
-        return newest.agg(*(F.max_by(name, "epoch").alias(name) for name in values))
+        versions = self._stored_rows(self.changes.schema.toNullable().add("epoch", LongType()))
+        return versions.groupBy(*self.key).agg(*(F.max_by(name, "epoch").alias(name) for name in values))

@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from quayside.operators.batches import skip_loaded_files
 from quayside.operators.evolution import evolve
@@ -19,6 +20,7 @@ from quayside.operators.records import parse_files
 from quayside.operators.requests import manifest_requests
 from quayside.plans.loader import Loader
 from quayside.schemas import CORE_FIELDS
+from quayside.scratch import Scratch
 from quayside.sinks.batches import table_rows, with_lineage
 from quayside.sinks.warehouse import Warehouse
 from quayside.sources.store import LandingStore
@@ -51,12 +53,22 @@ class FileIngest(StreamingJob):
 class ManifestIngest(StreamingJob):
     """Verifies and loads the manifest feeds' arriving manifests. A rejected one holds up no other."""
 
+    _REJECTION = "target_table string, manifest_key string, code string, failed_key string"
+
     def __init__(self, manifests: DataFrame, feeds: DataFrame, loader: Loader, folder: str) -> None:
-        super().__init__(manifest_requests(feeds, manifests), folder)
+        super().__init__(manifests, folder)
+        self._feeds = feeds
         self._loader = loader
 
     def _writer(self) -> DataStreamWriter:
         return self.changes.writeStream.foreachBatch(self.load)
 
-    def load(self, requests: DataFrame, epoch: int) -> None:
-        self._loader.run(requests)
+    def load(self, manifests: DataFrame, epoch: int) -> None:
+        with Scratch(self.spark) as scratch:
+            outcomes = self._loader.run(manifest_requests(self._feeds, manifests), manifests=manifests, results=scratch)
+            rejected = outcomes.where("outcome = 'REJECTED'").to(StructType.fromDDL(self._REJECTION))
+            rejected.write.mode("append").parquet(self._rows_folder)
+
+    def rejections(self) -> DataFrame:
+        """The manifests that failed verification so far, each with its first failure, for their senders."""
+        return self._stored_rows(self._REJECTION).distinct()

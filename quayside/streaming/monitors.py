@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.functions.dates import utc_day
 from quayside.functions.keys import is_json
 from quayside.operators.audit import parse_audit_lines
 from quayside.operators.feeds import feed_files
 from quayside.operators.manifests import COMPLETE, distinct_keys, parse_manifests
-from quayside.sinks.folders import FolderWarehouse
-from quayside.streaming.job import AppendingJob, StreamingJob, UpdatingJob
+from quayside.streaming.job import AppendingJob, UpdatingJob
+
 
+def _first_sightings(rows: DataFrame, salts: int = 64) -> DataFrame:
+    """Drop repeated rows. The state keeps a 32-byte digest of each, however long its texts are.
 
-def _first_sightings(rows: DataFrame) -> DataFrame:
-    """Drop repeated rows. The state keeps a 32-byte digest of each, however long its texts are."""
+    Streaming deduplication shuffles every copy of a row to the same task. So the copies are first
+    spread over ``salts`` tasks, each of which passes on just one.
+    """
     digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
-    return rows.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+    salted = rows.withColumn("digest", digest).withColumn("salt", F.spark_partition_id() % salts)
+    return salted.dropDuplicates(["digest", "salt"]).dropDuplicates(["digest"]).drop("digest", "salt")
 
 
 class ArrivalWindows(UpdatingJob):
@@ -71,20 +76,22 @@ class NewRecordVersions(AppendingJob):
         super().__init__(_first_sightings(versions), folder)
 
 
-class UploadSessions(StreamingJob):
+class UploadSessions(UpdatingJob):
     """Each uploader's bursts of objects; a pause longer than ``gap`` ends a burst.
 
-    A late object can join two sessions into one, so every micro-batch replaces the stored table.
+    The state holds sessions in pieces, one per uploader and time slot as long as the gap, inside
+    which no burst can end. So a busy uploader is spread over all partitions, and a micro-batch
+    stores only the pieces it touched, even when a late object joins two sessions into one. Without
+    a watermark, ``session_window`` would have to emit every session ever seen each time.
     """
 
-    _TABLE = "uploads.live.sessions"
-    # Each task merges its own objects into sessions first, so a busy uploader shuffles few rows.
-    extra_settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    key = ("uploader", "slot")
 
-    def __init__(self, objects: DataFrame, folder: str, gap: str = "15 minutes") -> None:
-        sessions = (
+    def __init__(self, objects: DataFrame, folder: str, gap: timedelta = timedelta(minutes=15)) -> None:
+        self._gap_micros = gap // timedelta(microseconds=1)
+        pieces = (
             objects.where("uploader IS NOT NULL")
-            .groupBy("uploader", F.session_window("last_modified", gap))
+            .groupBy("uploader", F.floor(F.unix_micros("last_modified") / self._gap_micros).alias("slot"))
             .agg(
                 F.min("last_modified").alias("started_at"),
                 F.max("last_modified").alias("ended_at"),
@@ -93,17 +100,24 @@ class UploadSessions(StreamingJob):
                 F.sum("size_bytes").alias("total_bytes"),
             )
         )
-        super().__init__(sessions.drop("session_window"), folder)
-        self._tables = FolderWarehouse(self.spark, folder)
-
-    def _writer(self) -> DataStreamWriter:
-        return self.changes.writeStream.outputMode("complete").foreachBatch(self._store)
-
-    def _store(self, sessions: DataFrame, epoch: int) -> None:
-        self._tables.overwrite(self._TABLE, sessions)
+        super().__init__(pieces, folder)
 
     def result(self) -> DataFrame:
-        return self._tables.read(self._TABLE)
+        """One row per session, open ones included. An uploader has at most one piece per slot to sort."""
+        in_order = Window.partitionBy("uploader").orderBy("slot")
+        pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
+        return (
+            super()
+            .result()
+            .withColumn("session_no", F.count_if(pause > self._gap_micros).over(in_order))
+            .groupBy("uploader", "session_no")
+            .agg(
+                F.min("started_at").alias("started_at"),
+                F.max("ended_at").alias("ended_at"),
+                *(F.sum(name).alias(name) for name in ("n_objects", "n_json", "total_bytes")),
+            )
+            .drop("session_no")
+        )
 
 
 class BatchReadiness(AppendingJob):

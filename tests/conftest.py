@@ -4,22 +4,23 @@ import os
 
 import pytest
 
-from quayside import build_session
-from tests.support.snapshots import odd_snapshot
+from quayside import FileStore, FolderWarehouse, build_session
+from tests.support.landing import LandingFolder
+from tests.support.snapshots import SnapshotBuilder, odd_snapshot
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[2]",
-            "spark.sql.shuffle.partitions": "2",
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "3",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Results must not depend on the session's time zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -37,6 +38,26 @@ def odd_dir(tmp_path_factory) -> str:
     return odd_snapshot().write(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return SnapshotBuilder().write(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(params=["odd", "sample"])
 def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def landing(tmp_path) -> LandingFolder:
+    return LandingFolder(tmp_path / "landing")
+
+
+@pytest.fixture
+def store(landing) -> FileStore:
+    return FileStore(str(landing.root))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> FolderWarehouse:
+    return FolderWarehouse(spark, str(tmp_path / "tables"))

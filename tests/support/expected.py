@@ -67,7 +67,8 @@ def ingest_prefix_first_load(world):
 
 def ingest_manifest_rebuild(world):
     world.tables.clear()
-    return [(feed.table, manifest.key, *result, result.n_rows) for feed, manifest, result in world.load_manifest_feeds()]
+    for feed, manifest, result in world.load_manifest_feeds():
+        yield feed.table, manifest.key, *result, result.n_rows
 
 
 def ingest_prefix_scheduled(world):
@@ -174,7 +175,7 @@ def evolve_table_schema(world):
         pending = [record for file in world.files([feed]) if not file.rows for record in sound(file.records)]
         new = values_by_field(values_of(as_row(record), record) for record in pending)
         for name in (old.keys() | new.keys()) - set(RESERVED):
-            old_values, new_values = ([value for value in side.get(name, []) if value is not None] for side in (old, new))
+            old_values, new_values = ([item for item in side.get(name, []) if item is not None] for side in (old, new))
             if any(value != {} for value in old_values + new_values):
                 is_new = name not in [*CORE, "place.district", "place.ward"]
                 yield feed.table, name, is_new, len(old_values), len(new_values)
@@ -305,7 +306,9 @@ def find_missing_objects(world):
 
 
 def _stored_entries(world):
-    return [(manifest, entry, world.objects[entry.key]) for manifest, entry in world.entries() if entry.key in world.objects]
+    for manifest, entry in world.entries():
+        if entry.key in world.objects:
+            yield manifest, entry, world.objects[entry.key]
 
 
 def check_object_sizes(world):

@@ -16,7 +16,13 @@ START = datetime(2025, 3, 3, tzinfo=UTC)
 _TEXT, _LONG, _BYTES, _TIME = pa.string(), pa.int64(), pa.binary(), pa.timestamp("us", "UTC")
 _TABLES = {
     "feeds": {"target_table": _TEXT, "prefix": _TEXT, "manifest_prefix": _TEXT, "multiline": pa.bool_()},
-    "landing_objects": {"object_key": _TEXT, "size_bytes": _LONG, "last_modified": _TIME, "uploader": _TEXT, "body": _BYTES},
+    "landing_objects": {
+        "object_key": _TEXT,
+        "size_bytes": _LONG,
+        "last_modified": _TIME,
+        "uploader": _TEXT,
+        "body": _BYTES,
+    },
     "manifests": {"manifest_key": _TEXT, "last_modified": _TIME, "body": _BYTES},
     "bronze_rows": {
         "target_table": _TEXT,
@@ -52,7 +58,7 @@ def at(days: float) -> datetime:
     return START + timedelta(days=days)
 
 
-def _bytes(body) -> bytes:
+def as_bytes(body) -> bytes:
     if isinstance(body, bytes):
         return body
     return (body if isinstance(body, str) else json.dumps(body)).encode()
@@ -70,7 +76,7 @@ class SnapshotBuilder:
         self.add("feeds", table, prefix, manifest_prefix, multiline)
 
     def land(self, key: str, body, day: float = 0, uploader: str | None = "clerk") -> None:
-        self.bodies[key] = _bytes(body)
+        self.bodies[key] = as_bytes(body)
         self.add("landing_objects", key, len(self.bodies[key]), at(day), uploader, self.bodies[key])
 
     def entry(self, key: str, /, **changes) -> dict:
@@ -80,7 +86,7 @@ class SnapshotBuilder:
         self.raw_manifest(key, {"status": "COMPLETE", "files": files} | fields, day)
 
     def raw_manifest(self, key: str, body, day: float = 1) -> None:
-        self.add("manifests", key, at(day), _bytes(body))
+        self.add("manifests", key, at(day), as_bytes(body))
 
     def row(self, table: str, key: str, batch_id: str, day: float, **values) -> None:
         lineage = {"_ingested_at": at(day), "_batch_id": batch_id, "_source_file": ROOT + key}
@@ -111,8 +117,10 @@ ODD_LINES = [
     '{"record_id": 1, "record_id": 3, "title": "v1.0 \\"q.0\\" \\\\", "amount": -0.0, "topics": [1, {}, []]} trailing',
     ' \t[{"record_id": 4, "amount": 1e3}, {}] ]',
     '{"record_id": 5, "Status": "x", "TITLE": null, "_BATCH_ID": 1, "_batch_id": "b", "_source_file": "f"}',
-    '{"record_id": 6, "a b": 1, "q\\"`\'": 2, "${env:HOME}": 3, "é": [], "hollow": {}, "target_table": "t", "count": 1}',
-    '{"record_id": 7, "title": "\\u00e9\\ud83d\\ude00\\n\u2028", "place": {"district": 5, "ward": "5", "geo": {"x": 1}}}',
+    '{"record_id": 6, "a b": 1, "q\\"`\'": 2, "${env:HOME}": 3, "é": [], "hollow": {},'
+    ' "target_table": "t", "count": 1}',
+    '{"record_id": 7, "title": "\\u00e9\\ud83d\\ude00\\n\u2028",'
+    ' "place": {"district": 5, "ward": "5", "geo": {"x": 1}}}',
     "[]",
     " \t ",
     "\u00a0",

@@ -77,8 +77,8 @@ class World:
         return ((manifest, entry) for manifest in self.manifests.values() for entry in manifest.entries)
 
     def append(self, table: str, key: str, records: list, batch_id: str, manifest_key: str | None = None) -> None:
-        lineage = {"_ingested_at": NOW, "_batch_id": batch_id, "_manifest_key": manifest_key, "_source_file": ROOT + key}
-        rows = [{"target_table": table, **as_row(record), **lineage} for record in records]
+        lineage = {"_ingested_at": NOW, "_batch_id": batch_id, "_manifest_key": manifest_key}
+        rows = [{"target_table": table, "_source_file": ROOT + key, **as_row(record), **lineage} for record in records]
         self.tables[table] += rows
         self.appended += rows
 

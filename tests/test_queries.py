@@ -2,39 +2,60 @@
 
 from __future__ import annotations
 
-import inspect
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pytest
 
-from quayside.queries import batches, catalog, loading, maintenance, manifests, monitoring, reading, sql_statements, streams
+from quayside.queries import all_queries, sql_statements
 from tests.support import expected
 from tests.support.compare import assert_same_rows
 from tests.support.world import World
 
+QUERIES = all_queries()
+SNAPSHOTS = ["odd_dir", "sample_dir"]
 
-def public_functions(module) -> dict:
-    functions = inspect.getmembers(module, inspect.isfunction)
-    return {name: item for name, item in functions if item.__module__ == module.__name__ and not name.startswith("_")}
 
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The rows for each selected test. Small jobs leave most cores idle, so several queries run at once."""
 
-MODULES = (batches, catalog, loading, maintenance, manifests, monitoring, reading, streams)
-QUERIES = {name: query for module in MODULES for name, query in public_functions(module).items()}
+    def run(name: str, folder: str) -> list:
+        return QUERIES[name](spark.newSession(), folder).collect()
 
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["snapshot"]): pool.submit(run, case["name"], request.getfixturevalue(case["snapshot"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
-def run_sql(statement: str, data_dir: str) -> list[tuple]:
+
+def run_sql(statement: str, folder: str) -> list[tuple]:
     with duckdb.connect() as connection:
-        for table in Path(data_dir).glob("*.parquet"):
+        for table in Path(folder).glob("*.parquet"):
             connection.read_parquet(str(table)).create_view(table.stem)
         return connection.execute(statement).fetchall()
 
 
+@pytest.mark.parametrize("snapshot", SNAPSHOTS)
+@pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(expected, name)])
+def test_query_matches_brute_force(request, results, name, snapshot):
+    world = World(request.getfixturevalue(snapshot))
+    assert_same_rows(results[name, snapshot].result(), getattr(expected, name)(world))
+
+
+@pytest.mark.parametrize("snapshot", SNAPSHOTS)
 @pytest.mark.parametrize("name", sql_statements())
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir).collect(), run_sql(sql_statements()[name], data_dir))
+def test_query_matches_its_sql(request, results, name, snapshot):
+    stated = run_sql(sql_statements()[name], request.getfixturevalue(snapshot))
+    assert_same_rows(results[name, snapshot].result(), stated)
 
 
-@pytest.mark.parametrize("name", public_functions(expected))
-def test_query_matches_brute_force(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir).collect(), getattr(expected, name)(World(data_dir)))
+@pytest.mark.parametrize("snapshot", ["empty_dir"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_no_rows(results, name, snapshot):
+    assert results[name, snapshot].result() == []
