@@ -13,8 +13,8 @@ from quayside.functions.columns import first_code
 from quayside.operators.integrity import verify_manifests
 from quayside.operators.joins import join_per_key
 from quayside.operators.manifests import OK, explode_entries
-from quayside.operators.prefixes import fingerprint_listings, prefix_batch_id
-from quayside.scratch import materialize
+from quayside.operators.prefixes import keep_and_fingerprint, prefix_batch_id
+from quayside.scratch import Scratch, materialize
 from quayside.sources.store import LandingStore
 
 FILE = ["target_table", "_source_file"]
@@ -64,7 +64,8 @@ def resolve_manifests(parsed: DataFrame, store: LandingStore) -> DataFrame:
 def resolve_prefixes(prefixes: DataFrame, store: LandingStore) -> DataFrame:
     """Per distinct ``prefix``: the size and batch id of its listing, or ``NOT_FOUND`` if it is empty."""
     prefixes = prefixes.select("prefix").where("prefix != ''").distinct()
-    fingerprints = fingerprint_listings(materialize(store.list_files(prefixes)), "prefix")
+    listed = store.list_files(prefixes).select("prefix", "object_key")
+    _, fingerprints = keep_and_fingerprint(listed, "prefix", Scratch(prefixes.sparkSession))
     return prefixes.join(fingerprints, "prefix", "left").select(
         "prefix",
         F.coalesce("n_files", F.lit(0)).alias("n_files"),

@@ -14,10 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from quayside.scratch import Scratch
+
 # Up to this many prefixes become part of the plan, so that matching needs no join at all.
 MAX_INLINE_PREFIXES = 64
+# Up to this many bytes of keys, all listings together, each listing is hashed as a single value.
+MAX_JOINED_KEY_BYTES = 16 * 1024 * 1024
 KEYS_PER_BLOCK = 1024
 
+_JOINED_KEYS = "array_join(sort_array(array_agg(object_key)), char(10))"
+
 
 class PrefixSet:
     """Rows that each name a prefix. A prefix is plain text, not a folder or a pattern.
@@ -68,8 +74,21 @@ class PrefixSet:
         return beginnings.join(self._rows, "_start").drop("_start", "_length")
 
 
-def fingerprint_listings(listed: DataFrame, listing: str, keys_per_block: int = KEYS_PER_BLOCK) -> DataFrame:
-    """Per value of ``listing``: ``n_files`` and the SHA-256 of its sorted keys joined by line feeds.
+def keep_and_fingerprint(listed: DataFrame, listing: str, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Store listed files, and return them with the fingerprints of their listings.
+
+    Each value of ``listing`` gets ``n_files`` and a ``fingerprint``: the SHA-256 of its sorted keys,
+    joined by line feeds.
+    """
+    listed, found = scratch.keep_and_measure(listed, key_bytes=F.expr("zeroifnull(sum(octet_length(object_key)))"))
+    if found["key_bytes"] > MAX_JOINED_KEY_BYTES:
+        return listed, fingerprint_in_blocks(listed, listing)
+    fingerprint = F.expr(f"sha2({_JOINED_KEYS}, 256) AS fingerprint")
+    return listed, listed.groupBy(listing).agg(F.count("*").alias("n_files"), fingerprint)
+
+
+def fingerprint_in_blocks(listed: DataFrame, listing: str, keys_per_block: int = KEYS_PER_BLOCK) -> DataFrame:
+    """The fingerprints of listings of any length.
 
     SHA-256 cannot be computed in parts, so everything else is done in parallel first: the keys
     are range-sorted and packed into bounded blocks. One task then feeds a listing's blocks to the
@@ -81,7 +100,7 @@ def fingerprint_listings(listed: DataFrame, listing: str, keys_per_block: int =
         .sortWithinPartitions(listing, "object_key")
         .withColumn("block", F.expr(f"monotonically_increasing_id() DIV {keys_per_block}"))
         .groupBy(listing, "block")
-        .agg(F.count("*").alias("n_keys"), F.array_join(F.sort_array(F.array_agg("object_key")), "\n").alias("text"))
+        .agg(F.count("*").alias("n_keys"), F.expr(_JOINED_KEYS).alias("text"))
     )
     in_order = blocks.repartition(listing).sortWithinPartitions(listing, "block")
     return in_order.select(listing, "n_keys", F.col("text").cast("binary")).mapInArrow(

@@ -76,7 +76,8 @@ def repair_incomplete_files(files: DataFrame, store: LandingStore, warehouse: Wa
         )
         landed = _core_records(unchanged.select(*_TO_READ), store).groupBy(*FILE).agg(checksum)
         differing = scratch.keep(unchanged.join(landed, [*FILE, "checksum"], "left_anti"))
-        missing = _missing_records(_core_records(differing, store), stored.join(differing, FILE, "left_semi"))
+        their_rows = stored.join(scratch.keep_for_join(differing.select(*FILE)), FILE, "left_semi")
+        missing = _missing_records(_core_records(differing, store), their_rows)
         append_files(warehouse, scratch.keep(missing, partition_by=["target_table"]), CORE_FIELDS)
 
 

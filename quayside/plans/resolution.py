@@ -17,7 +17,7 @@ from quayside.operators.batches import mark_loaded_batches, mark_loaded_files
 from quayside.operators.integrity import verify_manifests
 from quayside.operators.joins import join_per_key
 from quayside.operators.manifests import explode_entries, parse_manifests
-from quayside.operators.prefixes import fingerprint_listings, prefix_batch_id
+from quayside.operators.prefixes import keep_and_fingerprint, prefix_batch_id
 from quayside.scratch import Scratch
 from quayside.sinks.batches import READING
 from quayside.sources.store import LandingStore
@@ -96,9 +96,10 @@ class Resolver:
             .where("as_of IS NULL OR last_modified <= as_of")
             .select(*_MEMBER, self.store.uri().alias("_source_file"))
         )
-        listed = self.scratch.keep(mark_loaded_files(listed, self.lineage).drop("_source_file"))
+        listed = mark_loaded_files(listed, self.lineage).drop("_source_file")
+        listed, fingerprints = keep_and_fingerprint(listed, "file_set", self.scratch)
 
-        named = runs.join(fingerprint_listings(listed, "file_set"), "file_set", "left").withColumns(
+        named = runs.join(fingerprints, "file_set", "left").withColumns(
             {
                 "code": F.expr("if(fingerprint IS NULL, 'NOT_FOUND', 'OK')"),
                 "batch_id": prefix_batch_id("prefix", "fingerprint"),

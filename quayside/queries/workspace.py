@@ -29,5 +29,5 @@ class Workspace:
         return self.warehouse.read_stacked(table_names(feeds), BRONZE)
 
     def appended_rows(self) -> DataFrame:
-        """The rows that the feeds' tables have gained here, read back from storage."""
-        return self.warehouse.without_adopted().read_stacked(table_names(self.snapshot.feeds), BRONZE)
+        """The rows that the tables have gained here, read back from storage."""
+        return self.warehouse.without_adopted().read_stacked(self.warehouse.written_tables(), BRONZE)

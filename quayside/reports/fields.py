@@ -17,6 +17,7 @@ from quayside.session import small_frame
 
 _SIGHTING = ["target_table", "field_path", "kind"]
 _FILES_AT_ONCE = 500
+_N_LOTS = 1000
 
 
 def inferred_leaves(files: DataFrame) -> DataFrame:
@@ -68,23 +69,27 @@ def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def sampled_fields(files: DataFrame, share: float = 0.1, at_least: int = 200) -> DataFrame:
     """Per feed and payload field, the estimated share of files that have it. Only a sample is parsed.
 
-    Each file draws a fixed ticket from the hash of its key, which makes the sample repeatable. A
-    feed takes the tickets below ``share``, or its ``at_least`` lowest if that is more.
+    The hash of its key puts each file into one of a thousand lots, which makes the sample
+    repeatable. A feed takes lots in order until it has ``share`` of its files, and ``at_least`` many.
     """
-    files = files.withColumn("ticket", F.xxhash64("target_table", "object_key") / 2.0**64 + 0.5)
-    # Spark keeps only the lowest tickets of each task before it shuffles them.
-    place = F.row_number().over(Window.partitionBy("target_table").orderBy("ticket"))
-    lowest = files.select("target_table", "ticket", place.alias("place")).where(F.col("place") <= at_least)
-    last_tickets = dict(lowest.groupBy("target_table").agg(F.greatest(F.max("ticket"), F.lit(share))).collect())
-    sample = files.where(F.col("ticket") <= lookup(last_tickets, "target_table"))
+    files = files.withColumn("lot", F.pmod(F.xxhash64("target_table", "object_key"), F.lit(_N_LOTS)))
+    feed = Window.partitionBy("target_table")
+    samples = (
+        files.groupBy("target_table", "lot")
+        .count()
+        .withColumns({"n_files": F.sum("count").over(feed), "n_taken": F.sum("count").over(feed.orderBy("lot"))})
+        .where(f"n_taken >= least(n_files, greatest({at_least}, {share} * n_files))")
+        .groupBy("target_table")
+        .agg(F.min("lot").alias("last_lot"), F.min("n_taken").alias("n_taken"))
+        .collect()
+    )
+    last_lot = lookup({sample.target_table: sample.last_lot for sample in samples}, "target_table")
+    n_taken = lookup({sample.target_table: sample.n_taken for sample in samples}, "target_table")
 
     names = F.flatten(F.transform(F.array_compact("records.record"), lambda record: F.json_object_keys(record)))
-    having = (
-        parse_files(sample)
+    return (
+        parse_files(files.where(F.col("lot") <= last_lot))
         .select("target_table", F.explode(F.array_except(names, F.lit(LOADER_COLUMNS.names))).alias("field_name"))
         .groupBy("target_table", "field_name")
-        .count()
+        .agg((F.count("*") / n_taken).alias("file_share"))
     )
-    sizes = sample.groupBy("target_table").agg(F.count("*").alias("n_sampled"))
-    counts = having.join(sizes, "target_table")
-    return counts.selectExpr("target_table", "field_name", "count / n_sampled AS file_share")

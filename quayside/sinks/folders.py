@@ -16,6 +16,7 @@ keeps a compaction from hiding a load that finished in the meantime.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
 from uuid import uuid4
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.errors import ConcurrentWrite
+from quayside.functions.keys import TABLE_NAME
 from quayside.operators.feeds import table_names
 from quayside.schemas import stacked
 from quayside.session import small_frame
@@ -55,6 +57,14 @@ class FolderWarehouse(Warehouse):
         """A view of only the rows that were written here."""
         return FolderWarehouse(self.spark, self.root.uri)
 
+    def written_tables(self) -> list[str]:
+        """The sorted names of the tables that have been written here."""
+        paths = [[]]
+        for _ in ("catalog", "namespace", "table"):
+            paths = [[*path, child] for path in paths for child in (self.root / "/".join(path)).child_names()]
+        names = (".".join(path) for path in paths)
+        return [name for name in names if re.fullmatch(TABLE_NAME, name) and any(self._writes(name))]
+
     def schema(self, name: str) -> StructType | None:
         for _, newest in self._writes(name):
             return StructType.fromJson(json.loads((newest / _MARKER).read_text()))

@@ -48,7 +48,7 @@ class TableStore(LandingStore):
         return PrefixSet(prefixes.select("prefix"), without_leading_slashes("prefix")).pair(files, "object_key")
 
     def read_manifests(self, keys: DataFrame) -> DataFrame:
-        return self.manifests.join(keys.select("manifest_key"), "manifest_key", "left_semi")
+        return self.manifests.join(keys.select("manifest_key").distinct(), "manifest_key", "left_semi")
 
     def inspect(self, declared: DataFrame) -> DataFrame:
         keys = declared.select("object_key")

@@ -13,7 +13,7 @@ from quayside.operators.bloom import build_filter, probe_filter
 from quayside.operators.components import smallest_connected
 from quayside.operators.joins import join_per_key
 from quayside.operators.ordering import with_running_total
-from quayside.operators.prefixes import PrefixSet, fingerprint_listings
+from quayside.operators.prefixes import PrefixSet, fingerprint_in_blocks
 from quayside.reports.loads import unusual_batches
 from quayside.session import settings, small_frame
 from tests.support.compare import assert_same_rows
@@ -59,7 +59,7 @@ def test_fingerprints_do_not_depend_on_blocks_or_partitions(spark):
     keys = [f"in/{mark}{number}.json" for mark in "aZ￮\U0001f600" for number in range(100)]
     listings = {"hot": keys, "few": keys[:3], "one": keys[-1:]}
     rows = [(name, key) for name in listings for key in listings[name]]
-    fingerprints = fingerprint_listings(small_frame(spark, rows, "name string, object_key string"), "name", 16)
+    fingerprints = fingerprint_in_blocks(small_frame(spark, rows, "name string, object_key string"), "name", 16)
     assert_same_rows(
         fingerprints.collect(),
         [(name, len(listed), sha256("\n".join(sorted(listed)).encode())) for name, listed in listings.items()],
