@@ -25,7 +25,8 @@ def from_json(text: str, sql_type: str) -> str:
 
 def opening(text: str) -> str:
     """The first character that is not JSON white space; empty if there is none."""
-    return f"left(trim(LEADING concat(' ', char(9), char(10), char(13)) FROM {text}), 1)"
+    trimmed = f"trim(LEADING concat(' ', char(9), char(10), char(13)) FROM {text})"
+    return f"if(startswith({text}, '{{'), '{{', left({trimmed}, 1))"
 
 
 def count_objects(text: str) -> str:
@@ -71,4 +72,5 @@ def as_variant(text: str) -> str:
     get an exponent first, which keeps them fractions.
     """
     with_exponents = f"regexp_replace({text}, r'{_UP_TO_WHOLE_FRACTION}', '$1e0')"
-    return f"try_parse_json(if(contains({text}, '.0'), {with_exponents}, {text}))"
+    may_need_them = rf"contains({text}, '.0') AND {text} RLIKE r'\.0++[\s,}}\]]'"
+    return f"try_parse_json(if({may_need_them}, {with_exponents}, {text}))"

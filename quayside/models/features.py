@@ -6,14 +6,13 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 
 from quayside.functions.json_text import on_one_line
-from quayside.operators.records import parse_files
+from quayside.operators.records import with_sound_records
 
 N_FEATURES = 2**14
 
 _UNESCAPED = f"if(contains(record, char(92)), {on_one_line('record')}, record)"
 _WORDS = rf"""flatten(transform(
-    array_compact(records.record),
-    record -> array_distinct(regexp_extract_all({_UNESCAPED}, r'[\p{{L}}_]{{2,}}', 0))))"""
+    records, record -> array_distinct(regexp_extract_all({_UNESCAPED}, r'[\p{{L}}_]{{2,}}', 0))))"""
 
 
 def with_word_counts(files: DataFrame) -> DataFrame:
@@ -22,5 +21,5 @@ def with_word_counts(files: DataFrame) -> DataFrame:
     A word counts once for each record that has it, so a long text weighs no more than a short one.
     """
     kept = [name for name in files.columns if name != "body"]
-    words = parse_files(files).where("n_sound > 0").selectExpr(*kept, f"{_WORDS} AS words")
+    words = with_sound_records(files).where("array_size(records) > 0").selectExpr(*kept, f"{_WORDS} AS words")
     return HashingTF(inputCol="words", outputCol="word_counts", numFeatures=N_FEATURES).transform(words).drop("words")

@@ -19,17 +19,18 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from quayside.functions.json_text import VARIANT_SETTINGS, as_variant
+from quayside.functions.json_text import VARIANT_SETTINGS, as_variant, opening
 from quayside.operators.records import explode_records
 from quayside.session import settings
 
-_SHAPE = f"""schema_of_variant_agg(
-    if(record IS NULL, parse_json('{{"_corrupt_record": ""}}'), {as_variant("record")}))"""
+_SHAPE = f"""schema_of_variant_agg(coalesce(
+    if({opening("record")} = '{{', {as_variant("record")}, NULL),
+    parse_json('{{"_corrupt_record": ""}}')))"""
 _OBJECT_OR_QUOTED_NAME = re.compile(r"(`[^`]*`)|\bOBJECT<")
 
 
-def infer_schemas(parsed: DataFrame, batch: Sequence[str]) -> dict[tuple, StructType]:
-    """The united schema of each group of parsed files that has a record.
+def infer_schemas(split: DataFrame, batch: Sequence[str]) -> dict[tuple, StructType]:
+    """The united schema of each group of split files that has a record.
 
     Integers are ``bigint``, or ``decimal`` if one exceeds 64 bits, and ``double`` once a fraction
     joins them. Any other mix of kinds is ``string``. A field that is always null stays ``void``.
@@ -38,8 +39,8 @@ def infer_schemas(parsed: DataFrame, batch: Sequence[str]) -> dict[tuple, Struct
     Tasks merge the schemas of their own records first, and one schema per group is collected.
     """
     # Unless it is case-sensitive, Spark merges fields whose names differ only in case.
-    with settings(parsed.sparkSession, {**VARIANT_SETTINGS, "spark.sql.caseSensitive": "true"}):
-        shapes = explode_records(parsed).groupBy(*batch).agg(F.expr(_SHAPE))
+    with settings(split.sparkSession, {**VARIANT_SETTINGS, "spark.sql.caseSensitive": "true"}):
+        shapes = explode_records(split).groupBy(*batch).agg(F.expr(_SHAPE))
         return {tuple(group): _parse_shape(shape) for *group, shape in shapes.collect()}
 
 

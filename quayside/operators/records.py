@@ -1,26 +1,29 @@
 """From the bytes of JSON files to records, inside the JVM and without a shuffle.
 
 A file's *pieces* are its lines or, in the multiline layout, its whole text. A piece that begins
-with an object, or with an array of only objects, gives one *sound* record per object; what follows
-that value is ignored. A blank piece gives nothing. Any other piece is one *corrupt* record. Hidden
-files have no records.
+with an array of only objects gives one record per object, a blank piece gives none, and any other
+piece is one record. A record is *sound* if it begins with a complete object, whatever follows, and
+otherwise *corrupt*. Hidden files have no records.
 
-Files come with ``object_key``, ``body`` and ``multiline``.
+Files come with ``object_key``, ``body`` and ``multiline``. Records are text until they are typed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from quayside.functions.columns import with_costly_column
 from quayside.functions.json_text import STRICT, count_objects, from_json, opening
 from quayside.functions.keys import IS_HIDDEN
 from quayside.schemas import json_name, with_json_names
 
+# SQL for whether the text ``record`` is sound.
+IS_SOUND = f"({opening('record')} = '{{' AND {count_objects('record')} <=> 1)"
+
 # UTF-8 without its byte order mark; bad bytes become U+FFFD.
 _TEXT = "make_valid_utf8(cast(if(startswith(body, X'EFBBBF'), substring(body, 4), body) AS string))"
 # Lines end in LF, CRLF or CR. The empty line that this makes out of CRLF is blank, so it gives nothing.
@@ -30,55 +33,79 @@ _PIECES = f"""
         WHEN multiline THEN array({_TEXT})
         ELSE split(replace({_TEXT}, char(13), char(10)), char(10))
     END"""
-# The texts of a piece's objects, or a single null if the piece is corrupt.
-_OBJECTS = f"""
-    CASE {opening("piece")}
-        WHEN '{{' THEN array(if({count_objects("piece")} = 1, piece, NULL))
-        WHEN '[' THEN if({count_objects("piece")} >= 0, {from_json("piece", "array<string>")}, array(NULL))
-        WHEN '' THEN array()
-        ELSE array(NULL)
-    END"""
-_RECORDS = f"""flatten(transform({_PIECES}, piece -> transform(
-    {_OBJECTS}, object -> named_struct('record', object, '_corrupt_record', if(object IS NULL, piece, NULL)))))"""
+_RECORDS = f"""flatten(transform({_PIECES}, piece ->
+    CASE
+        WHEN {opening("piece")} NOT IN ('', '[') THEN array(piece)
+        WHEN {opening("piece")} = '' THEN array()
+        WHEN {count_objects("piece")} IS NULL THEN array(piece)
+        ELSE {from_json("piece", "array<string>")}
+    END))"""
 
 
 def read_records(files: DataFrame) -> DataFrame:
-    """One row per record, with its text in ``record`` if it is sound and in ``_corrupt_record`` if not."""
-    return files.selectExpr("* EXCEPT (body)", f"inline({_RECORDS})")
+    """One row per ``record`` of the files, sound or corrupt."""
+    return files.selectExpr("* EXCEPT (body)", f"explode({_RECORDS}) AS record")
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """One row per file, with the array ``records`` in place of its body and the counts of those records.
+def split_files(files: DataFrame) -> DataFrame:
+    """One row per file, with all its ``records`` and their number ``n_records`` in place of its body.
 
-    The counts are ``n_sound``, ``n_corrupt`` and their sum ``n_records``.
+    ``has_sound`` tells whether any is sound. To find that out, usually just the first is parsed.
     """
     return with_costly_column(files, "records", _RECORDS).selectExpr(
         "* EXCEPT (body)",
         "bigint(array_size(records)) AS n_records",
-        "bigint(array_size(array_compact(records._corrupt_record))) AS n_corrupt",
-        "n_records - n_corrupt AS n_sound",
+        f"exists(records, record -> {IS_SOUND}) AS has_sound",
     )
 
 
-def explode_records(parsed: DataFrame) -> DataFrame:
-    """The rows of :func:`read_records`, from files that are parsed already."""
-    return parsed.selectExpr("* EXCEPT (records)", "inline(records)")
+def record_totals() -> list[Column]:
+    """Aggregates that give a group of split files its own ``has_sound`` and ``n_records``."""
+    return [F.bool_or("has_sound").alias("has_sound"), F.sum("n_records").alias("n_records")]
+
+
+def check_files(files: DataFrame) -> DataFrame:
+    """Like :func:`split_files`, and also the ``corrupt`` records and the counts ``n_corrupt`` and ``n_sound``."""
+    checked = with_costly_column(split_files(files), "corrupt", f"filter(records, record -> NOT {IS_SOUND})")
+    return checked.selectExpr("*", "bigint(array_size(corrupt)) AS n_corrupt", "n_records - n_corrupt AS n_sound")
+
+
+def with_sound_records(files: DataFrame) -> DataFrame:
+    """One row per file, with only its sound ``records`` in place of its body."""
+    return with_costly_column(files, "records", f"filter({_RECORDS}, record -> {IS_SOUND})").drop("body")
+
+
+def explode_records(split: DataFrame) -> DataFrame:
+    """One row per ``record`` of files that have ``records``."""
+    return split.selectExpr("* EXCEPT (records)", "explode(records) AS record")
 
 
 def typed_records(records: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
-    """The columns ``keep``, and those of ``schema`` filled from ``record``.
+    """The columns ``keep``, those of ``schema`` filled from a sound ``record``, and ``_corrupt_record``.
 
     A string column takes any value as its JSON text. Elsewhere a value that does not fit is null.
     """
-    # One parse fills one column per field, so second columns of a field need a parse of their own.
+    # One parse fills one column per field, so the second columns of fields need a parse of their own.
     firsts = {json_name(column): column.name for column in reversed(schema.fields)}.values()
     groups = {
         "_first": StructType([column for column in schema if column.name in firsts]),
         "_second": StructType([column for column in schema if column.name not in firsts]),
     }
+    options = {**STRICT, "columnNameOfCorruptRecord": "_corrupt_record"}
     parses = {
-        name: F.from_json("record", with_json_names(columns), STRICT).cast(columns.toNullable())
+        name: F.from_json("record", with_json_names(columns).add("_corrupt_record", StringType()), options)
+        for name, columns in groups.items()
+    }
+    # The parser also objects to values that merely do not fit, so what it flags is checked again.
+    corrupt = F.expr(f"if(_first._corrupt_record IS NULL OR {IS_SOUND}, NULL, record)")
+    values = {
+        name: F.when(F.isnull("_corrupt_record"), F.col(name).dropFields("_corrupt_record").cast(columns.toNullable()))
         for name, columns in groups.items()
         if columns.fields
     }
-    return records.withColumns(parses).select(*keep, *(f"{name}.*" for name in parses))
+    return (
+        records.withColumns(parses)
+        .withColumn("_corrupt_record", corrupt)
+        .withColumns(values)
+        .select(*keep, *(f"{name}.*" for name in values), "_corrupt_record")
+    )

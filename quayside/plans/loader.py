@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from quayside.operators.audit import audit_lines, parse_audit_lines
 from quayside.operators.joins import join_per_key
+from quayside.operators.records import record_totals
 from quayside.operators.requests import validate_requests
 from quayside.plans.outcomes import IS_LOADED, settle_outcomes
 from quayside.plans.resolution import Resolver
@@ -76,7 +77,7 @@ class Loader:
             runs, members = Resolver(self.store, lineage, scratch, manifests).resolve(runs, queue["modes"])
 
             staged = stage_files(members.drop("file_set").distinct(), self.store, scratch)
-            counts = staged.groupBy(*READING).agg(*(F.sum(count).alias(count) for count in ("n_sound", "n_records")))
+            counts = staged.groupBy(*READING).agg(*record_totals())
             contested = "prefix" in queue["modes"] and queue["n_runs"] > len(queue["tables"])
             outcomes, members = settle_outcomes(
                 runs, join_per_key(members, counts, READING), scratch, files_are_contested=contested

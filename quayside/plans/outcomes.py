@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import join_per_key
+from quayside.operators.records import record_totals
 from quayside.scratch import Scratch
 
 LOADED = "LOADED"
@@ -13,7 +14,7 @@ IS_LOADED = f"outcome = '{LOADED}'"
 
 _BATCH = ["target_table", "batch_id"]
 _FILE = ["target_table", "object_key"]
-_TOTALS = ["n_files", "n_sound", "n_records"]
+_TOTALS = ["n_files", "has_sound", "n_records"]
 _OUTCOME = f"""
     CASE
         WHEN load_mode IS NULL THEN 'BAD_REQUEST'
@@ -21,7 +22,7 @@ _OUTCOME = f"""
         WHEN code != 'OK' THEN 'REJECTED'
         WHEN source_files = 0 THEN 'NO_NEW_FILES'
         WHEN already_loaded OR loading_turn < turn THEN 'ALREADY_LOADED'
-        WHEN n_sound > 0 THEN '{LOADED}'
+        WHEN has_sound THEN '{LOADED}'
         ELSE 'NO_RECORDS'
     END"""
 
@@ -31,7 +32,7 @@ def settle_outcomes(
 ) -> tuple[DataFrame, DataFrame]:
     """The resolved runs with their outcomes and counts, and the members that remain in their batches.
 
-    ``members`` carry ``n_sound`` and ``n_records``. Runs affect later ones in two ways. The first
+    ``members`` carry ``has_sound`` and ``n_records``. Runs affect later ones in two ways. The first
     run with a sound record uses up its batch id, which is one aggregation. And a run that loads
     takes its files away from later prefix runs on the same table, which may then load nothing and
     so leave their other files to still later runs. That is repeated until no file changes hands.
@@ -53,14 +54,12 @@ def settle_outcomes(
 
 
 def _with_totals(runs: DataFrame, members: DataFrame) -> DataFrame:
-    totals = members.groupBy("file_set").agg(
-        F.count("*").alias("n_files"), F.sum("n_sound").alias("n_sound"), F.sum("n_records").alias("n_records")
-    )
+    totals = members.groupBy("file_set").agg(F.count("*").alias("n_files"), *record_totals())
     return join_per_key(runs, totals, ["file_set"], "left")
 
 
 def _judge(sized: DataFrame) -> DataFrame:
-    first_loads = sized.where("n_sound > 0").groupBy(*_BATCH).agg(F.min("turn").alias("loading_turn"))
+    first_loads = sized.where("has_sound").groupBy(*_BATCH).agg(F.min("turn").alias("loading_turn"))
     return join_per_key(sized, first_loads, _BATCH, "left").selectExpr(
         "* EXCEPT (loading_turn)",
         "coalesce(n_entries, n_files, 0) AS source_files",

@@ -63,7 +63,7 @@ def salvage_records(rows: DataFrame) -> DataFrame:
         .selectExpr(*origin, "record_no", "found.*", "found.salvaged_json AS record")
     )
     records = typed_records(objects, CORE_FIELDS, keep=[*origin, "record_no", "is_complete", "salvaged_json"])
-    return records.where("record_id IS NOT NULL")
+    return records.where("record_id IS NOT NULL").drop("_corrupt_record")
 
 
 class CurrentRecords:

@@ -90,7 +90,7 @@ def _missing_records(records: DataFrame, rows: DataFrame) -> DataFrame:
     """Per file and content that the rows lack: the lineage, and in ``records`` a copy for each missing row."""
     content = _content().alias("content")
     landed = records.groupBy("target_table", *LINEAGE.names, content).agg(
-        F.count("*").alias("n_landed"), F.min(F.struct("record", "_corrupt_record")).alias("example")
+        F.count("*").alias("n_landed"), F.min("record").alias("example")
     )
     return (
         landed.join(rows.groupBy(*FILE, content).count(), [*FILE, "content"], "left")

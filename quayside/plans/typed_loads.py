@@ -16,6 +16,7 @@ from quayside.operators.batches import skip_loaded_files
 from quayside.operators.evolution import evolve, new_fields
 from quayside.operators.feeds import table_names
 from quayside.operators.inference import infer_schemas
+from quayside.operators.records import record_totals
 from quayside.plans.outcomes import LOADED
 from quayside.scratch import Scratch
 from quayside.session import small_frame
@@ -44,7 +45,7 @@ def load_weeks_strictly(files: DataFrame, store: LandingStore, warehouse: Wareho
         staged = stage_files(new_files, store, scratch, by=_WEEK)
         staged = with_lineage(staged, store, datetime.now(UTC), F.expr("concat('week:', week_start)"))
         schemas = infer_schemas(staged, _WEEK)
-        totals = staged.groupBy(*_WEEK).agg(F.sum("n_sound").alias("n_sound"), F.sum("n_records").alias("n_rows"))
+        totals = staged.groupBy(*_WEEK).agg(*record_totals())
         weeks = defaultdict(list)
         for week in sorted(totals.collect()):
             weeks[week.target_table].append(week)
@@ -59,7 +60,7 @@ def load_weeks_strictly(files: DataFrame, store: LandingStore, warehouse: Wareho
 def _load_week(
     week: Row, staged: DataFrame, schemas: Mapping[tuple, StructType], warehouse: Warehouse
 ) -> tuple[str, str, str, int]:
-    if week.n_sound == 0:
+    if not week.has_sound:
         return "NO_RECORDS", "", "", 0
     name, inferred = week.target_table, schemas[week.target_table, week.week_start]
     stored = warehouse.schema(name) or StructType()
@@ -69,4 +70,4 @@ def _load_week(
         return clash.code, "", ",".join(clash.fields), 0
     batch = staged.where((F.col("target_table") == name) & (F.col("week_start") == week.week_start))
     warehouse.append(table_rows(batch, schema), {name: schema})
-    return LOADED, ",".join(new_fields(stored, inferred)), "", week.n_rows
+    return LOADED, ",".join(new_fields(stored, inferred)), "", week.n_records

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from quayside.operators.evolution import evolve
 from quayside.operators.feeds import table_names
 from quayside.operators.inference import infer_schemas
-from quayside.operators.records import parse_files
+from quayside.operators.records import split_files
 from quayside.operators.requests import prefix_requests
 from quayside.plans.loader import Loader
 from quayside.reports.loads import stored_batches
@@ -27,7 +27,7 @@ from quayside.sources.snapshot import Snapshot
 def create_table_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create an empty catalog table for each feed with sound records, and list the columns it was given."""
     warehouse = CatalogWarehouse(spark)
-    inferred = infer_schemas(parse_files(Snapshot(spark, data_dir).files()).where("n_sound > 0"), ["target_table"])
+    inferred = infer_schemas(split_files(Snapshot(spark, data_dir).files()).where("has_sound"), ["target_table"])
     columns = []
     with _trial_namespace(spark) as namespace:
         for (feed,), schema in inferred.items():

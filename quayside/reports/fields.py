@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import lookup
 from quayside.functions.json_walk import values_by_depth
 from quayside.operators.inference import infer_schemas, leaves
-from quayside.operators.records import parse_files
+from quayside.operators.records import split_files, with_sound_records
 from quayside.schemas import LOADER_COLUMNS
 from quayside.session import small_frame
 
@@ -22,7 +22,7 @@ _N_LOTS = 1000
 
 def inferred_leaves(files: DataFrame) -> DataFrame:
     """The leaves of the schema that a load of all of a feed's files would infer."""
-    schemas = infer_schemas(parse_files(files), ["target_table"])
+    schemas = infer_schemas(split_files(files), ["target_table"])
     rows = sorted({(table, *leaf) for (table,), schema in schemas.items() for leaf in leaves(schema)})
     return small_frame(files.sparkSession, rows, "target_table string, field_path string, data_type string")
 
@@ -32,7 +32,7 @@ def schema_drift(files: DataFrame) -> DataFrame:
 
     ``is_mixed`` marks the paths that have more than one kind besides null.
     """
-    sound = parse_files(files).selectExpr("target_table", "last_modified", "array_compact(records.record) AS records")
+    sound = with_sound_records(files).select("target_table", "last_modified", "records")
     partial_counts = sound.mapInArrow(
         _count_values,
         "target_table string, field_path string, kind string,"
@@ -86,9 +86,9 @@ def sampled_fields(files: DataFrame, share: float = 0.1, at_least: int = 200) ->
     last_lot = lookup({sample.target_table: sample.last_lot for sample in samples}, "target_table")
     n_taken = lookup({sample.target_table: sample.n_taken for sample in samples}, "target_table")
 
-    names = F.flatten(F.transform(F.array_compact("records.record"), lambda record: F.json_object_keys(record)))
+    names = F.flatten(F.transform("records", lambda record: F.json_object_keys(record)))
     return (
-        parse_files(files.where(F.col("lot") <= last_lot))
+        with_sound_records(files.where(F.col("lot") <= last_lot))
         .select("target_table", F.explode(F.array_except(names, F.lit(LOADER_COLUMNS.names))).alias("field_name"))
         .groupBy("target_table", "field_name")
         .agg((F.count("*") / n_taken).alias("file_share"))

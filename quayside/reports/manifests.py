@@ -10,7 +10,7 @@ from quayside.operators.components import smallest_connected
 from quayside.operators.joins import join_per_key
 from quayside.operators.manifests import COMPLETE, distinct_keys
 from quayside.operators.ordering import with_row_number
-from quayside.operators.records import parse_files
+from quayside.operators.records import check_files
 from quayside.scratch import materialize
 from quayside.sources.store import LandingStore
 
@@ -23,7 +23,7 @@ def batch_row_counts(parsed: DataFrame, store: LandingStore) -> DataFrame:
             "target_table", "manifest_key", "multiline", F.explode_outer(distinct_keys()).alias("object_key")
         )
     )
-    counts = parse_files(store.with_bodies(named.where(is_json("object_key")).select(*file).distinct()))
+    counts = check_files(store.with_bodies(named.where(is_json("object_key")).select(*file).distinct()))
     return (
         join_per_key(named, counts.select(*file, "n_records", "n_corrupt"), file, "left")
         .groupBy("target_table", "manifest_key")

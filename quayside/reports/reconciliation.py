@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import first_code
 from quayside.operators.audit import logged_loads
 from quayside.operators.batches import FILE, file_loads
-from quayside.operators.records import parse_files
+from quayside.operators.records import split_files
 
 
 def reconcile_log(logs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def reconcile_log(logs: DataFrame, rows: DataFrame) -> DataFrame:
 
 def reconcile_files(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Per table and file that is landed or loaded: its records against the rows stored from it."""
-    landed = parse_files(files).select(*FILE, F.col("n_records").alias("source_rows"))
+    landed = split_files(files).select(*FILE, F.col("n_records").alias("source_rows"))
     verdict = first_code(
         "MATCH",
         SOURCE_GONE="source_rows IS NULL",

@@ -16,6 +16,7 @@ _WRITE_OPTIONS = {
     # Rows may hold whole files: keep row groups small and check their size from the first row on.
     "parquet.block.size": str(32 * 1024 * 1024),
     "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary#records.list.element": "false",
 }
 
 

@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from quayside.operators.evolution import evolve, payload
 from quayside.operators.inference import infer_schemas
-from quayside.operators.records import explode_records, parse_files, typed_records
-from quayside.schemas import LINEAGE, LOADER_COLUMNS, stacked
+from quayside.operators.records import explode_records, split_files, typed_records
+from quayside.schemas import LINEAGE, stacked
 from quayside.scratch import Scratch
 from quayside.sinks.warehouse import Warehouse
 from quayside.sources.store import LandingStore
@@ -24,12 +24,12 @@ READING = ["target_table", "object_key", "multiline"]
 def stage_files(
     files: DataFrame, store: LandingStore, scratch: Scratch, by: Sequence[str] = ("target_table",)
 ) -> DataFrame:
-    """Fetch and parse files, given as :data:`READING` and ``size_bytes``, and store them for the rest of a load.
+    """Fetch and split files, given as :data:`READING` and ``size_bytes``, and store them for the rest of a load.
 
     Counting, schema inference and writing then see the same records, even if a file changes in the
     meantime, and the store is read once. Each write reads only the folder of its own ``by`` values.
     """
-    return scratch.keep(parse_files(store.with_body_parts(files)), partition_by=by)
+    return scratch.keep(split_files(store.with_body_parts(files)), partition_by=by)
 
 
 def with_lineage(
@@ -40,9 +40,9 @@ def with_lineage(
     return rows.withColumns(dict(zip(LINEAGE.names, values, strict=True)))
 
 
-def table_rows(parsed: DataFrame, schema: StructType) -> DataFrame:
-    """The records of parsed files with lineage, as stacked rows of a table with the given schema."""
-    return typed_records(explode_records(parsed), payload(schema), keep=stacked(LOADER_COLUMNS).names)
+def table_rows(split: DataFrame, schema: StructType) -> DataFrame:
+    """The records of split files with lineage, as stacked rows of a table with the given schema."""
+    return typed_records(explode_records(split), payload(schema), keep=stacked(LINEAGE).names)
 
 
 def append_files(warehouse: Warehouse, staged: DataFrame, declared: StructType, *, strict: bool = False) -> None:

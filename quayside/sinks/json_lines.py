@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType, TimestampType
 
 from quayside.functions.dates import utc_day
 from quayside.functions.json_text import STRICT, VARIANT_SETTINGS, as_variant, on_one_line
-from quayside.operators.records import read_records
+from quayside.operators.records import IS_SOUND, read_records
 from quayside.schemas import LOADER_COLUMNS
 from quayside.session import settings
 
@@ -27,8 +27,8 @@ _ALL_TASKS_WRITE = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 # A record as one line with its origin. Only one that may have a reserved name is taken apart for that.
 _BUNDLED_LINE = f"""
     CASE
-        WHEN record IS NULL OR text = '{{}}'
-            THEN to_json(struct(_corrupt_record, _source_file), map('ignoreNullFields', 'true'))
+        WHEN kind = 'corrupt' THEN to_json(struct(record AS _corrupt_record, _source_file))
+        WHEN text = '{{}}' THEN to_json(struct(_source_file))
         WHEN NOT contains(text, '"_')
             THEN concat(trim(TRAILING '}}' FROM to_json(struct(_source_file))), ',', substring(text, 2))
         ELSE to_json(map_concat(
@@ -74,7 +74,7 @@ class DailyBundles:
         folders = ["kind", "target_table", "landed_day"]
         lines = (
             read_records(files.withColumn("landed_day", utc_day("last_modified")))
-            .selectExpr("*", f"{on_one_line('record')} AS text", "if(record IS NULL, 'corrupt', 'sound') AS kind")
+            .selectExpr("*", f"{on_one_line('record')} AS text", f"if({IS_SOUND}, 'sound', 'corrupt') AS kind")
             .selectExpr(*folders, f"{_BUNDLED_LINE} AS line")
         )
         with settings(self.spark, VARIANT_SETTINGS | _ALL_TASKS_WRITE):

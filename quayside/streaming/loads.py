@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from quayside.operators.batches import skip_loaded_files
 from quayside.operators.evolution import evolve
 from quayside.operators.feeds import feed_files, prefix_feeds, table_names
-from quayside.operators.records import parse_files
+from quayside.operators.records import split_files
 from quayside.operators.requests import manifest_requests
 from quayside.plans.loader import Loader
 from quayside.schemas import CORE_FIELDS
@@ -44,10 +44,10 @@ class FileIngest(StreamingJob):
 
     def load(self, files: DataFrame, epoch: int) -> None:
         now = datetime.now(UTC)
-        parsed = parse_files(skip_loaded_files(files, self._warehouse.lineage(self.tables)))
-        parsed = with_lineage(parsed, self._store, now, F.lit(f"stream:{epoch}:{now:%Y%m%dT%H%M%S%f}"))
+        split = split_files(skip_loaded_files(files, self._warehouse.lineage(self.tables)))
+        split = with_lineage(split, self._store, now, F.lit(f"stream:{epoch}:{now:%Y%m%dT%H%M%S%f}"))
         schemas = {name: evolve(self._warehouse.schema(name) or CORE_FIELDS, CORE_FIELDS) for name in self.tables}
-        self._warehouse.append(table_rows(parsed, CORE_FIELDS), schemas)
+        self._warehouse.append(table_rows(split, CORE_FIELDS), schemas)
 
 
 class ManifestIngest(StreamingJob):

@@ -9,7 +9,7 @@ import pytest
 
 from quayside.operators.evolution import evolve, payload
 from quayside.operators.inference import infer_schemas
-from quayside.operators.records import parse_files, read_records, typed_records
+from quayside.operators.records import check_files, read_records, split_files, typed_records
 from quayside.schemas import CORE_FIELDS
 from quayside.session import small_frame
 from tests.support.compare import assert_same_rows
@@ -37,7 +37,7 @@ def random_body(draw: random.Random) -> bytes:
 def test_every_kind_of_value_in_every_core_field(spark, multiline):
     draw = random.Random(1)
     bodies = [random_body(draw) for _ in range(500)]
-    rows = typed_records(read_records(files_of(spark, bodies, multiline)), CORE_FIELDS, keep=["_corrupt_record"])
+    rows = typed_records(read_records(files_of(spark, bodies, multiline)), CORE_FIELDS, keep=[])
     wanted = [as_row(record) for body in bodies for record in read_file("a.json", body, multiline)]
     assert [row.asDict(recursive=True) for row in rows.collect()] == wanted
 
@@ -46,13 +46,16 @@ def test_every_kind_of_value_in_every_core_field(spark, multiline):
 def test_damaged_pieces_are_corrupt_exactly_when_they_are_no_json(spark, multiline):
     draw = random.Random(2)
     bodies = [damaged(random_body(draw), draw) for _ in range(5000)]
-    rows = read_records(files_of(spark, bodies, multiline)).select("object_key", "_corrupt_record")
+    files = files_of(spark, bodies, multiline)
+    rows = typed_records(read_records(files), CORE_FIELDS, keep=["object_key"]).select("object_key", "_corrupt_record")
     wanted = [
         (f"{number}.json", as_row(record)["_corrupt_record"])
         for number, body in enumerate(bodies)
         for record in read_file("a.json", body, multiline)
     ]
     assert_same_rows(rows.collect(), wanted)
+    corrupt = check_files(files).selectExpr("object_key", "explode(corrupt)")
+    assert_same_rows(corrupt.collect(), [(key, text) for key, text in wanted if text is not None])
 
 
 def test_schema_and_rows_are_those_of_sparks_own_reader(spark, tmp_path):
@@ -65,8 +68,9 @@ def test_schema_and_rows_are_those_of_sparks_own_reader(spark, tmp_path):
     native = spark.read.option("mode", "FAILFAST").json(str(tmp_path))
 
     files = files_of(spark, [line.encode() for line in lines], multiline=False)
-    (inferred,) = infer_schemas(parse_files(files), ["multiline"]).values()
+    (inferred,) = infer_schemas(split_files(files), ["multiline"]).values()
     rows = typed_records(read_records(files), payload(evolve(CORE_FIELDS[:0], inferred)), keep=[])
+    rows = rows.where("_corrupt_record IS NULL").drop("_corrupt_record")
     assert rows.schema == native.schema
     assert_same_rows(rows.collect(), native.replace('{"z": 1, "a": 2}', '{"z":1,"a":2}').collect())
 
@@ -75,7 +79,7 @@ def test_large_files_are_read_to_their_end(spark):
     records = [{"record_id": number, "amount": 1.0, "title": '\\"' * 50} for number in range(20_000)]
     records.append({"record_id": -1, "title": "x" * 3_000_000, "last": True})
     files = files_of(spark, [json.dumps(records, indent=1).encode()], multiline=True)
-    (schema,) = infer_schemas(parse_files(files), ["multiline"]).values()
+    (schema,) = infer_schemas(split_files(files), ["multiline"]).values()
     assert schema.simpleString() == "struct<amount:double,last:boolean,record_id:bigint,title:string>"
     totals = typed_records(read_records(files), schema, keep=[]).selectExpr("count(*)", "max(length(title))")
     assert tuple(totals.first()) == (20_001, 3_000_000)
