@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ class Loader:
     ``declared``
         Columns that every new table starts with, in these types. All other fields are inferred.
     ``audit_log``
-        A folder of text files that gets one audit line for each real load.
+        A folder under which each real load gets one audit line, in text files.
     ``strict_types``
         Refuse the whole call if a field does not fit its column, instead of adding a second column.
     """
@@ -86,16 +87,14 @@ class Loader:
                 outcomes.drop(*_WORKING_COLUMNS), n_loads=F.expr(f"count_if({IS_LOADED})")
             )
             if found["n_loads"] and not dry_run:
-                loads = outcomes.where(IS_LOADED)
-                self._append(loads, members, staged, ingested_at, scratch)
-                self._log(loads)
+                self._append(outcomes.where(IS_LOADED), members, staged, ingested_at, scratch)
         return outcomes.drop("file_set")
 
     def logged_loads(self) -> DataFrame:
         """The lines of the audit log so far, with their fields typed."""
         spark = self.warehouse.spark
         folders = [self.audit_log] if self.audit_log and Location(spark, self.audit_log).exists() else []
-        return parse_audit_lines(spark.read.schema("log_text string").text(folders))
+        return parse_audit_lines(spark.read.schema("log_text string").text(folders, recursiveFileLookup=True))
 
     def _append(
         self, loads: DataFrame, members: DataFrame, staged: DataFrame, ingested_at: datetime, scratch: Scratch
@@ -104,11 +103,16 @@ class Loader:
         placements = members.join(batches, "file_set").select(*READING, "batch_id", "manifest_key")
         placed = staged.join(scratch.keep_for_join(placements), READING)
         files = with_lineage(placed, self.store, ingested_at, F.col("batch_id"), F.col("manifest_key"))
-        append_files(self.warehouse, files, self.declared, strict=self.strict_types)
+        appended: list[str] = []
+        try:
+            append_files(self.warehouse, files, self.declared, strict=self.strict_types, on_appended=appended.append)
+        finally:
+            if appended and self.audit_log is not None:
+                self._log(loads.where(F.col("target_table").isin(appended)))
 
     def _log(self, loads: DataFrame) -> None:
-        if self.audit_log is not None:
-            audit_lines(loads, datetime.now(UTC)).write.mode("append").text(self.audit_log)
+        now = datetime.now(UTC)
+        audit_lines(loads, now).write.text(f"{self.audit_log}/{now:%Y%m%dT%H%M%S}-{uuid4().hex}")
 
 
 def _as_runs(requests: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -45,11 +45,18 @@ def table_rows(split: DataFrame, schema: StructType) -> DataFrame:
     return typed_records(explode_records(split), payload(schema), keep=stacked(LINEAGE).names)
 
 
-def append_files(warehouse: Warehouse, staged: DataFrame, declared: StructType, *, strict: bool = False) -> None:
+def append_files(
+    warehouse: Warehouse,
+    staged: DataFrame,
+    declared: StructType,
+    *,
+    strict: bool = False,
+    on_appended: Callable[[str], None] = lambda name: None,
+) -> None:
     """Append the records of staged files with lineage, in one write per ``target_table``.
 
     A table that does not exist starts with the ``declared`` columns. Every schema is checked
-    before the first table is touched.
+    before the first table is touched, and a table whose write fails stops no other.
     """
     schemas = {
         name: evolve(warehouse.schema(name) or declared, inferred, strict=strict)
@@ -59,5 +66,6 @@ def append_files(warehouse: Warehouse, staged: DataFrame, declared: StructType,
     def append(name: str) -> None:
         rows = table_rows(staged.where(F.col("target_table") == name), schemas[name])
         warehouse.append(rows, {name: schemas[name]})
+        on_appended(name)
 
     warehouse.for_each_table(sorted(schemas), append)

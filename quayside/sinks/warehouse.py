@@ -25,6 +25,15 @@ def name_parts(name: str) -> list[str]:
     return name.split(".")
 
 
+def by_schema(tables: Mapping[str, StructType | None]) -> list[tuple[StructType, list[str]]]:
+    """Each schema with the names of the tables that have it, and that one job can therefore write."""
+    groups = defaultdict(list)
+    for name, schema in tables.items():
+        if schema is not None:
+            groups[schema.json()].append(name)
+    return [(tables[names[0]], names) for names in groups.values()]
+
+
 class Warehouse(ABC):
     """Tables named ``catalog.namespace.table``, each with one writer at a time.
 
@@ -69,12 +78,8 @@ class Warehouse(ABC):
         self, names: Iterable[str], change: Callable[[DataFrame], DataFrame], sort_by: Sequence[str] = ()
     ) -> None:
         """Replace the tables' rows by ``change(rows)``, in one job for all tables that share a schema."""
-        by_schema = defaultdict(dict)
-        for name in names:
-            if (schema := self.schema(name)) is not None:
-                by_schema[schema.json()][name] = schema
-        for tables in by_schema.values():
-            self.replace(change(self.read_stacked(tables, next(iter(tables.values())))), tables, sort_by)
+        for schema, alike in by_schema({name: self.schema(name) for name in names}):
+            self.replace(change(self.read_stacked(alike, schema)), dict.fromkeys(alike, schema), sort_by)
 
     def for_each_table[T](self, names: Iterable[str], job: Callable[[str], T]) -> list[T]:
         """Run a job per table, several at once, so that small tables do not leave the cluster idle."""

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import errno
 import hashlib
 import io
+import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import batched
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,6 +28,7 @@ PART_BYTES = 4 * 1024 * 1024
 CALLS_AT_ONCE = 8
 _OUTPUT_BATCH_BYTES = 16 * 1024 * 1024
 _ROW_BYTES = 1024
+_MAX_KEY_BYTES = 1024
 
 
 class FileStore(LandingStore):
@@ -37,6 +41,7 @@ class FileStore(LandingStore):
 
     def __init__(self, root: str, filesystem: fs.FileSystem | None = None, part_bytes: int = PART_BYTES) -> None:
         if filesystem is None:
+            root = root if "://" in root else os.path.abspath(root)
             filesystem, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
         else:
             base = root.rpartition("://")[2]
@@ -68,6 +73,10 @@ class FileStore(LandingStore):
             keys.select("manifest_key").distinct(), self._bucket.manifest, "last_modified timestamp, body binary"
         )
 
+    def put_manifests(self, manifests: DataFrame) -> int:
+        """Write each ``body`` under its ``manifest_key``, unless that key exists, and count the new files."""
+        return _for_each(manifests.select("manifest_key", "body"), self._bucket.put, "was_written boolean").count()
+
     def inspect(self, declared: DataFrame) -> DataFrame:
         """Look up sizes first, so that an object of the wrong size is never downloaded."""
         keys = declared.select("object_key").distinct()
@@ -96,10 +105,17 @@ class _Bucket:
     base: str
 
     def _find(self, key: str) -> fs.FileInfo:
-        # Keys come from senders, and must not lead out of the root.
-        if ".." in key.split("/") or "\0" in key:
-            return fs.FileInfo(key, fs.FileType.NotFound)
-        return self.filesystem.get_file_info(self.base + key)
+        """Keys come from senders. One that leads out of the root, or that no file can have, is not found."""
+        not_found = fs.FileInfo(key, fs.FileType.NotFound)
+        names = key.removesuffix("/").split("/") if key else []
+        if {"", ".", ".."}.intersection(names) or "\0" in key or len(key.encode()) > _MAX_KEY_BYTES:
+            return not_found
+        try:
+            return self.filesystem.get_file_info(self.base + key)
+        except OSError as error:
+            if error.errno != errno.ENAMETOOLONG:
+                raise
+            return not_found
 
     def children(self, row: dict) -> Iterator[dict]:
         if self._find(row["folder"]).type != fs.FileType.Directory:
@@ -118,6 +134,17 @@ class _Bucket:
             with self.filesystem.open_input_file(found.path) as file:
                 yield {"last_modified": found.mtime, "body": file.read()}
 
+    def put(self, row: dict) -> Iterator[dict]:
+        path = self.base + row["manifest_key"]
+        if self.filesystem.get_file_info(path).type == fs.FileType.NotFound:
+            # A task that dies midway must not leave half a manifest under the real name.
+            draft = f"{path}.{uuid4().hex}.draft"
+            self.filesystem.create_dir(path.rpartition("/")[0])
+            with self.filesystem.open_output_stream(draft) as file:
+                file.write(row["body"])
+            self.filesystem.move(draft, path)
+            yield {"was_written": True}
+
     def digest(self, row: dict) -> Iterator[dict]:
         with self._open(row, buffer_size=PART_BYTES) as file:
             yield {"actual_sha256": hashlib.file_digest(file, "sha256").hexdigest()}

@@ -17,6 +17,12 @@ class LandingStore(ABC):
     def uri(self, key: Column | str = "object_key") -> Column:
         return object_uri(self.root, key)
 
+    def feed_files(self, feeds: DataFrame) -> DataFrame:
+        """One row per feed and file of it, without its body, as the reports and repairs take them."""
+        listed = self.list_files(feeds.select("prefix").distinct())
+        files = listed.join(feeds.select("prefix", "target_table", "multiline"), "prefix")
+        return files.drop("prefix").withColumn("_source_file", self.uri())
+
     @abstractmethod
     def list_files(self, prefixes: DataFrame) -> DataFrame:
         """``prefix, object_key, size_bytes, last_modified`` of the JSON files under each distinct ``prefix``.

@@ -34,13 +34,7 @@ class TableStore(LandingStore):
         split a file. :class:`~quayside.sources.file_store.FileStore` has none of these limits.
         """
         root = Location(spark, root).qualified_uri()
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-        objects = files.select(
-            F.substr("path", F.lit(len(root.rstrip("/")) + 2)).alias("object_key"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("last_modified"),
-            F.col("content").alias("body"),
-        )
+        objects = _as_objects(spark.read.format("binaryFile").load(root, recursiveFileLookup=True), root)
         return cls(root, objects, objects.selectExpr("object_key AS manifest_key", "last_modified", "body"))
 
     def list_files(self, prefixes: DataFrame) -> DataFrame:
@@ -76,3 +70,19 @@ class TableStore(LandingStore):
         """The objects between the first and last key of ``keyed``, and the size of ``keyed`` in memory."""
         size, first, last = keyed.agg(bytes_in_memory(keyed), F.min("object_key"), F.max("object_key")).first()
         return self.objects.where(F.col("object_key").between(first, last)), size
+
+
+def arriving_objects(spark: SparkSession, root: str) -> DataFrame:
+    """The objects of :meth:`TableStore.from_folder` as a stream, for the streaming jobs."""
+    root = Location(spark, root).qualified_uri()
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    return _as_objects(spark.readStream.load(root, "binaryFile", columns, recursiveFileLookup=True), root)
+
+
+def _as_objects(binary_files: DataFrame, root: str) -> DataFrame:
+    return binary_files.select(
+        F.substr("path", F.lit(len(root.rstrip("/")) + 2)).alias("object_key"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("last_modified"),
+        F.col("content").alias("body"),
+    )

@@ -22,13 +22,16 @@ from quayside.plans.loader import Loader
 from quayside.schemas import CORE_FIELDS
 from quayside.scratch import Scratch
 from quayside.sinks.batches import table_rows, with_lineage
-from quayside.sinks.warehouse import Warehouse
+from quayside.sinks.warehouse import Warehouse, by_schema
 from quayside.sources.store import LandingStore
 from quayside.streaming.job import StreamingJob
 
 
 class FileIngest(StreamingJob):
-    """Appends the core fields and lineage of each arriving file to its prefix feeds' tables, once."""
+    """Appends each arriving file to its prefix feeds' tables, once, with lineage.
+
+    It fills the core fields and the columns that a table has already, but infers no new ones.
+    """
 
     def __init__(
         self, objects: DataFrame, feeds: DataFrame, store: LandingStore, warehouse: Warehouse, folder: str
@@ -47,7 +50,9 @@ class FileIngest(StreamingJob):
         split = split_files(skip_loaded_files(files, self._warehouse.lineage(self.tables)))
         split = with_lineage(split, self._store, now, F.lit(f"stream:{epoch}:{now:%Y%m%dT%H%M%S%f}"))
         schemas = {name: evolve(self._warehouse.schema(name) or CORE_FIELDS, CORE_FIELDS) for name in self.tables}
-        self._warehouse.append(table_rows(split, CORE_FIELDS), schemas)
+        for schema, names in by_schema(schemas):
+            rows = table_rows(split.where(F.col("target_table").isin(names)), schema)
+            self._warehouse.append(rows, dict.fromkeys(names, schema))
 
 
 class ManifestIngest(StreamingJob):

@@ -21,6 +21,9 @@ from quayside import (
     ingest_prefix,
 )
 from quayside.__main__ import main
+from quayside.plans.repairs import reload_overwritten_files
+from quayside.session import small_frame
+from quayside.sinks.manifests import build_manifests
 from tests.support.compare import assert_same_rows
 from tests.support.rules import prefix_id
 
@@ -135,6 +138,20 @@ def test_catalog_tables_are_created_and_widened(spark, landing, store):
     assert_same_rows(rows, [(1, "x", None, None, None), (None, None, "two", 2, [1.5])])
 
 
+def test_a_folder_is_given_manifests_loaded_and_later_reloaded(spark, landing, store, warehouse):
+    feeds = small_frame(spark, [(TABLE, "in/", False)], "target_table string, prefix string, multiline boolean")
+    for name in "ab":
+        landing.put(f"in/{name}.json", {"name": name})
+    manifests = build_manifests(store.with_bodies(store.feed_files(feeds)))
+    assert [store.put_manifests(manifests) for _ in range(2)] == [1, 0]
+    assert ingest_manifest(store, warehouse, "manifests/in/part-00000.json", TABLE).written_rows == 2
+
+    landing.put("in/b.json", {"name": "b", "revised": True})
+    reload_overwritten_files(store.feed_files(feeds), store, warehouse)
+    rows = warehouse.read(TABLE).select("name", "revised", "_batch_id").collect()
+    assert_same_rows(rows, [("a", None, "in/#0"), ("b", True, "reload")])
+
+
 def test_command_line(spark, landing, warehouse, capsys, monkeypatch):
     monkeypatch.setattr("quayside.__main__.build_session", lambda: spark)
     landing.put("in/a.json", {"id": 1})

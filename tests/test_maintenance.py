@@ -19,7 +19,7 @@ from quayside.sinks.json_lines import DailyBundles
 from tests.support.compare import assert_same_rows
 from tests.support.rules import RESERVED, ROOT
 from tests.support.snapshots import LINES, SnapshotBuilder
-from tests.support.world import World
+from tests.support.world import World, group
 
 
 @pytest.fixture
@@ -60,6 +60,17 @@ def test_compaction_keeps_rows_and_splits_only_batches_larger_than_a_file(spark,
     assert {row["_batch_id"] for row in batch_layout(compacted).collect() if row.n_data_files > 1} == {"hot"}
 
 
+def test_compacted_batches_keep_their_control_totals(spark, data_dir):
+    wanted = []
+    for table, table_rows in World(data_dir).tables.items():
+        for batch_id, rows in group(table_rows, lambda row: row["_batch_id"]).items():
+            column = {name: [row[name] for row in rows if row[name] is not None] for name in rows[0]}
+            counts = len(rows), len(set(column["_source_file"])), len(column["_corrupt_record"])
+            total = sum(column["amount"]) if column["amount"] else None
+            wanted.append((table, batch_id, *counts, total, min(column["_ingested_at"]), 1))
+    assert_same_rows(maintenance.compact_bronze_tables(spark, data_dir).collect(), wanted)
+
+
 def test_bundles_hold_every_record_with_all_its_fields(spark, tmp_path, odd_dir, snapshot):
     DailyBundles(spark, str(tmp_path / "bundles")).write(snapshot.files())
     lines = [line for file in tmp_path.rglob("part-*") for line in file.read_bytes().splitlines()]

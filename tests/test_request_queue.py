@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from quayside import Loader, Snapshot
-from quayside.operators.requests import queued_requests
+from quayside.operators.requests import prefix_requests, queued_requests
 from quayside.schemas import BRONZE, CORE_FIELDS
 from tests.support import expected
 from tests.support.compare import assert_same_rows
-from tests.support.snapshots import SnapshotBuilder
+from tests.support.snapshots import LINES, SnapshotBuilder
 from tests.support.world import World
 
 # Made-up files: sound in both layouts, in just one, in neither, and without any record.
@@ -52,3 +54,24 @@ def test_outcomes_rows_and_audit_log_are_those_of_a_sequential_run(spark, tmp_pa
 
     loads = [figures for _, outcome, *figures in sequential if outcome == "LOADED"]
     assert_same_rows(loader.logged_loads().select(*reported).collect(), loads)
+
+
+def test_a_table_that_cannot_be_written_costs_no_other_its_load_or_audit_line(
+    spark, tmp_path, odd_dir, warehouse, monkeypatch
+):
+    append = warehouse.append
+
+    def append_unless_full(rows, tables):
+        if LINES in tables:
+            raise OSError("disk full")
+        append(rows, tables)
+
+    monkeypatch.setattr(warehouse, "append", append_unless_full)
+    snapshot = Snapshot(spark, odd_dir)
+    loader = Loader(snapshot.store, warehouse, audit_log=str(tmp_path / "log"))
+    with pytest.raises(OSError, match="disk full"):
+        loader.run(prefix_requests(snapshot.feeds))
+
+    others = sorted({table for table, *_ in expected.append_batch(World(odd_dir))} - {LINES})
+    assert warehouse.written_tables() == others
+    assert sorted(row.target_table for row in loader.logged_loads().collect()) == others

@@ -68,9 +68,12 @@ def test_a_file_of_the_wrong_size_is_not_downloaded(spark, landing, store):
     assert (found.actual_size, found.actual_sha256) == (2, None)
 
 
-def test_keys_cannot_leave_the_root(spark, landing, store):
-    (landing.root.parent / "outside.json").write_text("{}")
-    assert store.inspect(small_frame(spark, [("../outside.json", 2)], "object_key string, size_bytes bigint")).isEmpty()
+def test_impossible_keys_are_missing_and_cannot_leave_the_root(spark, landing, store):
+    landing.put("../outside.json", "{}")
+    landing.put("in/a.json", "{}")
+    keys = ["../outside.json", "in//a.json", "./in/a.json", "in/a.json/b.json", "\0.json", "x" * 300, "x/" * 5000]
+    declared = small_frame(spark, [(key, 2) for key in keys], "object_key string, size_bytes bigint")
+    assert store.inspect(declared).isEmpty()
     assert store.list_files(small_frame(spark, [("../",)], "prefix string")).isEmpty()
 
 

@@ -1,12 +1,15 @@
-"""Streaming jobs that die after storing a micro-batch, before Spark has noted it as done."""
+"""Streaming loads across stops, including one after a micro-batch is stored but not yet noted as done."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quayside import ingest_prefix
 from quayside.queries.workspace import Workspace
 from quayside.reports.loads import stored_batches
+from quayside.session import small_frame
+from quayside.sources.table_store import arriving_objects
 from quayside.streaming.loads import FileIngest, ManifestIngest
 from quayside.streaming.replay import Replay, backfill
 from tests.support import expected
@@ -46,3 +49,17 @@ def test_a_repeated_micro_batch_doubles_no_batch(spark, odd_dir, monkeypatch):
     assert_same_rows(stored.collect(), expected.stream_ingest_manifests(World(odd_dir)))
     rejected = [row[:2] for row in expected.ingest_manifest_rebuild(World(odd_dir)) if row[2] == "REJECTED"]
     assert_same_rows(job.rejections().select("target_table", "manifest_key").collect(), rejected)
+
+
+def test_a_stream_over_a_folder_carries_on_where_a_batch_load_stopped(spark, tmp_path, landing, store, warehouse):
+    table, columns = "lake.raw.cases", "target_table string, prefix string, manifest_prefix string, multiline boolean"
+    landing.put("in/0.json", {"record_id": "first", "extra": True})
+    ingest_prefix(store, warehouse, "in/", table)
+
+    feeds = small_frame(spark, [(table, "in/", None, False)], columns)
+    job = FileIngest(arriving_objects(spark, store.root), feeds, store, warehouse, str(tmp_path / "job"))
+    for number in (1, 2):
+        landing.put(f"in/sp ace/{number}.json", {"record_id": number, "title": "streamed"})
+        job.catch_up()
+    rows = warehouse.read(table).select("record_id", "extra", "title").collect()
+    assert_same_rows(rows, [("first", True, None), ("1", None, "streamed"), ("2", None, "streamed")])
