@@ -21,6 +21,7 @@ MAX_INLINE_PREFIXES = 64
 # Up to this many bytes of keys, all listings together, each listing is hashed as a single value.
 MAX_JOINED_KEY_BYTES = 16 * 1024 * 1024
 KEYS_PER_BLOCK = 1024
+PREFIX_ID_START = "prefix:"
 
 _JOINED_KEYS = "array_join(sort_array(array_agg(object_key)), char(10))"
 
@@ -125,4 +126,4 @@ def _hash_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def prefix_batch_id(prefix: Column | str, fingerprint: Column | str) -> Column:
     """``prefix:<the prefix as typed>:<first 16 hex digits of the fingerprint>``."""
-    return F.concat(F.lit("prefix:"), prefix, F.lit(":"), F.substring(fingerprint, 1, 16))
+    return F.concat(F.lit(PREFIX_ID_START), prefix, F.lit(":"), F.substring(fingerprint, 1, 16))

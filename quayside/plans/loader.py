@@ -13,9 +13,8 @@ from pyspark.sql.types import StructType
 from quayside.operators.audit import audit_lines, parse_audit_lines
 from quayside.operators.joins import join_per_key
 from quayside.operators.records import record_totals
-from quayside.operators.requests import validate_requests
 from quayside.plans.outcomes import IS_LOADED, settle_outcomes
-from quayside.plans.resolution import Resolver
+from quayside.plans.resolution import Queue, Resolver
 from quayside.scratch import Scratch
 from quayside.sinks.batches import READING, append_files, stage_files, with_lineage
 from quayside.sinks.warehouse import Warehouse
@@ -68,26 +67,19 @@ class Loader:
         """
         spark, ingested_at = self.warehouse.spark, datetime.now(UTC)
         with Scratch(spark) as scratch:
-            runs, queue = scratch.keep_and_measure(
-                _as_runs(requests),
-                tables=F.expr("collect_set(if(code = 'OK', target_table, NULL))"),
-                modes=F.collect_set("load_mode"),
-                n_runs=F.count("load_mode"),
-            )
-            lineage = self.warehouse.lineage(queue["tables"])
-            runs, members = Resolver(self.store, lineage, scratch, manifests).resolve(runs, queue["modes"])
+            queue = Queue.of(requests, scratch)
+            lineage = self.warehouse.lineage(queue.tables)
+            runs, members = Resolver(self.store, lineage, scratch, manifests).resolve(queue)
 
             staged = stage_files(members.drop("file_set").distinct(), self.store, scratch)
-            counts = staged.groupBy(*READING).agg(*record_totals())
-            contested = "prefix" in queue["modes"] and queue["n_runs"] > len(queue["tables"])
-            outcomes, members = settle_outcomes(
-                runs, join_per_key(members, counts, READING), scratch, files_are_contested=contested
-            )
+            members = join_per_key(members, staged.groupBy(*READING).agg(*record_totals()), READING)
+            outcomes, members = settle_outcomes(runs, members, scratch, files_are_contested=queue.files_are_contested)
             outcomes, found = (results or Scratch(spark)).keep_and_measure(
                 outcomes.drop(*_WORKING_COLUMNS), n_loads=F.expr(f"count_if({IS_LOADED})")
             )
             if found["n_loads"] and not dry_run:
-                self._append(outcomes.where(IS_LOADED), members, staged, ingested_at, scratch)
+                loads = outcomes.where(IS_LOADED)
+                self._append(_assign_batches(staged, loads, members, queue, scratch), loads, ingested_at)
         return outcomes.drop("file_set")
 
     def logged_loads(self) -> DataFrame:
@@ -96,13 +88,8 @@ class Loader:
         folders = [self.audit_log] if self.audit_log and Location(spark, self.audit_log).exists() else []
         return parse_audit_lines(spark.read.schema("log_text string").text(folders, recursiveFileLookup=True))
 
-    def _append(
-        self, loads: DataFrame, members: DataFrame, staged: DataFrame, ingested_at: datetime, scratch: Scratch
-    ) -> None:
-        batches = loads.selectExpr("file_set", "batch_id", "nullif(manifest_key, '') AS manifest_key")
-        placements = members.join(batches, "file_set").select(*READING, "batch_id", "manifest_key")
-        placed = staged.join(scratch.keep_for_join(placements), READING)
-        files = with_lineage(placed, self.store, ingested_at, F.col("batch_id"), F.col("manifest_key"))
+    def _append(self, files: DataFrame, loads: DataFrame, ingested_at: datetime) -> None:
+        files = with_lineage(files, self.store, ingested_at, F.col("batch_id"), F.col("manifest_key"))
         appended: list[str] = []
         try:
             append_files(self.warehouse, files, self.declared, strict=self.strict_types, on_appended=appended.append)
@@ -115,7 +102,14 @@ class Loader:
         audit_lines(loads, now).write.text(f"{self.audit_log}/{now:%Y%m%dT%H%M%S}-{uuid4().hex}")
 
 
-def _as_runs(requests: DataFrame) -> DataFrame:
-    if "as_of" not in requests.columns:
-        requests = requests.selectExpr("*", "timestamp(NULL) AS as_of")
-    return validate_requests(requests).selectExpr("*", "monotonically_increasing_id() AS run_id")
+def _assign_batches(
+    staged: DataFrame, loads: DataFrame, members: DataFrame, queue: Queue, scratch: Scratch
+) -> DataFrame:
+    """Each staged file once for every load that takes it, with that load's ``batch_id`` and ``manifest_key``."""
+    if queue.has_one_run_per_table:
+        # The table tells the batch, so even the largest first load shuffles no staged file.
+        key, placements = ["target_table"], loads
+    else:
+        key, placements = READING, members.join(loads.select("file_set", "batch_id", "manifest_key"), "file_set")
+    placements = placements.selectExpr(*key, "batch_id", "nullif(manifest_key, '') AS manifest_key")
+    return staged.join(scratch.keep_for_join(placements), key)

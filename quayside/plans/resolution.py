@@ -6,8 +6,9 @@ many times is verified, and has its files listed, only once.
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
+from os.path import commonprefix
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,8 @@ from quayside.operators.batches import mark_loaded_batches, mark_loaded_files
 from quayside.operators.integrity import verify_manifests
 from quayside.operators.joins import join_per_key
 from quayside.operators.manifests import explode_entries, parse_manifests
-from quayside.operators.prefixes import keep_and_fingerprint, prefix_batch_id
+from quayside.operators.prefixes import PREFIX_ID_START, keep_and_fingerprint, prefix_batch_id
+from quayside.operators.requests import validate_requests
 from quayside.scratch import Scratch
 from quayside.sinks.batches import READING
 from quayside.sources.store import LandingStore
@@ -25,6 +27,37 @@ from quayside.sources.store import LandingStore
 _MEMBER = ["file_set", *READING, "size_bytes"]
 
 
+@dataclass(frozen=True)
+class Queue:
+    """Validated requests, each with a ``run_id``, and what the well-formed ones have in common."""
+
+    runs: DataFrame
+    tables: list[str]
+    modes: list[str]
+    common_prefix: str
+    has_one_run_per_table: bool
+
+    @classmethod
+    def of(cls, requests: DataFrame, scratch: Scratch) -> Queue:
+        if "as_of" not in requests.columns:
+            requests = requests.selectExpr("*", "timestamp(NULL) AS as_of")
+        runs, found = scratch.keep_and_measure(
+            validate_requests(requests).withColumn("run_id", F.monotonically_increasing_id()),
+            tables=F.expr("collect_set(if(code = 'OK', target_table, NULL))"),
+            modes=F.collect_set("load_mode"),
+            n_runs=F.count("load_mode"),
+            first_prefix=F.expr("coalesce(min(if(load_mode = 'prefix', prefix, NULL)), '')"),
+            last_prefix=F.expr("coalesce(max(if(load_mode = 'prefix', prefix, NULL)), '')"),
+        )
+        common_prefix = commonprefix([found["first_prefix"], found["last_prefix"]])
+        return cls(runs, found["tables"], found["modes"], common_prefix, found["n_runs"] == len(found["tables"]))
+
+    @property
+    def files_are_contested(self) -> bool:
+        """Whether a run could load a file that a later prefix run on the same table also lists."""
+        return "prefix" in self.modes and not self.has_one_run_per_table
+
+
 class Resolution(NamedTuple):
     """What the runs would read.
 
@@ -41,25 +74,29 @@ class Resolution(NamedTuple):
 
 @dataclass(frozen=True)
 class Resolver:
-    """``lineage`` is the load state before the first run. ``manifests``, if given, replace the store's."""
+    """``lineage`` is the load state before the first run. ``manifests``, if given, replace the store's.
+
+    The lineage is read only within the range of ids and URIs that the runs can touch. That filter
+    reaches the tables' files, so a small load skips most of a large table.
+    """
 
     store: LandingStore
     lineage: DataFrame
     scratch: Scratch
     manifests: DataFrame | None = None
 
-    def resolve(self, runs: DataFrame, modes: Collection[str]) -> Resolution:
-        """Resolve validated requests that have a ``run_id`` and use no other load modes than ``modes``."""
-        resolved = runs.where("load_mode IS NULL").selectExpr(
+    def resolve(self, queue: Queue) -> Resolution:
+        resolved = queue.runs.where("load_mode IS NULL").selectExpr(
             "*",
             *(f"string(NULL) AS {name}" for name in ("failed_key", "batch_id", "file_set")),
             "bigint(NULL) AS n_entries",
             "false AS already_loaded",
         )
         members = resolved.where("false").selectExpr("*", "'' AS object_key", "0L AS size_bytes").select(*_MEMBER)
-        for mode, resolve in {"manifest": self._by_manifest, "prefix": self._by_prefix}.items():
-            if mode in modes:
-                of_mode = resolve(runs.where(f"load_mode = '{mode}'").drop("code"))
+        by_prefix = partial(self._by_prefix, common_prefix=queue.common_prefix)
+        for mode, resolve in {"manifest": self._by_manifest, "prefix": by_prefix}.items():
+            if mode in queue.modes:
+                of_mode = resolve(queue.runs.where(f"load_mode = '{mode}'").drop("code"))
                 resolved = resolved.unionByName(of_mode.runs.drop("loaded_at"), allowMissingColumns=True)
                 members = members.union(of_mode.members)
         return Resolution(resolved, members)
@@ -67,7 +104,9 @@ class Resolver:
     def _by_manifest(self, runs: DataFrame) -> Resolution:
         """A manifest's batch is all of its files, provided that every one of them verifies."""
         manifests = self.store.read_manifests(runs) if self.manifests is None else self.manifests
-        manifests = self.scratch.keep(parse_manifests(manifests))
+        manifests, ids = self.scratch.keep_and_measure(
+            parse_manifests(manifests), first=F.min("batch_id"), last=F.max("batch_id")
+        )
         verdicts = verify_manifests(manifests, self.store).selectExpr("manifest_key", "struct(*) AS verdict")
         judged = join_per_key(runs, verdicts, ["manifest_key"], "left").selectExpr(
             "* EXCEPT (verdict)",
@@ -81,14 +120,15 @@ class Resolver:
             "if(code = 'OK', verdict.n_entries, NULL) AS n_entries",
             "if(code = 'OK', concat_ws(' ', target_table, multiline, manifest_key), NULL) AS file_set",
         )
-        resolved = self.scratch.keep(mark_loaded_batches(judged, self.lineage))
+        same_ids = self.lineage.where(F.col("_batch_id").between(ids["first"], ids["last"]))
+        resolved = self.scratch.keep(mark_loaded_batches(judged, same_ids))
 
         pending = resolved.where("code = 'OK' AND NOT already_loaded")
         file_sets = pending.select("file_set", "target_table", "multiline", "manifest_key").distinct()
         members = explode_entries(file_sets.join(manifests, "manifest_key"))
         return Resolution(resolved, self.scratch.keep(members.select(*_MEMBER)))
 
-    def _by_prefix(self, runs: DataFrame) -> Resolution:
+    def _by_prefix(self, runs: DataFrame, common_prefix: str) -> Resolution:
         """A prefix's batch is the listed files that are not loaded, under the id of the whole listing."""
         runs = runs.selectExpr("*", "string(run_id) AS file_set")
         listed = (
@@ -96,7 +136,9 @@ class Resolver:
             .where("as_of IS NULL OR last_modified <= as_of")
             .select(*_MEMBER, self.store.uri().alias("_source_file"))
         )
-        listed = mark_loaded_files(listed, self.lineage).drop("_source_file")
+        common_uri = self.store.uri(F.lit(common_prefix.lstrip("/")))
+        same_files = self.lineage.where(F.col("_source_file").startswith(common_uri))
+        listed = mark_loaded_files(listed, same_files).drop("_source_file")
         listed, fingerprints = keep_and_fingerprint(listed, "file_set", self.scratch)
 
         named = runs.join(fingerprints, "file_set", "left").withColumns(
@@ -105,5 +147,6 @@ class Resolver:
                 "batch_id": prefix_batch_id("prefix", "fingerprint"),
             }
         )
-        resolved = mark_loaded_batches(named.drop("n_files", "fingerprint"), self.lineage)
+        same_ids = self.lineage.where(F.col("_batch_id").startswith(PREFIX_ID_START + common_prefix))
+        resolved = mark_loaded_batches(named.drop("n_files", "fingerprint"), same_ids)
         return Resolution(resolved, listed.where("NOT is_loaded").select(*_MEMBER))

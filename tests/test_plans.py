@@ -6,7 +6,11 @@ import re
 
 import pytest
 
+from quayside import Snapshot
+from quayside.operators.requests import single_request
+from quayside.plans.resolution import Queue, Resolver
 from quayside.queries import all_queries
+from quayside.scratch import Scratch
 from quayside.session import settings
 from tests.support.plans import plan_of
 
@@ -64,3 +68,11 @@ def test_bodies_and_records_are_not_shuffled(plan):
 @pytest.mark.parametrize("name", ["scan_json_lines", "skip_loaded_files"])
 def test_feed_prefixes_reach_the_scan(plan):
     assert re.search(r"PushedFilters: .*StringStartsWith\(object_key,", plan)
+
+
+def test_a_load_looks_up_only_its_own_batch_ids(spark, odd_dir):
+    snapshot = Snapshot(spark, odd_dir)
+    with Scratch(spark) as scratch:
+        queue = Queue.of(single_request(spark, "lake.raw.done", prefix="in/done/"), scratch)
+        runs = Resolver(snapshot.store, snapshot.bronze_rows, scratch).resolve(queue).runs
+        assert "StringStartsWith(_batch_id,prefix:in/done/)" in plan_of(runs)
