@@ -1,8 +1,8 @@
 """Load requests: their arguments, and the requests that feeds stand for.
 
 A request names a ``target_table``, a layout (``multiline``) and exactly one source, either a
-``manifest_key`` or a ``prefix``. For the loader it also has a ``turn``, any orderable value that is
-unique within its table, and may have an ``as_of`` time, after which uploads are invisible to it.
+``manifest_key`` or a ``prefix``. It may have a ``turn``, any value that orders the requests of its
+table, and an ``as_of`` time, after which uploads are invisible to it.
 """
 
 from __future__ import annotations
@@ -43,8 +43,8 @@ def single_request(
     prefix: str | None = None,
     multiline: bool = False,
 ) -> DataFrame:
-    columns = "target_table string, manifest_key string, prefix string, multiline boolean, turn int"
-    return small_frame(spark, [(table, manifest_key, prefix, multiline, 0)], columns)
+    columns = "target_table string, manifest_key string, prefix string, multiline boolean"
+    return small_frame(spark, [(table, manifest_key, prefix, multiline)], columns)
 
 
 def queued_requests(queue: DataFrame) -> DataFrame:
@@ -54,9 +54,7 @@ def queued_requests(queue: DataFrame) -> DataFrame:
 
 def prefix_requests(feeds: DataFrame) -> DataFrame:
     """One request for each prefix feed."""
-    return prefix_feeds(feeds).selectExpr(
-        "target_table", "multiline", "prefix", "string(NULL) AS manifest_key", "0 AS turn"
-    )
+    return prefix_feeds(feeds).select("target_table", "multiline", "prefix")
 
 
 def weekly_prefix_requests(feeds: DataFrame, objects: DataFrame) -> DataFrame:
@@ -73,9 +71,5 @@ def weekly_prefix_requests(feeds: DataFrame, objects: DataFrame) -> DataFrame:
 def manifest_requests(feeds: DataFrame, manifests: DataFrame) -> DataFrame:
     """One request for each manifest of a feed, in the order in which they were uploaded."""
     return feed_manifests(manifests, feeds).selectExpr(
-        "target_table",
-        "multiline",
-        "string(NULL) AS prefix",
-        "manifest_key",
-        "struct(last_modified, manifest_key) AS turn",
+        "target_table", "multiline", "manifest_key", "struct(last_modified, manifest_key) AS turn"
     )

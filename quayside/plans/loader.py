@@ -21,7 +21,7 @@ from quayside.sinks.warehouse import Warehouse
 from quayside.sources.store import LandingStore
 from quayside.storage import Location
 
-_WORKING_COLUMNS = ("run_id", "n_entries", "already_loaded")
+_WORKING_COLUMNS = ("run_id", "place", "n_entries", "already_loaded")
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ class Loader:
         The number of Spark jobs does not grow with the number of requests. Each wanted file is
         fetched once per table, and each table takes all of its batches in a single append.
 
-        Pass ``manifests`` if they are in hand already, so that the store is not asked for them.
+        Pass ``manifests``, each key once, if they are in hand, so that the store is not asked for them.
         The outcomes can be read for as long as ``results`` exists; by default until the application ends.
         """
         spark, ingested_at = self.warehouse.spark, datetime.now(UTC)

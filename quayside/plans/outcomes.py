@@ -21,7 +21,7 @@ _OUTCOME = f"""
         WHEN code = 'NOT_FOUND' THEN 'NOT_FOUND'
         WHEN code != 'OK' THEN 'REJECTED'
         WHEN source_files = 0 THEN 'NO_NEW_FILES'
-        WHEN already_loaded OR loading_turn < turn THEN 'ALREADY_LOADED'
+        WHEN already_loaded OR loading_place < place THEN 'ALREADY_LOADED'
         WHEN has_sound THEN '{LOADED}'
         ELSE 'NO_RECORDS'
     END"""
@@ -59,9 +59,9 @@ def _with_totals(runs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _judge(sized: DataFrame) -> DataFrame:
-    first_loads = sized.where("has_sound").groupBy(*_BATCH).agg(F.min("turn").alias("loading_turn"))
+    first_loads = sized.where("has_sound").groupBy(*_BATCH).agg(F.min("place").alias("loading_place"))
     return join_per_key(sized, first_loads, _BATCH, "left").selectExpr(
-        "* EXCEPT (loading_turn)",
+        "* EXCEPT (loading_place)",
         "coalesce(n_entries, n_files, 0) AS source_files",
         f"{_OUTCOME} AS outcome",
         f"if({IS_LOADED}, n_records, 0) AS source_rows",
@@ -70,11 +70,12 @@ def _judge(sized: DataFrame) -> DataFrame:
 
 
 def _without_taken_files(members: DataFrame, outcomes: DataFrame) -> DataFrame:
-    loads = outcomes.where(IS_LOADED).select("file_set", "turn")
-    taken = members.where("n_records > 0").join(loads, "file_set").groupBy(*_FILE).agg(F.min("turn").alias("taken_in"))
-    prefix_runs = outcomes.where("load_mode = 'prefix'").select("file_set", "turn")
+    loads = outcomes.where(IS_LOADED).select("file_set", "place")
+    appended = members.where("n_records > 0").join(loads, "file_set")
+    taken = appended.groupBy(*_FILE).agg(F.min("place").alias("taken_at"))
+    prefix_runs = outcomes.where("load_mode = 'prefix'").select("file_set", "place")
     return (
         join_per_key(members.join(prefix_runs, "file_set", "left"), taken, _FILE, "left")
-        .where("coalesce(taken_in >= turn, true)")
-        .drop("turn", "taken_in")
+        .where("coalesce(taken_at >= place, true)")
+        .drop("place", "taken_at")
     )

@@ -25,11 +25,21 @@ from quayside.sinks.batches import READING
 from quayside.sources.store import LandingStore
 
 _MEMBER = ["file_set", *READING, "size_bytes"]
+_OPTIONAL = {
+    "manifest_key": "string(NULL)",
+    "prefix": "string(NULL)",
+    "multiline": "false",
+    "turn": "0",
+    "as_of": "timestamp(NULL)",
+}
 
 
 @dataclass(frozen=True)
 class Queue:
-    """Validated requests, each with a ``run_id``, and what the well-formed ones have in common."""
+    """Validated requests, and what the well-formed ones have in common.
+
+    Each run has a ``run_id`` and a ``place``, which orders the runs even where their turns are equal.
+    """
 
     runs: DataFrame
     tables: list[str]
@@ -39,10 +49,10 @@ class Queue:
 
     @classmethod
     def of(cls, requests: DataFrame, scratch: Scratch) -> Queue:
-        if "as_of" not in requests.columns:
-            requests = requests.selectExpr("*", "timestamp(NULL) AS as_of")
+        absent = [f"{default} AS {name}" for name, default in _OPTIONAL.items() if name not in requests.columns]
+        runs = validate_requests(requests.selectExpr("*", *absent, "monotonically_increasing_id() AS run_id"))
         runs, found = scratch.keep_and_measure(
-            validate_requests(requests).withColumn("run_id", F.monotonically_increasing_id()),
+            runs.selectExpr("*", "struct(turn, run_id) AS place"),
             tables=F.expr("collect_set(if(code = 'OK', target_table, NULL))"),
             modes=F.collect_set("load_mode"),
             n_runs=F.count("load_mode"),

@@ -7,10 +7,12 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from threading import Lock
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from quayside.errors import IncompatibleSchema
 from quayside.functions.columns import quoted
 from quayside.schemas import stacked
 from quayside.scratch import Scratch
@@ -72,7 +74,12 @@ class CatalogWarehouse(Warehouse):
     def _fit(self, rows: DataFrame, name: str, schema: StructType) -> DataFrame:
         """Give the table every column of ``schema``, and return its rows in the table's column order."""
         if not self.create_if_absent(name, schema) and (added := list(added_columns(self.schema(name), schema))):
-            self._run(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
+            try:
+                self._run(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
+            except AnalysisException as error:
+                if error.getCondition() == "UNSUPPORTED_FEATURE.TABLE_OPERATION":
+                    raise IncompatibleSchema(added) from error
+                raise
         return rows.where(F.col("target_table") == name).to(self.schema(name))
 
     def _run(self, statement: str) -> None:

@@ -31,6 +31,7 @@ class FileIngest(StreamingJob):
     """Appends each arriving file to its prefix feeds' tables, once, with lineage.
 
     It fills the core fields and the columns that a table has already, but infers no new ones.
+    A key may come again in a later micro-batch but, as with any file source, not twice in one.
     """
 
     def __init__(
@@ -69,6 +70,7 @@ class ManifestIngest(StreamingJob):
         return self.changes.writeStream.foreachBatch(self.load)
 
     def load(self, manifests: DataFrame, epoch: int) -> None:
+        manifests = manifests.dropDuplicates(["manifest_key"])
         with Scratch(self.spark) as scratch:
             outcomes = self._loader.run(manifest_requests(self._feeds, manifests), manifests=manifests, results=scratch)
             rejected = outcomes.where("outcome = 'REJECTED'").to(StructType.fromDDL(self._REJECTION))

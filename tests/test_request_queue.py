@@ -7,8 +7,10 @@ import random
 import pytest
 
 from quayside import Loader, Snapshot
+from quayside.operators import joins, prefixes
 from quayside.operators.requests import prefix_requests, queued_requests
 from quayside.schemas import BRONZE, CORE_FIELDS
+from quayside.session import small_frame
 from tests.support import expected
 from tests.support.compare import assert_same_rows
 from tests.support.snapshots import LINES, SnapshotBuilder
@@ -37,8 +39,12 @@ def tangled_queue(seed: int) -> SnapshotBuilder:
     return built
 
 
-def test_outcomes_rows_and_audit_log_are_those_of_a_sequential_run(spark, tmp_path, warehouse):
-    folder = tangled_queue(seed=1).write(tmp_path / "snapshot")
+@pytest.mark.parametrize(("seed", "as_if_huge"), [(1, False), (2, True)])
+def test_outcomes_rows_and_log_are_those_of_a_sequential_run(spark, tmp_path, warehouse, monkeypatch, seed, as_if_huge):
+    if as_if_huge:
+        monkeypatch.setattr(joins, "_ROW_OVERHEAD_BYTES", joins.MAX_BROADCAST_BYTES)
+        monkeypatch.setattr(prefixes, "MAX_JOINED_KEY_BYTES", 0)
+    folder = tangled_queue(seed).write(tmp_path / "snapshot")
     snapshot, world = Snapshot(spark, folder), World(folder)
     loader = Loader(snapshot.store, warehouse, CORE_FIELDS, audit_log=str(tmp_path / "log"))
 
@@ -56,6 +62,13 @@ def test_outcomes_rows_and_audit_log_are_those_of_a_sequential_run(spark, tmp_pa
     assert_same_rows(loader.logged_loads().select(*reported).collect(), loads)
 
 
+def test_a_request_that_is_submitted_twice_without_turns_loads_once(spark, odd_dir, warehouse):
+    requests = small_frame(spark, [(LINES, "in/done/")] * 2, "target_table string, prefix string")
+    outcomes = Loader(Snapshot(spark, odd_dir).store, warehouse).run(requests)
+    assert sorted(row.outcome for row in outcomes.collect()) == ["LOADED", "NO_NEW_FILES"]
+    assert warehouse.read(LINES).count() == 2
+
+
 def test_a_table_that_cannot_be_written_costs_no_other_its_load_or_audit_line(
     spark, tmp_path, odd_dir, warehouse, monkeypatch
 ):

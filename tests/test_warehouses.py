@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import LongType, StringType, StructType
 
-from quayside import CatalogWarehouse, ConcurrentWrite, FolderWarehouse, LoadError
+from quayside import CatalogWarehouse, ConcurrentWrite, FolderWarehouse, IncompatibleSchema, LoadError
 from quayside.plans.drills import Stopped, StoppingWarehouse
 from quayside.scratch import Scratch
 from quayside.session import small_frame
@@ -87,6 +87,16 @@ def test_an_existing_catalog_table_is_left_alone(spark, name):
     assert spark.sql(f"SHOW TBLPROPERTIES {name} ('layer')").first().value == "bronze"
 
 
+def test_a_parquet_catalog_table_refuses_a_new_nested_field(spark, name):
+    warehouse, stored = CatalogWarehouse(spark), StructType().add("inner", NARROW)
+    warehouse.create_if_absent(name, stored)
+    rows = rows_for(spark, name, 1).selectExpr("target_table", "struct(id, 'x' AS note) AS inner")
+    with pytest.raises(IncompatibleSchema, match="note"):
+        warehouse.append(rows, {name: StructType().add("inner", WIDE)})
+    assert warehouse.schema(name) == stored
+    assert warehouse.read(name).isEmpty()
+
+
 @pytest.mark.parametrize("bad_name", ["a.b", "a.b.c.d", "a.b.1c", "a.b.c\n", "a.b./c", "a.b.c; SELECT 1"])
 def test_ill_formed_names_reach_neither_paths_nor_sql(any_warehouse, bad_name):
     with pytest.raises(LoadError, match="BAD_TABLE_NAME"):
