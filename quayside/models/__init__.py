@@ -1 +1 @@
-"""Small models that help to plan loads. They train on Spark, and the same input gives the same output."""
+"""Small models that help to plan loads. They train on Spark and use no unseeded randomness."""

@@ -41,7 +41,7 @@ def build_filter(rows: DataFrame, key: Sequence[str], max_blocks: int | None = N
 
     ``max_blocks`` bounds the size. A filter that is too small still has no false negatives.
     """
-    n_keys = rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*key)))).first()[0]
+    n_keys = rows.agg(F.approx_count_distinct(F.xxhash64(*key))).first()[0]
     n_blocks = n_keys // KEYS_PER_BLOCK + 1
     n_blocks = min(n_blocks, max_blocks or n_blocks)
     words = [F.bit_or(bit).alias(word) for word, bit in _bits(key).items()]

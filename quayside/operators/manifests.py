@@ -18,8 +18,9 @@ COMPLETE = "COMPLETE"
 OK = "OK"
 
 # A manifest is read with its strings marked, because "12" must not pass for a size, nor 12 for a key.
-_DOCUMENT_FIELDS = "`$status` string, `$batch_id` string, `$files` array<string>"
-_ENTRY_FIELDS = "`$key` string, `$size_bytes` bigint, `$sha256` string"
+# Every field is read as text first, so that the last of a repeated name counts whatever its kind.
+_DOCUMENT_FIELDS = "`$status` string, `$batch_id` string, `$files` string"
+_ENTRY_FIELDS = "`$key` string, `$size_bytes` string, `$sha256` string"
 
 _DOCUMENT = f"""if(
     is_valid_utf8(string(body)) AND {is_one_object("string(body)")},
@@ -34,10 +35,11 @@ _RAW_ENTRY = f"""named_struct(
 _KEY = f"""trim(LEADING '/' FROM {only_string("coalesce(raw.fields.`$key`, raw.text)")})"""
 _ENTRY = rf"""named_struct(
     'object_key', if({_KEY} RLIKE r'\P{{IsWhite_Space}}', {_KEY}, NULL),
-    'size_bytes', if(raw.fields.`$size_bytes` > 0, raw.fields.`$size_bytes`, NULL),
+    'size_bytes', try_cast(regexp_substr(raw.fields.`$size_bytes`, '^[1-9][0-9]*$') AS bigint),
     'sha256', if(raw.fields.`$sha256` RLIKE r'\A\$[0-9a-f]{{64}}\z', substring(raw.fields.`$sha256`, 2), NULL),
     'is_object', left(raw.text, 1) <=> '{{')"""
-_ENTRIES = f"transform(transform(_document.`$files`, element -> {_RAW_ENTRY}), raw -> {_ENTRY})"
+_ELEMENTS = from_json("_document.`$files`", "array<string>")
+_ENTRIES = f"transform(transform({_ELEMENTS}, element -> {_RAW_ENTRY}), raw -> {_ENTRY})"
 
 
 def parse_manifests(manifests: DataFrame) -> DataFrame:

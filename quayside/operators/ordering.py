@@ -15,6 +15,8 @@ def with_running_total(
 ) -> DataFrame:
     """Add ``name``, the sum of ``weight`` up to and including each row, and ``group_total``.
 
+    ``order`` must be unique within a group, so add up the weights of equal rows first.
+
     A window over ``group`` would sort a hot group in one task. Instead the rows are cut into
     ranges of equal size, summed within each range, and shifted by the total of the ranges before.
     The ranges come from a sample, so they are stored once for both of their readers. Drawing that

@@ -84,6 +84,7 @@ def typed_records(records: DataFrame, schema: StructType, keep: Sequence[str]) -
     """The columns ``keep``, those of ``schema`` filled from a sound ``record``, and ``_corrupt_record``.
 
     A string column takes any value as its JSON text. Elsewhere a value that does not fit is null.
+    Of a name that an object repeats, the last value that fits counts, as in Spark's JSON source.
     """
     # One parse fills one column per field, so the second columns of fields need a parse of their own.
     firsts = {json_name(column): column.name for column in reversed(schema.fields)}.values()

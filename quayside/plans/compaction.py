@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import lookup, quoted
+from quayside.functions.columns import lookup
 from quayside.operators.batches import BATCH
 from quayside.operators.ordering import with_running_total
 from quayside.sinks.warehouse import Warehouse
@@ -43,10 +43,10 @@ def _one_partition_per_file(rows: DataFrame, file_bytes: int) -> DataFrame:
         (lookup(first_file_of, "target_table") + F.expr(f"(end - count) DIV {rows_per_file}")).alias("first_file"),
         F.expr(f"(count - 1) DIV {rows_per_file} + 1").alias("n_files"),
     )
-    row_hash = F.xxhash64(*(rows[quoted(name)] for name in rows.columns))
-    spread = F.when(places.n_files > 1, F.pmod(row_hash, places.n_files)).otherwise(0)
-    placed = rows.join(places, BATCH).repartitionById(n_files, (places.first_file + spread).cast("int"))
-    return placed.drop(places.first_file, places.n_files)
+    # Rows are numbered in the scan, so a repeated task numbers them alike, and equal rows still spread.
+    numbered = rows.select(*BATCH, F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_no"))
+    file_no = F.expr("int(first_file + pmod(xxhash64(row_no), n_files))")
+    return numbered.join(places, BATCH).repartitionById(n_files, file_no).select("row.*")
 
 
 def _stored_bytes(rows: DataFrame) -> int:

@@ -7,7 +7,6 @@ many times is verified, and has its files listed, only once.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -62,6 +61,10 @@ class Queue:
         common_prefix = commonprefix([found["first_prefix"], found["last_prefix"]])
         return cls(runs, found["tables"], found["modes"], common_prefix, found["n_runs"] == len(found["tables"]))
 
+    def runs_by(self, mode: str) -> DataFrame:
+        """The runs of one load mode, without their ``code``, which the source now decides."""
+        return self.runs.where(F.col("load_mode") == mode).drop("code")
+
     @property
     def files_are_contested(self) -> bool:
         """Whether a run could load a file that a later prefix run on the same table also lists."""
@@ -81,6 +84,10 @@ class Resolution(NamedTuple):
     runs: DataFrame
     members: DataFrame
 
+    def union(self, other: Resolution) -> Resolution:
+        runs = self.runs.unionByName(other.runs, allowMissingColumns=True).select(*self.runs.columns)
+        return Resolution(runs, self.members.union(other.members))
+
 
 @dataclass(frozen=True)
 class Resolver:
@@ -96,20 +103,12 @@ class Resolver:
     manifests: DataFrame | None = None
 
     def resolve(self, queue: Queue) -> Resolution:
-        resolved = queue.runs.where("load_mode IS NULL").selectExpr(
-            "*",
-            *(f"string(NULL) AS {name}" for name in ("failed_key", "batch_id", "file_set")),
-            "bigint(NULL) AS n_entries",
-            "false AS already_loaded",
-        )
-        members = resolved.where("false").selectExpr("*", "'' AS object_key", "0L AS size_bytes").select(*_MEMBER)
-        by_prefix = partial(self._by_prefix, common_prefix=queue.common_prefix)
-        for mode, resolve in {"manifest": self._by_manifest, "prefix": by_prefix}.items():
-            if mode in queue.modes:
-                of_mode = resolve(queue.runs.where(f"load_mode = '{mode}'").drop("code"))
-                resolved = resolved.unionByName(of_mode.runs.drop("loaded_at"), allowMissingColumns=True)
-                members = members.union(of_mode.members)
-        return Resolution(resolved, members)
+        resolution = _without_source(queue.runs.where("load_mode IS NULL"))
+        if "manifest" in queue.modes:
+            resolution = resolution.union(self._by_manifest(queue.runs_by("manifest")))
+        if "prefix" in queue.modes:
+            resolution = resolution.union(self._by_prefix(queue.runs_by("prefix"), queue.common_prefix))
+        return resolution
 
     def _by_manifest(self, runs: DataFrame) -> Resolution:
         """A manifest's batch is all of its files, provided that every one of them verifies."""
@@ -160,3 +159,14 @@ class Resolver:
         same_ids = self.lineage.where(F.col("_batch_id").startswith(PREFIX_ID_START + common_prefix))
         resolved = mark_loaded_batches(named.drop("n_files", "fingerprint"), same_ids)
         return Resolution(resolved, listed.where("NOT is_loaded").select(*_MEMBER))
+
+
+def _without_source(bad_requests: DataFrame) -> Resolution:
+    runs = bad_requests.selectExpr(
+        "*",
+        *(f"string(NULL) AS {name}" for name in ("failed_key", "batch_id", "file_set")),
+        "bigint(NULL) AS n_entries",
+        "false AS already_loaded",
+    )
+    no_members = runs.where("false").selectExpr("*", "'' AS object_key", "0L AS size_bytes")
+    return Resolution(runs, no_members.select(*_MEMBER))

@@ -9,7 +9,7 @@ from quayside.functions.columns import first_code
 from quayside.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, utc_day
 from quayside.operators.batches import FILE, file_loads, mark_loaded_batches
 from quayside.operators.manifests import explode_entries
-from quayside.operators.ordering import with_row_number
+from quayside.operators.ordering import with_running_total
 
 
 def daily_backlog(files: DataFrame, rows: DataFrame) -> DataFrame:
@@ -40,6 +40,8 @@ def lag_percentiles(feeds: DataFrame, files: DataFrame, rows: DataFrame) -> Data
         files.join(file_loads(rows), FILE)
         .selectExpr("target_table", "unix_micros(first_loaded_at) - unix_micros(last_modified) AS lag_micros")
         .where("lag_micros >= 0")
+        .groupBy("target_table", "lag_micros")
+        .count()
     )
 
     def seconds_at(percent: int) -> Column:
@@ -47,10 +49,10 @@ def lag_percentiles(feeds: DataFrame, files: DataFrame, rows: DataFrame) -> Data
         return F.min(F.when(is_reached, F.col("lag_micros"))) / MICROS_PER_SECOND
 
     percentiles = (
-        with_row_number(lags, ["target_table"], ["lag_micros"], "place")
+        with_running_total(lags, ["target_table"], ["lag_micros"], F.col("count"), "place")
         .groupBy("target_table")
         .agg(
-            F.count("*").alias("n_files"),
+            F.sum("count").alias("n_files"),
             seconds_at(50).alias("p50_seconds"),
             seconds_at(95).alias("p95_seconds"),
             seconds_at(100).alias("max_seconds"),

@@ -235,6 +235,8 @@ def _odd_manifests(built: SnapshotBuilder) -> None:
         text.encode().replace(b"{", b'{"note": "\xff", ', 1),
         text.replace("{", '{"status": "FAILED", "files": 1, ', 1),
         {"status": "COMPLETE", "files": {"key": "a.json"}},
+        text[:-1] + ', "files": "[]"}',
+        text.replace("}]", ', "size_bytes": true}]'),
     ]
     for number, body in enumerate(bodies):
         built.raw_manifest(f"m/checked/raw-{number}.json", body, 20)

@@ -47,8 +47,11 @@ def test_a_second_repair_writes_nothing(spark, tmp_path, snapshot, repair):
 def test_compaction_keeps_rows_and_splits_only_batches_larger_than_a_file(spark, tmp_path):
     built = SnapshotBuilder()
     for number in range(6000):
-        batch_id = "hot" if number % 3 == 0 else f"small-{number % 100}"
-        built.row(f"lake.raw.t{number % 2}", f"{number % 500}.json", batch_id, 1, record_id=number // 4)
+        table = f"lake.raw.t{number % 2}"
+        if number % 3 == 0:
+            built.row(table, "copies.json", "hot", 1, record_id=0)
+        else:
+            built.row(table, f"{number % 500}.json", f"small-{number % 100}", 1, record_id=number // 4)
     rows = Snapshot(spark, built.write(tmp_path / "snapshot")).bronze_rows
     warehouse = FolderWarehouse(spark, str(tmp_path / "tables"), rows)
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 
 from quayside import Loader, Snapshot
 from quayside.operators import joins, prefixes
 from quayside.operators.requests import prefix_requests, queued_requests
-from quayside.schemas import BRONZE, CORE_FIELDS
+from quayside.reports.loads import stored_batches
+from quayside.schemas import BRONZE, CORE_FIELDS, LOADER_COLUMNS
 from quayside.session import small_frame
 from tests.support import expected
 from tests.support.compare import assert_same_rows
@@ -69,6 +72,22 @@ def test_a_request_that_is_submitted_twice_without_turns_loads_once(spark, odd_d
     assert warehouse.read(LINES).count() == 2
 
 
+def test_tasks_that_die_after_doing_their_work_double_nothing(spark, odd_dir, warehouse):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    snapshot = Snapshot(spark, odd_dir)
+    objects, requests = (
+        rows.mapInArrow(die_on_first_attempt, rows.schema)
+        for rows in (snapshot.objects, prefix_requests(snapshot.feeds))
+    )
+    Loader(replace(snapshot.store, objects=objects), warehouse).run(requests)
+    stored = stored_batches(warehouse.read_stacked(warehouse.written_tables(), LOADER_COLUMNS))
+    assert_same_rows(stored.drop("_manifest_key", "n_appends").collect(), expected.append_batch(World(odd_dir)))
+
+
 def test_a_table_that_cannot_be_written_costs_no_other_its_load_or_audit_line(
     spark, tmp_path, odd_dir, warehouse, monkeypatch
 ):
