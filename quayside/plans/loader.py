@@ -14,7 +14,7 @@ from quayside.operators.audit import audit_lines, parse_audit_lines
 from quayside.operators.joins import join_per_key
 from quayside.operators.records import record_totals
 from quayside.plans.outcomes import IS_LOADED, settle_outcomes
-from quayside.plans.resolution import Queue, Resolver
+from quayside.plans.resolution import Queue, Resolution, Resolver
 from quayside.scratch import Scratch
 from quayside.sinks.batches import READING, append_files, stage_files, with_lineage
 from quayside.sinks.warehouse import Warehouse
@@ -73,7 +73,7 @@ class Loader:
 
             staged = stage_files(members.drop("file_set").distinct(), self.store, scratch)
             members = join_per_key(members, staged.groupBy(*READING).agg(*record_totals()), READING)
-            outcomes, members = settle_outcomes(runs, members, scratch, files_are_contested=queue.files_are_contested)
+            outcomes, members = settle_outcomes(Resolution(runs, members), queue, scratch)
             outcomes, found = (results or Scratch(spark)).keep_and_measure(
                 outcomes.drop(*_WORKING_COLUMNS), n_loads=F.expr(f"count_if({IS_LOADED})")
             )
@@ -106,10 +106,9 @@ def _assign_batches(
     staged: DataFrame, loads: DataFrame, members: DataFrame, queue: Queue, scratch: Scratch
 ) -> DataFrame:
     """Each staged file once for every load that takes it, with that load's ``batch_id`` and ``manifest_key``."""
+    batches = loads.selectExpr("target_table", "file_set", "batch_id", "nullif(manifest_key, '') AS manifest_key")
     if queue.has_one_run_per_table:
-        # The table tells the batch, so even the largest first load shuffles no staged file.
-        key, placements = ["target_table"], loads
-    else:
-        key, placements = READING, members.join(loads.select("file_set", "batch_id", "manifest_key"), "file_set")
-    placements = placements.selectExpr(*key, "batch_id", "nullif(manifest_key, '') AS manifest_key")
-    return staged.join(scratch.keep_for_join(placements), key)
+        # One row per table is enough then, so even the largest first load shuffles no staged file.
+        return staged.join(F.broadcast(batches), "target_table")
+    placements = members.join(batches, ["target_table", "file_set"]).select(*READING, "batch_id", "manifest_key")
+    return staged.join(scratch.keep_for_join(placements), READING)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.joins import join_per_key
 from quayside.operators.records import record_totals
+from quayside.plans.resolution import Queue, Resolution
 from quayside.scratch import Scratch
 
 LOADED = "LOADED"
@@ -27,30 +28,36 @@ _OUTCOME = f"""
     END"""
 
 
-def settle_outcomes(
-    runs: DataFrame, members: DataFrame, scratch: Scratch, *, files_are_contested: bool
-) -> tuple[DataFrame, DataFrame]:
+def settle_outcomes(resolution: Resolution, queue: Queue, scratch: Scratch) -> Resolution:
     """The resolved runs with their outcomes and counts, and the members that remain in their batches.
 
-    ``members`` carry ``has_sound`` and ``n_records``. Runs affect later ones in two ways. The first
+    The members carry ``has_sound`` and ``n_records``. Runs affect later ones in two ways. The first
     run with a sound record uses up its batch id, which is one aggregation. And a run that loads
     takes its files away from later prefix runs on the same table, which may then load nothing and
     so leave their other files to still later runs. That is repeated until no file changes hands.
     A run depends only on earlier ones, so this always ends, and at the sequential result.
     """
-    sized, remaining = scratch.keep(_with_totals(runs, members)), members
-    outcomes = _judge(sized)
-    if files_are_contested:
-        outcomes, members = scratch.keep(outcomes), scratch.keep(members)
-    while files_are_contested:
+    runs, members = resolution
+    sized = _with_totals(runs, members)
+    if queue.has_one_run_per_table:
+        outcomes = _judge(sized.withColumn("loading_place", F.col("place")))
+    else:
+        outcomes = _judge(_with_loading_place(scratch.keep(sized)))
+    if queue.files_are_contested:
+        outcomes, members = _share_out_files(scratch.keep(outcomes), scratch.keep(members), runs.columns, scratch)
+    return Resolution(outcomes.drop(*_TOTALS), members)
+
+
+def _share_out_files(outcomes: DataFrame, members: DataFrame, run_columns: list[str], scratch: Scratch) -> Resolution:
+    while True:
         remaining = scratch.keep(_without_taken_files(members, outcomes))
-        guessed = outcomes.select(*runs.columns, F.expr(f"{IS_LOADED} AS was_loaded"))
-        outcomes, changes = scratch.keep_and_measure(
-            _judge(_with_totals(guessed, remaining)),
+        guessed = outcomes.select(*run_columns, F.expr(f"{IS_LOADED} AS was_loaded"))
+        outcomes, changed = scratch.keep_and_measure(
+            _judge(_with_loading_place(_with_totals(guessed, remaining))),
             n_runs=F.expr(f"count_if(n_records > 0 AND was_loaded != ({IS_LOADED}))"),
         )
-        files_are_contested = changes["n_runs"] > 0
-    return outcomes.drop("was_loaded", *_TOTALS), remaining
+        if not changed["n_runs"]:
+            return Resolution(outcomes.drop("was_loaded"), remaining)
 
 
 def _with_totals(runs: DataFrame, members: DataFrame) -> DataFrame:
@@ -58,9 +65,14 @@ def _with_totals(runs: DataFrame, members: DataFrame) -> DataFrame:
     return join_per_key(runs, totals, ["file_set"], "left")
 
 
-def _judge(sized: DataFrame) -> DataFrame:
+def _with_loading_place(sized: DataFrame) -> DataFrame:
+    """Add the place of the run that uses up each run's batch id."""
     first_loads = sized.where("has_sound").groupBy(*_BATCH).agg(F.min("place").alias("loading_place"))
-    return join_per_key(sized, first_loads, _BATCH, "left").selectExpr(
+    return join_per_key(sized, first_loads, _BATCH, "left")
+
+
+def _judge(runs: DataFrame) -> DataFrame:
+    return runs.selectExpr(
         "* EXCEPT (loading_place)",
         "coalesce(n_entries, n_files, 0) AS source_files",
         f"{_OUTCOME} AS outcome",
