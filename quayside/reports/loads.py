@@ -86,18 +86,17 @@ def record_lineage(rows: DataFrame, sources: DataFrame) -> DataFrame:
     ``GONE``, ``CHANGED`` (uploaded again since) or ``PRESENT``.
     """
     record, delivery = ["target_table", "record_id"], F.struct("_ingested_at", "_source_file", "_batch_id")
-    records = (
-        rows.where("record_id IS NOT NULL")
-        .groupBy(*record)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("_source_file").alias("n_files"),
-            F.count_distinct("_batch_id").alias("n_batches"),
-            F.min(delivery)["_source_file"].alias("first_source_file"),
-            F.max(delivery).alias("latest"),
-        )
-        .selectExpr("* EXCEPT (latest)", "latest.*")
+    by_record = rows.where("record_id IS NOT NULL").groupBy(*record)
+    # Distinct counts multiply the rows and struct extremes need a sort, so they are cheaper apart.
+    counts = by_record.agg(
+        F.count_distinct("_source_file").alias("n_files"), F.count_distinct("_batch_id").alias("n_batches")
+    )
+    ends = by_record.agg(
+        F.count("*").alias("n_rows"),
+        F.min(delivery)["_source_file"].alias("first_source_file"),
+        F.max(delivery).alias("latest"),
     )
+    records = ends.join(counts, record).selectExpr("* EXCEPT (latest)", "latest.*")
     state = first_code("PRESENT", GONE="last_modified IS NULL", CHANGED="last_modified > _ingested_at")
     return records.join(sources.select("_source_file", "last_modified", "uploader"), "_source_file", "left").select(
         *record,
