@@ -20,18 +20,22 @@ from quayside.scratch import Scratch
 # A task shortens the chains among this many of its links at a time, which bounds its memory.
 LINKS_PER_CHUNK = 200_000
 
+type Node = str | int
 
-def smallest_connected(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
+
+def smallest_connected(
+    links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK, scratch: Scratch | None = None
+) -> DataFrame:
     """Point every node at the smallest node that it is connected to.
 
-    Both ``links`` and the result are string pairs ``node, parent`` with ``parent < node``. The
-    smallest node of a component has no row in the result.
+    Both ``links`` and the result are pairs ``node, parent`` of strings or longs with ``parent < node``.
+    The smallest node of a component has no row in the result, which lives as long as ``scratch``.
     """
-    scratch = Scratch(links.sparkSession)
+    scratch = scratch or Scratch(links.sparkSession)
     shorten = partial(_shorten_chains, links_per_chunk=links_per_chunk)
     while True:
         links = links.select("node", "parent").distinct()
-        links = scratch.keep(links.mapInArrow(shorten, "node string, parent string"))
+        links = scratch.keep(links.mapInArrow(shorten, links.schema))
         if _are_stars(links):
             return links
         links = _small_star(_large_star(links))
@@ -62,7 +66,7 @@ def _shorten_chains(batches: Iterator[pa.RecordBatch], links_per_chunk: int) ->
     """Replace each chunk of links by stars that connect the same nodes. This saves most passes."""
     links = (link for batch in batches for link in zip(*batch.to_pydict().values()))
     for chunk in batched(links, links_per_chunk):
-        parents: dict[str, str] = {}
+        parents: dict[Node, Node] = {}
         for link in chunk:
             smaller, larger = sorted(_find_root(parents, node) for node in link)
             if smaller != larger:
@@ -71,7 +75,7 @@ def _shorten_chains(batches: Iterator[pa.RecordBatch], links_per_chunk: int) ->
         yield pa.record_batch({"node": nodes, "parent": [_find_root(parents, node) for node in nodes]})
 
 
-def _find_root(parents: dict[str, str], node: str) -> str:
+def _find_root(parents: dict[Node, Node], node: Node) -> Node:
     while node in parents:
         parents[node] = parents.get(parents[node], parents[node])
         node = parents[node]
