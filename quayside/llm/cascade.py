@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import fold_into_array
+from quayside.llm.frames import share
 from quayside.llm.tokens import scramble
 from quayside.scratch import Scratch
 
@@ -107,7 +108,7 @@ def _fill_level(keys: DataFrame, n_keys: int, n_others: int, depth: int) -> Bloo
 
 
 def _accepted_by(level: BloomLevel, keys: DataFrame) -> DataFrame:
-    shared = keys.sparkSession.sparkContext.broadcast(level)
+    shared = share(keys.sparkSession, level)
 
     def accepted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

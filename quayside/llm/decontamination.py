@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.frames import bounded_blocks, per_text, spare_name, text_bytes, with_fields
+from quayside.llm.frames import bounded_blocks, per_text, share, spare_name, text_bytes, with_fields
 from quayside.llm.tokens import Tokens, distinct, places_within, plain_words, scramble, shingles
 from quayside.scratch import materialize
 
@@ -129,7 +129,7 @@ def find_benchmark_items(
     docs = docs.withColumn(found, F.array().cast(match_list))
     for number, block in enumerate(bounded_blocks(items, F.length("text") + _INDEX_BYTES_PER_ITEM, block_bytes)):
         index = BenchmarkIndex(*block.toArrow().to_pydict().values(), width, threshold)
-        shared = docs.sparkSession.sparkContext.broadcast(index)
+        shared = share(docs.sparkSession, index)
         matches = per_text(lambda texts, shared=shared: {"items": shared.value.matches(texts)}, f"items {match_list}")
         # Storing the documents between passes keeps a task from holding several indexes at once.
         docs = materialize(docs) if number else docs

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -20,6 +22,16 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _BANDS_PER_DOUBLING = 32
 
 
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model together with its classes, so that executors need no copy of this package."""
+
+    class ByValue:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(ByValue())
+
+
 def text_bytes() -> Column:
     """The ``text`` column as UTF-8 bytes, null as none."""
     return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
@@ -69,11 +81,11 @@ def bounded_sample(rows: DataFrame, stratum: str, cost: Column, budget: int, see
     banded = rows.where(F.col(stratum).isNotNull()).withColumns(
         {"_band": F.floor(F.log2(uniform) * _BANDS_PER_DOUBLING), "_cost": cost}
     )
-    share = budget // max(banded.select(stratum).distinct().count(), 1)
-    banded = banded.where(F.col("_cost") <= max(share // 2, 1))
+    allowance = budget // max(banded.select(stratum).distinct().count(), 1)
+    banded = banded.where(F.col("_cost") <= max(allowance // 2, 1))
     histogram = banded.groupBy(stratum, "_band").agg(F.sum("_cost").alias("_cost"))
     spent = histogram.withColumn("_spent", F.sum("_cost").over(Window.partitionBy(stratum).orderBy("_band")))
-    limits = spent.where(F.col("_spent") <= share).groupBy(stratum).agg(F.max("_band").alias("_last_band"))
+    limits = spent.where(F.col("_spent") <= allowance).groupBy(stratum).agg(F.max("_band").alias("_last_band"))
     # Every stratum in `limits` spends some of the budget, which bounds their number.
     return banded.join(F.broadcast(limits), stratum).where("_band <= _last_band").select(*rows.columns)
 

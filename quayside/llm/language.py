@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.byte_network import PADDING, ByteNetwork, train_network
-from quayside.llm.frames import bounded_sample, per_text, text_bytes, with_fields
+from quayside.llm.frames import bounded_sample, per_text, share, text_bytes, with_fields
 from quayside.llm.tokens import NON_ASCII, belongs, byte_class, offsets_of
 
 UNDETERMINED = "und"
@@ -67,7 +67,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
     learned nothing. Of equally likely languages the first by code point is chosen.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     predicted = per_text(lambda texts: shared.value.predict(texts), "lang_pred string, score double")
     undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     return with_fields(docs, F.when(_has_letter(), predicted).otherwise(undetermined))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import fold_into_array, list_column, list_values
-from quayside.llm.frames import keep_for_join, per_text, with_fields
+from quayside.llm.frames import keep_for_join, per_text, share, with_fields
 from quayside.llm.statistics import STATISTICS, document_statistics
 from quayside.scratch import Scratch
 
@@ -85,7 +85,7 @@ def fit_quality(
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is good. Null counts as empty. Nothing is shuffled."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     return with_fields(docs, per_text(lambda texts: {"score": shared.value.scores(texts)}, "score double"))
 
 

@@ -8,7 +8,7 @@ examples, and the L1 penalty leaves nearly all other weights at exactly zero.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import pairwise
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import list_column, list_values
-from quayside.llm.frames import bounded_sample, per_text, text_bytes, with_fields
+from quayside.llm.frames import bounded_sample, per_text, share, text_bytes, with_fields
 from quayside.llm.tokens import GOLDEN_RATIO, distinct, plain_words, scramble
 
 # Single words hash into the first half of the feature space, and pairs of words into the second.
@@ -135,15 +135,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A text that is null or has no words gets the score of the model's bias alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.features, model.weights, model.bias))
-    unpacked: list[ToxicityModel] = []
-
-    def scores(texts: Sequence[bytes]) -> dict[str, np.ndarray]:
-        if not unpacked:
-            unpacked.append(ToxicityModel(*shared.value))
-        return {"score": unpacked[0].scores(texts)}
-
-    return with_fields(docs, per_text(scores, "score double"))
+    # A copy has only the sparse weights; each worker expands them once.
+    shared = share(docs.sparkSession, replace(model))
+    return with_fields(docs, per_text(lambda texts: {"score": shared.value.scores(texts)}, "score double"))
 
 
 def _values(features: np.ndarray) -> np.ndarray:

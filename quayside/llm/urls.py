@@ -6,8 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.cascade import build_cascade, digest_pairs, key_digest
-from quayside.llm.frames import bounded_blocks, spare_name, with_fields
+from quayside.llm.cascade import BloomCascade, build_cascade, digest_pairs, key_digest
+from quayside.llm.frames import bounded_blocks, share, spare_name, with_fields
 from quayside.llm.tokens import offsets_of
 from quayside.scratch import materialize
 
@@ -93,7 +93,7 @@ def _possible_matches(depths: list[int], path_lengths: list[int]) -> Column:
 
 
 def _are_listed(spark: SparkSession, cascade: BloomCascade, digests: str) -> Column:
-    shared = spark.sparkContext.broadcast(cascade)
+    shared = share(spark, cascade)
 
     def look_up(keys: pa.Array) -> pa.Array:
         offsets = pa.array(offsets_of(keys.value_lengths().to_numpy()), pa.int32())
