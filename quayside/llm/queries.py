@@ -6,14 +6,18 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.decontamination import find_benchmark_items
 from quayside.llm.frames import text_bytes
+from quayside.llm.jaccard import Similarity, similar_groups
 from quayside.llm.language import fit_languages, identify_languages
 from quayside.llm.mixing import MixPlan, mix_sources, plan_mix, repeating, word_count
 from quayside.llm.quality import fit_quality, score_quality
+from quayside.llm.repeats import remove_repeats
 from quayside.llm.sharding import shard_by_hilbert_curve
 from quayside.llm.top_k import top_inner_products
 from quayside.llm.toxicity import fit_toxicity, score_toxicity
@@ -103,6 +107,24 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur elsewhere too, and a digest of the rest."""
+    cleaned = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), length=200)
+    n_bytes = F.length(text_bytes()).cast("long")
+    return cleaned.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, among documents that are linked when 90 % of their word trigrams are shared."""
+    return similar_groups(read_table(spark, folder, "documents"), Similarity(width=3, threshold=Fraction(9, 10)))
+
+
 def best_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest inner product, in steps of 1/1024."""
     components = F.col("embedding").cast("array<double>")
