@@ -70,6 +70,12 @@ def per_text(compute: Callable[[list[bytes]], Mapping[str, Sequence]], schema: s
     return F.arrow_udf(for_batch, struct)(text_bytes())
 
 
+def binary_labels(labels: DataFrame) -> DataFrame:
+    """The distinct pairs of a ``doc_id`` and a ``label`` of 0 or 1."""
+    typed = labels.select("doc_id", F.col("label").cast("int"))
+    return typed.where("doc_id IS NOT NULL AND label IN (0, 1)").distinct()
+
+
 def bounded_sample(rows: DataFrame, stratum: str, cost: Column, budget: int, seed: int = 0) -> DataFrame:
     """Rows whose ``cost`` adds up to at most ``budget``, of which each non-null ``stratum`` has an equal share.
 

@@ -7,6 +7,7 @@ examples, and the L1 penalty leaves nearly all other weights at exactly zero.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import list_column, list_values
-from quayside.llm.frames import bounded_sample, per_text, share, text_bytes, with_fields
+from quayside.llm.frames import binary_labels, bounded_sample, per_text, share, text_bytes, with_fields
 from quayside.llm.tokens import GOLDEN_RATIO, distinct, plain_words, scramble
 
 # Single words hash into the first half of the feature space, and pairs of words into the second.
@@ -32,13 +33,13 @@ PAIR_VALUE = 0.25
 class FtrlSettings:
     """A feature's rate is ``alpha / (beta + root of its summed squared gradients)``."""
 
-    alpha: float = 1.0
+    alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 2.0
-    l2: float = 0.1
+    l1: float = 5.0
+    l2: float = 0.01
     epochs: int = 3
     # A small sample is passed over more often, until this many examples have been seen.
-    min_updates: int = 10_000
+    min_updates: int = 4000
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,10 @@ def hashed_features(texts: Sequence[bytes]) -> list[np.ndarray]:
 def train_ftrl(
     examples: Sequence[np.ndarray], labels: Sequence[int], settings: FtrlSettings = FtrlSettings(), seed: int = 0
 ) -> ToxicityModel:
-    """Learn online from one example at a time. Without examples every score is one half."""
+    """Learn online from one example at a time. Without examples every score is one half.
+
+    The bias is shifted as if both classes were equally common, so that a score means the same whatever the sample.
+    """
     pulls, squares = np.zeros(2 * HALF_SPACE, np.float32), np.zeros(2 * HALF_SPACE, np.float32)
     bias = bias_squares = 0.0
 
@@ -98,7 +102,8 @@ def train_ftrl(
             bias -= settings.alpha * error / (settings.beta + bias_squares**0.5)
 
     active = np.flatnonzero(np.abs(pulls) > settings.l1).astype(np.int32)
-    return ToxicityModel(active, weights_of(pulls[active], np.sqrt(squares[active])), bias)
+    prior = math.log((sum(labels) + 1) / (len(labels) - sum(labels) + 1)) if len(set(labels)) > 1 else 0
+    return ToxicityModel(active, weights_of(pulls[active], np.sqrt(squares[active])), bias - prior)
 
 
 def fit_toxicity(
@@ -115,8 +120,7 @@ def fit_toxicity(
     each for either class. Labels are sampled first, so the texts meet them in a bounded broadcast
     and are not shuffled. Rows with a null id or any other label teach nothing.
     """
-    labels = labels.select("doc_id", F.col("label").cast("int")).where("doc_id IS NOT NULL AND label IN (0, 1)")
-    chosen = bounded_sample(labels.distinct(), "label", F.lit(1), max_examples, seed)
+    chosen = bounded_sample(binary_labels(labels), "label", F.lit(1), max_examples, seed)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = bounded_sample(texts, "label", F.length(text_bytes()) + 1, max_text_bytes, seed)
     features = per_text(lambda chunk: {"features": list_column(hashed_features(chunk))}, "features array<int>")
