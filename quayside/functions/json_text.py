@@ -5,17 +5,20 @@ They take and return SQL, so that they fit into lambdas as well as into projecti
 
 from __future__ import annotations
 
-# Spark's parser forgives 'single quotes' and NaN unless it is told not to. Neither is JSON.
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRICT_SQL = "map({})".format(", ".join(f"'{name}', '{value}'" for name, value in STRICT.items()))
+from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructField, StructType
 
-# What :func:`as_variant` needs while it runs: of a name that an object repeats, the last counts.
-VARIANT_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# Spark's parser forgives 'single quotes' and NaN, which are not JSON, and refuses long strings, which are.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+_STRICT_SQL = "map({})".format(", ".join(f"'{name}', '{value}'" for name, value in STRICT.items()))
 
 # A whole JSON string; the group is everything after its opening quote.
 _STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
 # JSON text up to and including the next number, outside any string, that ends in .0 or .00 and so on.
 _UP_TO_WHOLE_FRACTION = r'\G((?:[^".]++|"(?:[^"\\]++|\\.)*+"|\.(?!0++(?![0-9eE])))*+\.0++)'
+# JSON text up to the next number outside any string, and that number.
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# In the result of `mark_values`: a string's quote and what follows its mark, or else a number without its quotes.
+_MARKED_VALUE = r'(")\$([^"\\]*+(?:\\.[^"\\]*+)*+")|"([^"]*+)"'
 
 
 def from_json(text: str, sql_type: str) -> str:
@@ -60,6 +63,56 @@ def only_string(marked: str) -> str:
     return f"if(startswith({marked}, '$'), substring({marked}, 2), NULL)"
 
 
+def has_long_number(text: str) -> str:
+    """Whether ``text`` may hold a number with more digits, or a larger exponent, than a double keeps."""
+    return f"({text} RLIKE '[0-9](?:[0-9.]{{16}}|[eE][+-]?[0-9]{{3}})')"
+
+
+def mark_values(text: str) -> str:
+    """Mark the strings of valid JSON and put its numbers in quotes, so that no parser rounds them."""
+    return f"""regexp_replace({mark_strings(text)}, r'{_UP_TO_NUMBER}', '$1"$2"')"""
+
+
+def unmarked_json(value: str) -> str:
+    """The JSON of a value that was read as a string from the result of :func:`mark_values`."""
+    in_quotes = f"trim(BOTH '[]' FROM to_json(array(substring({value}, 2))))"
+    return f"if(startswith({value}, '$'), {in_quotes}, coalesce({without_marks(value)}, 'null'))"
+
+
+def convert_marked(value: str, data_type: DataType) -> str:
+    """Such a value as ``data_type``, with its fields in order but unnamed, or null if it does not fit.
+
+    Each level is read as text before it is converted. That is slow, but a repeated name gives its
+    last value even if that does not fit, and a string gets a number digit for digit.
+    """
+    match data_type:
+        case StringType():
+            return f"coalesce({only_string(value)}, {without_marks(value)})"
+        case NumericType():
+            return f"try_cast({value} AS {data_type.simpleString()})"
+        case ArrayType():
+            elements = from_json(f"if(startswith({value}, '['), {value}, NULL)", "array<string>")
+            return f"transform({elements}, part -> {convert_marked('part', data_type.elementType)})"
+        case StructType():
+            marked = StructType([StructField(f"${field.name}", StringType()) for field in data_type])
+            texts = _parse(f"if({opening(value)} = '{{', {value}, NULL)", marked)
+            numbered = ", ".join(f"f{place}: string" for place in range(len(data_type)))
+            members = (convert_marked(f"part.f{place}", field.dataType) for place, field in enumerate(data_type))
+            converted = f"part -> if(part IS NULL, NULL, struct({', '.join(members)}))"
+            return f"transform(array(cast({texts} AS struct<{numbered}>)), {converted})[0]"
+    return f"get({_parse(f"concat('[', {unmarked_json(value)}, ']')", ArrayType(data_type))}, 0)"
+
+
+def without_marks(value: str) -> str:
+    """Undo :func:`mark_values`."""
+    return f"regexp_replace({value}, r'{_MARKED_VALUE}', '$1$2$3')"
+
+
+def _parse(text: str, data_type: DataType) -> str:
+    # Field names come from senders, so they enter SQL only as the bytes of a literal.
+    return f"from_json({text}, string(X'{data_type.json().encode().hex()}'), {_STRICT_SQL})"
+
+
 def on_one_line(text: str) -> str:
     """The first value in ``text``, without white space between its parts or needless escapes."""
     return f"get_json_object({text}, '$')"

@@ -18,7 +18,7 @@ from pyspark.sql.types import (
 )
 
 from quayside.errors import IncompatibleSchema
-from quayside.schemas import LOADER_COLUMNS, column_for, json_name, stacked
+from quayside.schemas import HUGE_INTEGER, LOADER_COLUMNS, column_for, json_name, stacked
 
 # Parquet cannot store a struct without fields, so objects that were always empty get a placeholder.
 EMPTY_OBJECT = StructType().add("_empty", StringType())
@@ -104,7 +104,7 @@ def _holds(column: DataType, values: DataType) -> bool:
             return _holds(column.elementType, values.elementType)
         case (StringType(), _) | (_, NullType()):
             return True
-        case (DoubleType(), LongType() | DecimalType()) | (DecimalType(precision=38, scale=0), LongType()):
+        case (DoubleType(), LongType() | DecimalType(precision=38)) | (DecimalType(precision=38, scale=0), LongType()):
             return True
     return column == values
 
@@ -115,6 +115,6 @@ def _storable(inferred: DataType) -> DataType:
             return _grow(StructType(), inferred) if inferred.fields else EMPTY_OBJECT
         case ArrayType():
             return ArrayType(_storable(inferred.elementType))
-        case NullType():
+        case NullType() | DecimalType(precision=HUGE_INTEGER.precision):
             return StringType()
     return inferred

@@ -1,32 +1,57 @@
-"""Schema inference for many batches in one aggregation."""
+"""Schema inference for many batches in one aggregation.
+
+A batch's *shape* is its united schema as text, in the notation of Spark's ``VARIANT`` type.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DecimalType,
     DoubleType,
+    LongType,
     NullType,
     StringType,
     StructField,
     StructType,
-    VariantType,
 )
 
-from quayside.functions.json_text import VARIANT_SETTINGS, as_variant, opening
-from quayside.operators.records import explode_records
-from quayside.session import settings
+from quayside.functions.json_outline import MAX_DIGITS, outline
+from quayside.functions.json_text import as_variant, opening
+from quayside.operators.records import IS_SOUND, explode_records
+from quayside.schemas import HUGE_INTEGER
+from quayside.scratch import Scratch
+from quayside.session import under_settings
 
-_SHAPE = f"""schema_of_variant_agg(coalesce(
-    if({opening("record")} = '{{', {as_variant("record")}, NULL),
-    parse_json('{{"_corrupt_record": ""}}')))"""
-_OBJECT_OR_QUOTED_NAME = re.compile(r"(`[^`]*`)|\bOBJECT<")
+_SETTINGS = {
+    # Of a name that an object repeats the last counts, and names that differ only in case stay apart.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.caseSensitive": "true",
+    # A schema is small, so a task can hold those of many batches before it has to sort its records.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+}
+_VARIANT = f"if({opening('record')} = '{{' AND NOT record RLIKE '[0-9]{{{MAX_DIGITS}}}', {as_variant('record')}, NULL)"
+_SHAPE = """schema_of_variant_agg(coalesce(variant, parse_json('{"_corrupt_record": ""}')))"""
+_SHAPE_TOKEN = re.compile(r"(?:`[^`]*`)+:|\w+[:<]|\w+(?:\(\d+,0\))?|>")
+_SCALARS = {
+    "VOID": NullType(),
+    "BOOLEAN": BooleanType(),
+    "BIGINT": LongType(),
+    f"DECIMAL({MAX_DIGITS},0)": HUGE_INTEGER,
+    "DOUBLE": DoubleType(),
+    "STRING": StringType(),
+    "VARIANT": StringType(),
+}
+# A shape up to its next fraction of fixed precision, outside any quoted name.
+_UP_TO_FRACTION = r"\G((?:`[^`]*+`|(?!DECIMAL\(\d++,[1-9])[^`])*+)DECIMAL\([\d,]++\)"
 
 
 def infer_schemas(split: DataFrame, batch: Sequence[str]) -> dict[tuple, StructType]:
@@ -35,32 +60,74 @@ def infer_schemas(split: DataFrame, batch: Sequence[str]) -> dict[tuple, StructT
     Integers are ``bigint``, or ``decimal`` if one exceeds 64 bits, and ``double`` once a fraction
     joins them. Any other mix of kinds is ``string``. A field that is always null stays ``void``.
     ``_corrupt_record`` is present if the group has a corrupt record.
+    """
+    return {profile[: len(batch)]: parse_shape(profile.shape) for profile in collect_profiles(split, batch)}
+
+
+def collect_profiles(split: DataFrame, batch: Sequence[str]) -> list[Row]:
+    """``shape``, ``n_records`` and ``has_sound`` for each of a few groups that has a record, from one pass."""
+
+    def collect(profiles: DataFrame) -> tuple[list[Row], bool]:
+        rows = profiles.collect()
+        return rows, any(row.needs_outlines for row in rows)
+
+    return _profile(split, batch, collect)
+
+
+def keep_profiles(split: DataFrame, batch: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Like :func:`collect_profiles`, for any number of groups."""
+
+    def keep(profiles: DataFrame) -> tuple[DataFrame, bool]:
+        kept, found = scratch.keep_and_measure(profiles, n_incomplete=F.count_if("needs_outlines"))
+        return kept, found["n_incomplete"] > 0
+
+    return _profile(split, batch, keep)
 
-    Tasks merge the schemas of their own records first, and one schema per group is collected.
+
+def _profile[T](split: DataFrame, batch: Sequence[str], evaluate: Callable[[DataFrame], tuple[T, bool]]) -> T:
+    """Merge the records' schemas in the JVM, first within each task.
+
+    A ``VARIANT`` cannot hold a very large record or a very long integer. If the pass meets such a
+    record, it is repeated with a small outline in that record's place.
     """
-    # Unless it is case-sensitive, Spark merges fields whose names differ only in case.
-    with settings(split.sparkSession, {**VARIANT_SETTINGS, "spark.sql.caseSensitive": "true"}):
-        shapes = explode_records(split).groupBy(*batch).agg(F.expr(_SHAPE))
-        return {tuple(group): _parse_shape(shape) for *group, shape in shapes.collect()}
 
+    def aggregate(records: DataFrame) -> DataFrame:
+        return records.groupBy(*batch).agg(
+            F.expr(f"regexp_replace({_SHAPE}, r'{_UP_TO_FRACTION}', '$1DOUBLE') AS shape"),
+            F.count("*").alias("n_records"),
+            F.expr("bool_or(is_refused OR variant IS NOT NULL) AS has_sound"),
+            F.expr("bool_or(is_refused AND variant IS NULL) AS needs_outlines"),
+        )
 
-def _parse_shape(shape: str) -> StructType:
-    return _json_type(DataType.fromDDL(_OBJECT_OR_QUOTED_NAME.sub(lambda match: match[1] or "STRUCT<", shape)))
+    parsed = under_settings(explode_records(split), _SETTINGS).selectExpr(*batch, "record", f"{_VARIANT} AS variant")
+    parsed = parsed.selectExpr("*", f"variant IS NULL AND {IS_SOUND} AS is_refused")
+    result, needs_outlines = evaluate(aggregate(parsed))
+    if needs_outlines:
+        refused = parsed.selectExpr("*", "explode(array(if(is_refused, record, NULL))) AS refused")
+        outlined = F.parse_json(F.arrow_udf(_outlines, "string")("refused"))
+        result, _ = evaluate(aggregate(refused.withColumn("variant", F.coalesce("variant", outlined))))
+    return result
 
 
-def _json_type(variant_type: DataType) -> DataType:
-    match variant_type:
-        case StructType():
-            return StructType([StructField(field.name, _json_type(field.dataType)) for field in variant_type])
-        case ArrayType():
-            return ArrayType(_json_type(variant_type.elementType))
-        case DecimalType(scale=0):
-            return DecimalType(38, 0)
-        case DecimalType():
-            return DoubleType()
-        case VariantType():
-            return StringType()
-    return variant_type
+def _outlines(records: pa.Array) -> pa.Array:
+    return pa.array([outline(record.as_py()) if record.is_valid else None for record in records], pa.string())
+
+
+def parse_shape(shape: str) -> StructType:
+    """The schema that a shape describes."""
+    tokens = iter(_SHAPE_TOKEN.findall(shape))
+
+    def read_type() -> DataType:
+        token = next(tokens)
+        if token == "OBJECT<":
+            names = (name[1:-2].replace("``", "`") if name[0] == "`" else name[:-1] for name in iter(tokens.__next__, ">"))
+            return StructType([StructField(name, read_type()) for name in names])
+        if token == "ARRAY<":
+            array, _ = ArrayType(read_type()), next(tokens)
+            return array
+        return _SCALARS.get(token, DecimalType(MAX_DIGITS, 0))
+
+    return read_type()
 
 
 def leaves(data_type: DataType, path: str | None = None) -> Iterator[tuple[str, str]]:

@@ -10,16 +10,25 @@ Files come with ``object_key``, ``body`` and ``multiline``. Records are text unt
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quayside.functions.columns import with_costly_column
-from quayside.functions.json_text import STRICT, count_objects, from_json, opening
+from quayside.functions.json_text import (
+    STRICT,
+    convert_marked,
+    count_objects,
+    from_json,
+    has_long_number,
+    mark_values,
+    opening,
+    without_marks,
+)
 from quayside.functions.keys import IS_HIDDEN
-from quayside.schemas import json_name, with_json_names
+from quayside.schemas import first_columns, with_json_names
 
 # SQL for whether the text ``record`` is sound.
 IS_SOUND = f"({opening('record')} = '{{' AND {count_objects('record')} <=> 1)"
@@ -33,13 +42,15 @@ _PIECES = f"""
         WHEN multiline THEN array({_TEXT})
         ELSE split(replace({_TEXT}, char(13), char(10)), char(10))
     END"""
-_RECORDS = f"""flatten(transform({_PIECES}, piece ->
+_RECORDS_OF_PIECE = f"""
     CASE
         WHEN {opening("piece")} NOT IN ('', '[') THEN array(piece)
         WHEN {opening("piece")} = '' THEN array()
         WHEN {count_objects("piece")} IS NULL THEN array(piece)
-        ELSE {from_json("piece", "array<string>")}
-    END))"""
+        WHEN NOT {has_long_number("piece")} THEN {from_json("piece", "array<string>")}
+        ELSE transform({from_json(mark_values("piece"), "array<string>")}, marked -> {without_marks("marked")})
+    END"""
+_RECORDS = f"flatten(transform({_PIECES}, piece -> {_RECORDS_OF_PIECE}))"
 
 
 def read_records(files: DataFrame) -> DataFrame:
@@ -52,11 +63,18 @@ def split_files(files: DataFrame) -> DataFrame:
 
     ``has_sound`` tells whether any is sound. To find that out, usually just the first is parsed.
     """
-    return with_costly_column(files, "records", _RECORDS).selectExpr(
-        "* EXCEPT (body)",
-        "bigint(array_size(records)) AS n_records",
-        f"exists(records, record -> {IS_SOUND}) AS has_sound",
-    )
+    return _with_counts(with_costly_column(files, "records", _RECORDS).drop("body"))
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Like :func:`split_files`, for a row per ``line`` of files that are too large to be one row."""
+    pieces = lines.selectExpr("* EXCEPT (line)", "make_valid_utf8(line) AS piece")
+    return _with_counts(with_costly_column(pieces, "records", _RECORDS_OF_PIECE).drop("piece"))
+
+
+def _with_counts(split: DataFrame) -> DataFrame:
+    has_sound = f"exists(records, record -> {IS_SOUND})"
+    return split.selectExpr("*", "bigint(array_size(records)) AS n_records", f"{has_sound} AS has_sound")
 
 
 def record_totals() -> list[Column]:
@@ -84,29 +102,37 @@ def typed_records(records: DataFrame, schema: StructType, keep: Sequence[str]) -
     """The columns ``keep``, those of ``schema`` filled from a sound ``record``, and ``_corrupt_record``.
 
     A string column takes any value as its JSON text. Elsewhere a value that does not fit is null.
-    Of a name that an object repeats, the last value that fits counts, as in Spark's JSON source.
+    Of a name that an object repeats, the last value counts.
     """
     # One parse fills one column per field, so the second columns of fields need a parse of their own.
-    firsts = {json_name(column): column.name for column in reversed(schema.fields)}.values()
-    groups = {
-        "_first": StructType([column for column in schema if column.name in firsts]),
-        "_second": StructType([column for column in schema if column.name not in firsts]),
-    }
+    firsts = first_columns(schema)
+    groups = {"_first": firsts, "_second": StructType([column for column in schema if column.name not in firsts.names])}
+    groups = {name: columns for name, columns in groups.items() if columns.fields}
+    return with_typed_structs(records, groups).select(*keep, *(f"{name}.*" for name in groups), "_corrupt_record")
+
+
+def with_typed_structs(records: DataFrame, structs: Mapping[str, StructType]) -> DataFrame:
+    """Add ``_corrupt_record``, and the named structs, which are null for a corrupt record.
+
+    Nearly all records are parsed just once per struct. The parser objects to bad syntax, but also to
+    values that merely do not fit, so only the records that it objects to are checked and read again.
+    """
     options = {**STRICT, "columnNameOfCorruptRecord": "_corrupt_record"}
+    objection = StructField("_corrupt_record", StringType())
+    # A field may differ from the parser's own column only in case, so nothing is looked up before it has a safe name.
     parses = {
-        name: F.from_json("record", with_json_names(columns).add("_corrupt_record", StringType()), options)
-        for name, columns in groups.items()
+        name: F.from_json("record", StructType([*with_json_names(columns), objection]), options).cast(
+            StructType([*columns.toNullable(), objection])
+        )
+        for name, columns in structs.items()
     }
-    # The parser also objects to values that merely do not fit, so what it flags is checked again.
-    corrupt = F.expr(f"if(_first._corrupt_record IS NULL OR {IS_SOUND}, NULL, record)")
-    values = {
-        name: F.when(F.isnull("_corrupt_record"), F.col(name).dropFields("_corrupt_record").cast(columns.toNullable()))
-        for name, columns in groups.items()
-        if columns.fields
-    }
-    return (
-        records.withColumns(parses)
-        .withColumn("_corrupt_record", corrupt)
-        .withColumns(values)
-        .select(*keep, *(f"{name}.*" for name in values), "_corrupt_record")
-    )
+    is_sound = " OR ".join([*(f"{name}._corrupt_record IS NULL" for name in structs), IS_SOUND])
+    checked = records.withColumns(parses).withColumn("_corrupt_record", F.expr(f"if({is_sound}, NULL, record)"))
+
+    def value(name: str, columns: StructType) -> Column:
+        is_doubtful = F.expr(f"{name}._corrupt_record IS NOT NULL OR {has_long_number('record')}")
+        exact = F.expr(convert_marked(mark_values("record"), with_json_names(columns))).cast(columns.toNullable())
+        quick = F.col(name).dropFields("_corrupt_record")
+        return F.when(F.isnull("_corrupt_record"), F.when(is_doubtful, exact).otherwise(quick))
+
+    return checked.withColumns({name: value(name, columns) for name, columns in structs.items()})

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import lookup
-from quayside.functions.json_walk import values_by_depth
 from quayside.operators.inference import infer_schemas, leaves
-from quayside.operators.records import split_files, with_sound_records
+from quayside.operators.records import explode_records, split_files, with_sound_records
+from quayside.operators.values import count_values
 from quayside.schemas import LOADER_COLUMNS
 from quayside.session import small_frame
 
-_SIGHTING = ["target_table", "field_path", "kind"]
-_FILES_AT_ONCE = 500
 _N_LOTS = 1000
 
 
@@ -32,40 +27,20 @@ def schema_drift(files: DataFrame) -> DataFrame:
 
     ``is_mixed`` marks the paths that have more than one kind besides null.
     """
-    sound = with_sound_records(files).select("target_table", "last_modified", "records")
-    partial_counts = sound.mapInArrow(
-        _count_values,
-        "target_table string, field_path string, kind string,"
-        " n_values bigint, n_files bigint, first_seen timestamp, last_seen timestamp",
-    )
+    values = count_values(explode_records(with_sound_records(files)), ["target_table", "object_key", "last_modified"])
     kinds_of_path = Window.partitionBy("target_table", "field_path")
     return (
-        partial_counts.groupBy(*_SIGHTING)
+        values.groupBy("target_table", "field_path", "kind")
         .agg(
             F.sum("n_values").alias("n_values"),
-            F.sum("n_files").alias("n_files"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
+            F.count_distinct("object_key").alias("n_files"),
+            F.min("last_modified").alias("first_seen"),
+            F.max("last_modified").alias("last_seen"),
         )
         .withColumn("is_mixed", F.count_if(F.col("kind") != "null").over(kinds_of_path) > 1)
     )
 
 
-def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count a few files at a time, because parsed JSON takes many times the memory of its text."""
-    totals = [("count_all", "sum"), ("owner", "count"), ("last_modified", "min"), ("last_modified", "max")]
-    for batch in batches:
-        for start in range(0, len(batch), _FILES_AT_ONCE):
-            files = batch.slice(start, _FILES_AT_ONCE)
-            records, owners = files["records"].flatten(), files["records"].value_parent_indices()
-            if levels := list(values_by_depth(records.to_pylist(), owners.to_numpy())):
-                values = pa.Table.from_batches(levels)
-                counts = values.group_by(values.column_names, use_threads=False).aggregate([([], "count_all")])
-                for column in ("target_table", "last_modified"):
-                    counts = counts.append_column(column, files[column].take(counts["owner"]))
-                yield from counts.group_by(_SIGHTING, use_threads=False).aggregate(totals).to_batches()
-
-
 def sampled_fields(files: DataFrame, share: float = 0.1, at_least: int = 200) -> DataFrame:
     """Per feed and payload field, the estimated share of files that have it. Only a sample is parsed.
 

@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    DecimalType,
     DoubleType,
     LongType,
     StringType,
@@ -39,6 +40,9 @@ LOADER_COLUMNS = StructType([*StructType().add("_corrupt_record", StringType()),
 
 BRONZE = StructType([*CORE_FIELDS, *LOADER_COLUMNS])
 
+# What inference calls integers that no numeric column can hold. They are stored as text.
+HUGE_INTEGER = DecimalType(39, 0)
+
 _SOURCE_NOTE = "JSON field: "
 
 
@@ -59,6 +63,12 @@ def json_name(column: StructField) -> str:
     return note.removeprefix(_SOURCE_NOTE) if note.startswith(_SOURCE_NOTE) else column.name
 
 
+def first_columns(schema: StructType) -> StructType:
+    """For each JSON field, only the first of the columns that it fills."""
+    firsts = {json_name(column): column.name for column in reversed(schema.fields)}.values()
+    return StructType([column for column in schema if column.name in firsts])
+
+
 def with_json_names(data_type: DataType) -> DataType:
     """The type to parse JSON with: every column, at any depth, named after the field that fills it."""
     match data_type:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,19 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def under_settings(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """The same rows in a session of their own with these SQL settings, which no other thread sees."""
+    spark, view = rows.sparkSession, f"quayside_{uuid4().hex}"
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **values}.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows as a local relation, which needs no Python worker and has an exact size."""
     if isinstance(schema, str):

@@ -6,13 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, TimestampType
+from pyspark.sql.types import DoubleType, FloatType, StructType, TimestampType
 
 from quayside.functions.dates import utc_day
-from quayside.functions.json_text import STRICT, VARIANT_SETTINGS, as_variant, on_one_line
-from quayside.operators.records import IS_SOUND, read_records
+from quayside.functions.json_text import from_json, has_long_number, mark_values, on_one_line, unmarked_json
+from quayside.operators.records import IS_SOUND, read_records, typed_records
 from quayside.schemas import LOADER_COLUMNS
-from quayside.session import settings
+from quayside.session import under_settings
 
 # Spark's default formats would cut timestamps to milliseconds.
 _EXACT_TIMESTAMPS = {
@@ -24,22 +24,24 @@ _EXACT_TIMESTAMPS = {
 # Merging small shuffle partitions would save no file, and would leave all folders to a few tasks.
 _ALL_TASKS_WRITE = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
-# A record as one line with its origin. Only one that may have a reserved name is taken apart for that.
+_ORIGIN = "trim(TRAILING '}' FROM to_json(struct(_source_file)))"
+# The quick way to one line rounds long numbers, and gives up on strings of millions of characters.
+_IS_PLAIN = f"""text IS NOT NULL AND text != '{{}}' AND NOT contains(text, '"_') AND NOT {has_long_number("record")}"""
+_PAYLOAD_FIELDS = f"""transform(
+    filter(
+        map_entries({from_json(mark_values("record"), "map<string, string>")}),
+        field -> substring(field.key, 2) NOT IN {tuple(LOADER_COLUMNS.names)}),
+    field -> concat({unmarked_json("field.key")}, ':', {unmarked_json("field.value")}))"""
+# A record as one line with its origin. Only one that is not plain, or may have a reserved name, is taken apart.
 _BUNDLED_LINE = f"""
     CASE
         WHEN kind = 'corrupt' THEN to_json(struct(record AS _corrupt_record, _source_file))
-        WHEN text = '{{}}' THEN to_json(struct(_source_file))
-        WHEN NOT contains(text, '"_')
-            THEN concat(trim(TRAILING '}}' FROM to_json(struct(_source_file))), ',', substring(text, 2))
-        ELSE to_json(map_concat(
-            map_filter(
-                cast({as_variant("text")} AS map<string, variant>),
-                (name, _) -> name NOT IN {tuple(LOADER_COLUMNS.names)}),
-            map('_source_file', cast(_source_file AS variant))))
+        WHEN {_IS_PLAIN} THEN concat({_ORIGIN}, ',', substring(text, 2))
+        ELSE concat(concat_ws(',', {_ORIGIN}, {_PAYLOAD_FIELDS}), '}}')
     END"""
 
 
-def export_daily(rows: DataFrame, time_column: str, folder: str, rows_per_file: int = 20_000) -> None:
+def export_daily(rows: DataFrame, time_column: str, folder: str, rows_per_file: int = 1_000_000) -> None:
     """Land a table as JSON Lines under ``folder/day=<UTC day>/``, with all its columns.
 
     Rows without a time go to ``day=undated``. JSON has no infinite numbers, so those land as null.
@@ -52,9 +54,8 @@ def export_daily(rows: DataFrame, time_column: str, folder: str, rows_per_file:
         if isinstance(field.dataType, DoubleType | FloatType)
     }
     by_day = rows.withColumns({**finite, "day": F.coalesce(day.cast("string"), F.lit("undated"))})
-    with settings(rows.sparkSession, _ALL_TASKS_WRITE):
-        writer = by_day.hint("rebalance", "day").write.partitionBy("day")
-        writer.options(ignoreNullFields=False, maxRecordsPerFile=rows_per_file, **_EXACT_TIMESTAMPS).json(folder)
+    writer = under_settings(by_day, _ALL_TASKS_WRITE).hint("rebalance", "day").write.partitionBy("day")
+    writer.options(ignoreNullFields=False, maxRecordsPerFile=rows_per_file, **_EXACT_TIMESTAMPS).json(folder)
 
 
 @dataclass(frozen=True)
@@ -77,14 +78,14 @@ class DailyBundles:
             .selectExpr("*", f"{on_one_line('record')} AS text", f"if({IS_SOUND}, 'sound', 'corrupt') AS kind")
             .selectExpr(*folders, f"{_BUNDLED_LINE} AS line")
         )
-        with settings(self.spark, VARIANT_SETTINGS | _ALL_TASKS_WRITE):
-            lines.hint("rebalance", *folders).write.partitionBy(*folders).text(self.folder)
+        under_settings(lines, _ALL_TASKS_WRITE).hint("rebalance", *folders).write.partitionBy(*folders).text(self.folder)
 
     def totals(self) -> DataFrame:
         """Per feed and day, what the written files hold: sources, records and the sum of ``amount``."""
-        schema = "_source_file string, amount double, kind string, target_table string, landed_day date"
+        reader = self.spark.read.schema("record string, kind string, target_table string, landed_day date")
+        fields = StructType.fromDDL("_source_file string, amount double")
         return (
-            self.spark.read.json(self.folder, schema, **STRICT)
+            typed_records(reader.text(self.folder), fields, keep=["kind", "target_table", "landed_day"])
             .groupBy("target_table", "landed_day")
             .agg(
                 F.count_distinct("_source_file").alias("n_sources"),

@@ -8,10 +8,12 @@ import random
 import pytest
 
 from quayside.operators.evolution import evolve, payload
-from quayside.operators.inference import infer_schemas
+from quayside.operators.inference import infer_schemas, leaves
 from quayside.operators.records import check_files, read_records, split_files, typed_records
+from quayside.operators.values import count_values
 from quayside.schemas import CORE_FIELDS
 from quayside.session import small_frame
+from quayside.sinks.json_lines import DailyBundles
 from tests.support.compare import assert_same_rows
 from tests.support.damage import damaged
 from tests.support.rules import CORE, as_row, read_file
@@ -83,3 +85,40 @@ def test_large_files_are_read_to_their_end(spark):
     assert schema.simpleString() == "struct<amount:double,last:boolean,record_id:bigint,title:string>"
     totals = typed_records(read_records(files), schema, keep=[]).selectExpr("count(*)", "max(length(title))")
     assert tuple(totals.first()) == (20_001, 3_000_000)
+
+
+def test_the_last_value_of_a_repeated_name_counts_even_if_it_does_not_fit(spark):
+    bodies = [
+        b'{"record_id": 1, "record_id": "x", "place": {"ward": 2, "ward": [], "district": "d"}, "amount": 1e2}',
+        b'{"record_id": "x", "record_id": 3, "place": {"ward": 2}, "place": "{}", "amount": "5"} trailing "',
+    ]
+    rows = typed_records(read_records(files_of(spark, bodies, multiline=False)), CORE_FIELDS, keep=[])
+    assert_same_rows(rows.select("record_id", "place", "amount").collect(), [(None, ("d", None), 100.0), (3, None, None)])
+
+
+def test_long_numbers_keep_every_digit(spark):
+    long, huge = "12345678901234567890.123", "1" + "0" * 38
+    record = f'{{"status": {long}, "topics": [1e400, {{"a$": [-{long}, "$\\"1"]}}], "amount": {long}, "n": {huge}}}'
+    files = files_of(spark, [record.encode(), f"[{record}]".encode()], multiline=False)
+    rows = typed_records(read_records(files), CORE_FIELDS, keep=[]).select("status", "topics", "amount")
+    assert list(map(tuple, rows.collect())) == [(long, ["1e400", f'{{"a$":[-{long},"$\\"1"]}}'], float(long))] * 2
+    (schema,) = infer_schemas(split_files(files), ["multiline"]).values()
+    assert dict(leaves(schema)) == {"status": "double", "topics[]": "string", "amount": "double", "n": "decimal"}
+
+
+def test_bundles_keep_numbers_repeated_names_and_long_strings(spark, tmp_path):
+    fields = ['"amount":5,"amount":"x"', '"a":12345678901234567890.123,"b":[1e400,"é"],"c":null', f'"t":"{"x" * 21_000_000}"']
+    bodies = [f'{{{own}{more}}}'.encode() for own in fields for more in ("", ', "_batch_id": 1')]
+    origin = ["'a.b.c' AS target_table", "'uri' AS _source_file", "timestamp'2025-01-01 12:00:00Z' AS last_modified"]
+    bundles = DailyBundles(spark, str(tmp_path / "bundles"))
+    bundles.write(files_of(spark, bodies, multiline=False).selectExpr("*", *origin))
+    lines = [row.value for row in spark.read.text(bundles.folder).collect()]
+    assert sorted(lines) == sorted(f'{{"_source_file":"uri",{own}}}' for own in fields * 2)
+    assert bundles.totals().first()[2:] == (1, 6, 0, None)
+
+
+def test_values_are_counted_at_any_depth(spark):
+    records = small_frame(spark, [(1, '{"a": 1, "a": ' + '[{"b": ' * 5 + "2.0" + "}]" * 5 + "}")] * 2, "file int, record string")
+    counts = {row.field_path: (row.kind, row.n_values) for row in count_values(records, ["file"]).collect()}
+    assert len(counts) == 11
+    assert (counts["a"], counts["a" + "[].b" * 5]) == (("array", 2), ("fraction", 2))
