@@ -21,11 +21,15 @@ from quayside.sources.store import LandingStore
 # An entry's first failure, as a struct that sorts by phase and then by the entry's place.
 _RANKED_FAILURE = """cast(
     CASE
-        WHEN document_fault IS NOT NULL THEN struct(1, NULL AS pos, NULL AS object_key, document_fault AS code)
-        WHEN key_fault IS NOT NULL THEN struct(2, pos, object_key, key_fault AS code)
-        WHEN uniqueness_fault IS NOT NULL THEN struct(3, NULL AS pos, NULL AS object_key, uniqueness_fault AS code)
-        WHEN object_fault IS NOT NULL THEN struct(4, pos, object_key, object_fault AS code)
-    END AS struct<phase: int, pos: int, object_key: string, code: string>)"""
+        WHEN document_fault IS NOT NULL THEN struct(1, NULL AS pos, NULL AS object_key, document_fault AS code, NULL)
+        WHEN key_fault IS NOT NULL THEN struct(2, pos, object_key, key_fault AS code, NULL)
+        WHEN repeat_fault IS NOT NULL THEN struct(3, NULL AS pos, NULL AS object_key, repeat_fault AS code, NULL)
+        WHEN object_fault IS NOT NULL THEN struct(4, pos, object_key, object_fault AS code,
+            CASE object_fault
+                WHEN 'SIZE_MISMATCH' THEN concat('expected ', size_bytes, ' bytes, found ', actual_size)
+                WHEN 'SHA256_MISMATCH' THEN concat('expected ', sha256, ', found ', actual_sha256)
+            END)
+    END AS struct<phase: int, pos: int, object_key: string, code: string, detail: string>)"""
 
 
 def _content_fault() -> Column:
@@ -82,26 +86,27 @@ def verify_payloads(entries: DataFrame, payloads: DataFrame) -> DataFrame:
     )
 
 
-def verify_manifests(parsed: DataFrame, store: LandingStore) -> DataFrame:
+def verify_manifests(parsed: DataFrame, store: LandingStore, scratch: Scratch | None = None) -> DataFrame:
     """One all-or-nothing verdict per parsed manifest: ``code`` is ``OK`` or its first failure.
 
     Failures rank by phase (document, keys, uniqueness, objects), then by the entry's place.
-    ``pos`` and ``object_key`` name the failing entry, if one entry is to blame. The manifest keeps
-    its ``last_modified`` and ``batch_id``, and gains ``n_entries`` and ``complete_at``, the time at
-    which the last of its objects was uploaded.
+    ``pos`` and ``object_key`` name the failing entry, if one entry is to blame, and ``detail`` has
+    both values of a mismatch. The manifest keeps its ``last_modified`` and ``batch_id``, and gains
+    ``n_entries`` and ``complete_at``, the time at which the last of its objects was uploaded.
     """
     declared = explode_entries(parsed.where(document_fault().isNull())).select("object_key", "size_bytes").dropna()
     judged = parsed.withColumns(
         {
             "n_entries": F.expr("bigint(array_size(entries))"),
             "document_fault": document_fault(),
-            "uniqueness_fault": first_code(DUPLICATE_KEY=F.array_size(distinct_keys()) < F.array_size("entries")),
+            "repeat_fault": first_code(DUPLICATE_KEY=F.array_size(distinct_keys()) < F.array_size("entries")),
         }
     )
-    entries = join_per_key(explode_entries(judged, keep_empty=True), store.inspect(declared), ["object_key"], "left")
+    objects = store.inspect(declared, scratch)
+    entries = join_per_key(explode_entries(judged, keep_empty=True), objects, ["object_key"], "left")
     return (
         entries.withColumns({"key_fault": key_fault(), "object_fault": F.coalesce(metadata_fault(), _content_fault())})
         .groupBy("manifest_key", "last_modified", "batch_id", "n_entries")
         .agg(F.expr(f"min({_RANKED_FAILURE}) AS failure"), F.max("uploaded_at").alias("complete_at"))
-        .selectExpr("* EXCEPT (failure)", "coalesce(failure.code, 'OK') AS code", "failure.pos", "failure.object_key")
+        .selectExpr("* EXCEPT (failure)", "coalesce(failure.code, 'OK') AS code", "failure.* EXCEPT (phase, code)")
     )

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.scratch import materialize
+from quayside.scratch import Scratch
 
 
 def with_running_total(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: Column, name: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: Column, name: str, scratch: Scratch | None = None
 ) -> DataFrame:
     """Add ``name``, the sum of ``weight`` up to and including each row, and ``group_total``.
 
@@ -22,7 +22,8 @@ def with_running_total(
     The ranges come from a sample, so they are stored once for both of their readers. Drawing that
     sample runs the last stage of ``rows`` one more time, so store them first if it is costly.
     """
-    ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    scratch = scratch or Scratch(rows.sparkSession)
+    ranged = scratch.keep(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
     part = [*group, "_range"]
     ranges = Window.partitionBy(*group)
     offsets = (
@@ -42,6 +43,8 @@ def with_running_total(
     )
 
 
-def with_row_number(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def with_row_number(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Add ``name``, the row's place in its group from 1, and ``group_total``, the group's size."""
-    return with_running_total(rows, group, order, F.lit(1), name)
+    return with_running_total(rows, group, order, F.lit(1), name, scratch)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 from itertools import batched, groupby
 from operator import itemgetter, or_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -21,6 +22,7 @@ MAX_INLINE_PREFIXES = 64
 # Up to this many bytes of keys, all listings together, each listing is hashed as a single value.
 MAX_JOINED_KEY_BYTES = 16 * 1024 * 1024
 KEYS_PER_BLOCK = 1024
+CUTOFFS_PER_READING = 128
 PREFIX_ID_START = "prefix:"
 
 _JOINED_KEYS = "array_join(sort_array(array_agg(object_key)), char(10))"
@@ -89,39 +91,59 @@ def keep_and_fingerprint(listed: DataFrame, listing: str, scratch: Scratch) -> t
 
 
 def fingerprint_in_blocks(listed: DataFrame, listing: str, keys_per_block: int = KEYS_PER_BLOCK) -> DataFrame:
-    """The fingerprints of listings of any length.
+    """The fingerprints of listings of any length."""
+    blocks = _sorted_blocks(listed.withColumn("visible_at", F.lit(0)), listing, keys_per_block)
+    return _hash_in_order(blocks.withColumn("cutoffs", F.array(F.lit(0))), listing).drop("cutoff")
 
-    SHA-256 cannot be computed in parts, so everything else is done in parallel first: the keys
-    are range-sorted and packed into bounded blocks. One task then feeds a listing's blocks to the
-    hash in order, holding one batch of blocks at a time.
+
+def fingerprint_at_cutoffs(
+    listed: DataFrame, cutoffs: DataFrame, listing: str, keys_per_block: int = KEYS_PER_BLOCK
+) -> DataFrame:
+    """For each ``listing`` and ``cutoff``, the fingerprint of the files whose ``visible_at`` is no later, if any.
+
+    One reading of a listing feeds the hashes of many cut-offs, so no listing is copied for each of them.
     """
-    blocks = (
-        listed.select(listing, "object_key")
+    n_groups = F.ceil(F.count("*").over(Window.partitionBy(listing)) / CUTOFFS_PER_READING)
+    grouped = cutoffs.distinct().withColumn("group", F.pmod(F.hash("cutoff"), n_groups))
+    readings = grouped.groupBy(listing, "group").agg(F.sort_array(F.collect_list("cutoff")).alias("cutoffs"))
+    return _hash_in_order(_sorted_blocks(listed, listing, keys_per_block).join(readings, listing), listing)
+
+
+def _sorted_blocks(listed: DataFrame, listing: str, keys_per_block: int) -> DataFrame:
+    """SHA-256 cannot be computed in parts, so all else is done in parallel first: keys are sorted into blocks."""
+    return (
+        listed.select(listing, "object_key", "visible_at")
         .repartitionByRange(listing, "object_key")
         .sortWithinPartitions(listing, "object_key")
         .withColumn("block", F.expr(f"monotonically_increasing_id() DIV {keys_per_block}"))
         .groupBy(listing, "block")
-        .agg(F.count("*").alias("n_keys"), F.expr(_JOINED_KEYS).alias("text"))
+        .agg(F.expr("sort_array(array_agg(struct(binary(object_key) AS key, visible_at))) AS files"))
     )
-    in_order = blocks.repartition(listing).sortWithinPartitions(listing, "block")
-    return in_order.select(listing, "n_keys", F.col("text").cast("binary")).mapInArrow(
-        _hash_blocks, f"{listing} {listed.schema[listing].dataType.simpleString()}, n_files bigint, fingerprint string"
+
+
+def _hash_in_order(blocks: DataFrame, listing: str) -> DataFrame:
+    """One task feeds a listing's blocks to the hashes of its ``cutoffs``, holding one batch of blocks at a time."""
+    in_order = blocks.repartition(listing, "cutoffs").sortWithinPartitions(listing, "cutoffs", "block")
+    name = f"{listing} {blocks.schema[listing].dataType.simpleString()}"
+    return in_order.select(listing, "cutoffs", "files.key", "files.visible_at").mapInArrow(
+        _hash_blocks, f"{name}, cutoff bigint, n_files bigint, fingerprint string"
     )
 
 
 def _hash_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def fingerprints() -> Iterator[tuple]:
-        blocks = (block for batch in batches for block in zip(*batch.columns))
-        for listing, its_blocks in groupby(blocks, key=itemgetter(0)):
-            digest, n_files = hashlib.sha256(), 0
-            for _, n_keys, text in its_blocks:
-                digest.update(b"\n" if n_files else b"")
-                digest.update(text.as_buffer())
-                n_files += n_keys.as_py()
-            yield listing.as_py(), n_files, digest.hexdigest()
+        blocks = ([value.as_py() for value in block] for batch in batches for block in zip(*batch.columns))
+        for (listing, cutoffs), its_blocks in groupby(blocks, key=itemgetter(0, 1)):
+            digests, counts = {cutoff: hashlib.sha256() for cutoff in cutoffs}, Counter()
+            for *_, keys, times in its_blocks:
+                for cutoff, digest in digests.items():
+                    if visible := [key for key, time in zip(keys, times) if time <= cutoff]:
+                        digest.update(b"\n".join([b"", *visible] if counts[cutoff] else visible))
+                        counts[cutoff] += len(visible)
+            yield from ((listing, cutoff, n_files, digests[cutoff].hexdigest()) for cutoff, n_files in counts.items())
 
     for rows in batched(fingerprints(), 10_000):
-        yield pa.record_batch(list(zip(*rows)), names=["listing", "n_files", "fingerprint"])
+        yield pa.record_batch(list(zip(*rows)), names=["listing", "cutoff", "n_files", "fingerprint"])
 
 
 def prefix_batch_id(prefix: Column | str, fingerprint: Column | str) -> Column:

@@ -32,10 +32,10 @@ class StoppingWarehouse(FolderWarehouse):
         self._during = during
         self._stopped = False
 
-    def append(self, rows: DataFrame, tables: Mapping[str, StructType]) -> None:
+    def append(self, rows: DataFrame, tables: Mapping[str, StructType], n_rows: int | None = None) -> None:
         if self._stopped:
             raise Stopped
-        super().append(rows, tables)
+        super().append(rows, tables, n_rows)
 
     def publish(self, folder: Location, schema: StructType) -> None:
         self._stopped = True
@@ -47,9 +47,12 @@ class StoppingWarehouse(FolderWarehouse):
 def run_with_restarts(loader: Loader, requests: DataFrame) -> DataFrame:
     """Run the same requests three times: stopped during an append, stopped after one, and to the end.
 
-    The attempts share nothing but storage. Returns the outcomes of the last one.
+    The stopped attempts append a single batch at a time, so the second one stops between two batches
+    of a table if it has several. The attempts share nothing but storage.
+    Returns the outcomes of the last one.
     """
     for during in (True, False):
         with suppress(Stopped):
-            replace(loader, warehouse=StoppingWarehouse(loader.warehouse, during=during)).run(requests)
+            stopping = StoppingWarehouse(loader.warehouse, during=during)
+            replace(loader, warehouse=stopping, batches_per_append=1).run(requests)
     return loader.run(requests)

@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, fields
 
-from quayside.errors import LoadError, SourceNotFound
+from quayside.errors import IncompatibleSchema, LoadError, SourceNotFound
 from quayside.operators.audit import AUDIT_FIELDS, AUDIT_MESSAGE
 from quayside.operators.manifests import OK
 from quayside.operators.requests import DEFAULT_TABLE, single_request
 from quayside.plans.loader import Loader
-from quayside.plans.outcomes import LOADED
+from quayside.plans.outcomes import INCOMPATIBLE, LOADED
+from quayside.scratch import Scratch
 from quayside.sinks.warehouse import Warehouse
 from quayside.sources.store import LandingStore
 
@@ -59,13 +60,16 @@ def ingest(
     request = single_request(
         loader.warehouse.spark, table, manifest_key=manifest_key, prefix=prefix, multiline=multiline
     )
-    run = loader.run(request, dry_run=dry_run).first()
+    with Scratch(loader.warehouse.spark) as results:
+        run = loader.run(request, dry_run=dry_run, results=results).first()
 
     subject = f"{run.failed_key or manifest_key or prefix!r} for table {table!r}"
     if run.code in ("NOT_FOUND", "MISSING_OBJECT"):
         raise SourceNotFound(run.code, subject)
     if run.code != OK:
-        raise LoadError(run.code, subject)
+        raise LoadError(run.code, f"{subject}: {run.detail}" if run.detail else subject)
+    if run.outcome == INCOMPATIBLE:
+        raise IncompatibleSchema(run.clashes)
     if run.outcome == "NO_RECORDS":
         raise LoadError(run.outcome, subject)
     if run.outcome == LOADED and not dry_run:

@@ -10,18 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.functions.columns import lookup
 from quayside.operators.audit import audit_lines, parse_audit_lines
-from quayside.operators.joins import join_per_key
-from quayside.operators.records import record_totals
-from quayside.plans.outcomes import IS_LOADED, settle_outcomes
-from quayside.plans.resolution import Queue, Resolution, Resolver
+from quayside.plans.appends import LoadPlan, Planner
+from quayside.plans.outcomes import IS_LOADED
+from quayside.plans.resolution import Queue, Resolver
 from quayside.scratch import Scratch
-from quayside.sinks.batches import READING, append_files, stage_files, with_lineage
+from quayside.sinks.batches import READING, stage_files, table_rows, with_lineage
 from quayside.sinks.warehouse import Warehouse
 from quayside.sources.store import LandingStore
 from quayside.storage import Location
 
-_WORKING_COLUMNS = ("run_id", "place", "n_entries", "already_loaded")
+_WORKING_COLUMNS = "run_id place cutoff file_set n_entries already_loaded n_files has_sound n_records append_no".split()
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,9 @@ class Loader:
     ``audit_log``
         A folder under which each real load gets one audit line, in text files.
     ``strict_types``
-        Refuse the whole call if a field does not fit its column, instead of adding a second column.
+        Refuse a batch with a field that does not fit its column, instead of adding a second column.
+    ``batches_per_append``
+        How many batches a table takes in one step, and so how much a stop in a long queue can undo.
     """
 
     store: LandingStore
@@ -41,6 +43,7 @@ class Loader:
     declared: StructType = field(default_factory=StructType)
     audit_log: str | None = None
     strict_types: bool = False
+    batches_per_append: int = 10_000
 
     def run(
         self,
@@ -53,14 +56,14 @@ class Loader:
         """Run the requests with the same result as if they went one by one, in their ``turn``.
 
         Returns each request with its ``outcome``, ``batch_id``, ``source_files``, ``source_rows``
-        and ``written_rows``; ``code`` and ``failed_key`` explain a refusal. The outcome is the first
-        that applies of ``BAD_REQUEST``, ``NOT_FOUND``, ``REJECTED`` (the manifest does not verify),
-        ``NO_NEW_FILES``, ``ALREADY_LOADED``, ``NO_RECORDS`` (none is sound) and ``LOADED``. Only
-        the last changes a table, and a failed request stops no other. A ``dry_run`` returns the
-        same but neither appends nor logs.
+        and ``written_rows``; ``code``, ``failed_key``, ``detail`` and ``clashes`` explain a refusal. The
+        outcome is the first that applies of ``BAD_REQUEST``, ``NOT_FOUND``, ``REJECTED`` (the manifest
+        does not verify), ``NO_NEW_FILES``, ``ALREADY_LOADED``, ``NO_RECORDS`` (none is sound),
+        ``INCOMPATIBLE_SCHEMA`` and ``LOADED``. Only the last changes a table, and a failed request stops
+        no other. A ``dry_run`` returns the same but neither appends nor logs.
 
-        The number of Spark jobs does not grow with the number of requests. Each wanted file is
-        fetched once per table, and each table takes all of its batches in a single append.
+        All requests share their Spark jobs; there are more only where one run's outcome changes
+        another's. Every append counts the rows that it writes, and fails unless they are the rows that were read.
 
         Pass ``manifests``, each key once, if they are in hand, so that the store is not asked for them.
         The outcomes can be read for as long as ``results`` exists; by default until the application ends.
@@ -68,19 +71,17 @@ class Loader:
         spark, ingested_at = self.warehouse.spark, datetime.now(UTC)
         with Scratch(spark) as scratch:
             queue = Queue.of(requests, scratch)
-            lineage = self.warehouse.lineage(queue.tables)
-            runs, members = Resolver(self.store, lineage, scratch, manifests).resolve(queue)
-
-            staged = stage_files(members.drop("file_set").distinct(), self.store, scratch)
-            members = join_per_key(members, staged.groupBy(*READING).agg(*record_totals()), READING)
-            outcomes, members = settle_outcomes(Resolution(runs, members), queue, scratch)
-            outcomes, found = (results or Scratch(spark)).keep_and_measure(
-                outcomes.drop(*_WORKING_COLUMNS), n_loads=F.expr(f"count_if({IS_LOADED})")
-            )
-            if found["n_loads"] and not dry_run:
-                loads = outcomes.where(IS_LOADED)
-                self._append(_assign_batches(staged, loads, members, queue, scratch), loads, ingested_at)
-        return outcomes.drop("file_set")
+            resolution = Resolver(self.store, self.warehouse.lineage(queue.tables), scratch, manifests).resolve(queue)
+            wanted = resolution.members.select(*READING, "size_bytes")
+            staged = stage_files(wanted if queue.has_one_run_per_table else wanted.distinct(), self.store, scratch)
+
+            schemas = {name: self.warehouse.schema(name) or self.declared for name in queue.tables}
+            planner = Planner(schemas, self.strict_types, self.batches_per_append, scratch, results or Scratch(spark))
+            plan = planner.plan(queue, resolution, staged)
+            outcomes = plan.outcomes.withColumn("written_rows", F.col("source_rows"))
+            if plan.appends and not dry_run:
+                self._append(plan, outcomes.where(IS_LOADED), ingested_at)
+        return outcomes.drop(*_WORKING_COLUMNS)
 
     def logged_loads(self) -> DataFrame:
         """The lines of the audit log so far, with their fields typed."""
@@ -88,27 +89,22 @@ class Loader:
         folders = [self.audit_log] if self.audit_log and Location(spark, self.audit_log).exists() else []
         return parse_audit_lines(spark.read.schema("log_text string").text(folders, recursiveFileLookup=True))
 
-    def _append(self, files: DataFrame, loads: DataFrame, ingested_at: datetime) -> None:
-        files = with_lineage(files, self.store, ingested_at, F.col("batch_id"), F.col("manifest_key"))
-        appended: list[str] = []
+    def _append(self, plan: LoadPlan, loads: DataFrame, ingested_at: datetime) -> None:
+        files = with_lineage(plan.files, self.store, ingested_at, F.col("batch_id"), F.nullif("manifest_key", F.lit("")))
+        last_done: dict[str, int] = {}
+
+        def append_in_turn(name: str) -> None:
+            for append_no, (schema, n_rows) in plan.appends[name].items():
+                own = files.where((F.col("target_table") == name) & (F.col("append_no") == append_no))
+                self.warehouse.append(table_rows(own, schema), {name: schema}, n_rows)
+                last_done[name] = append_no
+
         try:
-            append_files(self.warehouse, files, self.declared, strict=self.strict_types, on_appended=appended.append)
+            self.warehouse.for_each_table(sorted(plan.appends), append_in_turn)
         finally:
-            if appended and self.audit_log is not None:
-                self._log(loads.where(F.col("target_table").isin(appended)))
+            if last_done and self.audit_log is not None:
+                self._log(loads.where(F.col("append_no") <= lookup(last_done, "target_table")))
 
     def _log(self, loads: DataFrame) -> None:
         now = datetime.now(UTC)
         audit_lines(loads, now).write.text(f"{self.audit_log}/{now:%Y%m%dT%H%M%S}-{uuid4().hex}")
-
-
-def _assign_batches(
-    staged: DataFrame, loads: DataFrame, members: DataFrame, queue: Queue, scratch: Scratch
-) -> DataFrame:
-    """Each staged file once for every load that takes it, with that load's ``batch_id`` and ``manifest_key``."""
-    batches = loads.selectExpr("target_table", "file_set", "batch_id", "nullif(manifest_key, '') AS manifest_key")
-    if queue.has_one_run_per_table:
-        # One row per table is enough then, so even the largest first load shuffles no staged file.
-        return staged.join(F.broadcast(batches), "target_table")
-    placements = members.join(batches, ["target_table", "file_set"]).select(*READING, "batch_id", "manifest_key")
-    return staged.join(scratch.keep_for_join(placements), READING)

@@ -1,21 +1,28 @@
-"""Second half of a load: the outcome that each run would have if the runs went one after another."""
+"""The outcome that each run would have if the runs went one after another.
+
+Runs come with ``clashes``: the fields for which strict types refuse their batch, or null.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import join_per_key
 from quayside.operators.records import record_totals
 from quayside.plans.resolution import Queue, Resolution
 from quayside.scratch import Scratch
+from quayside.sinks.batches import READING
 
-LOADED = "LOADED"
+LOADED, INCOMPATIBLE = "LOADED", "INCOMPATIBLE_SCHEMA"
 IS_LOADED = f"outcome = '{LOADED}'"
+# The runs whose batch's schema matters.
+IS_OFFERED = f"outcome IN ('{LOADED}', '{INCOMPATIBLE}')"
 
 _BATCH = ["target_table", "batch_id"]
 _FILE = ["target_table", "object_key"]
-_TOTALS = ["n_files", "has_sound", "n_records"]
 _OUTCOME = f"""
     CASE
         WHEN load_mode IS NULL THEN 'BAD_REQUEST'
@@ -23,52 +30,100 @@ _OUTCOME = f"""
         WHEN code != 'OK' THEN 'REJECTED'
         WHEN source_files = 0 THEN 'NO_NEW_FILES'
         WHEN already_loaded OR loading_place < place THEN 'ALREADY_LOADED'
-        WHEN has_sound THEN '{LOADED}'
+        WHEN has_sound THEN if(clashes IS NULL, '{LOADED}', '{INCOMPATIBLE}')
         ELSE 'NO_RECORDS'
     END"""
 
 
+def judge_alone(resolution: Resolution) -> DataFrame:
+    """The outcomes of runs that each have a table to themselves, and know their ``has_sound`` and ``n_records``."""
+    runs, members = resolution
+    sized = runs.join(members.groupBy("file_set").agg(F.count("*").alias("n_files")), "file_set", "left")
+    return _judge(sized.withColumn("loading_place", F.col("place")))
+
+
 def settle_outcomes(resolution: Resolution, queue: Queue, scratch: Scratch) -> Resolution:
-    """The resolved runs with their outcomes and counts, and the members that remain in their batches.
+    """The runs with their outcomes and counts, and the ``place`` and files of each run that offers a batch.
 
     The members carry ``has_sound`` and ``n_records``. Runs affect later ones in two ways. The first
-    run with a sound record uses up its batch id, which is one aggregation. And a run that loads
-    takes its files away from later prefix runs on the same table, which may then load nothing and
-    so leave their other files to still later runs. That is repeated until no file changes hands.
-    A run depends only on earlier ones, so this always ends, and at the sequential result.
+    run that loads a batch id uses it up, which is one aggregation. And a run that loads takes its
+    files away from later prefix runs on the same table, which may then load nothing and so leave
+    their other files to still later runs. That is repeated, for the tables in which a file still
+    changes hands. A run depends only on earlier ones, so this always ends, and at the sequential result.
     """
     runs, members = resolution
-    sized = _with_totals(runs, members)
-    if queue.has_one_run_per_table:
-        outcomes = _judge(sized.withColumn("loading_place", F.col("place")))
-    else:
-        outcomes = _judge(_with_loading_place(scratch.keep(sized)))
     if queue.files_are_contested:
-        outcomes, members = _share_out_files(scratch.keep(outcomes), scratch.keep(members), runs.columns, scratch)
-    return Resolution(outcomes.drop(*_TOTALS), members)
+        runs = scratch.keep(runs)
+        return _share_out_files(runs, scratch.keep(_with_first_to_see(members, runs, "first_place")), scratch)
+    totals = members.groupBy("file_set").agg(F.count("*").alias("n_files"), *record_totals())
+    outcomes = _judge(_with_loading_place(scratch.keep(join_per_key(runs, totals, ["file_set"], "left"))))
+    offered = members.join(outcomes.where(IS_OFFERED).select("file_set", "place"), "file_set")
+    return Resolution(outcomes, offered.select("place", *READING))
 
 
-def _share_out_files(outcomes: DataFrame, members: DataFrame, run_columns: list[str], scratch: Scratch) -> Resolution:
+def _share_out_files(runs: DataFrame, members: DataFrame, scratch: Scratch) -> Resolution:
+    untaken = members.withColumn("taken_at", F.lit(None).cast(runs.schema["place"].dataType))
+    outcomes = scratch.keep(_judge(_with_loading_place(_with_running_totals(runs, untaken))))
+    settled = []
     while True:
-        remaining = scratch.keep(_without_taken_files(members, outcomes))
-        guessed = outcomes.select(*run_columns, F.expr(f"{IS_LOADED} AS was_loaded"))
+        taken = scratch.keep(_with_taken_at(members, outcomes))
+        guessed = outcomes.select(*runs.columns, F.expr(f"{IS_LOADED} AS was_loaded"))
         outcomes, changed = scratch.keep_and_measure(
-            _judge(_with_loading_place(_with_totals(guessed, remaining))),
-            n_runs=F.expr(f"count_if(n_records > 0 AND was_loaded != ({IS_LOADED}))"),
+            _judge(_with_loading_place(_with_running_totals(guessed, taken))),
+            tables=F.expr(f"collect_set(if(n_records > 0 AND was_loaded != ({IS_LOADED}), target_table, NULL))"),
         )
-        if not changed["n_runs"]:
-            return Resolution(outcomes.drop("was_loaded"), remaining)
+        is_open = F.col("target_table").isin(list(changed["tables"]))
+        settled.append((outcomes.where(~is_open).drop("was_loaded"), taken.where(~is_open)))
+        if not changed["tables"]:
+            outcomes, taken = (reduce(DataFrame.union, parts) for parts in zip(*settled))
+            return Resolution(outcomes, _offered_files(taken, outcomes))
+        outcomes, members = outcomes.where(is_open), members.where(is_open)
 
 
-def _with_totals(runs: DataFrame, members: DataFrame) -> DataFrame:
-    totals = members.groupBy("file_set").agg(F.count("*").alias("n_files"), *record_totals())
-    return join_per_key(runs, totals, ["file_set"], "left")
+def _with_first_to_see(members: DataFrame, runs: DataFrame, name: str) -> DataFrame:
+    """Add the place of the first of its file set's ``runs`` that sees each member: an as-of match, with no pairs."""
+    sightings = runs.selectExpr("file_set", "cutoff AS visible_at", f"place AS {name}").where("file_set IS NOT NULL")
+    from_then_on = Window.partitionBy("file_set").orderBy(F.desc("visible_at"))
+    timeline = members.unionByName(sightings, allowMissingColumns=True)
+    return timeline.withColumn(name, F.min(name).over(from_then_on)).where("object_key IS NOT NULL")
+
+
+def _with_taken_at(members: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Add the place of the load after which prefix runs skip each member. A manifest's batch skips nothing."""
+    appended = _with_first_to_see(members.where("n_records > 0"), outcomes.where(IS_LOADED), "place")
+    taken = appended.groupBy(*_FILE).agg(F.min("place").alias("taken_at"))
+    marked = join_per_key(members, taken, _FILE, "left")
+    return marked.withColumn("taken_at", F.when(F.col("file_set").startswith("manifest"), None).otherwise(F.col("taken_at")))
+
+
+def _with_running_totals(runs: DataFrame, members: DataFrame) -> DataFrame:
+    """A member counts for the runs from its ``first_place`` to its ``taken_at``, so totals are running sums."""
+    counted = members.where("coalesce(taken_at >= first_place, true)")
+    changes = (
+        counted.selectExpr("*", "stack(2, first_place, 1, taken_at, -1) AS (place, sign)")
+        .where("place IS NOT NULL")
+        .groupBy("file_set", "place", "sign")
+        .agg(*map(F.expr, ["sum(sign) n_files", "sum(sign * int(has_sound)) n_sound", "sum(sign * n_records) n_records"]))
+    )
+    # A run without a file set has a timeline of its own.
+    so_far = Window.partitionBy(F.coalesce("file_set", F.col("run_id").cast("string"))).orderBy("place", F.desc("sign"))
+    totals = {name: F.zeroifnull(F.sum(name).over(so_far)) for name in ("n_files", "n_sound", "n_records")}
+    timeline = runs.withColumn("sign", F.lit(0)).unionByName(changes, allowMissingColumns=True).withColumns(totals)
+    return timeline.where("sign = 0").selectExpr("* EXCEPT (sign, n_sound)", "n_sound > 0 AS has_sound")
+
+
+def _offered_files(members: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """A file is in the first load that sees it. A refused run takes nothing, so it can be in many of those."""
+    members = members.where("n_records > 0")
+    loaded = _with_first_to_see(members, outcomes.where(IS_LOADED), "place")
+    refused = members.join(outcomes.where(F.col("outcome") == INCOMPATIBLE).select("file_set", "place"), "file_set")
+    return loaded.unionByName(refused).where("place BETWEEN first_place AND coalesce(taken_at, place)").select("place", *READING)
 
 
 def _with_loading_place(sized: DataFrame) -> DataFrame:
     """Add the place of the run that uses up each run's batch id."""
-    first_loads = sized.where("has_sound").groupBy(*_BATCH).agg(F.min("place").alias("loading_place"))
-    return join_per_key(sized, first_loads, _BATCH, "left")
+    loadable = sized.where("has_sound AND clashes IS NULL")
+    return join_per_key(sized, loadable.groupBy(*_BATCH).agg(F.min("place").alias("loading_place")), _BATCH, "left")
 
 
 def _judge(runs: DataFrame) -> DataFrame:
@@ -77,17 +132,4 @@ def _judge(runs: DataFrame) -> DataFrame:
         "coalesce(n_entries, n_files, 0) AS source_files",
         f"{_OUTCOME} AS outcome",
         f"if({IS_LOADED}, n_records, 0) AS source_rows",
-        "source_rows AS written_rows",
-    )
-
-
-def _without_taken_files(members: DataFrame, outcomes: DataFrame) -> DataFrame:
-    loads = outcomes.where(IS_LOADED).select("file_set", "place")
-    appended = members.where("n_records > 0").join(loads, "file_set")
-    taken = appended.groupBy(*_FILE).agg(F.min("place").alias("taken_at"))
-    prefix_runs = outcomes.where("load_mode = 'prefix'").select("file_set", "place")
-    return (
-        join_per_key(members.join(prefix_runs, "file_set", "left"), taken, _FILE, "left")
-        .where("coalesce(taken_at >= place, true)")
-        .drop("place", "taken_at")
     )

@@ -94,9 +94,16 @@ class CurrentRecords:
                 self._merge_versions(increments.where(F.col("week") == week).drop("week"))
 
     def _merge_versions(self, versions: DataFrame) -> None:
-        if self._warehouse.schema(self._name) is not None:
-            versions = versions.unionByName(self._warehouse.read(self._name))
-        self._warehouse.overwrite(self._name, _winners(versions))
+        """Data files hold ranges of records, and only those in which a record is outranked are rewritten."""
+        if self._warehouse.schema(self._name) is None:
+            self._warehouse.overwrite(self._name, _winners(versions).repartitionByRange(*_RECORD))
+            return
+        current = self._warehouse.read(self._name).select(*_RECORD, F.struct(*_VERSION).alias("current"))
+        compared = _winners(versions).join(current, _RECORD, "left")
+        with Scratch(versions.sparkSession) as scratch:
+            changed = scratch.keep(compared.where(F.isnull("current") | (F.struct(*_VERSION) > F.col("current"))).drop("current"))
+            rows = changed.repartitionByRange(*_RECORD).withColumn("target_table", F.lit(self._name))
+            self._warehouse.swap(self._name, changed.select(*_RECORD), rows)
 
 
 def _versions(rows: DataFrame) -> DataFrame:

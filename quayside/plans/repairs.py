@@ -8,19 +8,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.functions.columns import quoted
 from quayside.operators.batches import BATCH, FILE, file_loads, skip_loaded_files
-from quayside.operators.evolution import evolve
+from quayside.operators.evolution import evolve, payload
 from quayside.operators.feeds import table_names
 from quayside.operators.inference import infer_schemas
-from quayside.operators.records import read_records, typed_records
-from quayside.schemas import BRONZE, CORE_FIELDS, LINEAGE
+from quayside.operators.records import explode_records, typed_records, with_typed_structs
+from quayside.schemas import BRONZE, CORE_FIELDS, LINEAGE, first_columns
 from quayside.scratch import Scratch, materialize
-from quayside.sinks.batches import READING, append_files, stage_files, table_rows, with_lineage
-from quayside.sinks.warehouse import Warehouse
+from quayside.sinks.batches import READING, append_files, read_split, stage_files, table_rows, with_lineage
+from quayside.sinks.warehouse import Warehouse, by_schema
 from quayside.sources.store import LandingStore
 
 _TO_READ = [*READING, "size_bytes", "_source_file"]
@@ -37,7 +38,8 @@ def catch_up(files: DataFrame, store: LandingStore, warehouse: Warehouse, batch_
 def reload_overwritten_files(files: DataFrame, store: LandingStore, warehouse: Warehouse) -> None:
     """Swap the rows of files that were uploaded again after their last load for their present records.
 
-    The new rows have the batch id ``reload``. Each affected table changes in one step.
+    The new rows have the batch id ``reload``. Each affected table changes in one step, and only
+    its data files with rows of such a file are rewritten.
     """
     loads = file_loads(warehouse.lineage(table_names(files)))
     with Scratch(warehouse.spark) as scratch:
@@ -47,9 +49,8 @@ def reload_overwritten_files(files: DataFrame, store: LandingStore, warehouse: W
 
         def swap_rows(name: str) -> None:
             schema = evolve(warehouse.schema(name), inferred.get((name,), StructType()))
-            kept = warehouse.read_stacked([name], schema).join(stale, FILE, "left_anti")
             reloaded = table_rows(staged.where(F.col("target_table") == name), schema)
-            warehouse.replace(kept.unionByName(reloaded), {name: schema})
+            warehouse.swap(name, stale.select(*FILE), reloaded, schema)
 
         warehouse.for_each_table(table_names(stale), swap_rows)
 
@@ -59,11 +60,12 @@ def repair_incomplete_files(files: DataFrame, store: LandingStore, warehouse: Wa
 
     Records and rows are compared on their core fields and corrupt text. A checksum per file on
     either side finds the few files that differ, and only their records are shuffled and matched.
+    Among records that compare equal, those whose other fields the table lacks are restored.
     A restored row gets the lineage of its file's first load, so that it does not look like a
     second, racing append.
     """
     stored = warehouse.read_stacked(table_names(files), BRONZE)
-    checksum = F.sum(F.xxhash64(_content()).cast("decimal(20, 0)")).alias("checksum")
+    checksum = F.sum(F.xxhash64(_content(F.struct(*CORE_FIELDS.names))).cast("decimal(20, 0)")).alias("checksum")
     loads = (
         stored.groupBy("target_table", *LINEAGE.names)
         .agg(checksum)
@@ -76,45 +78,60 @@ def repair_incomplete_files(files: DataFrame, store: LandingStore, warehouse: Wa
         )
         landed = _core_records(unchanged.select(*_TO_READ), store).groupBy(*FILE).agg(checksum)
         differing = scratch.keep(unchanged.join(landed, [*FILE, "checksum"], "left_anti"))
-        their_rows = stored.join(scratch.keep_for_join(differing.select(*FILE)), FILE, "left_semi")
-        missing = _missing_records(_core_records(differing, store), their_rows)
-        append_files(warehouse, scratch.keep(missing, partition_by=["target_table"]), CORE_FIELDS)
+        for schema, names in by_schema({name: warehouse.schema(name) for name in table_names(differing)}):
+            further = [column for column in first_columns(payload(schema)) if column.name not in CORE_FIELDS.names]
+            own = differing.where(F.col("target_table").isin(names))
+            rows = warehouse.read_stacked(names, StructType([*BRONZE, *further]))
+            rows = rows.join(scratch.keep_for_join(own.select(*FILE)), FILE, "left_semi")
+            missing = _missing_records(explode_records(read_split(own, store)), rows, StructType([*CORE_FIELDS, *further]))
+            append_files(warehouse, scratch.keep(missing, partition_by=["target_table"]), CORE_FIELDS)
 
 
 def _core_records(files: DataFrame, store: LandingStore) -> DataFrame:
-    records = read_records(store.with_body_parts(files))
-    return typed_records(records, CORE_FIELDS, keep=records.columns)
+    return typed_records(explode_records(read_split(files, store)), CORE_FIELDS, keep=FILE)
 
 
-def _missing_records(records: DataFrame, rows: DataFrame) -> DataFrame:
-    """Per file and content that the rows lack: the lineage, and in ``records`` a copy for each missing row."""
-    content = _content().alias("content")
-    landed = records.groupBy("target_table", *LINEAGE.names, content).agg(
-        F.count("*").alias("n_landed"), F.min("record").alias("example")
+def _missing_records(records: DataFrame, rows: DataFrame, fields: StructType) -> DataFrame:
+    """The lineage, and in ``records`` a copy for each missing row.
+
+    How many are missing is decided by ``content``. Which ones, by all the table's ``fields``.
+    """
+    identity = [_content(F.col("_fields")).alias("content"), F.to_json("_fields").alias("variant")]
+    landed = (
+        with_typed_structs(records, {"_fields": fields})
+        .groupBy("target_table", *LINEAGE.names, *identity)
+        .agg(F.count("*").alias("n_landed"), F.min("record").alias("example"))
     )
+    rows = rows.select(*FILE, "_corrupt_record", F.struct(*map(quoted, fields.names)).alias("_fields"))
+    alike = Window.partitionBy(*FILE, "content")
     return (
-        landed.join(rows.groupBy(*FILE, content).count(), [*FILE, "content"], "left")
-        .withColumn("n_missing", F.expr("int(n_landed - zeroifnull(count))"))
-        .where("n_missing > 0")
-        .select("target_table", *LINEAGE.names, F.array_repeat("example", "n_missing").alias("records"))
+        landed.join(rows.groupBy(*FILE, *identity).count(), [*FILE, "content", "variant"], "full")
+        .withColumn("surplus", F.expr("zeroifnull(n_landed) - zeroifnull(count)"))
+        .withColumn("n_missing", F.sum("surplus").over(alike))
+        .where("surplus > 0")
+        .withColumn("n_before", F.sum("surplus").over(alike.orderBy("variant")) - F.col("surplus"))
+        .where("n_before < n_missing")
+        .withColumn("records", F.expr("array_repeat(example, int(least(surplus, n_missing - n_before)))"))
+        .select("target_table", *LINEAGE.names, "records")
     )
 
 
-def _content() -> Column:
+def _content(fields: Column) -> Column:
+    core = F.struct(*(fields[name].alias(name) for name in CORE_FIELDS.names), "_corrupt_record")
     # Adding zero turns -0.0 into 0.0, which it equals.
-    return F.to_json(F.struct(*CORE_FIELDS.names, "_corrupt_record").withField("amount", F.col("amount") + 0.0))
+    return F.to_json(core.withField("amount", fields["amount"] + 0.0))
 
 
 def rollback_raced_appends(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
     """Keep only the first append of each batch id, and report per batch what was kept and removed.
 
-    Only the tables that hold a later append are rewritten.
+    Only the data files that hold a later append are rewritten.
     """
     append = [*BATCH, "_ingested_at"]
     appends = warehouse.lineage(names).groupBy(*append).count()
     first_appends = appends.groupBy(*BATCH).agg(F.min("_ingested_at").alias("_ingested_at"))
     later_appends = materialize(appends.join(first_appends, append, "left_anti"))
-    warehouse.rewrite(table_names(later_appends), lambda rows: rows.join(later_appends, append, "left_anti"))
+    warehouse.for_each_table(table_names(later_appends), lambda name: warehouse.swap(name, later_appends[append]))
 
     kept = (
         warehouse.lineage(names)

@@ -1,7 +1,7 @@
 """First half of a load: from requests to batch ids and files, without parsing any record.
 
-Runs that read the same files in the same way share a *file set*, so a manifest that is requested
-many times is verified, and has its files listed, only once.
+Runs that read the same files in the same way share a *file set*, so a manifest or a prefix that is
+requested many times is verified or listed only once.
 """
 
 from __future__ import annotations
@@ -10,20 +10,20 @@ from dataclasses import dataclass
 from os.path import commonprefix
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.batches import mark_loaded_batches, mark_loaded_files
 from quayside.operators.integrity import verify_manifests
 from quayside.operators.joins import join_per_key
 from quayside.operators.manifests import explode_entries, parse_manifests
-from quayside.operators.prefixes import PREFIX_ID_START, keep_and_fingerprint, prefix_batch_id
+from quayside.operators.prefixes import PREFIX_ID_START, fingerprint_at_cutoffs, keep_and_fingerprint, prefix_batch_id
 from quayside.operators.requests import validate_requests
 from quayside.scratch import Scratch
 from quayside.sinks.batches import READING
 from quayside.sources.store import LandingStore
 
-_MEMBER = ["file_set", *READING, "size_bytes"]
+_MEMBER = ["file_set", *READING, "size_bytes", "visible_at"]
 _OPTIONAL = {
     "manifest_key": "string(NULL)",
     "prefix": "string(NULL)",
@@ -38,6 +38,7 @@ class Queue:
     """Validated requests, and what the well-formed ones have in common.
 
     Each run has a ``run_id`` and a ``place``, which orders the runs even where their turns are equal.
+    It sees the files whose ``visible_at`` is not after its ``cutoff``.
     """
 
     runs: DataFrame
@@ -45,21 +46,24 @@ class Queue:
     modes: list[str]
     common_prefix: str
     has_one_run_per_table: bool
+    has_cutoffs: bool
 
     @classmethod
     def of(cls, requests: DataFrame, scratch: Scratch) -> Queue:
         absent = [f"{default} AS {name}" for name, default in _OPTIONAL.items() if name not in requests.columns]
         runs = validate_requests(requests.selectExpr("*", *absent, "monotonically_increasing_id() AS run_id"))
         runs, found = scratch.keep_and_measure(
-            runs.selectExpr("*", "struct(turn, run_id) AS place"),
+            runs.selectExpr("*", "struct(turn, run_id) AS place", f"{_in_microseconds('as_of')} AS cutoff"),
             tables=F.expr("collect_set(if(code = 'OK', target_table, NULL))"),
             modes=F.collect_set("load_mode"),
             n_runs=F.count("load_mode"),
+            n_cutoffs=F.count("as_of"),
             first_prefix=F.expr("coalesce(min(if(load_mode = 'prefix', prefix, NULL)), '')"),
             last_prefix=F.expr("coalesce(max(if(load_mode = 'prefix', prefix, NULL)), '')"),
         )
         common_prefix = commonprefix([found["first_prefix"], found["last_prefix"]])
-        return cls(runs, found["tables"], found["modes"], common_prefix, found["n_runs"] == len(found["tables"]))
+        has_one_run_per_table = found["n_runs"] == len(found["tables"])
+        return cls(runs, found["tables"], found["modes"], common_prefix, has_one_run_per_table, found["n_cutoffs"] > 0)
 
     def runs_by(self, mode: str) -> DataFrame:
         """The runs of one load mode, without their ``code``, which the source now decides."""
@@ -75,7 +79,7 @@ class Resolution(NamedTuple):
     """What the runs would read.
 
     ``runs``
-        Each run with ``code`` and ``failed_key`` and, if that code is ``OK``, its ``batch_id``,
+        Each run with ``code``, ``failed_key`` and ``detail`` and, if that code is ``OK``, its ``batch_id``,
         ``already_loaded`` and ``file_set``. A manifest run also has ``n_entries``.
     ``members``
         The files of each ``file_set`` that could still be loaded.
@@ -107,7 +111,7 @@ class Resolver:
         if "manifest" in queue.modes:
             resolution = resolution.union(self._by_manifest(queue.runs_by("manifest")))
         if "prefix" in queue.modes:
-            resolution = resolution.union(self._by_prefix(queue.runs_by("prefix"), queue.common_prefix))
+            resolution = resolution.union(self._by_prefix(queue))
         return resolution
 
     def _by_manifest(self, runs: DataFrame) -> Resolution:
@@ -116,7 +120,8 @@ class Resolver:
         manifests, ids = self.scratch.keep_and_measure(
             parse_manifests(manifests), first=F.min("batch_id"), last=F.max("batch_id")
         )
-        verdicts = verify_manifests(manifests, self.store).selectExpr("manifest_key", "struct(*) AS verdict")
+        verdicts = verify_manifests(manifests, self.store, self.scratch)
+        verdicts = verdicts.selectExpr("manifest_key", "struct(*) AS verdict")
         judged = join_per_key(runs, verdicts, ["manifest_key"], "left").selectExpr(
             "* EXCEPT (verdict)",
             """CASE
@@ -125,48 +130,71 @@ class Resolver:
                 ELSE verdict.code
             END AS code""",
             "if(code = verdict.code, verdict.object_key, NULL) AS failed_key",
+            "if(code = verdict.code, verdict.detail, NULL) AS detail",
             "if(code = 'OK', verdict.batch_id, NULL) AS batch_id",
             "if(code = 'OK', verdict.n_entries, NULL) AS n_entries",
-            "if(code = 'OK', concat_ws(' ', target_table, multiline, manifest_key), NULL) AS file_set",
+            "if(code = 'OK', concat_ws(' ', load_mode, target_table, multiline, manifest_key), NULL) AS file_set",
         )
         same_ids = self.lineage.where(F.col("_batch_id").between(ids["first"], ids["last"]))
         resolved = self.scratch.keep(mark_loaded_batches(judged, same_ids))
 
         pending = resolved.where("code = 'OK' AND NOT already_loaded")
         file_sets = pending.select("file_set", "target_table", "multiline", "manifest_key").distinct()
-        members = explode_entries(file_sets.join(manifests, "manifest_key"))
+        members = explode_entries(file_sets.join(manifests, "manifest_key")).withColumn("visible_at", F.lit(-(2**63)))
         return Resolution(resolved, self.scratch.keep(members.select(*_MEMBER)))
 
-    def _by_prefix(self, runs: DataFrame, common_prefix: str) -> Resolution:
+    def _by_prefix(self, queue: Queue) -> Resolution:
         """A prefix's batch is the listed files that are not loaded, under the id of the whole listing."""
-        runs = runs.selectExpr("*", "string(run_id) AS file_set")
+        runs = queue.runs_by("prefix").withColumn("file_set", _prefix_file_set(queue))
+        file_sets = runs.select("file_set", "target_table", "multiline", "prefix", "cutoff")
+        if not queue.has_one_run_per_table:
+            file_sets = file_sets.groupBy(*file_sets.columns[:-1]).agg(F.max("cutoff").alias("cutoff"))
         listed = (
-            runs.join(self.store.list_files(runs.select("prefix").distinct()), "prefix")
-            .where("as_of IS NULL OR last_modified <= as_of")
+            file_sets.join(self.store.list_files(runs.select("prefix").distinct(), self.scratch), "prefix")
+            .withColumn("visible_at", F.expr(_in_microseconds("last_modified")))
+            .where("visible_at <= cutoff")
             .select(*_MEMBER, self.store.uri().alias("_source_file"))
         )
-        common_uri = self.store.uri(F.lit(common_prefix.lstrip("/")))
+        common_uri = self.store.uri(F.lit(queue.common_prefix.lstrip("/")))
         same_files = self.lineage.where(F.col("_source_file").startswith(common_uri))
         listed = mark_loaded_files(listed, same_files).drop("_source_file")
-        listed, fingerprints = keep_and_fingerprint(listed, "file_set", self.scratch)
+        if queue.has_cutoffs and not queue.has_one_run_per_table:
+            listed, listing = self.scratch.keep(listed), ["file_set", "cutoff"]
+            fingerprints = fingerprint_at_cutoffs(listed, runs.select(*listing), "file_set")
+        else:
+            (listed, fingerprints), listing = keep_and_fingerprint(listed, "file_set", self.scratch), ["file_set"]
 
-        named = runs.join(fingerprints, "file_set", "left").withColumns(
+        named = runs.join(fingerprints, listing, "left").withColumns(
             {
                 "code": F.expr("if(fingerprint IS NULL, 'NOT_FOUND', 'OK')"),
                 "batch_id": prefix_batch_id("prefix", "fingerprint"),
             }
         )
-        same_ids = self.lineage.where(F.col("_batch_id").startswith(PREFIX_ID_START + common_prefix))
+        same_ids = self.lineage.where(F.col("_batch_id").startswith(PREFIX_ID_START + queue.common_prefix))
         resolved = mark_loaded_batches(named.drop("n_files", "fingerprint"), same_ids)
         return Resolution(resolved, listed.where("NOT is_loaded").select(*_MEMBER))
 
 
+def _prefix_file_set(queue: Queue) -> Column:
+    """Runs share a file set only if each sees all that the ones before it saw. Any other run has its own."""
+    source = ["load_mode", "target_table", "multiline", "prefix"]
+    if not queue.has_cutoffs:
+        return F.concat_ws(" ", *source)
+    sees_less = F.col("cutoff") < F.max("cutoff").over(Window.partitionBy(*source).orderBy("place"))
+    return F.when(sees_less, F.col("run_id").cast("string")).otherwise(F.concat_ws(" ", *source))
+
+
+def _in_microseconds(time: str) -> str:
+    """A time as a number; null is later than any."""
+    return f"coalesce(unix_micros(timestamp({time})), {2**63 - 1})"
+
+
 def _without_source(bad_requests: DataFrame) -> Resolution:
     runs = bad_requests.selectExpr(
         "*",
-        *(f"string(NULL) AS {name}" for name in ("failed_key", "batch_id", "file_set")),
+        *(f"string(NULL) AS {name}" for name in ("failed_key", "detail", "batch_id", "file_set")),
         "bigint(NULL) AS n_entries",
         "false AS already_loaded",
     )
-    no_members = runs.where("false").selectExpr("*", "'' AS object_key", "0L AS size_bytes")
+    no_members = runs.where("false").selectExpr("*", "'' AS object_key", "0L AS size_bytes", "0L AS visible_at")
     return Resolution(runs, no_members.select(*_MEMBER))

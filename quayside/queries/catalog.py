@@ -26,10 +26,9 @@ from quayside.sources.snapshot import Snapshot
 
 def create_table_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create an empty catalog table for each feed with sound records, and list the columns it was given."""
-    warehouse = CatalogWarehouse(spark)
     inferred = infer_schemas(split_files(Snapshot(spark, data_dir).files()).where("has_sound"), ["target_table"])
     columns = []
-    with _trial_namespace(spark) as namespace:
+    with _trial_namespace(spark) as (warehouse, namespace):
         for (feed,), schema in inferred.items():
             table = f"{namespace}.{feed.replace('.', '__')}"
             warehouse.create_if_absent(table, evolve(StructType(), schema))
@@ -40,8 +39,8 @@ def create_table_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each prefix feed's files to a catalog table as one batch, and summarise what the tables hold."""
-    snapshot, warehouse = Snapshot(spark, data_dir), CatalogWarehouse(spark)
-    with _trial_namespace(spark) as namespace:
+    snapshot = Snapshot(spark, data_dir)
+    with _trial_namespace(spark) as (warehouse, namespace):
         requests = prefix_requests(snapshot.feeds).withColumns(
             {"feed": F.col("target_table"), "target_table": _table_in(namespace)}
         )
@@ -59,11 +58,11 @@ def _table_in(namespace: str) -> Column:
 
 
 @contextmanager
-def _trial_namespace(spark: SparkSession) -> Iterator[str]:
+def _trial_namespace(spark: SparkSession) -> Iterator[tuple[CatalogWarehouse, str]]:
     """A new namespace in a scratch folder. It is dropped afterwards, so the catalog stays as it was."""
-    namespace = f"spark_catalog.quayside_{uuid4().hex}"
-    spark.sql(f"CREATE NAMESPACE {namespace} LOCATION {{folder}}", folder=Scratch(spark).uri)
+    namespace, folder = f"spark_catalog.quayside_{uuid4().hex}", Scratch(spark).uri
+    spark.sql(f"CREATE NAMESPACE {namespace} LOCATION {{folder}}", folder=folder)
     try:
-        yield namespace
+        yield CatalogWarehouse(spark, root=folder), namespace
     finally:
         spark.sql(f"DROP NAMESPACE {namespace} CASCADE")

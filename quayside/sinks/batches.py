@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.operators.evolution import evolve, payload
-from quayside.operators.inference import infer_schemas
-from quayside.operators.records import explode_records, split_files, typed_records
+from quayside.operators.inference import collect_profiles, parse_shape
+from quayside.operators.records import explode_records, split_files, split_lines, typed_records
 from quayside.schemas import LINEAGE, stacked
 from quayside.scratch import Scratch
 from quayside.sinks.warehouse import Warehouse
@@ -21,15 +21,26 @@ from quayside.sources.store import LandingStore
 READING = ["target_table", "object_key", "multiline"]
 
 
+def read_split(files: DataFrame, store: LandingStore) -> DataFrame:
+    """Fetch and split files, given as :data:`READING` and ``size_bytes``. A large one may come as several rows."""
+    whole, lines = store.by_size(files)
+    return _with_lines(split_files(store.with_bodies(whole)), lines)
+
+
 def stage_files(
     files: DataFrame, store: LandingStore, scratch: Scratch, by: Sequence[str] = ("target_table",)
 ) -> DataFrame:
-    """Fetch and split files, given as :data:`READING` and ``size_bytes``, and store them for the rest of a load.
+    """Like :func:`read_split`, for a load that passes over the records more than once.
 
-    Counting, schema inference and writing then see the same records, even if a file changes in the
-    meantime, and the store is read once. Each write reads only the folder of its own ``by`` values.
+    Small files cost a call each, so they are fetched once and stored together; a write reads only the
+    folder of its own ``by`` values. Large files are as quick to read as a copy would be, and get none.
     """
-    return scratch.keep(split_files(store.with_body_parts(files)), partition_by=by)
+    whole, lines = store.by_size(files)
+    return _with_lines(scratch.keep(split_files(store.with_bodies(whole)), partition_by=by), lines)
+
+
+def _with_lines(split: DataFrame, lines: DataFrame | None) -> DataFrame:
+    return split if lines is None else split.unionByName(split_lines(lines))
 
 
 def with_lineage(
@@ -45,27 +56,16 @@ def table_rows(split: DataFrame, schema: StructType) -> DataFrame:
     return typed_records(explode_records(split), payload(schema), keep=stacked(LINEAGE).names)
 
 
-def append_files(
-    warehouse: Warehouse,
-    staged: DataFrame,
-    declared: StructType,
-    *,
-    strict: bool = False,
-    on_appended: Callable[[str], None] = lambda name: None,
-) -> None:
-    """Append the records of staged files with lineage, in one write per ``target_table``.
+def append_files(warehouse: Warehouse, staged: DataFrame, declared: StructType) -> None:
+    """Append the records of staged files with lineage, as one batch per ``target_table``.
 
-    A table that does not exist starts with the ``declared`` columns. Every schema is checked
-    before the first table is touched, and a table whose write fails stops no other.
+    A table that does not exist starts with the ``declared`` columns. One whose write fails stops no other.
     """
-    schemas = {
-        name: evolve(warehouse.schema(name) or declared, inferred, strict=strict)
-        for (name,), inferred in infer_schemas(staged, ["target_table"]).items()
-    }
+    profiles = {profile.target_table: profile for profile in collect_profiles(staged, ["target_table"])}
 
     def append(name: str) -> None:
-        rows = table_rows(staged.where(F.col("target_table") == name), schemas[name])
-        warehouse.append(rows, {name: schemas[name]})
-        on_appended(name)
+        schema = evolve(warehouse.schema(name) or declared, parse_shape(profiles[name].shape))
+        rows = table_rows(staged.where(F.col("target_table") == name), schema)
+        warehouse.append(rows, {name: schema}, profiles[name].n_records)
 
-    warehouse.for_each_table(sorted(schemas), append)
+    warehouse.for_each_table(sorted(profiles), append)

@@ -17,28 +17,45 @@ from quayside.functions.columns import quoted
 from quayside.schemas import stacked
 from quayside.scratch import Scratch
 from quayside.session import settings, small_frame
-from quayside.sinks.warehouse import Warehouse, name_parts
+from quayside.sinks.warehouse import Warehouse, counted, name_parts
+from quayside.storage import Location
+
+# Formats that are only files in a folder, with no record of their own of a table's columns.
+_PLAIN_FORMATS = ("parquet", "orc")
+_SCHEMAS = ".schemas"
 
 
 class CatalogWarehouse(Warehouse):
     """Tables of the format ``provider`` in the catalog that their name starts with.
 
-    Guarantees are the format's own. A transactional one, such as Iceberg, makes each write atomic
-    and can add nested fields. Plain Parquet in ``spark_catalog`` survives failed tasks and jobs but
-    not a crash during the job's commit, and refuses a batch with new nested fields.
+    Guarantees are the format's own. A transactional one, such as Iceberg, makes each write atomic.
+    Plain Parquet in ``spark_catalog`` survives failed tasks and jobs but not a crash during the job's commit.
+
+    A table of a plain format is external, in ``<root>/<namespace>.db/<table>``, with its columns saved
+    beside it. So a session whose catalog has forgotten the table, as the default one does, declares
+    it again with all its rows. By default ``root`` is ``spark.sql.warehouse.dir``.
     """
 
     def __init__(
-        self, spark: SparkSession, provider: str = "parquet", properties: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        provider: str = "parquet",
+        properties: Mapping[str, str] | None = None,
+        root: str | None = None,
     ) -> None:
         self.spark = spark
         self.provider = provider
         self.properties = dict(properties or {})
+        self.root = Location(spark, root or spark.conf.get("spark.sql.warehouse.dir"))
         self._settings_lock = Lock()
 
     def schema(self, name: str) -> StructType | None:
         name_parts(name)
-        return self.spark.table(name).schema if self.spark.catalog.tableExists(name) else None
+        if not self.spark.catalog.tableExists(name):
+            if (saved := self._saved_schema(name)) is None:
+                return None
+            self._declare(name, saved)
+        return self.spark.table(name).schema
 
     def read_stacked(self, names: Iterable[str], schema: StructType) -> DataFrame:
         tables = [
@@ -52,16 +69,14 @@ class CatalogWarehouse(Warehouse):
         """Create the namespace and an empty table, and tell whether that was needed."""
         if self.schema(name) is not None:
             return False
-        catalog, namespace, _ = name_parts(name)
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{catalog}`.`{namespace}`")
-        properties = ", ".join(f"{quoted(key)} = {json.dumps(value)}" for key, value in self.properties.items())
-        with_properties = f"TBLPROPERTIES ({properties})" if properties else ""
-        self._run(f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING {self.provider} {with_properties}")
+        self._save_schema(name, schema)
+        self._declare(name, schema)
         return True
 
-    def append(self, rows: DataFrame, tables: Mapping[str, StructType]) -> None:
+    def append(self, rows: DataFrame, tables: Mapping[str, StructType], n_rows: int | None = None) -> None:
         for name, schema in tables.items():
-            self._fit(rows, name, schema).write.insertInto(name)
+            with counted(rows, n_rows) as observed:
+                self._fit(observed, name, schema).write.insertInto(name)
 
     def replace(self, rows: DataFrame, tables: Mapping[str, StructType], sort_by: Sequence[str] = ()) -> None:
         # Not every format can overwrite a table while it is being read.
@@ -74,14 +89,51 @@ class CatalogWarehouse(Warehouse):
     def _fit(self, rows: DataFrame, name: str, schema: StructType) -> DataFrame:
         """Give the table every column of ``schema``, and return its rows in the table's column order."""
         if not self.create_if_absent(name, schema) and (added := list(added_columns(self.schema(name), schema))):
-            try:
-                self._run(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
-            except AnalysisException as error:
-                if error.getCondition() == "UNSUPPORTED_FEATURE.TABLE_OPERATION":
-                    raise IncompatibleSchema(added) from error
-                raise
+            self._widen(name, schema, added)
         return rows.where(F.col("target_table") == name).to(self.schema(name))
 
+    def _widen(self, name: str, schema: StructType, added: Sequence[str]) -> None:
+        is_external = self._saved_schema(name) is not None and self.spark.catalog.getTable(name).tableType == "EXTERNAL"
+        if is_external:
+            self._save_schema(name, schema)
+        try:
+            self._run(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
+        except AnalysisException as error:
+            if error.getCondition() != "UNSUPPORTED_FEATURE.TABLE_OPERATION":
+                raise
+            if not is_external:
+                raise IncompatibleSchema(added) from error
+            # A plain format cannot add nested fields in place. Dropping an external table leaves its files alone.
+            self._run(f"DROP TABLE {name}")
+            self._declare(name, schema)
+
+    def _declare(self, name: str, schema: StructType) -> None:
+        catalog, namespace, _ = name_parts(name)
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{catalog}`.`{namespace}`")
+        clauses = [f"USING {self.provider}"]
+        if self.provider in _PLAIN_FORMATS:
+            clauses.append(f"LOCATION {json.dumps(self._folder(name).uri)}")
+        if properties := ", ".join(f"{quoted(key)} = {json.dumps(value)}" for key, value in self.properties.items()):
+            clauses.append(f"TBLPROPERTIES ({properties})")
+        self._run(f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) {' '.join(clauses)}")
+
+    def _folder(self, name: str, suffix: str = "") -> Location:
+        _, namespace, table = name_parts(name.lower())
+        return self.root / f"{namespace}.db/{table}{suffix}"
+
+    def _saved_schema(self, name: str) -> StructType | None:
+        folder = self._folder(name, _SCHEMAS)
+        versions = [version for version in folder.child_names() if version.endswith(".json")]
+        if not versions or not self._folder(name).exists():
+            return None
+        return StructType.fromJson(json.loads((folder / versions[-1]).read_text()))
+
+    def _save_schema(self, name: str, schema: StructType) -> None:
+        if self.provider in _PLAIN_FORMATS:
+            self._folder(name).make_folder()
+            folder = self._folder(name, _SCHEMAS)
+            (folder / f"{len(folder.child_names()):09d}.json").write_text(schema.json())
+
     def _run(self, statement: str) -> None:
         # Column names come from senders, and ${env:NAME} in one must stay just a name.
         with self._settings_lock, settings(self.spark, {"spark.sql.variable.substitute": "false"}):

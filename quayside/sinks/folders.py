@@ -7,7 +7,8 @@
 
 Every write goes to a new folder, and that folder counts only once its ``_schema.json`` exists. So a
 write that is stopped at any point leaves rows and schema as they were, on object stores too. A
-``replace`` folder hides all earlier ones, which stay in place for readers that still use them.
+``replace`` folder hides all earlier ones, and a ``swap`` folder the data files that its
+``_superseded.txt`` names. They stay in place for readers that still use them.
 
 There are no locks. A write that finds its table changed when it is about to publish gives up, which
 keeps a compaction from hiding a load that finished in the meantime.
@@ -21,7 +22,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,11 +31,12 @@ from quayside.functions.keys import TABLE_NAME
 from quayside.operators.feeds import table_names
 from quayside.schemas import stacked
 from quayside.session import small_frame
-from quayside.sinks.warehouse import Warehouse, name_parts
+from quayside.sinks.warehouse import Warehouse, counted, name_parts, swapped
 from quayside.storage import Location, OwnFolder
 
 _MARKER = "_schema.json"
-_APPEND, _REPLACE = "append", "replace"
+_SUPERSEDED = "_superseded.txt"
+_APPEND, _REPLACE, _SWAP = "append", "replace", "swap"
 
 
 class FolderWarehouse(Warehouse):
@@ -48,6 +50,7 @@ class FolderWarehouse(Warehouse):
         self.spark = spark
         self.root = Location(spark, root)
         self.adopted = adopted
+        self._superseded_by: dict[str, list[str]] = {}
 
     @cached_property
     def adopted_tables(self) -> list[str]:
@@ -71,21 +74,28 @@ class FolderWarehouse(Warehouse):
         return self.adopted.drop("target_table").schema if name in self.adopted_tables else None
 
     def read_stacked(self, names: Iterable[str], schema: StructType) -> DataFrame:
-        schema = stacked(schema)
-        writes = {name: list(self._writes(name)) for name in names}
-        folders = [folder.uri for of_table in writes.values() for _, folder in of_table]
-        rows = self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
-        if self.adopted is None:
-            return rows
-        never_replaced = [name for name, of_table in writes.items() if all(kind == _APPEND for kind, _ in of_table)]
-        return rows.union(self.adopted.where(F.col("target_table").isin(never_replaced)).to(schema))
+        written, adopted = self._read(names, schema)
+        return written if adopted is None else written.union(adopted)
 
-    def append(self, rows: DataFrame, tables: Mapping[str, StructType]) -> None:
-        self._write(rows, tables, _APPEND)
+    def append(self, rows: DataFrame, tables: Mapping[str, StructType], n_rows: int | None = None) -> None:
+        self._write(rows, tables, _APPEND, n_rows=n_rows)
 
     def replace(self, rows: DataFrame, tables: Mapping[str, StructType], sort_by: Sequence[str] = ()) -> None:
         self._write(rows, tables, _REPLACE, sort_by)
 
+    def swap(self, name: str, keys: DataFrame, rows: DataFrame | None = None, schema: StructType | None = None) -> None:
+        """Rewrite only the data files that hold one of ``keys``. The adopted rows count as one file."""
+        schema = schema or self.schema(name)
+        written, adopted = self._read([name], schema)
+        affected, superseded = written.limit(0), []
+        if any(self._writes(name)):
+            files = written.select(*keys.columns, _data_file(written).alias("_data_file"))
+            superseded = [file for (file,) in files.join(keys, keys.columns, "left_semi")[["_data_file"]].distinct().collect()]
+            affected = written.where(_is_one_of(written, superseded))
+        if adopted is not None and not adopted.join(keys, keys.columns, "left_semi").isEmpty():
+            affected, superseded = affected.union(adopted), [*superseded, name]
+        self._write(swapped(affected, keys, rows), {name: schema}, _SWAP, superseded=superseded)
+
     def publish(self, folder: Location, schema: StructType) -> None:
         """The one step that makes a written folder part of its table."""
         (folder / _MARKER).write_text(schema.json())
@@ -99,15 +109,36 @@ class FolderWarehouse(Warehouse):
         return self.root / "/".join(name_parts(name))
 
     def _writes(self, name: str) -> Iterator[tuple[str, Location]]:
-        """The kind and folder of the writes that make up the table now, newest first."""
+        """The kind and folder of the writes that make up the table now, newest first.
+
+        A published folder never changes, so only the folders that are new to this object are opened.
+        """
         table = self._table(name)
-        for folder in reversed(table.child_names()):
-            if (table / folder / _MARKER).exists():
-                kind = folder.split("-")[1]
-                yield kind, table / folder
+        for child in reversed(table.child_names()):
+            folder, kind = table / child, child.partition("-")[2].partition("-")[0]
+            if folder.uri not in self._superseded_by and (folder / _MARKER).exists():
+                self._superseded_by[folder.uri] = (folder / _SUPERSEDED).read_text().split() if kind == _SWAP else []
+            if folder.uri in self._superseded_by:
+                yield kind, folder
                 if kind == _REPLACE:
                     return
 
+    def _read(self, names: Iterable[str], schema: StructType) -> tuple[DataFrame, DataFrame | None]:
+        """The tables' present rows: those that were written here, and the adopted ones."""
+        schema, folders, superseded, replaced = stacked(schema), [], set(), set()
+        for name in (names := list(names)):
+            for kind, folder in self._writes(name):
+                folders.append(folder.uri)
+                superseded.update(self._superseded_by[folder.uri])
+                replaced.update([name] if kind == _REPLACE else [])
+        written = self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
+        if superseded:
+            written = written.where(~_is_one_of(written, superseded))
+        if self.adopted is None:
+            return written, None
+        intact = sorted(set(names) - replaced - superseded)
+        return written, self.adopted.where(F.col("target_table").isin(intact)).to(schema)
+
     def _next_folder(self, name: str, kind: str) -> Location:
         table = self._table(name)
         table.make_folder()
@@ -115,17 +146,29 @@ class FolderWarehouse(Warehouse):
         latest = max((int(number) for number in numbers if number.isdigit()), default=0)
         return table / f"{latest + 1:09d}-{kind}-{uuid4().hex}"
 
-    def _write(self, rows: DataFrame, tables: Mapping[str, StructType], kind: str, sort_by: Sequence[str] = ()) -> None:
+    def _write(
+        self,
+        rows: DataFrame,
+        tables: Mapping[str, StructType],
+        kind: str,
+        sort_by: Sequence[str] = (),
+        *,
+        n_rows: int | None = None,
+        superseded: Sequence[str] = (),
+    ) -> None:
         before = {name: list(self._writes(name)) for name in tables}
         folders = {name: self._next_folder(name, kind) for name in tables}
-        if len(folders) == 1:
-            (folder,) = folders.values()
-            (rows.sortWithinPartitions(*sort_by) if sort_by else rows).write.parquet(folder.uri)
-        elif folders:
-            self._write_in_one_job(rows, folders, sort_by)
+        with counted(rows, n_rows) as rows:
+            if len(folders) == 1:
+                (folder,) = folders.values()
+                (rows.sortWithinPartitions(*sort_by) if sort_by else rows).write.parquet(folder.uri)
+            elif folders:
+                self._write_in_one_job(rows, folders, sort_by)
         for name, folder in folders.items():
             if list(self._writes(name)) != before[name]:
                 raise ConcurrentWrite(name)
+            if kind == _SWAP:
+                (folder / _SUPERSEDED).write_text("\n".join(superseded))
             if kind == _REPLACE or folder.exists():
                 self.publish(folder, tables[name])
 
@@ -137,3 +180,13 @@ class FolderWarehouse(Warehouse):
             for number, folder in enumerate(folders.values(), start=1):
                 if (written := incoming / f"{slot}={number}").exists():
                     written.move_to(folder)
+
+
+def _data_file(written: DataFrame) -> Column:
+    """The folder and name of the file that each row was read from."""
+    return F.substring_index(written.metadataColumn("_metadata")["file_path"], "/", -2)
+
+
+def _is_one_of(written: DataFrame, data_files: Iterable[str]) -> Column:
+    """Spark applies this to its list of files, so that it never opens the others."""
+    return _data_file(written).isin(sorted(data_files))

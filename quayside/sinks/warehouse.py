@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +35,23 @@ def by_schema(tables: Mapping[str, StructType | None]) -> list[tuple[StructType,
     return [(tables[names[0]], names) for names in groups.values()]
 
 
+def swapped(stored: DataFrame, keys: DataFrame, rows: DataFrame | None) -> DataFrame:
+    kept = stored.join(keys, keys.columns, "left_anti")
+    return kept if rows is None else kept.unionByName(rows)
+
+
+@contextmanager
+def counted(rows: DataFrame, expected: int | None) -> Iterator[DataFrame]:
+    """Count the rows while the block writes them, and raise afterwards unless they were as many as expected."""
+    if expected is None:
+        yield rows
+        return
+    observation = Observation()
+    yield rows.observe(observation, F.count("*").alias("n_rows"))
+    if (written := observation.get["n_rows"]) != expected:
+        raise LoadError("ROW_COUNT_MISMATCH", f"expected {expected} rows, wrote {written}")
+
+
 class Warehouse(ABC):
     """Tables named ``catalog.namespace.table``, each with one writer at a time.
 
@@ -53,13 +71,21 @@ class Warehouse(ABC):
         """The rows of those tables that exist, with the columns of ``schema``; null where absent."""
 
     @abstractmethod
-    def append(self, rows: DataFrame, tables: Mapping[str, StructType]) -> None:
-        """Add stacked rows to ``tables``, creating each table or widening it to the given schema."""
+    def append(self, rows: DataFrame, tables: Mapping[str, StructType], n_rows: int | None = None) -> None:
+        """Add stacked rows to ``tables``, creating each table or widening it to the given schema.
+
+        If the write counts other than ``n_rows``, it raises, and if possible before the rows become visible.
+        """
 
     @abstractmethod
     def replace(self, rows: DataFrame, tables: Mapping[str, StructType], sort_by: Sequence[str] = ()) -> None:
         """Make stacked rows the whole content of ``tables``. The rows may be read from those tables."""
 
+    def swap(self, name: str, keys: DataFrame, rows: DataFrame | None = None, schema: StructType | None = None) -> None:
+        """In one step, remove a table's rows that equal one of ``keys`` in its columns, and add stacked ``rows``."""
+        schema = schema or self.schema(name)
+        self.replace(swapped(self.read_stacked([name], schema), keys, rows), {name: schema})
+
     def read(self, name: str) -> DataFrame:
         schema = self.schema(name)
         if schema is None:

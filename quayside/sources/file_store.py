@@ -6,54 +6,66 @@ import errno
 import hashlib
 import io
 import os
+import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import batched
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quayside.functions.keys import folder_of, is_json, without_leading_slashes
+from quayside.functions.keys import IS_HIDDEN, folder_of, is_json, without_leading_slashes
 from quayside.scratch import Scratch
 from quayside.sources.store import LandingStore
+from quayside.storage import Location
 
-PART_BYTES = 4 * 1024 * 1024
+# JSON Lines files above this size are split among tasks, and are not copied for a load.
+SPLIT_ABOVE_BYTES = 8 * 1024 * 1024
 # Most files are small, so a task would mostly wait for the store if it made one call at a time.
 CALLS_AT_ONCE = 8
 _OUTPUT_BATCH_BYTES = 16 * 1024 * 1024
+_HASH_BUFFER_BYTES = 4 * 1024 * 1024
 _ROW_BYTES = 1024
-_MAX_KEY_BYTES = 1024
+# The S3A settings that PyArrow's client needs too, and its names for them.
+_S3A_SETTINGS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
 
 
 class FileStore(LandingStore):
     """The objects under ``root``, such as ``s3a://bucket`` or ``/mnt/landing``.
 
-    Unlike Spark's file sources it sees empty and hidden files, takes no character of a key for a
-    pattern, and touches only the objects that it is asked about. Pass a ``filesystem`` where the
-    URI is not enough, for example ``S3FileSystem(endpoint_override=...)``.
+    Large JSON Lines files are read by Spark's own text source. The rest goes through PyArrow, which
+    sees empty and hidden files, takes no character of a key for a pattern, and needs no list of the
+    many small files in one place. Both use the active session's ``fs.s3a`` settings. With a
+    ``filesystem`` of your own, every file is read whole through that.
     """
 
-    def __init__(self, root: str, filesystem: fs.FileSystem | None = None, part_bytes: int = PART_BYTES) -> None:
-        if filesystem is None:
-            root = root if "://" in root else os.path.abspath(root)
-            filesystem, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
-        else:
-            base = root.rpartition("://")[2]
-        self.root = root
-        self._part_bytes = part_bytes
+    def __init__(
+        self, root: str, filesystem: fs.FileSystem | None = None, split_above_bytes: int = SPLIT_ABOVE_BYTES
+    ) -> None:
+        self.root = root if filesystem or urlsplit(root).scheme else os.path.abspath(root)
+        self._split_above_bytes = None if filesystem else split_above_bytes
+        filesystem, base = (filesystem, root.rpartition("://")[2]) if filesystem else _open_root(self.root)
         self._bucket = _Bucket(filesystem, f"{base.rstrip('/')}/")
 
-    def list_files(self, prefixes: DataFrame) -> DataFrame:
+    def list_files(self, prefixes: DataFrame, scratch: Scratch | None = None) -> DataFrame:
         """List one level of folders per pass, so that a large subtree is shared among the tasks."""
-        scratch = Scratch(prefixes.sparkSession)
+        scratch = scratch or Scratch(prefixes.sparkSession)
         start = without_leading_slashes("prefix")
-        folders, levels = prefixes.select("prefix", folder_of(start).alias("folder")), None
+        folders = prefixes.select("prefix", folder_of(start).alias("folder"), F.lit(True).alias("is_requested"))
+        levels = None
         while True:
             children = _for_each(
                 folders,
@@ -65,8 +77,8 @@ class FileStore(LandingStore):
             )
             levels = level if levels is None else levels.union(level)
             if not found["n_folders"]:
-                return levels.where(is_json("object_key")).drop("folder", "is_folder")
-            folders = level.where("is_folder").selectExpr("prefix", "object_key AS folder")
+                return levels.where(is_json("object_key")).drop("folder", "is_requested", "is_folder")
+            folders = level.where("is_folder").selectExpr("prefix", "object_key AS folder", "false AS is_requested")
 
     def read_manifests(self, keys: DataFrame) -> DataFrame:
         return _for_each(
@@ -77,10 +89,10 @@ class FileStore(LandingStore):
         """Write each ``body`` under its ``manifest_key``, unless that key exists, and count the new files."""
         return _for_each(manifests.select("manifest_key", "body"), self._bucket.put, "was_written boolean").count()
 
-    def inspect(self, declared: DataFrame) -> DataFrame:
+    def inspect(self, declared: DataFrame, scratch: Scratch | None = None) -> DataFrame:
         """Look up sizes first, so that an object of the wrong size is never downloaded."""
         keys = declared.select("object_key").distinct()
-        found = Scratch(declared.sparkSession).keep(
+        found = (scratch or Scratch(declared.sparkSession)).keep(
             _for_each(keys, self._bucket.describe, "size_bytes bigint, uploaded_at timestamp")
         )
         right_size = found.join(declared.distinct(), ["object_key", "size_bytes"], "left_semi")
@@ -90,11 +102,47 @@ class FileStore(LandingStore):
     def with_bodies(self, files: DataFrame) -> DataFrame:
         return _for_each(files, self._bucket.body, "body binary")
 
-    def with_body_parts(self, files: DataFrame) -> DataFrame:
-        parts = files.selectExpr("*", f"if(multiline, size_bytes + 1, {self._part_bytes}) AS part_bytes").selectExpr(
-            "*", "explode(sequence(0L, greatest(size_bytes - 1, 0), part_bytes)) AS part_start"
+    def by_size(self, files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        if self._split_above_bytes is None:
+            return files, None
+        # Hadoop's paths cannot spell a key with a colon, an empty name or a name of dots.
+        is_spellable = ~F.col("object_key").rlike(r":|(^|/)\.{0,2}/")
+        is_large = F.expr(f"size_bytes > {self._split_above_bytes} AND NOT multiline AND NOT {IS_HIDDEN}") & is_spellable
+        # Spark plans the splits of a scan in one place, so it needs these paths there.
+        keys = {row.object_key for row in files.where(is_large).select("object_key").collect()}
+        if not keys:
+            return files, None
+
+        spark = files.sparkSession
+        root = f"{Location(spark, self.root).qualified_uri().rstrip('/')}/"
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root + key) for key in keys]
+        spellings = spark.read.load(paths, "binaryFile").select(
+            F.col("_metadata.file_path").alias("_path"), F.substr("path", F.lit(len(root) + 1)).alias("object_key")
         )
-        return _for_each(parts, self._bucket.lines, "body binary").drop("part_start", "part_bytes")
+        # These are the files just collected, once for each table that reads them.
+        large = F.broadcast(files.where(is_large).join(spellings, "object_key"))
+        lines = spark.read.text(paths).selectExpr("_metadata.file_path AS _path", "value AS line")
+        return files.where(~is_large), lines.join(large, "_path").drop("_path")
+
+
+def s3_options(spark: SparkSession, bucket: str) -> dict[str, str]:
+    """The session's S3A settings for a bucket, as arguments of ``pyarrow.fs.S3FileSystem``."""
+    hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def setting(name: str) -> str | None:
+        return hadoop.get(f"fs.s3a.bucket.{bucket}.{name}") or hadoop.get(f"fs.s3a.{name}")
+
+    options = {option: value for name, option in _S3A_SETTINGS.items() if (value := setting(name))}
+    return options | {"scheme": "http" if setting("connection.ssl.enabled") == "false" else "https"}
+
+
+def _open_root(root: str) -> tuple[fs.FileSystem, str]:
+    scheme, bucket, *_ = urlsplit(root)
+    if scheme in ("", "file"):
+        return fs.LocalFileSystem(), re.sub(r"^file:/*", "/", root)
+    if scheme != "s3a":
+        return fs.FileSystem.from_uri(root)
+    return fs.S3FileSystem(**s3_options(SparkSession.active(), bucket)), root.removeprefix("s3a://")
 
 
 @dataclass(frozen=True)
@@ -108,7 +156,9 @@ class _Bucket:
         """Keys come from senders. One that leads out of the root, or that no file can have, is not found."""
         not_found = fs.FileInfo(key, fs.FileType.NotFound)
         names = key.removesuffix("/").split("/") if key else []
-        if {"", ".", ".."}.intersection(names) or "\0" in key or len(key.encode()) > _MAX_KEY_BYTES:
+        # In a local folder, an empty name or a dot would be a second key for some other key's file.
+        impossible = {"..", "", "."} if isinstance(self.filesystem, fs.LocalFileSystem) else {".."}
+        if impossible.intersection(names) or "\0" in key:
             return not_found
         try:
             return self.filesystem.get_file_info(self.base + key)
@@ -118,9 +168,10 @@ class _Bucket:
             return not_found
 
     def children(self, row: dict) -> Iterator[dict]:
-        if self._find(row["folder"]).type != fs.FileType.Directory:
+        """Only a folder that a request names may be missing. One that a listing found is listed, or raises."""
+        if row["is_requested"] and self._find(row["folder"]).type != fs.FileType.Directory:
             return
-        for child in self.filesystem.get_file_info(fs.FileSelector(self.base + row["folder"], allow_not_found=True)):
+        for child in self.filesystem.get_file_info(fs.FileSelector(self.base + row["folder"])):
             is_folder = child.type == fs.FileType.Directory
             key = row["folder"] + child.base_name + ("/" if is_folder else "")
             yield {"object_key": key, "size_bytes": child.size, "last_modified": child.mtime, "is_folder": is_folder}
@@ -146,25 +197,13 @@ class _Bucket:
             yield {"was_written": True}
 
     def digest(self, row: dict) -> Iterator[dict]:
-        with self._open(row, buffer_size=PART_BYTES) as file:
+        with self._open(row, buffer_size=_HASH_BUFFER_BYTES) as file:
             yield {"actual_sha256": hashlib.file_digest(file, "sha256").hexdigest()}
 
     def body(self, row: dict) -> Iterator[dict]:
         with self._open(row) as file:
             yield {"body": file.read()}
 
-    def lines(self, row: dict) -> Iterator[dict]:
-        """The lines that start within a byte range, read to their ends."""
-        start, end = row["part_start"], row["part_start"] + row["part_bytes"]
-        with self._open(row) as file:
-            # A later part opens with a line feed, so that its first line is never taken for the file's.
-            lead = b"\n" if start else b""
-            if start:
-                file.seek(start - 1)
-                file.readline()
-            if file.tell() < end:
-                yield {"body": lead + file.read(end - 1 - file.tell()) + file.readline()}
-
     def _open(self, row: dict, buffer_size: int = 64 * 1024) -> io.BufferedReader:
         return io.BufferedReader(self.filesystem.open_input_file(self.base + row["object_key"]), buffer_size)
 

@@ -7,10 +7,14 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame
 
 from quayside.functions.keys import object_uri
+from quayside.scratch import Scratch
 
 
 class LandingStore(ABC):
-    """Objects addressed by key under one ``root`` URI. Every method works on many keys at once."""
+    """Objects addressed by key under one ``root`` URI. Every method works on many keys at once.
+
+    A result can be read for as long as its ``scratch`` exists; by default until the application ends.
+    """
 
     root: str
 
@@ -24,7 +28,7 @@ class LandingStore(ABC):
         return files.drop("prefix").withColumn("_source_file", self.uri())
 
     @abstractmethod
-    def list_files(self, prefixes: DataFrame) -> DataFrame:
+    def list_files(self, prefixes: DataFrame, scratch: Scratch | None = None) -> DataFrame:
         """``prefix, object_key, size_bytes, last_modified`` of the JSON files under each distinct ``prefix``.
 
         Leading slashes of a prefix are ignored. Files at any depth count, empty and hidden ones too.
@@ -35,20 +39,20 @@ class LandingStore(ABC):
         """``manifest_key, last_modified, body`` once for each ``manifest_key`` that exists."""
 
     @abstractmethod
-    def inspect(self, declared: DataFrame) -> DataFrame:
+    def inspect(self, declared: DataFrame, scratch: Scratch | None = None) -> DataFrame:
         """``object_key, actual_size, uploaded_at, actual_sha256`` for rows of ``object_key, size_bytes``.
 
-        Each declared object that exists comes once, and others may come too. The digest may be
-        null if the object's size is none of those declared for it.
+        Each declared object that exists comes once, and others may come too. An object whose
+        size is none of those declared for it is not hashed, and has a null digest.
         """
 
     @abstractmethod
     def with_bodies(self, files: DataFrame) -> DataFrame:
         """Add the whole ``body`` of each row's ``object_key``."""
 
-    def with_body_parts(self, files: DataFrame) -> DataFrame:
-        """Like :meth:`with_bodies`, but a file that is not ``multiline`` may come as several rows.
+    def by_size(self, files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The files to be read whole, and a row per ``line`` of the others, if there are any.
 
-        ``files`` also has ``size_bytes``. Each part is a run of whole lines.
+        ``files`` also has ``size_bytes`` and ``multiline``.
         """
-        return self.with_bodies(files)
+        return files, None

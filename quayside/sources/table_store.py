@@ -11,6 +11,7 @@ from quayside.functions.keys import is_json, without_leading_slashes
 from quayside.operators.bloom import screen
 from quayside.operators.joins import MAX_BROADCAST_BYTES, as_narrow_side, bytes_in_memory
 from quayside.operators.prefixes import PrefixSet
+from quayside.scratch import Scratch
 from quayside.sources.store import LandingStore
 from quayside.storage import Location
 
@@ -37,27 +38,25 @@ class TableStore(LandingStore):
         objects = _as_objects(spark.read.format("binaryFile").load(root, recursiveFileLookup=True), root)
         return cls(root, objects, objects.selectExpr("object_key AS manifest_key", "last_modified", "body"))
 
-    def list_files(self, prefixes: DataFrame) -> DataFrame:
+    def list_files(self, prefixes: DataFrame, scratch: Scratch | None = None) -> DataFrame:
         files = self.objects.select("object_key", "size_bytes", "last_modified").where(is_json("object_key"))
         return PrefixSet(prefixes.select("prefix"), without_leading_slashes("prefix")).pair(files, "object_key")
 
     def read_manifests(self, keys: DataFrame) -> DataFrame:
         return self.manifests.join(keys.select("manifest_key").distinct(), "manifest_key", "left_semi")
 
-    def inspect(self, declared: DataFrame) -> DataFrame:
-        keys = declared.select("object_key")
-        objects, key_bytes = self._in_key_range(keys)
-        if key_bytes <= self.max_broadcast_bytes:
-            objects = objects.join(F.broadcast(keys), "object_key", "left_semi")
+    def inspect(self, declared: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+        objects, declared_bytes = self._in_key_range(declared)
+        if declared_bytes <= self.max_broadcast_bytes:
+            sizes = declared.groupBy("object_key").agg(F.collect_set("size_bytes").alias("sizes"))
+            digest = F.when(F.array_contains("sizes", F.col("size_bytes")), F.sha2("body", 256))
+            found = objects.join(F.broadcast(sizes), "object_key").withColumn("actual_sha256", digest)
         else:
-            # Hashing a few bodies too many in the scan is far cheaper than shuffling them all.
-            objects = screen(objects, keys, ["object_key"])
-        return objects.selectExpr(
-            "object_key",
-            "size_bytes AS actual_size",
-            "last_modified AS uploaded_at",
-            "sha2(body, 256) AS actual_sha256",
-        )
+            # Hashing the few bodies that slip through the filter is far cheaper than shuffling them all.
+            sized = ["object_key", "size_bytes"]
+            digests = screen(objects, declared, sized).select(*sized, F.sha2("body", 256).alias("actual_sha256"))
+            found = objects.join(digests.join(declared, sized, "left_semi"), sized, "left")
+        return found.selectExpr("object_key", "size_bytes AS actual_size", "last_modified AS uploaded_at", "actual_sha256")
 
     def with_bodies(self, files: DataFrame) -> DataFrame:
         objects, file_bytes = self._in_key_range(files)

@@ -37,7 +37,11 @@ class Location:
         """The sorted names directly inside this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(child.getPath().getName() for child in self._file_system.listStatus(self._path))
+        # One call fetches all the names, however many there are.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._path))
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)

@@ -43,19 +43,17 @@ class StreamingJob(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Start the job, by default with one micro-batch after the other."""
         writer = self._writer().option("checkpointLocation", f"{self.folder}/progress")
-        with settings(self.spark, _STATE_SETTINGS | self._local_settings() | self.extra_settings):
+        with settings(self.spark, _STATE_SETTINGS | self._partition_setting() | self.extra_settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last stop, then stop again."""
         self.start(availableNow=True).awaitTermination()
 
-    def _local_settings(self) -> dict[str, str]:
-        """Each partition opens a state store, and Spark's default number of them would swamp one machine."""
-        context, partitions = self.spark.sparkContext, "spark.sql.shuffle.partitions"
-        if context.master.startswith("local") and self.spark.conf.get(partitions, None) is None:
-            return {partitions: str(context.defaultParallelism)}
-        return {}
+    def _partition_setting(self) -> dict[str, str]:
+        """Each partition opens a state store, so unless the session asks for a number there is one per core."""
+        name = "spark.sql.shuffle.partitions"
+        return {name: self.spark.conf.get(name, None) or str(self.spark.sparkContext.defaultParallelism)}
 
     def _stored_rows(self, schema: str | StructType) -> DataFrame:
         """What the micro-batches have stored so far; nothing before the first one."""

@@ -13,16 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from quayside.operators.batches import skip_loaded_files
-from quayside.operators.evolution import evolve
+from quayside.operators.batches import FILE, skip_loaded_files
 from quayside.operators.feeds import feed_files, prefix_feeds, table_names
 from quayside.operators.records import split_files
 from quayside.operators.requests import manifest_requests
 from quayside.plans.loader import Loader
 from quayside.schemas import CORE_FIELDS
 from quayside.scratch import Scratch
-from quayside.sinks.batches import table_rows, with_lineage
-from quayside.sinks.warehouse import Warehouse, by_schema
+from quayside.sinks.batches import append_files, with_lineage
+from quayside.sinks.warehouse import Warehouse
 from quayside.sources.store import LandingStore
 from quayside.streaming.job import StreamingJob
 
@@ -30,7 +29,7 @@ from quayside.streaming.job import StreamingJob
 class FileIngest(StreamingJob):
     """Appends each arriving file to its prefix feeds' tables, once, with lineage.
 
-    It fills the core fields and the columns that a table has already, but infers no new ones.
+    A table starts with the core fields and gains columns as it would in a batch load.
     A key may come again in a later micro-batch but, as with any file source, not twice in one.
     """
 
@@ -48,12 +47,16 @@ class FileIngest(StreamingJob):
 
     def load(self, files: DataFrame, epoch: int) -> None:
         now = datetime.now(UTC)
-        split = split_files(skip_loaded_files(files, self._warehouse.lineage(self.tables)))
-        split = with_lineage(split, self._store, now, F.lit(f"stream:{epoch}:{now:%Y%m%dT%H%M%S%f}"))
-        schemas = {name: evolve(self._warehouse.schema(name) or CORE_FIELDS, CORE_FIELDS) for name in self.tables}
-        for schema, names in by_schema(schemas):
-            rows = table_rows(split.where(F.col("target_table").isin(names)), schema)
-            self._warehouse.append(rows, dict.fromkeys(names, schema))
+        with Scratch(self.spark) as scratch:
+            staged = scratch.keep(split_files(self.new_files(files, scratch)), partition_by=["target_table"])
+            staged = with_lineage(staged, self._store, now, F.lit(f"stream:{epoch}:{now:%Y%m%dT%H%M%S%f}"))
+            append_files(self._warehouse, staged, CORE_FIELDS)
+
+    def new_files(self, files: DataFrame, scratch: Scratch) -> DataFrame:
+        """The files that are not loaded. Only their keys meet the lineage, which is read within their range."""
+        keys, uris = scratch.keep_and_measure(files.select(*FILE), first=F.min("_source_file"), last=F.max("_source_file"))
+        lineage = self._warehouse.lineage(self.tables).where(F.col("_source_file").between(uris["first"], uris["last"]))
+        return files.join(scratch.keep_for_join(skip_loaded_files(keys, lineage)), FILE, "left_semi")
 
 
 class ManifestIngest(StreamingJob):

@@ -11,6 +11,7 @@ import pytest
 
 from quayside import (
     CatalogWarehouse,
+    FileStore,
     IncompatibleSchema,
     Loader,
     LoadError,
@@ -21,7 +22,9 @@ from quayside import (
     ingest_prefix,
 )
 from quayside.__main__ import main
-from quayside.plans.repairs import reload_overwritten_files
+from quayside.plans.repairs import reload_overwritten_files, repair_incomplete_files
+from quayside.schemas import CORE_FIELDS, LOADER_COLUMNS
+from quayside.scratch import shared_root
 from quayside.session import small_frame
 from quayside.sinks.manifests import build_manifests
 from tests.support.compare import assert_same_rows
@@ -78,17 +81,17 @@ def test_manifest_load_takes_each_batch_id_once_and_shares_state_with_prefix_loa
 
 
 @pytest.mark.parametrize(
-    ("change", "error", "code"),
+    ("change", "error", "code", "values"),
     [
-        ({"key": "in/gone.json"}, FileNotFoundError, "MISSING_OBJECT"),
-        ({"size_bytes": 1}, ValueError, "SIZE_MISMATCH"),
-        ({"sha256": "f" * 64}, ValueError, "SHA256_MISMATCH"),
+        ({"key": "in/gone.json"}, FileNotFoundError, "MISSING_OBJECT", ""),
+        ({"size_bytes": 1}, ValueError, "SIZE_MISMATCH", "expected 1 bytes, found 9"),
+        ({"sha256": "f" * 64}, ValueError, "SHA256_MISMATCH", "expected f{64}, found [0-9a-f]{64}"),
     ],
 )
-def test_one_bad_entry_rejects_the_whole_batch(landing, store, warehouse, change, error, code):
+def test_one_bad_entry_rejects_the_whole_batch(landing, store, warehouse, change, error, code, values):
     bad = landing.put("in/b.json", {"id": 2}) | change
     manifest = landing.manifest("m.json", [landing.put("in/a.json", {"id": 1}), bad])
-    with pytest.raises(error, match=f"{code}: '{bad['key']}'"):
+    with pytest.raises(error, match=f"{code}: '{bad['key']}'.*{values}"):
         ingest_manifest(store, warehouse, manifest, TABLE)
     assert warehouse.schema(TABLE) is None
 
@@ -138,6 +141,59 @@ def test_catalog_tables_are_created_and_widened(spark, landing, store):
     assert_same_rows(rows, [(1, "x", None, None, None), (None, None, "two", 2, [1.5])])
 
 
+def test_a_catalog_table_gains_nested_fields_and_outlives_its_catalog(spark, landing, store):
+    namespace = f"spark_catalog.bronze_{uuid4().hex}"
+    table = f"{namespace}.cases"
+    for number, record in enumerate([{"o": {"x": 1}}, {"o": {"x": 1, "y": 2}}]):
+        landing.put(f"in/{number}.json", record)
+        assert ingest_prefix(store, CatalogWarehouse(spark), "in/", table).written_rows == 1
+
+    # A new process starts with an empty catalog.
+    spark.sql(f"DROP TABLE {table}")
+    assert ingest_prefix(store, CatalogWarehouse(spark), "in/", table).outcome == "NO_NEW_FILES"
+    assert_same_rows(spark.table(table).select("o.*").collect(), [(1, None), (1, 2)])
+
+
+def test_large_files_and_deep_folders_load_and_leave_no_scratch_folder(spark, landing, warehouse):
+    large = landing.put("in/large.json", "".join(f'{{"id": {number}}}\n' for number in range(1000)) + "bad")
+    deep = landing.put(f"in/{('d' * 219 + '/') * 5}a.json", {"id": 1000})
+    store, before = FileStore(str(landing.root), split_above_bytes=1000), shared_root(spark).child_names()
+    ingest_prefix(store, warehouse, "in/", TABLE)
+    ingest_manifest(store, warehouse, landing.manifest("m.json", [large, deep]), TABLE)
+    assert_same_rows(warehouse.read(TABLE).select("id").collect(), [(number,) for number in [*range(1001), None]] * 2)
+    assert shared_root(spark).child_names() == before
+
+
+def test_no_field_name_or_value_is_too_odd_to_be_stored(landing, store, warehouse):
+    names = [variant for name in LOADER_COLUMNS.names for variant in (name.upper(), name.title())]
+    text, number = "x" * 25_000_000, "9" * 39
+    lines = [json.dumps(dict.fromkeys(names, 1)), json.dumps({"scan": text, "who": "z"}), f'{{"huge": {number}}}']
+    manifest = landing.manifest("m.json", [landing.put("in/a.json", "\n".join(lines))])
+    ingest_prefix(store, warehouse, "in/", TABLE)
+    ingest_manifest(store, warehouse, manifest, TABLE)
+
+    values = [" + ".join(sorted(set(warehouse.read(TABLE).columns) - {*LOADER_COLUMNS.names, "scan", "who", "huge"}))]
+    rows = warehouse.read(TABLE).selectExpr(*values, "length(scan)", "who", "huge", "_corrupt_record").collect()
+    expected = [(10, None, None, None, None), (None, len(text), "z", None, None), (None, None, None, number, None)]
+    assert_same_rows(rows, expected * 2)
+
+
+def test_a_document_too_large_for_a_variant_keeps_its_content(landing, store, warehouse):
+    landing.put("in/a.json", {"id": 1, "data": [{"page": "x" * 1_000_000}] * 140 + [{"last": True}]})
+    ingest_prefix(store, warehouse, "in/", TABLE, multiline=True)
+    stored = warehouse.read(TABLE).selectExpr("id", "size(data)", "length(data[139].page)", "data[140].last")
+    assert tuple(stored.first()) == (1, 141, 1_000_000, True)
+
+
+def test_a_repair_restores_the_record_that_is_missing_and_not_its_twin(spark, landing, store, warehouse):
+    feeds = small_frame(spark, [(TABLE, "in/", False)], "target_table string, prefix string, multiline boolean")
+    landing.put("in/a.json", [{"record_id": 1, "note": note} for note in "abbc"])
+    ingest(Loader(store, warehouse, CORE_FIELDS), TABLE, prefix="in/")
+    warehouse.rewrite([TABLE], lambda rows: rows.where("note != 'b'"))
+    repair_incomplete_files(store.feed_files(feeds), store, warehouse)
+    assert sorted(row.note for row in warehouse.read(TABLE).collect()) == list("abbc")
+
+
 def test_a_folder_is_given_manifests_loaded_and_later_reloaded(spark, landing, store, warehouse):
     feeds = small_frame(spark, [(TABLE, "in/", False)], "target_table string, prefix string, multiline boolean")
     for name in "ab":

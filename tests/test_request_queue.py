@@ -11,8 +11,11 @@ from pyspark import TaskContext
 from quayside import Loader, Snapshot
 from quayside.operators import joins, prefixes
 from quayside.operators.requests import prefix_requests, queued_requests
+from quayside.plans.drills import run_with_restarts
+from quayside.plans.resolution import Queue, Resolver
 from quayside.reports.loads import stored_batches
 from quayside.schemas import BRONZE, CORE_FIELDS, LOADER_COLUMNS
+from quayside.scratch import Scratch
 from quayside.session import small_frame
 from tests.support import expected
 from tests.support.compare import assert_same_rows
@@ -93,10 +96,10 @@ def test_a_table_that_cannot_be_written_costs_no_other_its_load_or_audit_line(
 ):
     append = warehouse.append
 
-    def append_unless_full(rows, tables):
+    def append_unless_full(rows, tables, n_rows):
         if LINES in tables:
             raise OSError("disk full")
-        append(rows, tables)
+        append(rows, tables, n_rows)
 
     monkeypatch.setattr(warehouse, "append", append_unless_full)
     snapshot = Snapshot(spark, odd_dir)
@@ -107,3 +110,62 @@ def test_a_table_that_cannot_be_written_costs_no_other_its_load_or_audit_line(
     others = sorted({table for table, *_ in expected.append_batch(World(odd_dir))} - {LINES})
     assert warehouse.written_tables() == others
     assert sorted(row.target_table for row in loader.logged_loads().collect()) == others
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_schema_and_refusals_are_those_of_separate_calls(spark, landing, store, warehouse, strict):
+    records = {"a/1": {"n": 1}, "a/2": {"n": "x", "extra": 1}, "b/3": {"extra": [1]}}
+    entries = {key: landing.put(f"in/{key}.json", record) for key, record in records.items()}
+    first, second = (landing.manifest(f"m/{key}.json", [entries[key]], batch_id="same") for key in ("a/2", "b/3"))
+    sources = [("in/a/1", None), (None, first), (None, second), ("in/", None)]
+    columns = "target_table string, turn int, prefix string, manifest_key string"
+    loader = Loader(store, warehouse, strict_types=strict, batches_per_append=2)
+
+    def outcomes(table: str, turns: list[int]) -> list[tuple]:
+        requests = small_frame(spark, [(table, turn, *sources[turn]) for turn in turns], columns)
+        return sorted(loader.run(requests).select("turn", "outcome", "clashes", "source_files", "written_rows").collect())
+
+    together = outcomes(TABLES[0], [0, 1, 2, 3])
+    assert together == [outcome for turn in range(4) for outcome in outcomes(TABLES[1], [turn])]
+    assert warehouse.schema(TABLES[0]) == warehouse.schema(TABLES[1])
+    assert [outcome.clashes for outcome in together] == [None, ["n"] if strict else None] * 2
+
+
+def test_a_thousand_requests_for_one_prefix_share_one_listing(spark, tmp_path, warehouse):
+    built = SnapshotBuilder()
+    for number in range(50):
+        built.land(f"in/{number}.json", BODIES[number % len(BODIES)], 7 * number)
+    for number in range(1000):
+        built.request(number // 3, TABLES[0], prefix="in/")
+    folder = built.write(tmp_path / "snapshot")
+    snapshot = Snapshot(spark, folder)
+    requests = queued_requests(snapshot.load_requests)
+
+    with Scratch(spark) as scratch:
+        resolution = Resolver(snapshot.store, warehouse.lineage([]), scratch).resolve(Queue.of(requests, scratch))
+        assert resolution.members.count() == 48
+    outcomes = Loader(snapshot.store, warehouse).run(requests)
+    reported = outcomes.select("request_id", "outcome", "batch_id", "source_files", "written_rows")
+    assert_same_rows(reported.collect(), expected.run_load_requests(World(folder)))
+
+
+def test_a_later_run_may_see_less_than_an_earlier_one(spark, tmp_path, warehouse):
+    built = SnapshotBuilder()
+    for hour, body in enumerate(["junk", "[]", "{}"]):
+        built.land(f"in/{hour}.json", body, hour)
+    for hour in (1, 0, 2, 1, 0):
+        built.request(hour, TABLES[0], prefix="in/")
+    snapshot = Snapshot(spark, built.write(tmp_path / "snapshot"))
+    requests = snapshot.load_requests.selectExpr("*", "request_id AS turn", "requested_at AS as_of")
+    outcomes = Loader(snapshot.store, warehouse).run(requests).orderBy("turn").select("outcome", "source_files")
+    wanted = [("NO_RECORDS", 2), ("NO_RECORDS", 1), ("LOADED", 3), ("NO_RECORDS", 1), ("NO_NEW_FILES", 0)]
+    assert list(map(tuple, outcomes.collect())) == wanted
+
+
+def test_a_stop_between_two_batches_of_a_table_keeps_the_first(spark, landing, store, warehouse):
+    manifests = [landing.manifest(f"m/{n}.json", [landing.put(f"in/{n}.json", {"id": n})]) for n in range(3)]
+    rows = [(TABLES[0], turn, key) for turn, key in enumerate(manifests)]
+    requests = small_frame(spark, rows, "target_table string, turn int, manifest_key string")
+    outcomes = run_with_restarts(Loader(store, warehouse), requests).orderBy("turn")
+    assert [row.outcome for row in outcomes.collect()] == ["ALREADY_LOADED", "LOADED", "LOADED"]
+    assert sorted(row.id for row in warehouse.read(TABLES[0]).collect()) == [0, 1, 2]

@@ -7,9 +7,12 @@ from dataclasses import replace
 import pytest
 
 from quayside import FileStore, Snapshot
-from quayside.operators.records import read_records
-from quayside.session import small_frame
+from quayside.operators.records import explode_records, read_records
+from quayside.session import settings, small_frame
+from quayside.sinks.batches import read_split
+from quayside.sources.file_store import s3_options
 from tests.support.compare import assert_same_rows
+from tests.support.plans import plan_of
 from tests.support.rules import sha256
 from tests.support.snapshots import SnapshotBuilder
 
@@ -62,9 +65,8 @@ def test_inspection_and_bodies(spark, any_store):
     assert dict(any_store.with_bodies(keys).select("object_key", "body").collect()) == BODIES
 
 
-def test_a_file_of_the_wrong_size_is_not_downloaded(spark, landing, store):
-    landing.put("a.json", "{}")
-    found = store.inspect(small_frame(spark, [("a.json", 3)], "object_key string, size_bytes bigint")).first()
+def test_a_file_of_the_wrong_size_is_not_hashed(spark, any_store):
+    found = any_store.inspect(small_frame(spark, [("in/a.json", 3)], "object_key string, size_bytes bigint")).first()
     assert (found.actual_size, found.actual_sha256) == (2, None)
 
 
@@ -80,10 +82,20 @@ def test_impossible_keys_are_missing_and_cannot_leave_the_root(spark, landing, s
 @pytest.mark.parametrize("part_bytes", [1, 2, 7, 16, 1000])
 def test_splitting_a_file_into_parts_changes_no_record(spark, landing, part_bytes):
     # Made up for the test: only the first byte order mark is one, so the second makes its line corrupt.
-    entry = landing.put("a.json", '﻿{"a": "é"}\r\n﻿{}\n\n{"b": 2}\r{"c": 3}\nlast')
-    columns = "object_key string, size_bytes bigint, multiline boolean"
-    files = small_frame(spark, [("a.json", entry["size_bytes"], layout) for layout in (False, True)], columns)
-    store = FileStore(str(landing.root), part_bytes=part_bytes)
-    whole = read_records(store.with_bodies(files)).collect()
-    assert len(whole) == 6
-    assert_same_rows(read_records(store.with_body_parts(files)).collect(), whole)
+    body = '﻿{"a": "é"}\r\n﻿{}\n\n{"b": 2}\r[{"c": 3}]\nlast'.encode() + b"\xff"
+    keys = ["_in/dt=1/a b+[1]{*}%20é\\.json", "12:30.json", "_hidden.json"]
+    rows = [(key, landing.put(key, body)["size_bytes"], layout) for key in keys for layout in (False, True)]
+    files = small_frame(spark, rows, "object_key string, size_bytes bigint, multiline boolean")
+    store = FileStore(str(landing.root), split_above_bytes=0)
+    whole = read_records(store.with_bodies(files)).select("object_key", "record").collect()
+    assert len(whole) == 12
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(part_bytes)}):
+        assert_same_rows(explode_records(read_split(files, store)).select("object_key", "record").collect(), whole)
+    assert "Arrow" not in plan_of(store.by_size(files)[1])
+
+
+def test_the_sessions_storage_settings_reach_the_client(spark):
+    # Made up for the test: neither the hosts nor the key exist.
+    values = {"fs.s3a.endpoint": "any.invalid", "fs.s3a.bucket.zone.endpoint": "own.invalid", "fs.s3a.access.key": "made-up"}
+    with settings(spark, values):
+        assert s3_options(spark, "zone") == {"endpoint_override": "own.invalid", "access_key": "made-up", "scheme": "https"}

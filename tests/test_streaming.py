@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from quayside import ingest_prefix
 from quayside.queries.workspace import Workspace
 from quayside.reports.loads import stored_batches
-from quayside.session import small_frame
+from quayside.scratch import Scratch
+from quayside.session import settings, small_frame
 from quayside.sources.table_store import arriving_objects
 from quayside.streaming.loads import FileIngest, ManifestIngest
 from quayside.streaming.replay import Replay, backfill
 from tests.support import expected
 from tests.support.compare import assert_same_rows
+from tests.support.plans import plan_of
 from tests.support.world import World
 
 
@@ -59,7 +63,16 @@ def test_a_stream_over_a_folder_carries_on_where_a_batch_load_stopped(spark, tmp
     feeds = small_frame(spark, [(table, "in/", None, False)], columns)
     job = FileIngest(arriving_objects(spark, store.root), feeds, store, warehouse, str(tmp_path / "job"))
     for number in (1, 2):
-        landing.put(f"in/sp ace/{number}.json", {"record_id": number, "title": "streamed"})
+        landing.put(f"in/sp ace/{number}.json", {"record_id": number, "title": "streamed", f"new_{number}": 1})
         job.catch_up()
-    rows = warehouse.read(table).select("record_id", "extra", "title").collect()
-    assert_same_rows(rows, [("first", True, None), ("1", None, "streamed"), ("2", None, "streamed")])
+    rows = warehouse.read(table).select("record_id", "extra", "title", "new_2").collect()
+    assert_same_rows(rows, [("first", True, None, None), ("1", None, "streamed", None), ("2", None, "streamed", 1)])
+
+
+def test_a_micro_batch_shuffles_no_body(spark, odd_dir):
+    work = Workspace(spark, odd_dir)
+    job = FileIngest(work.snapshot.objects, work.snapshot.feeds, work.snapshot.store, work.warehouse, work.folder("job"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), Scratch(spark) as scratch:
+        exchanged = re.findall(r"Exchange\nInput.*", plan_of(job.new_files(job.changes, scratch)))
+    assert exchanged
+    assert not any("body#" in columns for columns in exchanged)

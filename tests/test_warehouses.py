@@ -13,6 +13,7 @@ from quayside import CatalogWarehouse, ConcurrentWrite, FolderWarehouse, Incompa
 from quayside.plans.drills import Stopped, StoppingWarehouse
 from quayside.scratch import Scratch
 from quayside.session import small_frame
+from quayside.storage import Location
 from tests.support.compare import assert_same_rows
 
 NARROW = StructType().add("id", LongType())
@@ -87,9 +88,10 @@ def test_an_existing_catalog_table_is_left_alone(spark, name):
     assert spark.sql(f"SHOW TBLPROPERTIES {name} ('layer')").first().value == "bronze"
 
 
-def test_a_parquet_catalog_table_refuses_a_new_nested_field(spark, name):
+def test_a_managed_parquet_table_refuses_a_new_nested_field(spark, name):
     warehouse, stored = CatalogWarehouse(spark), StructType().add("inner", NARROW)
-    warehouse.create_if_absent(name, stored)
+    spark.sql(f"CREATE NAMESPACE {name.rpartition('.')[0]}")
+    spark.sql(f"CREATE TABLE {name} ({stored.toDDL()}) USING parquet")
     rows = rows_for(spark, name, 1).selectExpr("target_table", "struct(id, 'x' AS note) AS inner")
     with pytest.raises(IncompatibleSchema, match="note"):
         warehouse.append(rows, {name: StructType().add("inner", WIDE)})
@@ -97,6 +99,41 @@ def test_a_parquet_catalog_table_refuses_a_new_nested_field(spark, name):
     assert warehouse.read(name).isEmpty()
 
 
+def test_a_swap_removes_and_adds_rows(spark, any_warehouse, name):
+    for ids in [(1, 2), (3, 4)]:
+        any_warehouse.append(rows_for(spark, name, *ids).coalesce(1), {name: NARROW})
+    any_warehouse.swap(name, rows_for(spark, name, 3, 9), rows_for(spark, name, 3).selectExpr("*", "'new' AS note"), WIDE)
+    any_warehouse.swap(name, rows_for(spark, name, 4).select("id"))
+    assert_same_rows(any_warehouse.read(name).collect(), [(1, None), (2, None), (3, "new")])
+
+
+def test_a_swap_leaves_unaffected_data_files_alone(spark, warehouse, name):
+    def file_of() -> dict:
+        rows = FolderWarehouse(spark, warehouse.root.uri).read(name)
+        return dict(rows.selectExpr("id", "input_file_name()").collect())
+
+    warehouse.append(spark.range(0, 6, 1, 3).selectExpr(f"'{name}' AS target_table", "id"), {name: NARROW})
+    before = file_of()
+    warehouse.swap(name, rows_for(spark, name, 2))
+    assert {number: file == before[number] for number, file in file_of().items()} == {0: True, 1: True, 3: False, 4: True, 5: True}
+
+
+def test_an_append_of_an_unexpected_number_of_rows_is_not_published(spark, warehouse, name):
+    with pytest.raises(LoadError, match="expected 3 rows, wrote 2"):
+        warehouse.append(rows_for(spark, name, 1, 2), {name: NARROW}, n_rows=3)
+    assert warehouse.schema(name) is None
+
+
+def test_each_past_write_is_looked_at_once(spark, warehouse, name, monkeypatch):
+    for number in range(3):
+        warehouse.append(rows_for(spark, name, number), {name: NARROW})
+    asked, exists = [], Location.exists
+    monkeypatch.setattr(Location, "exists", lambda location: asked.append(location.uri) or exists(location))
+    reopened = FolderWarehouse(spark, warehouse.root.uri)
+    reopened.append(reopened.read_stacked([name], reopened.schema(name)), {name: NARROW})
+    assert sum(uri.endswith("_schema.json") for uri in asked) == 4
+
+
 @pytest.mark.parametrize("bad_name", ["a.b", "a.b.c.d", "a.b.1c", "a.b.c\n", "a.b./c", "a.b.c; SELECT 1"])
 def test_ill_formed_names_reach_neither_paths_nor_sql(any_warehouse, bad_name):
     with pytest.raises(LoadError, match="BAD_TABLE_NAME"):
