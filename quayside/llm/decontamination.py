@@ -34,7 +34,7 @@ _SCREEN_SLOTS_PER_KEY = 64
 
 @dataclass(frozen=True)
 class _Partition:
-    """The sorted MinHash values of the items with up to ``_STRIDE << level`` shingles, and a table that screens them."""
+    """The sorted MinHash values of the items with up to ``_STRIDE << level`` shingles, behind a quick screen."""
 
     n_hashes: int
     keys: np.ndarray
@@ -90,7 +90,10 @@ class BenchmarkIndex:
         return found
 
     def _candidates(self, sequences: Tokens) -> dict[int, set[int]]:
-        """A window is two neighbouring strides, so it holds any passage of one. Every other window is a longer stride."""
+        """A window is two neighbouring strides, so any passage as long as one lies in a window.
+
+        Every other window is a stride of the next level, so no shingle is hashed twice.
+        """
         candidates: dict[int, set[int]] = defaultdict(set)
         if not self.partitions:
             return candidates

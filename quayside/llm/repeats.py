@@ -70,12 +70,14 @@ def remove_repeats(docs: DataFrame, length: int = 200, crowd_size: int = CROWD_S
     crowded = docs.sparkSession.sparkContext.broadcast(_crowded_cores(docs, windows, crowd_size))
     make_runs = partial(_sorted_runs, windows, crowded, _bucket_count(docs))
     runs = suspects.sortWithinPartitions(*_KEY).mapInArrow(make_runs, "bucket long, run binary, settled binary")
-    covered = runs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(partial(_merge_buckets, windows), _SPANS)
+    exchanged = runs.repartition("bucket").sortWithinPartitions("bucket")
+    covered = exchanged.mapInArrow(partial(_merge_buckets, windows), _SPANS)
 
     name = spare_name(docs, "repeats")
     found, own = _by_text(covered).select(F.struct("*").alias(name)), F.col(name)
     id_hash, text_hash = _key_values()
-    marked = placed.join(found.hint("shuffle_hash"), (id_hash == own["id_hash"]) & (text_hash == own["text_hash"]), "left")
+    is_own = (id_hash == own["id_hash"]) & (text_hash == own["text_hash"])
+    marked = placed.join(found.hint("shuffle_hash"), is_own, "left")
     cut = F.arrow_udf(_cut_out, "removed array<struct<start: long, end: long>>, kept binary")
     # Only texts with repeats are handed to Python.
     marked = marked.withColumn(name, cut(F.when(own.isNotNull(), text_bytes()), own["spans"]))
@@ -164,7 +166,8 @@ def _sorted_runs(
                 suffix = Suffix(segment[anchor:end], segment[start:anchor], id_hash, text_hash, first + anchor)
                 buckets[checksum % n_buckets][0].append(suffix)
             for id_hash, text_hash, first in places if len(places) > 1 else ():
-                buckets[(id_hash ^ text_hash) % n_buckets][1].append((id_hash, text_hash, _span(first, first + len(segment))))
+                _, settled = buckets[(id_hash ^ text_hash) % n_buckets]
+                settled.append((id_hash, text_hash, _span(first, first + len(segment))))
 
         rows = []
         for bucket, (suffixes, settled) in buckets.items():

@@ -18,7 +18,9 @@ def shingle_set(text: str | None) -> set[tuple]:
 
 def brute_force(text: str | None, items: list[tuple]) -> list[tuple]:
     held = shingle_set(text)
-    shares = [(len(held & wanted) / len(wanted), item_id) for item_id, item in set(items) if (wanted := shingle_set(item))]
+    shares = [
+        (len(held & wanted) / len(wanted), item_id) for item_id, item in set(items) if (wanted := shingle_set(item))
+    ]
     return sorted((share for share in shares if share[0] >= 0.8), reverse=True)
 
 
@@ -33,7 +35,9 @@ def test_matches_and_containments_are_those_of_brute_force(spark, block_bytes):
         texts += [f"{prose(rng, 70)} {' '.join(found[: len(found) * part // 100])}" for part in (50, 80, 85, 90)]
     items += [items[3], (50, None), (51, ""), (52, "too short"), (53, items[4][1])]
 
-    searched = find_benchmark_items(frame(spark, [(1, text) for text in texts]), frame(spark, items, ITEMS), block_bytes=block_bytes)
+    searched = find_benchmark_items(
+        frame(spark, [(1, text) for text in texts]), frame(spark, items, ITEMS), block_bytes=block_bytes
+    )
     found = [(row.text, list(map(tuple, row.benchmark_items))) for row in searched.collect()]
     assert sorted(found, key=repr) == sorted(((text, brute_force(text, items)) for text in texts), key=repr)
 
@@ -47,7 +51,9 @@ def test_a_passage_is_found_at_every_offset():
 
 
 def test_empty_sides_and_other_columns(spark):
-    docs = with_clashing_columns(frame(spark, [(None, "one two three four five")]), "_found", "item_id", "benchmark_items")
+    docs = with_clashing_columns(
+        frame(spark, [(None, "one two three four five")]), "_found", "item_id", "benchmark_items"
+    )
     searched = find_benchmark_items(docs, frame(spark, [], ITEMS))
     assert searched.first().benchmark_items == []
     assert_passed_through(searched, "_found", "item_id")

@@ -75,7 +75,9 @@ def test_texts_are_shuffled_once(spark, tmp_path):
 @settings(deadline=None)
 def test_merged_runs_are_sorted_and_know_their_common_prefixes(runs):
     encoded = [
-        encode_run([Suffix(data, data[::-1], -1, 2, 3) for data in run], shared_lengths(run)) for run in map(sorted, runs)
+        encode_run([Suffix(data, data[::-1], -1, 2, 3) for data in run], shared_lengths(run)) for run in map(
+            sorted, runs
+        )
     ]
     expected = sorted(data for run in runs for data in run)
     shared = [len(os.path.commonprefix(pair)) for pair in zip([b"", *expected], expected)]
@@ -86,7 +88,9 @@ def test_merged_runs_are_sorted_and_know_their_common_prefixes(runs):
 def test_few_anchors_cover_every_window_once():
     data = prose(random.Random(2), 30_000).encode()
     chunks = list(Windows(200).anchors([Passage(0, 0, data)]))
-    starts = [start for anchors in chunks for first, end in zip(anchors.first, anchors.end) for start in range(first, end)]
+    starts = [
+        start for anchors in chunks for first, end in zip(anchors.first, anchors.end) for start in range(first, end)
+    ]
     assert starts == list(range(len(data) - 199))
     assert sum(len(anchors.first) for anchors in chunks) < len(data) / 60
 

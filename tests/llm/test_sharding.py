@@ -41,12 +41,16 @@ def test_a_filter_on_any_dimension_skips_shards_however_skewed_it_is(spark, tmp_
 
 def test_nulls_ties_and_repeated_rows_keep_the_counts_even(spark):
     rng = random.Random(1)
-    rows = [(n, rng.choice([None, "", "a", "z" * 100_000]), rng.choice([None, float("nan"), -1.5, n])) for n in range(200)]
+    rows = [
+        (n, rng.choice([None, "", "a", "z" * 100_000]), rng.choice([None, float("nan"), -1.5, n])) for n in range(200)
+    ]
     rows += [(7, "hot", 1.0)] * 301
     table = frame(spark, rows, "id long, name string, value double").withColumn("nothing", F.lit(None).cast("int"))
 
     def places(rows) -> list:
-        return sorted(shard_by_hilbert_curve(rows, ["name", "value", "nothing"], 8, ["id"]).select("id", "shard", "slot").collect())
+        return sorted(
+            shard_by_hilbert_curve(rows, ["name", "value", "nothing"], 8, ["id"]).select("id", "shard", "slot").collect()
+        )
 
     first = places(table)
     assert [row.id for row in first] == sorted(row[0] for row in rows)

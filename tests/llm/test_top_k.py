@@ -45,8 +45,12 @@ def test_every_way_of_pruning_is_exact(dimensions, spread):
 @pytest.mark.parametrize("k, block_bytes", [(3, 1000), (500, 1 << 20)])
 def test_ties_and_odd_vectors_match_brute_force(spark, k, block_bytes):
     items = list(enumerate(np.random.default_rng(1).integers(-2, 3, (150, 3)).tolist()))
-    odd = [(200, None), (201, [1, None]), (None, [9, 9, 9]), (202, []), (203, [5]), (204, [1, 1, 1, 7]), (-5, [0, 0, 0])]
-    odd += [(205, [2**62, 2**62]), (206, [-(2**63), 1]), (207, [2**31 + 1, 3]), (208, [2**31 + 3]), *[(209, [3, 1, 2])] * 2]
+    odd = [
+        (200, None), (201, [1, None]), (None, [9, 9, 9]), (202, []), (203, [5]), (204, [1, 1, 1, 7]), (-5, [0, 0, 0])
+    ]
+    odd += [
+        (205, [2**62, 2**62]), (206, [-(2**63), 1]), (207, [2**31 + 1, 3]), (208, [2**31 + 3]), *[(209, [3, 1, 2])] * 2
+    ]
     queries = [*items[::10], *odd, (209, [-1, 0, 0])]
     table = with_clashing_columns(frame(spark, items + odd, VECTORS), "score", "rank", "query_id")
     found = top_inner_products(frame(spark, queries, VECTORS), table, k, block_bytes)

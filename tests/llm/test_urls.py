@@ -33,13 +33,19 @@ def test_verdicts_are_those_of_brute_force(spark, rules_per_cascade):
     rng = random.Random(1)
 
     def address() -> tuple[str, str]:
-        labels, folders = rng.choices(["a", "b", "ab"], k=rng.randint(1, 4)), rng.choices(["/", "/x", "/é"], k=rng.randint(0, 3))
+        labels, folders = rng.choices(["a", "b", "ab"], k=rng.randint(1, 4)), rng.choices(
+            ["/", "/x", "/é"], k=rng.randint(0, 3)
+        )
         return ".".join(labels), "".join(folders)
 
-    rules = [(rng.choice(["allow", "block"]), *address()) for _ in range(40)] + [("allow", "tie", ""), ("block", "tie", "")]
+    rules = [(rng.choice(["allow", "block"]), *address()) for _ in range(40)] + [
+        ("allow", "tie", ""), ("block", "tie", "")
+    ]
     ignored = [("block", None, "/"), ("block", "", ""), (None, "a", "/"), ("maybe", "a", "/x"), ("block", "a", "b/")]
     urls = ["http://" + "".join(address()) + rng.choice(["", "?q=/x", "#/x"]) for _ in range(500)]
-    urls += [None, "", "a.b/x", "://", "HTTP://A.B/X", "x://É.a/", "a?u=http://b/x", "x://a/://b/", "x://a:80/", "x://a./"]
+    urls += [
+        None, "", "a.b/x", "://", "HTTP://A.B/X", "x://É.a/", "a?u=http://b/x", "x://a/://b/", "x://a:80/", "x://a./"
+    ]
     urls += ["x://tie", "x://a\n/x\n", f"x://{'a.' * 50_000}b{'/x' * 50_000}"]
 
     pages = frame(spark, [(url,) for url in urls], "url string")
