@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
@@ -120,7 +121,8 @@ def parse_shape(shape: str) -> StructType:
     def read_type() -> DataType:
         token = next(tokens)
         if token == "OBJECT<":
-            names = (name[1:-2].replace("``", "`") if name[0] == "`" else name[:-1] for name in iter(tokens.__next__, ">"))
+            labels = takewhile(lambda label: label != ">", tokens)
+            names = (label[1:-2].replace("``", "`") if label[0] == "`" else label[:-1] for label in labels)
             return StructType([StructField(name, read_type()) for name in names])
         if token == "ARRAY<":
             array, _ = ArrayType(read_type()), next(tokens)

@@ -11,7 +11,12 @@ from quayside.scratch import Scratch
 
 
 def with_running_total(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: Column, name: str, scratch: Scratch | None = None
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    weight: Column,
+    name: str,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Add ``name``, the sum of ``weight`` up to and including each row, and ``group_total``.
 

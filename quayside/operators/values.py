@@ -17,14 +17,17 @@ LEVELS_PER_PASS = 4
 # A value is its path and its text, in which strings are marked. Of a name that an object repeats, the last counts.
 _FIELDS = f"""transform(array({from_json("parent.text", "map<string, string>")}), object ->
     if(size(array_distinct(map_keys(object))) = size(object), map_entries(object), filter(
-        map_entries(object), (field, place) -> array_position(reverse(map_keys(object)), field.key) = size(object) - place
+        map_entries(object),
+        (field, place) -> array_position(reverse(map_keys(object)), field.key) = size(object) - place
     )))[0]"""
 _MEMBERS = f"""
     CASE {opening("parent.text")}
         WHEN '{{' THEN transform(
-            {_FIELDS}, field -> struct(concat(parent.path, '.', substring(field.key, 2)) AS path, field.value AS text))
+            {_FIELDS},
+            field -> struct(concat(parent.path, '.', substring(field.key, 2)) AS path, field.value AS text))
         WHEN '[' THEN transform(
-            {from_json("parent.text", "array<string>")}, item -> struct(concat(parent.path, '[]') AS path, item AS text))
+            {from_json("parent.text", "array<string>")},
+            item -> struct(concat(parent.path, '[]') AS path, item AS text))
         ELSE array()
     END"""
 _KIND = """

@@ -85,7 +85,7 @@ class Planner:
         ]
         columns = "target_table string, has_sound boolean, n_records bigint, clashes array<string>"
         runs = resolution.runs.join(small_frame(staged.sparkSession, batches, columns), "target_table", "left")
-        outcomes = self.results.keep(judge_alone(Resolution(runs, resolution.members)).withColumn("append_no", F.lit(0)))
+        outcomes = self.results.keep(judge_alone(runs, resolution.members).withColumn("append_no", F.lit(0)))
 
         loads = outcomes.where(IS_LOADED).collect()
         batch = {
@@ -126,7 +126,9 @@ class Planner:
         A table treats a shape the same way every time after the first, so only distinct shapes are collected.
         """
         profiles = keep_profiles(files, ["target_table", "append_no", "place"], self.scratch)
-        shapes = profiles.groupBy("target_table", "append_no", "shape").agg(F.min("place").alias("place"), F.sum("n_records"))
+        shapes = profiles.groupBy("target_table", "append_no", "shape").agg(
+            F.min("place").alias("place"), F.sum("n_records")
+        )
         refused = {}
         for table, append_no, shape, _, n_records in shapes.orderBy("place").toLocalIterator():
             if clashes := growth.offer(table, shape, n_records, append_no):

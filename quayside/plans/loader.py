@@ -90,7 +90,8 @@ class Loader:
         return parse_audit_lines(spark.read.schema("log_text string").text(folders, recursiveFileLookup=True))
 
     def _append(self, plan: LoadPlan, loads: DataFrame, ingested_at: datetime) -> None:
-        files = with_lineage(plan.files, self.store, ingested_at, F.col("batch_id"), F.nullif("manifest_key", F.lit("")))
+        manifest_key = F.nullif("manifest_key", F.lit(""))
+        files = with_lineage(plan.files, self.store, ingested_at, F.col("batch_id"), manifest_key)
         last_done: dict[str, int] = {}
 
         def append_in_turn(name: str) -> None:

@@ -35,9 +35,8 @@ _OUTCOME = f"""
     END"""
 
 
-def judge_alone(resolution: Resolution) -> DataFrame:
+def judge_alone(runs: DataFrame, members: DataFrame) -> DataFrame:
     """The outcomes of runs that each have a table to themselves, and know their ``has_sound`` and ``n_records``."""
-    runs, members = resolution
     sized = runs.join(members.groupBy("file_set").agg(F.count("*").alias("n_files")), "file_set", "left")
     return _judge(sized.withColumn("loading_place", F.col("place")))
 
@@ -92,8 +91,8 @@ def _with_taken_at(members: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Add the place of the load after which prefix runs skip each member. A manifest's batch skips nothing."""
     appended = _with_first_to_see(members.where("n_records > 0"), outcomes.where(IS_LOADED), "place")
     taken = appended.groupBy(*_FILE).agg(F.min("place").alias("taken_at"))
-    marked = join_per_key(members, taken, _FILE, "left")
-    return marked.withColumn("taken_at", F.when(F.col("file_set").startswith("manifest"), None).otherwise(F.col("taken_at")))
+    taken_at = F.when(~F.col("file_set").startswith("manifest"), F.col("taken_at"))
+    return join_per_key(members, taken, _FILE, "left").withColumn("taken_at", taken_at)
 
 
 def _with_running_totals(runs: DataFrame, members: DataFrame) -> DataFrame:
@@ -103,7 +102,11 @@ def _with_running_totals(runs: DataFrame, members: DataFrame) -> DataFrame:
         counted.selectExpr("*", "stack(2, first_place, 1, taken_at, -1) AS (place, sign)")
         .where("place IS NOT NULL")
         .groupBy("file_set", "place", "sign")
-        .agg(*map(F.expr, ["sum(sign) n_files", "sum(sign * int(has_sound)) n_sound", "sum(sign * n_records) n_records"]))
+        .agg(
+            F.expr("sum(sign) AS n_files"),
+            F.expr("sum(sign * int(has_sound)) AS n_sound"),
+            F.expr("sum(sign * n_records) AS n_records"),
+        )
     )
     # A run without a file set has a timeline of its own.
     so_far = Window.partitionBy(F.coalesce("file_set", F.col("run_id").cast("string"))).orderBy("place", F.desc("sign"))
@@ -117,7 +120,8 @@ def _offered_files(members: DataFrame, outcomes: DataFrame) -> DataFrame:
     members = members.where("n_records > 0")
     loaded = _with_first_to_see(members, outcomes.where(IS_LOADED), "place")
     refused = members.join(outcomes.where(F.col("outcome") == INCOMPATIBLE).select("file_set", "place"), "file_set")
-    return loaded.unionByName(refused).where("place BETWEEN first_place AND coalesce(taken_at, place)").select("place", *READING)
+    offered = loaded.unionByName(refused).where("place BETWEEN first_place AND coalesce(taken_at, place)")
+    return offered.select("place", *READING)
 
 
 def _with_loading_place(sized: DataFrame) -> DataFrame:

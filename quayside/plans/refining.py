@@ -99,9 +99,9 @@ class CurrentRecords:
             self._warehouse.overwrite(self._name, _winners(versions).repartitionByRange(*_RECORD))
             return
         current = self._warehouse.read(self._name).select(*_RECORD, F.struct(*_VERSION).alias("current"))
-        compared = _winners(versions).join(current, _RECORD, "left")
+        outranks = F.isnull("current") | (F.struct(*_VERSION) > F.col("current"))
         with Scratch(versions.sparkSession) as scratch:
-            changed = scratch.keep(compared.where(F.isnull("current") | (F.struct(*_VERSION) > F.col("current"))).drop("current"))
+            changed = scratch.keep(_winners(versions).join(current, _RECORD, "left").where(outranks).drop("current"))
             rows = changed.repartitionByRange(*_RECORD).withColumn("target_table", F.lit(self._name))
             self._warehouse.swap(self._name, changed.select(*_RECORD), rows)
 

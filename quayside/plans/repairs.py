@@ -83,7 +83,8 @@ def repair_incomplete_files(files: DataFrame, store: LandingStore, warehouse: Wa
             own = differing.where(F.col("target_table").isin(names))
             rows = warehouse.read_stacked(names, StructType([*BRONZE, *further]))
             rows = rows.join(scratch.keep_for_join(own.select(*FILE)), FILE, "left_semi")
-            missing = _missing_records(explode_records(read_split(own, store)), rows, StructType([*CORE_FIELDS, *further]))
+            records = explode_records(read_split(own, store))
+            missing = _missing_records(records, rows, StructType([*CORE_FIELDS, *further]))
             append_files(warehouse, scratch.keep(missing, partition_by=["target_table"]), CORE_FIELDS)
 
 

@@ -90,7 +90,8 @@ class FolderWarehouse(Warehouse):
         affected, superseded = written.limit(0), []
         if any(self._writes(name)):
             files = written.select(*keys.columns, _data_file(written).alias("_data_file"))
-            superseded = [file for (file,) in files.join(keys, keys.columns, "left_semi")[["_data_file"]].distinct().collect()]
+            holding = files.join(keys, keys.columns, "left_semi").select("_data_file").distinct()
+            superseded = [file for (file,) in holding.collect()]
             affected = written.where(_is_one_of(written, superseded))
         if adopted is not None and not adopted.join(keys, keys.columns, "left_semi").isEmpty():
             affected, superseded = affected.union(adopted), [*superseded, name]

@@ -78,7 +78,8 @@ class DailyBundles:
             .selectExpr("*", f"{on_one_line('record')} AS text", f"if({IS_SOUND}, 'sound', 'corrupt') AS kind")
             .selectExpr(*folders, f"{_BUNDLED_LINE} AS line")
         )
-        under_settings(lines, _ALL_TASKS_WRITE).hint("rebalance", *folders).write.partitionBy(*folders).text(self.folder)
+        balanced = under_settings(lines, _ALL_TASKS_WRITE).hint("rebalance", *folders)
+        balanced.write.partitionBy(*folders).text(self.folder)
 
     def totals(self) -> DataFrame:
         """Per feed and day, what the written files hold: sources, records and the sum of ``amount``."""

@@ -107,7 +107,8 @@ class FileStore(LandingStore):
             return files, None
         # Hadoop's paths cannot spell a key with a colon, an empty name or a name of dots.
         is_spellable = ~F.col("object_key").rlike(r":|(^|/)\.{0,2}/")
-        is_large = F.expr(f"size_bytes > {self._split_above_bytes} AND NOT multiline AND NOT {IS_HIDDEN}") & is_spellable
+        is_large = F.expr(f"size_bytes > {self._split_above_bytes} AND NOT multiline AND NOT {IS_HIDDEN}")
+        is_large &= is_spellable
         # Spark plans the splits of a scan in one place, so it needs these paths there.
         keys = {row.object_key for row in files.where(is_large).select("object_key").collect()}
         if not keys:

@@ -56,7 +56,9 @@ class TableStore(LandingStore):
             sized = ["object_key", "size_bytes"]
             digests = screen(objects, declared, sized).select(*sized, F.sha2("body", 256).alias("actual_sha256"))
             found = objects.join(digests.join(declared, sized, "left_semi"), sized, "left")
-        return found.selectExpr("object_key", "size_bytes AS actual_size", "last_modified AS uploaded_at", "actual_sha256")
+        return found.selectExpr(
+            "object_key", "size_bytes AS actual_size", "last_modified AS uploaded_at", "actual_sha256"
+        )
 
     def with_bodies(self, files: DataFrame) -> DataFrame:
         objects, file_bytes = self._in_key_range(files)

@@ -54,8 +54,9 @@ class FileIngest(StreamingJob):
 
     def new_files(self, files: DataFrame, scratch: Scratch) -> DataFrame:
         """The files that are not loaded. Only their keys meet the lineage, which is read within their range."""
-        keys, uris = scratch.keep_and_measure(files.select(*FILE), first=F.min("_source_file"), last=F.max("_source_file"))
-        lineage = self._warehouse.lineage(self.tables).where(F.col("_source_file").between(uris["first"], uris["last"]))
+        uri = F.col("_source_file")
+        keys, found = scratch.keep_and_measure(files.select(*FILE), first=F.min(uri), last=F.max(uri))
+        lineage = self._warehouse.lineage(self.tables).where(uri.between(found["first"], found["last"]))
         return files.join(scratch.keep_for_join(skip_loaded_files(keys, lineage)), FILE, "left_semi")
 
 

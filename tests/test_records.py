@@ -93,7 +93,9 @@ def test_the_last_value_of_a_repeated_name_counts_even_if_it_does_not_fit(spark)
         b'{"record_id": "x", "record_id": 3, "place": {"ward": 2}, "place": "{}", "amount": "5"} trailing "',
     ]
     rows = typed_records(read_records(files_of(spark, bodies, multiline=False)), CORE_FIELDS, keep=[])
-    assert_same_rows(rows.select("record_id", "place", "amount").collect(), [(None, ("d", None), 100.0), (3, None, None)])
+    assert_same_rows(
+        rows.select("record_id", "place", "amount").collect(), [(None, ("d", None), 100.0), (3, None, None)]
+    )
 
 
 def test_long_numbers_keep_every_digit(spark):
@@ -107,7 +109,9 @@ def test_long_numbers_keep_every_digit(spark):
 
 
 def test_bundles_keep_numbers_repeated_names_and_long_strings(spark, tmp_path):
-    fields = ['"amount":5,"amount":"x"', '"a":12345678901234567890.123,"b":[1e400,"é"],"c":null', f'"t":"{"x" * 21_000_000}"']
+    fields = [
+        '"amount":5,"amount":"x"', '"a":12345678901234567890.123,"b":[1e400,"é"],"c":null', f'"t":"{"x" * 21_000_000}"'
+    ]
     bodies = [f'{{{own}{more}}}'.encode() for own in fields for more in ("", ', "_batch_id": 1')]
     origin = ["'a.b.c' AS target_table", "'uri' AS _source_file", "timestamp'2025-01-01 12:00:00Z' AS last_modified"]
     bundles = DailyBundles(spark, str(tmp_path / "bundles"))
@@ -118,7 +122,9 @@ def test_bundles_keep_numbers_repeated_names_and_long_strings(spark, tmp_path):
 
 
 def test_values_are_counted_at_any_depth(spark):
-    records = small_frame(spark, [(1, '{"a": 1, "a": ' + '[{"b": ' * 5 + "2.0" + "}]" * 5 + "}")] * 2, "file int, record string")
+    records = small_frame(
+        spark, [(1, '{"a": 1, "a": ' + '[{"b": ' * 5 + "2.0" + "}]" * 5 + "}")] * 2, "file int, record string"
+    )
     counts = {row.field_path: (row.kind, row.n_values) for row in count_values(records, ["file"]).collect()}
     assert len(counts) == 11
     assert (counts["a"], counts["a" + "[].b" * 5]) == (("array", 2), ("fraction", 2))

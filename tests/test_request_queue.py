@@ -123,7 +123,9 @@ def test_schema_and_refusals_are_those_of_separate_calls(spark, landing, store,
 
     def outcomes(table: str, turns: list[int]) -> list[tuple]:
         requests = small_frame(spark, [(table, turn, *sources[turn]) for turn in turns], columns)
-        return sorted(loader.run(requests).select("turn", "outcome", "clashes", "source_files", "written_rows").collect())
+        return sorted(
+            loader.run(requests).select("turn", "outcome", "clashes", "source_files", "written_rows").collect()
+        )
 
     together = outcomes(TABLES[0], [0, 1, 2, 3])
     assert together == [outcome for turn in range(4) for outcome in outcomes(TABLES[1], [turn])]

@@ -96,6 +96,9 @@ def test_splitting_a_file_into_parts_changes_no_record(spark, landing, part_byte
 
 def test_the_sessions_storage_settings_reach_the_client(spark):
     # Made up for the test: neither the hosts nor the key exist.
-    values = {"fs.s3a.endpoint": "any.invalid", "fs.s3a.bucket.zone.endpoint": "own.invalid", "fs.s3a.access.key": "made-up"}
+    values = {
+        "fs.s3a.endpoint": "any.invalid", "fs.s3a.bucket.zone.endpoint": "own.invalid", "fs.s3a.access.key": "made-up"
+    }
     with settings(spark, values):
-        assert s3_options(spark, "zone") == {"endpoint_override": "own.invalid", "access_key": "made-up", "scheme": "https"}
+        options = s3_options(spark, "zone")
+    assert options == {"endpoint_override": "own.invalid", "access_key": "made-up", "scheme": "https"}

@@ -71,7 +71,9 @@ def test_a_stream_over_a_folder_carries_on_where_a_batch_load_stopped(spark, tmp
 
 def test_a_micro_batch_shuffles_no_body(spark, odd_dir):
     work = Workspace(spark, odd_dir)
-    job = FileIngest(work.snapshot.objects, work.snapshot.feeds, work.snapshot.store, work.warehouse, work.folder("job"))
+    job = FileIngest(
+        work.snapshot.objects, work.snapshot.feeds, work.snapshot.store, work.warehouse, work.folder("job")
+    )
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), Scratch(spark) as scratch:
         exchanged = re.findall(r"Exchange\nInput.*", plan_of(job.new_files(job.changes, scratch)))
     assert exchanged

@@ -102,7 +102,9 @@ def test_a_managed_parquet_table_refuses_a_new_nested_field(spark, name):
 def test_a_swap_removes_and_adds_rows(spark, any_warehouse, name):
     for ids in [(1, 2), (3, 4)]:
         any_warehouse.append(rows_for(spark, name, *ids).coalesce(1), {name: NARROW})
-    any_warehouse.swap(name, rows_for(spark, name, 3, 9), rows_for(spark, name, 3).selectExpr("*", "'new' AS note"), WIDE)
+    any_warehouse.swap(
+        name, rows_for(spark, name, 3, 9), rows_for(spark, name, 3).selectExpr("*", "'new' AS note"), WIDE
+    )
     any_warehouse.swap(name, rows_for(spark, name, 4).select("id"))
     assert_same_rows(any_warehouse.read(name).collect(), [(1, None), (2, None), (3, "new")])
 
@@ -115,7 +117,7 @@ def test_a_swap_leaves_unaffected_data_files_alone(spark, warehouse, name):
     warehouse.append(spark.range(0, 6, 1, 3).selectExpr(f"'{name}' AS target_table", "id"), {name: NARROW})
     before = file_of()
     warehouse.swap(name, rows_for(spark, name, 2))
-    assert {number: file == before[number] for number, file in file_of().items()} == {0: True, 1: True, 3: False, 4: True, 5: True}
+    assert {number for number, _ in file_of().items() ^ before.items()} == {2, 3}
 
 
 def test_an_append_of_an_unexpected_number_of_rows_is_not_published(spark, warehouse, name):
