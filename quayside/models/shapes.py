@@ -17,10 +17,12 @@ from quayside.operators.feeds import files_with_feeds
 from quayside.operators.joins import join_per_key
 from quayside.scratch import Scratch, materialize
 
-# Files are compared on this many of the commonest words, leaving out those that nearly all files have.
-N_WORDS = 256
+# Files are compared on all words but those that nearly all files have.
 NEARLY_ALL = 0.9
-REFINEMENTS = 4
+# K-means has converged when no centre, of length at most 1, moves further than this.
+CENTRE_TOLERANCE = 0.02
+# Reassignment has converged when the clusters' shares of the files change by less than this in all.
+SHARE_TOLERANCE = 0.005
 # A prefix is mixed if, of its files whose cluster is this sure, more than this share is in a side cluster.
 SURE_ABOVE = 0.9
 MIXED_ABOVE = 0.4
@@ -69,7 +71,7 @@ def cluster_files(objects: DataFrame, feeds: DataFrame, n_clusters: int | None =
 
 
 def _with_clusters(files: DataFrame, n_clusters: int, scratch: Scratch) -> DataFrame:
-    """Start from k-means, then let a naive Bayes model of the clusters reassign the files a few times.
+    """Start from k-means, then let a naive Bayes model of the clusters reassign the files until they settle.
 
     K-means alone splits a dataset by the chance values of its smallest files. The reassignment fits
     a mixture of word distributions, in which those files go back to the dataset that explains them.
@@ -83,10 +85,14 @@ def _with_clusters(files: DataFrame, n_clusters: int, scratch: Scratch) -> DataF
 
     directions = Normalizer(inputCol="features", outputCol="direction").transform(files)
     # Unlike the block solver, the row solver copes with fewer distinct files than clusters.
-    means = KMeans(k=n_clusters, featuresCol="direction", solver="row", initSteps=1, maxIter=4, seed=1)
+    means = KMeans(k=n_clusters, featuresCol="direction", solver="row", initSteps=1, seed=1)
+    means = means.setTol(CENTRE_TOLERANCE).setMaxIter(2**31 - 1)
     assigned = means.fit(directions).transform(directions)
-    for _ in range(REFINEMENTS):
-        assigned = NaiveBayes(labelCol="cluster", smoothing=0.3).fit(_as_labels(assigned, n_clusters)).transform(files)
+    shares, is_settled = np.empty(0), False
+    while not is_settled:
+        mixture = NaiveBayes(labelCol="cluster", smoothing=0.3).fit(_as_labels(assigned, n_clusters))
+        assigned, before, shares = mixture.transform(files), shares, np.exp(mixture.pi.toArray())
+        is_settled = len(shares) == len(before) and np.abs(shares - before).sum() < SHARE_TOLERANCE
     confidence = F.array_max(vector_to_array("probability"))
     return assigned.withColumns({"cluster_id": F.col("prediction").cast("int"), "confidence": confidence})
 
@@ -99,6 +105,4 @@ def _as_labels(assigned: DataFrame, n_clusters: int) -> DataFrame:
 
 def _telling_words(files: DataFrame, n_files: int) -> list[int]:
     files_with_word = files.agg(Summarizer.numNonZeros(F.col("word_counts"))).first()[0].toArray()
-    commonest = np.argsort(-files_with_word, kind="stable")
-    is_telling = (files_with_word > 0) & (files_with_word <= NEARLY_ALL * n_files)
-    return sorted(commonest[is_telling[commonest]][:N_WORDS].tolist())
+    return np.flatnonzero((files_with_word > 0) & (files_with_word <= NEARLY_ALL * n_files)).tolist()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
@@ -10,7 +11,10 @@ from statistics import mean, median
 
 import pytest
 
+from quayside import Snapshot
+from quayside.models.shapes import cluster_files
 from quayside.queries import batches, monitoring, planning, reading
+from quayside.session import small_frame
 from tests.support.compare import assert_same_rows
 from tests.support.rules import RESERVED, monday, sha256, sound
 from tests.support.snapshots import SnapshotBuilder
@@ -140,6 +144,23 @@ def test_clusters_reveal_the_prefix_that_mixes_datasets(spark, tmp_path):
     assert {row.prefix for row in rows if row.is_mixed_prefix} == {"in/mixed/"}
 
 
+def test_a_small_mixed_prefix_is_found_among_large_feeds(spark, sample_dir):
+    # Made up for the test: two datasets that share no word with each other or with the sample.
+    datasets = [
+        {"vessel": "ferry", "berth": "quayside", "cargo": "timber"},
+        {"species": "oak", "bark": "rough", "crown": "wide"},
+    ]
+    planted = [
+        (f"landing/planted/{number}.json", json.dumps([datasets[number % 2]] * 5).encode()) for number in range(12)
+    ]
+    planted = small_frame(spark, planted, "object_key string, body binary").selectExpr(
+        "*", "timestamp'2025-04-01' AS last_modified"
+    )
+    snapshot = Snapshot(spark, sample_dir)
+    rows = cluster_files(snapshot.objects.unionByName(planted, allowMissingColumns=True), snapshot.feeds)
+    assert "landing/planted/" in {row.prefix for row in rows.where("is_mixed_prefix").collect()}
+
+
 def test_clusters_follow_the_feeds_without_knowing_them(spark, sample_dir):
     rows = planning.cluster_file_shapes(spark, sample_dir).collect()
     clusters = group(rows, lambda row: row.cluster_id).values()
