@@ -27,8 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.anchors import MAX_WINDOW_BYTES, Anchors, Passage, Windows
-from quayside.llm.arrays import list_values
 from quayside.llm.frames import spare_name, text_bytes, with_fields
+from quayside.llm.spans import cut_out, merge_keyed_spans, merge_span_lists, merge_spans, pack
 from quayside.llm.suffix_runs import Suffix, decode_run, encode_run, merge_runs, shared_lengths
 from quayside.llm.tokens import scramble, text_chunks
 
@@ -43,11 +43,11 @@ _SIGHTINGS_OF_A_CROWD = 10
 _SEGMENTS_PER_SORT = 50_000
 _RUNS_PER_MERGE = 1024
 _KEY = ["id_hash", "text_hash"]
-# A span is a range of positions in one long: its start in the high half, and its end in the low one.
 _SPANS = "id_hash long, text_hash long, span long"
 _SPAN_SCHEMA = pa.schema(dict.fromkeys([*_KEY, "span"], pa.int64()))
 _RUN_SCHEMA = pa.schema({"bucket": pa.int64(), "run": pa.binary(), "settled": pa.binary()})
 
+# Spans that are known to repeat, each after the keys of its text.
 type Settled = list[tuple[int, int, int]]
 
 
@@ -78,7 +78,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, crowd_size: int = CROWD_S
     id_hash, text_hash = _key_values()
     is_own = (id_hash == own["id_hash"]) & (text_hash == own["text_hash"])
     marked = placed.join(found.hint("shuffle_hash"), is_own, "left")
-    cut = F.arrow_udf(_cut_out, "removed array<struct<start: long, end: long>>, kept binary")
+    cut = F.arrow_udf(cut_out, "removed array<struct<start: long, end: long>>, kept binary")
     # Only texts with repeats are handed to Python.
     marked = marked.withColumn(name, cut(F.when(own.isNotNull(), text_bytes()), own["spans"]))
     return with_fields(marked, own.withField("kept", F.coalesce(own["kept"], text_bytes()))).drop(name)
@@ -115,10 +115,10 @@ def _fingerprint_batches(windows: Windows, batches: Iterator[pa.RecordBatch]) ->
         anchors = Anchors(*map(np.concatenate, zip(*chunks)))
         _, sent, which, counts = np.unique_all(anchors.fingerprint)
         repeats = counts[which] > 1
-        rows, starts, ends = _merge_spans(anchors.row[repeats], anchors.first[repeats], anchors.end[repeats])
+        rows, starts, ends = merge_spans(anchors.row[repeats], anchors.first[repeats], anchors.end[repeats])
         own_keys = scramble(anchors.fingerprint.sum() + np.arange(len(rows), dtype=np.uint64))
         owners = batch.select(_KEY).take(np.concatenate([anchors.row[sent], rows]))
-        spans = np.concatenate([_span(anchors.first[sent], anchors.end[sent]), _span(starts, ends)])
+        spans = np.concatenate([pack(anchors.first[sent], anchors.end[sent]), pack(starts, ends)])
         keys = np.concatenate([anchors.fingerprint[sent], own_keys]).view(np.int64)
         columns = [*owners.columns, spans, keys, np.arange(len(keys)) >= len(sent)]
         yield pa.record_batch(columns, names=[*_KEY, "span", "fingerprint", "repeats"])
@@ -167,13 +167,13 @@ def _sorted_runs(
                 buckets[checksum % n_buckets][0].append(suffix)
             for id_hash, text_hash, first in places if len(places) > 1 else ():
                 _, settled = buckets[(id_hash ^ text_hash) % n_buckets]
-                settled.append((id_hash, text_hash, _span(first, first + len(segment))))
+                settled.append((id_hash, text_hash, pack(first, first + len(segment))))
 
         rows = []
         for bucket, (suffixes, settled) in buckets.items():
             suffixes.sort()
             run = encode_run(suffixes, shared_lengths(suffix.data for suffix in suffixes))
-            rows.append({"bucket": bucket, "run": run, "settled": _compact(settled).tobytes()})
+            rows.append({"bucket": bucket, "run": run, "settled": merge_keyed_spans(settled).tobytes()})
         yield pa.RecordBatch.from_pylist(rows, _RUN_SCHEMA)
 
 
@@ -182,7 +182,7 @@ def _suspect_segments(windows: Windows, batches: Iterator[pa.RecordBatch]) -> It
         id_hashes, text_hashes, texts = *(batch[name].to_pylist() for name in _KEY), batch["text"]
         passages = (
             Passage(row, start, texts[row].as_buffer()[start : end + windows.length - 1].to_pybytes())
-            for row, start, end in zip(*(part.tolist() for part in _merged_spans_by_row(batch["spans"])))
+            for row, start, end in zip(*(part.tolist() for part in merge_span_lists(batch["spans"])))
         )
         for row, first, segment, anchor in _segments(windows, passages):
             yield (id_hashes[row], text_hashes[row], first), segment, anchor
@@ -206,8 +206,8 @@ def _merge_buckets(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Itera
             runs = [zip(shared, suffixes), *(decode_run(run) for _, run, _ in group)]
             suffixes, shared, settled = _without_twins(merge_runs(runs))
             passing = np.frombuffer(b"".join(spans for *_, spans in group), np.int64).reshape(-1, 3)
-            yield _span_batch(np.concatenate([passing, _compact(settled)]))
-        yield _span_batch(_compact(_equal_windows(suffixes, np.array(shared), windows)))
+            yield _span_batch(np.concatenate([passing, merge_keyed_spans(settled)]))
+        yield _span_batch(merge_keyed_spans(_equal_windows(suffixes, np.array(shared), windows)))
 
 
 def _without_twins(merged: Iterator[tuple[int, Suffix]]) -> tuple[list[Suffix], list[int], Settled]:
@@ -254,53 +254,13 @@ def _equal_windows(suffixes: Sequence[Suffix], shared: np.ndarray, windows: Wind
     return [_covered(suffix, most, windows.length - least) for suffix, least, most in leads if most >= 0]
 
 
-def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Each row's merged spans, and its other bytes; null for a row without spans."""
-    rows, starts, ends = _merged_spans_by_row(spans)
-    offsets = rows.searchsorted(np.arange(len(texts) + 1))
-    kept: list[bytes | None] = [None] * len(texts)
-    for row in np.flatnonzero(np.diff(offsets)).tolist():
-        text, own = texts[row].as_py(), slice(offsets[row], offsets[row + 1])
-        kept[row] = b"".join(text[after:until] for after, until in zip([0, *ends[own]], [*starts[own], None]))
-    ranges = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
-    removed = pa.ListArray.from_arrays(offsets.astype(np.int32), ranges)
-    return pa.StructArray.from_arrays([removed, pa.array(kept, pa.binary())], ["removed", "kept"])
-
-
 def _whole_texts(column: pa.Array) -> Iterator[Passage]:
     for rows, texts in text_chunks(column):
         yield from (Passage(row, 0, text) for row, text in enumerate(texts, rows.start))
 
 
-def _span[Positions: (int, np.ndarray)](start: Positions, end: Positions) -> Positions:
-    return start << 32 | end
-
-
 def _covered(suffix: Suffix, behind: int, ahead: int) -> tuple[int, int, int]:
-    return suffix.id_hash, suffix.text_hash, _span(suffix.position - behind, suffix.position + ahead)
-
-
-def _merge_spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Join the spans of a row that touch or overlap; the result is sorted by row and start."""
-    starts, ends = np.sort(_span(rows, starts)), np.sort(_span(rows, ends))
-    is_first = np.ones(len(rows), bool)
-    is_first[1:] = starts[1:] > ends[:-1]
-    rows, starts = np.divmod(starts[is_first], 1 << 32)
-    return rows, starts, ends[np.roll(is_first, -1)] % (1 << 32)
-
-
-def _merged_spans_by_row(spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    values, offsets = list_values(spans)
-    return _merge_spans(np.repeat(np.arange(len(spans)), np.diff(offsets)), *np.divmod(values, 1 << 32))
-
-
-def _compact(settled: Settled) -> np.ndarray:
-    """The same bytes of the same texts in as few rows as possible."""
-    table = np.array(sorted(settled), np.int64).reshape(-1, 3)
-    is_new_text = np.ones(len(table), bool)
-    is_new_text[1:] = (table[1:, :2] != table[:-1, :2]).any(axis=1)
-    texts, starts, ends = _merge_spans(np.cumsum(is_new_text) - 1, *np.divmod(table[:, 2], 1 << 32))
-    return np.column_stack([table[is_new_text, :2][texts], _span(starts, ends)])
+    return suffix.id_hash, suffix.text_hash, pack(suffix.position - behind, suffix.position + ahead)
 
 
 def _span_batch(table: np.ndarray) -> pa.RecordBatch:
