@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from quayside.operators.ordering import with_running_total
-from quayside.scratch import Scratch
+from quayside.scratch import Scratch, materialize
 from quayside.session import small_frame
 
 MAX_DIMENSIONS = 5
@@ -38,15 +38,14 @@ def shard_by_hilbert_curve(
     """
     if not 1 <= len(dimensions) <= MAX_DIMENSIONS or not 1 <= bits <= 12 or n_shards < 1:
         raise ValueError(f"give 1 to {MAX_DIMENSIONS} dimensions, 1 to 12 bits and at least one shard")
-    scratch = Scratch(rows.sparkSession)
-    cells = [_rank_cell(rows, F.col(value) if isinstance(value, str) else value, bits, scratch) for value in dimensions]
+    cells = [_rank_cell(rows, F.col(value) if isinstance(value, str) else value, bits) for value in dimensions]
     keys = [hilbert_index(cells, bits), *tie_breakers]
 
     # Columns travel under their positions, because Parquet cannot store every set of names.
     order = [f"key_{place}" for place in range(len(keys))]
     carried = {f"column_{place}": name for place, name in enumerate(rows.columns)}
     keyed = rows.select(*keys, "*").toDF(*order, *carried)
-    ranked, total = _with_rank(keyed, order, scratch)
+    ranked, total = _with_rank(keyed, order)
 
     shard = F.expr(f"rank * {n_shards} div {max(total, 1)}")
     first_rank = F.call_function("div", shard * total + n_shards - 1, F.lit(n_shards))
@@ -105,16 +104,17 @@ def _hilbert_table(n: int) -> list[int]:
     return table
 
 
-def _rank_cell(rows: DataFrame, value: Column, bits: int, scratch: Scratch) -> Column:
+def _rank_cell(rows: DataFrame, value: Column, bits: int) -> Column:
     """The cell that holds the middle one of all rows with this value, if equally many rows were in each cell.
 
     All rows are counted. Only the least value of each cell goes back to the tasks, which search them by halves.
     """
-    counts = scratch.keep(rows.groupBy(value.alias("value")).count().withColumn("whole", F.lit(0)))
-    totals = with_running_total(counts, ["whole"], ["value"], F.col("count"), "up_to")
     cell = F.expr(f"int((2 * up_to - count) * {1 << bits} div (2 * group_total))")
-    least = totals.where("value IS NOT NULL").groupBy(cell.alias("cell")).agg(F.min("value").alias("value"))
-    bounds = sorted(least.collect(), key=lambda bound: bound["cell"])
+    with Scratch(rows.sparkSession) as scratch:
+        counts = scratch.keep(rows.groupBy(value.alias("value")).count().withColumn("whole", F.lit(0)))
+        totals = with_running_total(counts, ["whole"], ["value"], F.col("count"), "up_to", scratch)
+        least = totals.where("value IS NOT NULL").groupBy(cell.alias("cell")).agg(F.min("value").alias("value"))
+        bounds = sorted(least.collect(), key=lambda bound: bound["cell"])
     values = F.lit([bound["value"] for bound in bounds]).cast(ArrayType(least.schema["value"].dataType))
 
     def advance(passed: Column, step: Column) -> Column:
@@ -124,14 +124,14 @@ def _rank_cell(rows: DataFrame, value: Column, bits: int, scratch: Scratch) -> C
     return F.get(F.lit([0, *(bound["cell"] for bound in bounds)]), F.aggregate(steps, F.lit(0), advance))
 
 
-def _with_rank(rows: DataFrame, order: Sequence[str], scratch: Scratch) -> tuple[DataFrame, int]:
+def _with_rank(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
     """Add ``rank``, from 0, and count the rows. Each range is sorted and numbered by its own task.
 
     The input partition is the last sort key, so that even very many equal rows spread over several ranges.
     """
     ranged = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
     numbered = ranged.sortWithinPartitions(*order).withColumn("number", F.monotonically_increasing_id())
-    numbered = scratch.keep(numbered.drop(*order, "origin")).withColumn("range", F.shiftright("number", _ROW_BITS))
+    numbered = materialize(numbered.drop(*order, "origin")).withColumn("range", F.shiftright("number", _ROW_BITS))
 
     # One row for each shuffle partition.
     sizes = sorted(numbered.groupBy("range").count().collect())
