@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,5 +49,6 @@ def _one_partition_per_file(rows: DataFrame, file_bytes: int) -> DataFrame:
 
 
 def _stored_bytes(rows: DataFrame) -> int:
-    files = rows.sparkSession.read.format("binaryFile").load([unquote(uri) for uri in rows.inputFiles()])
-    return files.agg(F.sum("length")).first()[0]
+    """The size of the files behind ``rows``, which Spark knows from listing them."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
