@@ -17,9 +17,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.frames import bounded_blocks, per_text, share, spare_name, text_bytes, with_fields
+from quayside.llm.frames import bounded_blocks, per_text, share, spare_name, stored, text_bytes, with_fields
 from quayside.llm.tokens import Tokens, distinct, places_within, plain_words, scramble, shingles
-from quayside.scratch import materialize
 
 # The benchmark text that is indexed and broadcast at once. A larger benchmark takes several passes.
 BENCHMARK_BLOCK_BYTES = 16 * 1024 * 1024
@@ -135,7 +134,7 @@ def find_benchmark_items(
         shared = share(docs.sparkSession, index)
         matches = per_text(lambda texts, shared=shared: {"items": shared.value.matches(texts)}, f"items {match_list}")
         # Storing the documents between passes keeps a task from holding several indexes at once.
-        docs = materialize(docs) if number else docs
+        docs = stored(docs) if number else docs
         docs = docs.withColumn(found, F.concat(found, matches["items"]))
     return with_fields(docs, F.struct(F.sort_array(found, asc=False).alias("benchmark_items"))).drop(found)
 

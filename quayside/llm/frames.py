@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from quayside.llm.tokens import text_chunks
 from quayside.operators.joins import as_narrow_side, bytes_in_memory
-from quayside.scratch import Scratch
+from quayside.scratch import Scratch, materialize
 
 # Executors share their memory with Python workers here, so less is broadcast than the loader allows.
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -113,6 +113,11 @@ def bounded_blocks(rows: DataFrame, cost: Column, budget: int) -> Iterator[DataF
             yield dealt.where(F.col("_block") == block).drop("_block")
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once. Their columns are stored by position, because Parquet cannot hold every set of names."""
+    return materialize(rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))).toDF(*rows.columns)
+
+
 def keep_for_join(scratch: Scratch, rows: DataFrame) -> DataFrame:
     """Store the narrow side of a join with texts. It is broadcast if it measures small, and else shuffled."""
     kept, measured = scratch.keep_and_measure(rows, size=bytes_in_memory(rows))

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.cascade import BloomCascade, build_cascade, digest_pairs, key_digest
-from quayside.llm.frames import bounded_blocks, share, spare_name, with_fields
+from quayside.llm.frames import bounded_blocks, share, spare_name, stored, with_fields
 from quayside.llm.tokens import offsets_of
-from quayside.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 # A rule takes 3 to 5 bytes of a cascade, so this keeps one within about 100 MB.
@@ -54,7 +53,7 @@ def judge_urls(
     judged = judged.withColumn(best, F.lit(None).cast(_MATCH))
     for number, block in enumerate(bounded_blocks(rules, F.lit(1), rules_per_cascade)):
         # Storing the pages between passes keeps a task from holding several cascades at once.
-        judged = materialize(judged) if number else judged
+        judged = stored(judged) if number else judged
         possible, cascade = _index_rules(block, addresses)
         judged = judged.withColumn(asked, F.explode(F.array(_digests(possible))))
         matches = F.zip_with(_are_listed(pages.sparkSession, cascade, asked), possible, F.when)
