@@ -6,7 +6,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +44,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def sql_statement(query: Callable[[SparkSession, str], DataFrame]) -> str:
+    """The ``.sql`` file beside this module that states a query in DuckDB's SQL. The tests compare the two."""
+    return (files(__package__) / f"{query.__name__}.sql").read_text(encoding="utf-8")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language, from a model that never saw the held-out quarter."""
     docs = read_table(spark, folder, "documents").withColumn("held_out", _in_fold(2, of=4))
