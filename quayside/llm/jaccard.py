@@ -30,8 +30,6 @@ from quayside.operators.components import smallest_connected
 from quayside.operators.joins import join_per_key
 from quayside.scratch import Scratch
 
-# The most matches that a prefix can be lengthened to need.
-MAX_MATCHES = 8
 # Shingles are counted in this many hashed counters. The counts decide the order, and so only the speed.
 ORDER_COUNTERS = 1 << 21
 # Holders of a shingle that this many prefixes have are first compared with a few central documents.
@@ -39,6 +37,8 @@ CROWD_SIZE = 12
 
 _ROWS_PER_BLOCK = 64
 _RARITY_BITS = 8
+# A document chooses among the most matches that it can ask for and these parts of that, down to one match.
+_MATCH_DIVISORS = (1, 2, 4, 8, 2**31)
 
 
 @dataclass(frozen=True)
@@ -59,15 +59,23 @@ class Similarity:
     def sets(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         return [distinct(own) for own in shingles(spaced_words(texts), self.width)]
 
-    def spare(self, size: Column) -> Column:
+    def spare[Size: (int, Column)](self, size: Size) -> Size:
         """How many shingles of a set its partner can lack at most."""
         part, whole = self.threshold.as_integer_ratio()
-        return F.call_function("div", size * (whole - part), F.lit(whole))
+        return _quotient(size * (whole - part), whole)
+
+    def most_matches[Size: (int, Column)](self, size: Size) -> Size:
+        """How far a set's prefix can be lengthened. A long one matches more often by chance, so it gets further."""
+        return 8 + _quotient(self.spare(size), 4)
+
+    def least_overlap(self, size: Column, other_size: Column) -> Column:
+        part, whole = self.threshold.as_integer_ratio()
+        return _quotient((size + other_size) * part + (part + whole - 1), part + whole)
 
     def largest_partner(self, size: Column, overlap: Column) -> Column:
         """The largest set that is linked with one of ``size`` if they have ``overlap`` shingles in common."""
         part, whole = self.threshold.as_integer_ratio()
-        return F.call_function("div", overlap * (part + whole), F.lit(part)) - size
+        return _quotient(overlap * (part + whole), part) - size
 
 
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), crowd_size: int = CROWD_SIZE) -> DataFrame:
@@ -104,27 +112,20 @@ def _group_rows(docs: DataFrame, similarity: Similarity, crowd_size: int) -> tup
     texts, lasting = docs.select("doc_id", "text", _row_hash().alias("row_hash")), Scratch(spark)
     rarities = spark.sparkContext.broadcast(_rarities(texts, similarity))
     with Scratch(spark) as scratch:
-        with Scratch(spark) as briefly:
-            profiles = texts.select("doc_id", "row_hash", F.inline(F.array(_profile(similarity, rarities))))
-            profiles = briefly.keep(profiles.withColumn("row", F.monotonically_increasing_id()))
-            rows = lasting.keep(profiles.select("row", "doc_id", F.col("size").alias("n_shingles")))
-            hopeful = scratch.keep(_hopeful_rows(profiles, similarity))
-
-        # Rows with equal sets are one node, and only one of them has its set computed again and stored.
-        nodes = hopeful.groupBy("set_key").agg(F.min("row").alias("node"), F.min("row_hash").alias("row_hash"))
-        nodes = keep_for_join(scratch, nodes)
-        sets = (
-            texts.join(nodes.withColumnRenamed("set_key", "wanted"), "row_hash")
-            .select("node", "wanted", F.inline(F.array(_profile(similarity, rarities, with_set=True))))
-            .where("set_key = wanted")
-            .dropDuplicates(["node"])
-        )
-        sets = scratch.keep(sets.select("node", "size", "prefix", "shingles"))
-        roots = _connect(sets, similarity, crowd_size, scratch)
-
-        members = join_per_key(join_per_key(hopeful, nodes.select("set_key", "node"), ["set_key"]), roots, ["node"], "left")
+        profiles = texts.select("doc_id", "row_hash", F.inline(F.array(_profile(similarity, rarities))))
+        profiles = scratch.keep(profiles.withColumn("row", F.monotonically_increasing_id()))
+        rows = lasting.keep(profiles.select("row", "doc_id", F.col("size").alias("n_shingles")))
+        hopeful = scratch.keep(_hopeful_rows(profiles, similarity))
+
+        # Rows with equal sets are one node.
+        nodes = keep_for_join(scratch, hopeful.groupBy("set_key").agg(F.min("row").alias("node")))
+        prefixes = profiles.withColumnRenamed("row", "node").join(nodes, "node", "left_semi").drop("doc_id")
+        roots = _connect(prefixes, texts, similarity, crowd_size, scratch)
+
+        members = join_per_key(hopeful.join(nodes, "set_key"), roots, ["node"], "left")
         seniority = F.struct(F.isnull("doc_id"), "doc_id", "row_hash")
-        members = scratch.keep(members.select("row", F.coalesce("parent", "node").alias("root"), seniority.alias("own")))
+        root = F.coalesce("parent", "node")
+        members = scratch.keep(members.select("row", root.alias("root"), seniority.alias("own")))
         grouped = join_per_key(members, members.groupBy("root").agg(F.min("own").alias("first")), ["root"])
         columns = ["row", "own.doc_id", "own.row_hash", "first.doc_id AS component_id", "own = first AS is_first"]
         return rows, lasting.keep(grouped.selectExpr(*columns))
@@ -149,49 +150,60 @@ def _counters(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) & (ORDER_COUNTERS - 1)
 
 
-def _profile(similarity: Similarity, rarities: Broadcast, with_set: bool = False) -> Column:
-    """A text's set ``size``, a ``set_key`` that equal sets share, its longest ``prefix``, and maybe its ``shingles``."""
-    part, whole = similarity.threshold.as_integer_ratio()
+def _quotient[Number: (int, Column)](dividend: Number, divisor: int) -> Number:
+    return F.call_function("div", dividend, F.lit(divisor)) if isinstance(dividend, Column) else dividend // divisor
+
+
+def _set_key(hashes: np.ndarray) -> bytes:
+    return hashlib.sha256(hashes).digest()[:16]
+
+
+def _profile(similarity: Similarity, rarities: Broadcast) -> Column:
+    """A text's set ``size``, a ``set_key`` that equal sets share, and its longest ``prefix``."""
 
     def prefix(own: np.ndarray) -> np.ndarray:
         tokens = rarities.value.take(_counters(own)).astype(np.uint64) << (64 - _RARITY_BITS) | own >> _RARITY_BITS
         tokens.sort()
-        return tokens[: len(own) * (whole - part) // whole + MAX_MATCHES].view(np.int64)
+        return tokens[: similarity.spare(len(own)) + similarity.most_matches(len(own))].view(np.int64)
 
     def describe(texts: Sequence[bytes]) -> dict[str, Sequence]:
         sets = similarity.sets(texts)
-        packed = [own.tobytes() for own in sets]
         return {
             "size": [len(own) for own in sets],
-            "set_key": [hashlib.sha256(own).digest()[:16] for own in packed],
+            "set_key": [_set_key(own) for own in sets],
             "prefix": list_column([prefix(own) for own in sets]),
-            "shingles": packed,
         }
 
-    return per_text(describe, "size long, set_key binary, prefix array<long>" + ", shingles binary" * with_set)
+    return per_text(describe, "size long, set_key binary, prefix array<long>")
 
 
 def _hopeful_rows(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """The rows whose longest prefix can match often enough. That rules out most, by one aggregation and no pairs."""
     postings = profiles.select("row", F.explode("prefix").alias("token"))
-    lonely = postings.groupBy("token").agg(F.count("*").alias("holders"), F.min("row").alias("row")).where("holders = 1")
-    counted = profiles.drop("prefix").join(lonely.groupBy("row").count(), "row", "left").fillna(0, "count")
-    hopeful = counted.where((F.col("size") > 0) & (F.col("count") <= similarity.spare(F.col("size"))))
+    lists = postings.groupBy("token").agg(F.count("*").alias("holders"), F.min("row").alias("row"))
+    unshared = lists.where("holders = 1").groupBy("row").count()
+    lengths = profiles.withColumn("length", F.size("prefix")).drop("prefix").where("size > 0")
+    smallest_partner = F.col("size") - similarity.spare(F.col("size"))
+    needed = F.least(similarity.most_matches(smallest_partner), smallest_partner)
+    hopeful = lengths.join(unshared, "row", "left").where(F.col("length") - F.zeroifnull("count") >= needed)
     return hopeful.select("row", "doc_id", "row_hash", "set_key")
 
 
-def _connect(sets: DataFrame, similarity: Similarity, crowd_size: int, scratch: Scratch) -> DataFrame:
+def _connect(
+    prefixes: DataFrame, texts: DataFrame, similarity: Similarity, crowd_size: int, scratch: Scratch
+) -> DataFrame:
     """Point each linked ``node`` at the least one of its component, its ``parent``."""
-    postings = sets.select("node", "size", F.posexplode("prefix").alias("place", "token"))
+    postings = prefixes.select("node", "size", F.posexplode("prefix").alias("place", "token"))
     # The holder with the fewest rarer shingles differs least from what all holders have in common.
     centrality = F.shiftleft(F.col("place").cast("long"), 32) + F.hash("node")
     lists = postings.groupBy("token").agg(F.count("*").alias("holders"), F.min_by("node", centrality).alias("centre"))
     postings = scratch.keep(join_per_key(postings, lists.where("holders > 1"), ["token"]))
-    prefixes = scratch.keep(sets.drop("shingles").join(_choose_matches(postings, similarity), "node"))
+    prefixes = scratch.keep(prefixes.join(_choose_matches(postings, similarity), "node"))
 
     def links_among(pairs: DataFrame) -> DataFrame:
         pairs = pairs.selectExpr("greatest(node, other) AS node", "least(node, other) AS parent").distinct()
-        return _verified(_matching_often_enough(pairs, prefixes, similarity), sets, similarity)
+        candidates = scratch.keep(_matching_often_enough(pairs, prefixes, similarity))
+        return _verified(candidates, _sets_of(candidates, texts, similarity, scratch), similarity)
 
     roots = smallest_connected(links_among(_pairs_with_centres(postings, crowd_size)), scratch=scratch)
     further = links_among(_pairs_across_components(postings, roots, similarity, scratch))
@@ -205,10 +217,17 @@ def _choose_matches(postings: DataFrame, similarity: Similarity) -> DataFrame:
     of them, at most one ``m``-th of that number remain to be verified, each at the cost of a whole
     set. In return, every candidate of the shortest prefix has ``m - 1`` more tokens compared.
     """
-    choices, spare = range(1, MAX_MATCHES + 1), similarity.spare(F.col("size"))
-    listed = {m: F.sum(F.when(F.col("place") < spare + m, F.col("holders") - 1.0).otherwise(0)) for m in choices}
-    costs = {m: listed[1] * (spare + m) + F.least(listed[1], listed[m] / m) * F.col("size") for m in choices}
-    cheapest = F.least(*(F.struct(cost.alias("cost"), F.lit(m).alias("matches")) for m, cost in costs.items()))
+    size = F.col("size")
+    spare = similarity.spare(size)
+
+    def listed(matches: Column | int) -> Column:
+        return F.sum(F.when(F.col("place") < spare + matches, F.col("holders") - 1.0).otherwise(0))
+
+    def cost(matches: Column) -> Column:
+        return listed(1) * (spare + matches) + F.least(listed(1), listed(matches) / matches) * size
+
+    choices = (F.ceil(similarity.most_matches(size) / divisor) for divisor in _MATCH_DIVISORS)
+    cheapest = F.least(*(F.struct(cost(matches).alias("cost"), matches.alias("matches")) for matches in choices))
     return postings.groupBy("node", "size").agg(cheapest["matches"].alias("matches")).drop("size")
 
 
@@ -250,16 +269,29 @@ def _pairs_across_components(
 
 
 def _matching_often_enough(pairs: DataFrame, prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    part, whole = similarity.threshold.as_integer_ratio()
-    overlap = F.expr(f"((size + parent_size) * {part} + {part + whole - 1}) div {part + whole}")
-    needed = F.least(F.greatest("matches", "parent_matches"), overlap)
+    """The pairs whose prefixes, lengthened as far as either node chose, have that many tokens in common."""
+    overlap, smaller = similarity.least_overlap(F.col("size"), F.col("parent_size")), F.least("size", "parent_size")
+    needed = F.least(F.greatest("matches", "parent_matches"), similarity.most_matches(smaller), overlap)
 
     def lengthened(side: str) -> Column:
         return F.slice(f"{side}prefix", 1, F.greatest(F.col(f"{side}size") - overlap + needed, F.lit(0)).cast("int"))
 
     matched = F.size(F.array_intersect(lengthened(""), lengthened("parent_")))
-    sized = _with_both_ends(pairs, prefixes).where(overlap <= F.least("size", "parent_size"))
-    return sized.where(matched >= needed).select("node", "parent")
+    matching = _with_both_ends(pairs, prefixes).where((overlap <= smaller) & (matched >= needed))
+    return matching.drop("prefix", "parent_prefix")
+
+
+def _sets_of(candidates: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The ``shingles`` of each ``node`` in a candidate pair. Sets are as large as texts, so no others are stored."""
+
+    def describe(chunk: Sequence[bytes]) -> dict[str, Sequence]:
+        sets = similarity.sets(chunk)
+        return {"found_key": [*map(_set_key, sets)], "shingles": [own.tobytes() for own in sets]}
+
+    ends = "stack(2, node, row_hash, set_key, parent, parent_row_hash, parent_set_key) AS (node, row_hash, set_key)"
+    wanted = texts.join(keep_for_join(scratch, candidates.selectExpr(ends).distinct()), "row_hash")
+    sets = wanted.select("node", "set_key", F.inline(F.array(per_text(describe, "found_key binary, shingles binary"))))
+    return scratch.keep(sets.where("found_key = set_key").select("node", "shingles").dropDuplicates(["node"]))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -271,7 +303,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
             verdicts.append(len(both) - union >= similarity.threshold * union)
         return pa.array(verdicts, pa.bool_())
 
-    compared = _with_both_ends(pairs, sets.select("node", "shingles"))
+    compared = _with_both_ends(pairs.select("node", "parent"), sets)
     return compared.where(F.arrow_udf(are_linked, "boolean")("shingles", "parent_shingles")).select("node", "parent")
 
 
