@@ -48,9 +48,8 @@ def test_nulls_ties_and_repeated_rows_keep_the_counts_even(spark):
     table = frame(spark, rows, "id long, name string, value double").withColumn("nothing", F.lit(None).cast("int"))
 
     def places(rows) -> list:
-        return sorted(
-            shard_by_hilbert_curve(rows, ["name", "value", "nothing"], 8, ["id"]).select("id", "shard", "slot").collect()
-        )
+        sharded = shard_by_hilbert_curve(rows, ["name", "value", "nothing"], 8, ["id"])
+        return sorted(sharded.select("id", "shard", "slot").collect())
 
     first = places(table)
     assert [row.id for row in first] == sorted(row[0] for row in rows)
