@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from quayside.functions.columns import lookup
 from quayside.operators.evolution import clashing_fields, evolve
@@ -18,6 +18,7 @@ from quayside.operators.ordering import with_row_number
 from quayside.operators.records import record_totals
 from quayside.plans.outcomes import IS_LOADED, IS_OFFERED, judge_alone, settle_outcomes
 from quayside.plans.resolution import Queue, Resolution
+from quayside.schemas import first_columns, json_name
 from quayside.scratch import Scratch
 from quayside.session import small_frame
 from quayside.sinks.batches import READING
@@ -46,17 +47,18 @@ class SchemaGrowth:
     """The tables' schemas as batch after batch is offered to them."""
 
     def __init__(self, stored: dict[str, StructType], strict: bool) -> None:
-        self._schemas, self._strict = dict(stored), strict
+        self._strict = strict
+        self.schemas = dict(stored)
         self.appends: dict[str, dict[int, Append]] = defaultdict(dict)
 
     def offer(self, table: str, shape: str, n_rows: int, append_no: int = 0) -> list[str] | None:
         """Add batches of one shape to an append, or return the fields for which they are refused."""
         batch = parse_shape(shape)
-        if self._strict and (clashes := clashing_fields(self._schemas[table], batch)):
+        if self._strict and (clashes := clashing_fields(self.schemas[table], batch)):
             return clashes
-        self._schemas[table] = evolve(self._schemas[table], batch)
+        self.schemas[table] = evolve(self.schemas[table], batch)
         earlier = self.appends[table].get(append_no)
-        self.appends[table][append_no] = Append(self._schemas[table], n_rows + (earlier.n_rows if earlier else 0))
+        self.appends[table][append_no] = Append(self.schemas[table], n_rows + (earlier.n_rows if earlier else 0))
         return None
 
 
@@ -123,16 +125,35 @@ class Planner:
     def _offer_in_turn(self, files: DataFrame, growth: SchemaGrowth) -> DataFrame:
         """Offer the batches in order, and return the ``place`` and ``clashes`` of the refused ones.
 
-        A table treats a shape the same way every time after the first, so only distinct shapes are collected.
+        A table accepts or refuses a shape for good when it first sees it, so only distinct shapes are collected.
         """
         profiles = keep_profiles(files, ["target_table", "append_no", "place"], self.scratch)
         shapes = profiles.groupBy("target_table", "append_no", "shape").agg(
             F.min("place").alias("place"), F.sum("n_records")
         )
-        refused = {}
-        for table, append_no, shape, _, n_records in shapes.orderBy("place").toLocalIterator():
-            if clashes := growth.offer(table, shape, n_records, append_no):
-                refused.setdefault((table, shape), clashes)
-        rows = [(*batch, clashes) for batch, clashes in refused.items()]
-        refusals = small_frame(files.sparkSession, rows, "target_table string, shape string, clashes array<string>")
-        return profiles.join(refusals, ["target_table", "shape"]).select("place", "clashes")
+        refused, added_by = set(), {}
+        for table, append_no, shape, place, n_records in shapes.orderBy("place").toLocalIterator():
+            before = growth.schemas[table]
+            if growth.offer(table, shape, n_records, append_no):
+                refused.add((table, shape))
+            added_by |= {(table, json_name(column)): place.run_id for column in _added(before, growth.schemas[table])}
+
+        # A field clashes only in the runs after the one that gave it a column.
+        rows = [
+            (table, shape, field, added_by.get((table, field)))
+            for table, shape in refused
+            for field in clashing_fields(growth.schemas[table], parse_shape(shape))
+        ]
+        fields = small_frame(files.sparkSession, rows, "target_table string, shape string, field string, run_id long")
+        return (
+            fields.join(profiles.selectExpr("place.run_id", "place AS since"), "run_id", "left")
+            .join(profiles, ["target_table", "shape"])
+            .where("coalesce(since < place, true)")
+            .groupBy("place")
+            .agg(F.sort_array(F.collect_list("field")).alias("clashes"))
+        )
+
+
+def _added(before: StructType, after: StructType) -> list[StructField]:
+    """The columns of the fields that had none before."""
+    return [column for column in first_columns(after) if column.name not in before.names]

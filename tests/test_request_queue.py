@@ -130,7 +130,7 @@ def test_schema_and_refusals_are_those_of_separate_calls(spark, landing, store,
     together = outcomes(TABLES[0], [0, 1, 2, 3])
     assert together == [outcome for turn in range(4) for outcome in outcomes(TABLES[1], [turn])]
     assert warehouse.schema(TABLES[0]) == warehouse.schema(TABLES[1])
-    assert [outcome.clashes for outcome in together] == [None, ["n"] if strict else None] * 2
+    assert [outcome.clashes for outcome in together] == ([None, ["n"], None, ["extra", "n"]] if strict else [None] * 4)
 
 
 def test_a_thousand_requests_for_one_prefix_share_one_listing(spark, tmp_path, warehouse):
