@@ -83,11 +83,13 @@ class DailyBundles:
 
     def totals(self) -> DataFrame:
         """Per feed and day, what the written files hold: sources, records and the sum of ``amount``."""
-        reader = self.spark.read.schema("record string, kind string, target_table string, landed_day date")
+        # Where nothing was written, there are no folders to give the last three columns.
+        columns = StructType.fromDDL("record string, kind string, target_table string, landed_day string")
+        lines = self.spark.read.schema("record string").text(self.folder).to(columns)
         fields = StructType.fromDDL("_source_file string, amount double")
         return (
-            typed_records(reader.text(self.folder), fields, keep=["kind", "target_table", "landed_day"])
-            .groupBy("target_table", "landed_day")
+            typed_records(lines, fields, keep=["kind", "target_table", "landed_day"])
+            .groupBy("target_table", F.to_date("landed_day").alias("landed_day"))
             .agg(
                 F.count_distinct("_source_file").alias("n_sources"),
                 F.count_if(F.col("kind") == "sound").alias("n_records"),
