@@ -40,6 +40,7 @@ CROWD_SIZE = 1000
 MAX_CROWDED_CORES = 1 << 20
 
 _SIGHTINGS_OF_A_CROWD = 10
+_ANCHORS_PER_GROUP = 500_000
 _SEGMENTS_PER_SORT = 50_000
 _RUNS_PER_MERGE = 1024
 _KEY = ["id_hash", "text_hash"]
@@ -108,11 +109,9 @@ def _suspect_windows(texts: DataFrame, windows: Windows) -> DataFrame:
 
 
 def _fingerprint_batches(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send each fingerprint of a batch once. What repeats within the batch travels under a key of its own."""
-    for batch in batches:
-        if not (chunks := list(windows.anchors(_whole_texts(batch["text"])))):
-            continue
-        anchors = Anchors(*map(np.concatenate, zip(*chunks)))
+    """Send each fingerprint of a group of anchors once. What repeats within it travels under a key of its own."""
+    groups = ((batch, anchors) for batch in batches for anchors in _grouped_anchors(windows, batch["text"]))
+    for batch, anchors in groups:
         _, sent, which, counts = np.unique_all(anchors.fingerprint)
         repeats = counts[which] > 1
         rows, starts, ends = merge_spans(anchors.row[repeats], anchors.first[repeats], anchors.end[repeats])
@@ -254,6 +253,19 @@ def _equal_windows(suffixes: Sequence[Suffix], shared: np.ndarray, windows: Wind
     return [_covered(suffix, most, windows.length - least) for suffix, least, most in leads if most >= 0]
 
 
+def _grouped_anchors(windows: Windows, column: pa.Array) -> Iterator[Anchors]:
+    """A text of one repeated character has an anchor at every byte, so their number is bounded, not the texts'."""
+    chunks, count = [], 0
+    for chunk in windows.anchors(_whole_texts(column)):
+        chunks.append(chunk)
+        count += len(chunk.row)
+        if count >= _ANCHORS_PER_GROUP:
+            yield Anchors(*map(np.concatenate, zip(*chunks)))
+            chunks, count = [], 0
+    if chunks:
+        yield Anchors(*map(np.concatenate, zip(*chunks)))
+
+
 def _whole_texts(column: pa.Array) -> Iterator[Passage]:
     for rows, texts in text_chunks(column):
         yield from (Passage(row, 0, text) for row, text in enumerate(texts, rows.start))
