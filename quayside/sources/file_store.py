@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside.functions.keys import IS_HIDDEN, folder_of, is_json, without_leading_slashes
+from quayside.operators.joins import as_narrow_side
 from quayside.scratch import Scratch
 from quayside.sources.store import LandingStore
 from quayside.storage import Location
@@ -110,18 +111,18 @@ class FileStore(LandingStore):
         is_large = F.expr(f"size_bytes > {self._split_above_bytes} AND NOT multiline AND NOT {IS_HIDDEN}")
         is_large &= is_spellable
         # Spark plans the splits of a scan in one place, so it needs these paths there.
-        keys = {row.object_key for row in files.where(is_large).select("object_key").collect()}
+        keys = [row.object_key for row in files.where(is_large).select("object_key").collect()]
         if not keys:
             return files, None
 
         spark = files.sparkSession
         root = f"{Location(spark, self.root).qualified_uri().rstrip('/')}/"
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root + key) for key in keys]
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root + key) for key in set(keys)]
         spellings = spark.read.load(paths, "binaryFile").select(
             F.col("_metadata.file_path").alias("_path"), F.substr("path", F.lit(len(root) + 1)).alias("object_key")
         )
-        # These are the files just collected, once for each table that reads them.
-        large = F.broadcast(files.where(is_large).join(spellings, "object_key"))
+        large = files.where(is_large).join(spellings, "object_key")
+        large = as_narrow_side(large, sum(_ROW_BYTES + 4 * len(key) for key in keys))
         lines = spark.read.text(paths).selectExpr("_metadata.file_path AS _path", "value AS line")
         return files.where(~is_large), lines.join(large, "_path").drop("_path")
 
