@@ -130,9 +130,15 @@ def with_typed_structs(records: DataFrame, structs: Mapping[str, StructType]) ->
     checked = records.withColumns(parses).withColumn("_corrupt_record", F.expr(f"if({is_sound}, NULL, record)"))
 
     def value(name: str, columns: StructType) -> Column:
-        is_doubtful = F.expr(f"{name}._corrupt_record IS NOT NULL OR {has_long_number('record')}")
+        is_doubtful = F.expr(f"{name}._corrupt_record IS NOT NULL") | _may_be_rounded(F.col(name), columns)
         exact = F.expr(convert_marked(mark_values("record"), with_json_names(columns))).cast(columns.toNullable())
         quick = F.col(name).dropFields("_corrupt_record")
         return F.when(F.isnull("_corrupt_record"), F.when(is_doubtful, exact).otherwise(quick))
 
     return checked.withColumns({name: value(name, columns) for name, columns in structs.items()})
+
+
+def _may_be_rounded(parsed: Column, columns: StructType) -> Column:
+    """Whether the parser may have made text out of a number by way of a double that cannot hold it."""
+    texts = [parsed[column.name] for column in columns if "string" in column.dataType.simpleString()]
+    return F.expr(has_long_number("record")) & F.struct(*texts).cast("string").rlike(r"[0-9]\.[0-9]|Infinity")
