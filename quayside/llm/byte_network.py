@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 PADDING = ord(" ")
 FILTER_WIDTHS = (1, 2, 3, 5)
@@ -53,42 +54,38 @@ class ByteNetwork:
         """One row of class probabilities for each row of bytes."""
         pooled = []
         for start in range(0, len(windows), BATCH_WINDOWS):
-            batch = windows[start : start + BATCH_WINDOWS]
-            patches = self._patches(_by_position(batch))
-            pooled.append(np.concatenate([_respond(bank, patches).max(axis=1) for bank in self.filters]))
+            patches = self._patches(_by_position(windows[start : start + BATCH_WINDOWS]))
+            pooled.append(np.concatenate([_respond(bank, patches).max(axis=0) for bank in self.filters]))
         return self._classify(np.concatenate(pooled, axis=1))[1].T
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """The gradient of the mean cross-entropy for each of :attr:`parameters`."""
         symbols = _by_position(windows)
         patches = self._patches(symbols)
-        responses = np.concatenate([_respond(bank, patches) for bank in self.filters])
-        strongest = responses.argmax(axis=1, keepdims=True)
-        hidden, d_logits = self._classify(np.take_along_axis(responses, strongest, axis=1)[:, 0])
+        responses = np.concatenate([_respond(bank, patches) for bank in self.filters], axis=1)
+        strongest = responses.argmax(axis=0, keepdims=True)
+        hidden, d_logits = self._classify(np.take_along_axis(responses, strongest, axis=0)[0])
         d_logits[labels, np.arange(len(labels))] -= 1
         d_logits /= len(labels)
 
         d_hidden = (self.output.T @ d_logits) * (hidden > 0)
         d_responses = np.zeros_like(responses)
-        np.put_along_axis(d_responses, strongest, d_hidden[:, None], axis=1)
-        flat_patches = patches.reshape(len(patches), -1)
-        d_patches, d_filters = np.zeros_like(flat_patches), []
-        for bank, d_bank in zip(self.filters, d_responses.reshape(len(self.filters), FILTERS_PER_WIDTH, -1)):
-            d_filters.append(d_bank @ flat_patches[: bank.shape[1]].T)
-            d_patches[: bank.shape[1]] += bank.T @ d_bank
-
-        d_embedded = np.zeros((EMBEDDING_SIZE, *symbols.shape), patches.dtype)
-        for shift, part in enumerate(d_patches.reshape(-1, EMBEDDING_SIZE, *patches.shape[1:])):
-            d_embedded[:, shift : shift + patches.shape[1]] += part
-        d_embedding = np.stack([np.bincount(symbols.ravel(), channel.ravel(), 256) for channel in d_embedded])
+        np.put_along_axis(d_responses, strongest, d_hidden[None], axis=0)
+        d_embedded, d_filters = np.zeros((len(symbols), EMBEDDING_SIZE, len(windows)), patches.dtype), []
+        for bank, d_bank in zip(self.filters, np.split(d_responses, len(self.filters), axis=1)):
+            d_filters.append((d_bank @ patches[:, : bank.shape[1]].mT).sum(axis=0))
+            for shift, part in enumerate(np.split(bank.T @ d_bank, bank.shape[1] // EMBEDDING_SIZE, axis=1)):
+                d_embedded[shift : shift + len(patches)] += part
+
+        channels = d_embedded.swapaxes(0, 1)
+        d_embedding = np.stack([np.bincount(symbols.ravel(), channel.ravel(), 256) for channel in channels])
         d_biases = [gradient.sum(axis=1, keepdims=True) for gradient in (d_hidden, d_logits)]
         return [d_embedding, *d_filters, d_biases[0], d_logits @ hidden.T, d_biases[1]]
 
     def _patches(self, symbols: np.ndarray) -> np.ndarray:
-        """At each position, the embeddings of the bytes that the widest filter covers. Narrower ones read the top."""
-        embedded = self.embedding.take(symbols, axis=1)
-        length = len(symbols) - max(FILTER_WIDTHS) + 1
-        return np.concatenate([embedded[:, shift : shift + length] for shift in range(max(FILTER_WIDTHS))])
+        """For each position, the embeddings of the bytes under the widest filter, as overlapping views of one array."""
+        embedded = self.embedding.take(symbols, axis=1).swapaxes(0, 1).reshape(-1, symbols.shape[1])
+        return sliding_window_view(embedded, max(FILTER_WIDTHS) * EMBEDDING_SIZE, axis=0)[::EMBEDDING_SIZE].mT
 
     def _classify(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(pooled + self.filter_bias, 0)
@@ -125,5 +122,5 @@ def _by_position(windows: np.ndarray) -> np.ndarray:
 
 
 def _respond(bank: np.ndarray, patches: np.ndarray) -> np.ndarray:
-    """The responses of one width's filters, by filter, position and window."""
-    return (bank @ patches[: bank.shape[1]].reshape(bank.shape[1], -1)).reshape(len(bank), *patches.shape[1:])
+    """The responses of one width's filters, by position, filter and window."""
+    return bank @ patches[:, : bank.shape[1]]
