@@ -13,8 +13,6 @@ _STRICT_SQL = "map({})".format(", ".join(f"'{name}', '{value}'" for name, value
 
 # A whole JSON string; the group is everything after its opening quote.
 _STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
-# JSON text up to and including the next number, outside any string, that ends in .0 or .00 and so on.
-_UP_TO_WHOLE_FRACTION = r'\G((?:[^".]++|"(?:[^"\\]++|\\.)*+"|\.(?!0++(?![0-9eE])))*+\.0++)'
 # JSON text up to the next number outside any string, and that number.
 _UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 # In the result of `mark_values`: a string's quote and what follows its mark, or else a number without its quotes.
@@ -116,14 +114,3 @@ def _parse(text: str, data_type: DataType) -> str:
 def on_one_line(text: str) -> str:
     """The first value in ``text``, without white space between its parts or needless escapes."""
     return f"get_json_object({text}, '$')"
-
-
-def as_variant(text: str) -> str:
-    """The first value in ``text`` as a ``VARIANT``.
-
-    That type drops trailing zeros, so ``12.0`` would come back as a whole number. Such numbers
-    get an exponent first, which keeps them fractions.
-    """
-    with_exponents = f"regexp_replace({text}, r'{_UP_TO_WHOLE_FRACTION}', '$1e0')"
-    may_need_them = rf"contains({text}, '.0') AND {text} RLIKE r'\.0++[\s,}}\]]'"
-    return f"try_parse_json(if({may_need_them}, {with_exponents}, {text}))"

@@ -25,8 +25,9 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from quayside.functions.columns import with_costly_column
 from quayside.functions.json_outline import MAX_DIGITS, outline
-from quayside.functions.json_text import as_variant, opening
+from quayside.functions.json_text import opening
 from quayside.operators.records import IS_SOUND, explode_records
 from quayside.schemas import HUGE_INTEGER
 from quayside.scratch import Scratch
@@ -39,8 +40,19 @@ _SETTINGS = {
     # A schema is small, so a task can hold those of many batches before it has to sort its records.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
-_VARIANT = f"if({opening('record')} = '{{' AND NOT record RLIKE '[0-9]{{{MAX_DIGITS}}}', {as_variant('record')}, NULL)"
-_SHAPE = """schema_of_variant_agg(coalesce(variant, parse_json('{"_corrupt_record": ""}')))"""
+# A variant drops trailing zeros, and would take 12.0 for an integer. So a 1 is put after every ".0", and is taken
+# out of the field names again in the shape. Only escapes can spell those characters in a way that this misses.
+_WITH_FRACTIONS = "replace({}, '.0', '.01')"
+_HAS_ODD_ESCAPE = r"(contains(record, r'\u00') AND record RLIKE r'\\u00(2[eE]|30)')"
+_HAS_HUGE_INTEGER = f"record RLIKE '[0-9]{{{MAX_DIGITS}}}'"
+_SHAPE = """replace(schema_of_variant_agg(coalesce(variant, parse_json('{"_corrupt_record": ""}'))), '.01', '.0')"""
+_CERTAIN, _MAYBE_HUGE, _INCOMPLETE = range(3)
+_DOUBT = f"""
+    CASE
+        WHEN count(unparsed) > 0 THEN {_INCOMPLETE}
+        WHEN {_SHAPE} LIKE ANY ('%DOUBLE%', '%DECIMAL({MAX_DIGITS},0)%') THEN {_MAYBE_HUGE}
+        ELSE {_CERTAIN}
+    END"""
 _SHAPE_TOKEN = re.compile(r"(?:`[^`]*`)+:|\w+[:<]|\w+(?:\(\d+,0\))?|>")
 _SCALARS = {
     "VOID": NullType(),
@@ -66,11 +78,11 @@ def infer_schemas(split: DataFrame, batch: Sequence[str]) -> dict[tuple, StructT
 
 
 def collect_profiles(split: DataFrame, batch: Sequence[str]) -> list[Row]:
-    """``shape``, ``n_records`` and ``has_sound`` for each of a few groups that has a record, from one pass."""
+    """``shape``, ``n_records`` and ``has_sound`` for each of a few groups that has a record, mostly from one pass."""
 
-    def collect(profiles: DataFrame) -> tuple[list[Row], bool]:
+    def collect(profiles: DataFrame) -> tuple[list[Row], int]:
         rows = profiles.collect()
-        return rows, any(row.needs_outlines for row in rows)
+        return rows, max((row.doubt for row in rows), default=_CERTAIN)
 
     return _profile(split, batch, collect)
 
@@ -78,36 +90,41 @@ def collect_profiles(split: DataFrame, batch: Sequence[str]) -> list[Row]:
 def keep_profiles(split: DataFrame, batch: Sequence[str], scratch: Scratch) -> DataFrame:
     """Like :func:`collect_profiles`, for any number of groups."""
 
-    def keep(profiles: DataFrame) -> tuple[DataFrame, bool]:
-        kept, found = scratch.keep_and_measure(profiles, n_incomplete=F.count_if("needs_outlines"))
-        return kept, found["n_incomplete"] > 0
+    def keep(profiles: DataFrame) -> tuple[DataFrame, int]:
+        kept, found = scratch.keep_and_measure(profiles, doubt=F.max("doubt"))
+        return kept, found["doubt"] or _CERTAIN
 
     return _profile(split, batch, keep)
 
 
-def _profile[T](split: DataFrame, batch: Sequence[str], evaluate: Callable[[DataFrame], tuple[T, bool]]) -> T:
+def _profile[T](split: DataFrame, batch: Sequence[str], evaluate: Callable[[DataFrame], tuple[T, int]]) -> T:
     """Merge the records' schemas in the JVM, first within each task.
 
-    A ``VARIANT`` cannot hold a very large record or a very long integer. If the pass meets such a
-    record, it is repeated with a small outline in that record's place.
+    A ``VARIANT`` cannot hold a very large record, and takes a huge integer for a double. If there
+    are such records, the pass is repeated with small outlines in their places.
     """
+    records = under_settings(explode_records(split), _SETTINGS).select(*batch, "record")
 
-    def aggregate(records: DataFrame) -> DataFrame:
-        return records.groupBy(*batch).agg(
+    def parse(unless: str) -> DataFrame:
+        variant = f"try_parse_json({_WITH_FRACTIONS.format('record')})"
+        parsed = records.selectExpr("*", f"if({opening('record')} != '{{' OR {unless}, NULL, {variant}) AS variant")
+        return parsed.selectExpr(*batch, "variant", f"if(variant IS NULL AND {IS_SOUND}, record, NULL) AS unparsed")
+
+    def aggregate(parsed: DataFrame) -> DataFrame:
+        return parsed.groupBy(*batch).agg(
             F.expr(f"regexp_replace({_SHAPE}, r'{_UP_TO_FRACTION}', '$1DOUBLE') AS shape"),
             F.count("*").alias("n_records"),
-            F.expr("bool_or(is_refused OR variant IS NOT NULL) AS has_sound"),
-            F.expr("bool_or(is_refused AND variant IS NULL) AS needs_outlines"),
+            F.expr("bool_or(variant IS NOT NULL) AS has_sound"),
+            F.expr(f"{_DOUBT} AS doubt"),
         )
 
-    parsed = under_settings(explode_records(split), _SETTINGS).selectExpr(*batch, "record", f"{_VARIANT} AS variant")
-    parsed = parsed.selectExpr("*", f"variant IS NULL AND {IS_SOUND} AS is_refused")
-    result, needs_outlines = evaluate(aggregate(parsed))
-    if needs_outlines:
-        refused = parsed.selectExpr("*", "explode(array(if(is_refused, record, NULL))) AS refused")
-        outlined = F.parse_json(F.arrow_udf(_outlines, "string")("refused"))
-        result, _ = evaluate(aggregate(refused.withColumn("variant", F.coalesce("variant", outlined))))
-    return result
+    result, doubt = evaluate(aggregate(parse(unless=_HAS_ODD_ESCAPE)))
+    if doubt == _CERTAIN or (doubt == _MAYBE_HUGE and records.where(_HAS_HUGE_INTEGER).count() == 0):
+        return result
+    parsed = with_costly_column(parse(unless=f"{_HAS_ODD_ESCAPE} OR {_HAS_HUGE_INTEGER}"), "to_outline", "unparsed")
+    outlined = parsed.withColumn("outline", F.arrow_udf(_outlines, "string")("to_outline"))
+    variant = F.expr(f"coalesce(variant, parse_json({_WITH_FRACTIONS.format('outline')}))")
+    return evaluate(aggregate(outlined.withColumn("variant", variant)))[0]
 
 
 def _outlines(records: pa.Array) -> pa.Array:

@@ -139,6 +139,8 @@ def with_typed_structs(records: DataFrame, structs: Mapping[str, StructType]) ->
 
 
 def _may_be_rounded(parsed: Column, columns: StructType) -> Column:
-    """Whether the parser may have made text out of a number by way of a double that cannot hold it."""
-    texts = [parsed[column.name] for column in columns if "string" in column.dataType.simpleString()]
-    return F.expr(has_long_number("record")) & F.struct(*texts).cast("string").rlike(r"[0-9]\.[0-9]|Infinity")
+    """Whether the parser may have made text out of a number by way of a double. The cheapest tests come first."""
+    with_strings = [column.name for column in columns if "string" in column.dataType.simpleString()]
+    texts = F.concat_ws(" ", *(parsed[name].cast("string") for name in with_strings))
+    has_double = (texts.contains(".") & texts.rlike(r"[0-9]\.[0-9]")) | texts.contains("Infinity")
+    return has_double & F.expr(has_long_number("record"))

@@ -128,3 +128,11 @@ def test_values_are_counted_at_any_depth(spark):
     counts = {row.field_path: (row.kind, row.n_values) for row in count_values(records, ["file"]).collect()}
     assert len(counts) == 11
     assert (counts["a"], counts["a" + "[].b" * 5]) == (("array", 2), ("fraction", 2))
+
+
+@pytest.mark.parametrize("escaped", [".01", r"\u002e01", r".\u00301"])
+def test_names_that_look_like_fractions_or_types_stay_as_they_are(spark, escaped):
+    body = f'{{"v1.0": 2.0, "v{escaped}": 0.00, "DECIMAL(2,1) `>": [1e3], "": {{"a": {"9" * 38}}}}}'.encode()
+    (schema,) = infer_schemas(split_files(files_of(spark, [body], multiline=False)), ["multiline"]).values()
+    assert dict(leaves(schema)) == {"v1.0": "double", "v.01": "double", "DECIMAL(2,1) `>[]": "double", ".a": "decimal"}
+    assert schema[""].dataType.simpleString() == "struct<a:decimal(38,0)>"
