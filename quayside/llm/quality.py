@@ -90,14 +90,17 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def isotonic_knots(scores: np.ndarray, positives: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pool adjacent violators among bins of rising ``scores``; return each pool's mean score and share of positives."""
+    """Pool adjacent violators among bins of rising ``scores``; give each filled bin its pool's share of positives."""
+    filled = counts > 0
+    if not filled.any():
+        return np.zeros(1), np.full(1, 0.5)
     pools: list[np.ndarray] = []
-    for pool in np.column_stack([scores * counts, positives, counts])[counts > 0]:
-        while pools and pools[-1][1] / pools[-1][2] >= pool[1] / pool[2]:
+    for pool in np.column_stack([positives, counts, np.ones_like(counts)])[filled]:
+        while pools and pools[-1][0] / pools[-1][1] > pool[0] / pool[1]:
             pool = pool + pools.pop()
         pools.append(pool)
-    score_sums, positives, counts = np.array(pools or [[0, 0.5, 1]]).T
-    return score_sums / counts, positives / counts
+    positives, counts, n_bins = np.array(pools).T
+    return scores[filled], np.repeat(positives / counts, n_bins)
 
 
 def _deviations(examples: DataFrame) -> np.ndarray:
