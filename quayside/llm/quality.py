@@ -6,7 +6,7 @@ needs only sums whose size is fixed. Every labelled document takes part; nothing
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import fold_into_array, list_column, list_values
-from quayside.llm.frames import keep_for_join, per_text, share, with_fields
+from quayside.llm.frames import binary_labels, per_text, share, with_fields
 from quayside.llm.statistics import STATISTICS, document_statistics
 from quayside.scratch import Scratch
 
@@ -53,28 +53,41 @@ class QualityModel:
     knot_scores: np.ndarray
     knot_probabilities: np.ndarray
 
-    def scores(self, texts: Sequence[bytes]) -> np.ndarray:
-        ridge_scores = self.features(document_statistics(texts)) @ self.weights
-        return np.interp(ridge_scores, self.knot_scores, self.knot_probabilities)
+    def scores(self, statistics: np.ndarray) -> np.ndarray:
+        return np.interp(self.features(statistics) @ self.weights, self.knot_scores, self.knot_probabilities)
+
+
+def describe_documents(docs: DataFrame) -> DataFrame:
+    """Add ``statistics``, an array that describes the whole ``text``; null counts as empty. Nothing is shuffled.
+
+    Fitting and scoring need only this column and ``doc_id``, so store those two to read the texts just once.
+    """
+
+    def describe(texts: list[bytes]) -> dict[str, pa.Array]:
+        return {"statistics": list_column(document_statistics(texts))}
+
+    return with_fields(docs, per_text(describe, "statistics array<double>"))
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, n_features: int = 256, bandwidth: float = 5.0, ridge: float = 0.1, seed: int = 0
+    described: DataFrame,
+    labels: DataFrame,
+    n_features: int = 256,
+    bandwidth: float = 5.0,
+    ridge: float = 0.1,
+    seed: int = 0,
 ) -> QualityModel:
-    """Learn from the ``text`` of all ``docs`` whose ``doc_id`` has a ``label`` of 0 or 1 in ``labels``.
+    """Learn from the ``statistics`` of all rows whose ``doc_id`` has a ``label`` of 0 or 1 in ``labels``.
 
     ``bandwidth`` is the kernel's width in standard deviations of each statistic. Calibration uses
-    scores from models that never saw the text, which costs no more passes because the normal
-    equations are summed by fold. Rows with a null id or any other label teach nothing. With only
-    one class every score is that class, and with no labels one half.
+    scores from models that never saw the text or a copy of it, which costs no more passes because the
+    normal equations are summed by fold. Rows with a null id or any other label teach nothing. With
+    only one class every score is that class, and with no labels one half.
     """
-    labels = labels.select("doc_id", F.col("label").cast("int")).where("doc_id IS NOT NULL AND label IN (0, 1)")
-    described = per_text(lambda texts: {"values": list_column(document_statistics(texts))}, "values array<double>")
-    with Scratch(docs.sparkSession) as scratch:
-        labelled = docs.select("doc_id", "text").join(keep_for_join(scratch, labels.distinct()), "doc_id")
-        fold = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS))
-        examples = scratch.keep(labelled.select("label", fold.alias("fold"), described["values"].alias("statistics")))
-
+    labelled = described.select("doc_id", "statistics").join(binary_labels(labels), "doc_id")
+    fold = F.pmod(F.xxhash64("statistics"), F.lit(CALIBRATION_FOLDS))
+    with Scratch(described.sparkSession) as scratch:
+        examples = scratch.keep(labelled.select("label", fold.alias("fold"), "statistics"))
         features = FourierMap.random(bandwidth * _deviations(examples), n_features, seed)
         by_fold = _normal_equations(examples, features)
         whole = by_fold.sum(axis=0)
@@ -83,10 +96,15 @@ def fit_quality(
     return QualityModel(features, _solve(whole, ridge), *isotonic_knots(_SCORE_GRID, positives, negatives + positives))
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score``, the probability that the whole ``text`` is good. Null counts as empty. Nothing is shuffled."""
-    shared = share(docs.sparkSession, model)
-    return with_fields(docs, per_text(lambda texts: {"score": shared.value.scores(texts)}, "score double"))
+def score_quality(described: DataFrame, model: QualityModel) -> DataFrame:
+    """Add ``score``, the probability that a text with these ``statistics`` is good. Nothing is shuffled."""
+    shared = share(described.sparkSession, model)
+
+    def scores(column: pa.Array) -> pa.Array:
+        parts = (column.slice(start, _ROWS_PER_PRODUCT) for start in range(0, len(column), _ROWS_PER_PRODUCT))
+        return pa.array(np.concatenate([shared.value.scores(_as_matrix(part)) for part in parts]))
+
+    return with_fields(described, F.struct(F.arrow_udf(scores, "double")("statistics").alias("score")))
 
 
 def isotonic_knots(scores: np.ndarray, positives: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,10 +157,14 @@ def _score_histogram(examples: DataFrame, features: FourierMap, without_fold: np
     return fold_into_array(examples, 2 * len(_SCORE_GRID), add_batch).reshape(2, -1)
 
 
+def _as_matrix(statistics: pa.Array) -> np.ndarray:
+    return list_values(statistics)[0].reshape(len(statistics), -1)
+
+
 def _by_fold(batch: pa.RecordBatch, features: FourierMap) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for start in range(0, len(batch), _ROWS_PER_PRODUCT):
         part = batch.slice(start, _ROWS_PER_PRODUCT)
-        mapped = features(list_values(part["statistics"])[0].reshape(len(part), -1))
+        mapped = features(_as_matrix(part["statistics"]))
         folds, labels = part["fold"].to_numpy(), part["label"].to_numpy()
         for fold in range(CALIBRATION_FOLDS):
             yield fold, mapped[folds == fold], labels[folds == fold]

@@ -18,13 +18,14 @@ from quayside.llm.frames import text_bytes
 from quayside.llm.jaccard import Similarity, similar_groups
 from quayside.llm.language import fit_languages, identify_languages
 from quayside.llm.mixing import MixPlan, mix_sources, plan_mix, repeating, word_count
-from quayside.llm.quality import fit_quality, score_quality
+from quayside.llm.quality import describe_documents, fit_quality, score_quality
 from quayside.llm.repeats import remove_repeats
 from quayside.llm.sharding import shard_by_hilbert_curve
 from quayside.llm.top_k import top_inner_products
 from quayside.llm.toxicity import fit_toxicity, score_toxicity
 from quayside.llm.urls import ALLOW, BLOCK, judge_urls
 from quayside.operators.joins import join_per_key
+from quayside.scratch import materialize
 from quayside.session import small_frame
 
 N_SHARDS = 8
@@ -76,9 +77,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality, from a model that never saw the labels of the held-out fifth."""
-    docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, of=5)
-    model = fit_quality(docs, _training_labels(spark, folder, "quality", held_out))
-    return _decisions(score_quality(docs, model), held_out, GOOD_FROM)
+    described = materialize(describe_documents(read_table(spark, folder, "documents")).select("doc_id", "statistics"))
+    held_out = _in_fold(0, of=5)
+    model = fit_quality(described, _training_labels(spark, folder, "quality", held_out))
+    return _decisions(score_quality(described, model), held_out, GOOD_FROM)
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
