@@ -30,7 +30,7 @@ MIN_SHARDS = 16
 BLOCKS_PER_SHARD = 256
 
 _LOT_BITS = 60
-_BITS_PER_PASS = 15
+_BITS_PER_PASS = 10
 _QUOTAS = "source string, source_size long, target double, epochs int, cut long, n_blocks long"
 
 type Weigher = Callable[[list[str | None]], Sequence[float]]
