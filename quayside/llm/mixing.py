@@ -118,7 +118,7 @@ def mix_sources(docs: DataFrame, plan: MixPlan) -> DataFrame:
     Each shard is one partition, in shuffled order. Documents with a null or empty text are drawn like any other.
     """
     spark = docs.sparkSession
-    quota, draw = spare_name(docs, "quota"), spare_name(docs, "draw")
+    quota, draw, order = (spare_name(docs, stem) for stem in ("quota", "draw", "order"))
     quotas = plan.sources(spark).select(F.struct("*").alias(quota))
     draws = spark.range(plan.n_shards).mapInArrow(
         partial(_draw_blocks, plan), "source string, block long, epoch int, shard int"
@@ -126,14 +126,16 @@ def mix_sources(docs: DataFrame, plan: MixPlan) -> DataFrame:
     draws = keep_for_join(Scratch(spark), draws).select(F.struct("*").alias(draw))
 
     own, drawn, lot = F.col(quota), F.col(draw), _lot(plan.seed)
-    lots_per_block = F.call_function("div", F.lit(1 << _LOT_BITS), own["n_blocks"]) + 1
+    block = F.call_function("div", lot, F.call_function("div", F.lit(1 << _LOT_BITS), own["n_blocks"]) + 1)
     taken = (
         docs.join(F.broadcast(quotas), _source().eqNullSafe(own["source"]))
-        .join(draws, _source().eqNullSafe(drawn["source"]) & (F.call_function("div", lot, lots_per_block) == drawn["block"]))
+        .join(draws, _source().eqNullSafe(drawn["source"]) & (block == drawn["block"]))
         .where((drawn["epoch"] < own["epochs"]) | (lot < own["cut"]))
     )
+    # The order is fixed before the exchange, so a reader that needs no text does not shuffle any.
+    taken = taken.withColumn(order, F.xxhash64(lot, drawn["epoch"]))
     placed = with_fields(taken, drawn.dropFields("source", "block")).drop(quota, draw)
-    return placed.repartitionById(plan.n_shards, "shard").sortWithinPartitions("shard", F.xxhash64(lot, "epoch"))
+    return placed.repartitionById(plan.n_shards, "shard").sortWithinPartitions("shard", order).drop(order)
 
 
 def share_out(total: Fraction, weights: Sequence[float], caps: Sequence[int]) -> list[Fraction]:
