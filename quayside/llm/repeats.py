@@ -23,7 +23,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.anchors import MAX_WINDOW_BYTES, Anchors, Passage, Windows
@@ -31,6 +31,7 @@ from quayside.llm.frames import spare_name, text_bytes, with_fields
 from quayside.llm.spans import cut_out, merge_keyed_spans, merge_span_lists, merge_spans, pack
 from quayside.llm.suffix_runs import Suffix, decode_run, encode_run, merge_runs, shared_lengths
 from quayside.llm.tokens import scramble, text_chunks
+from quayside.scratch import Scratch
 
 # There is a bucket for this much text. If all of it repeats, the bucket's suffixes are four times as large.
 TEXT_BYTES_PER_BUCKET = 4 * 1024 * 1024
@@ -62,14 +63,16 @@ def remove_repeats(docs: DataFrame, length: int = 200, crowd_size: int = CROWD_S
     """
     if not 1 <= length <= MAX_WINDOW_BYTES:
         raise ValueError(f"the length must be from 1 to {MAX_WINDOW_BYTES}")
-    windows = Windows(length)
+    spark, windows = docs.sparkSession, Windows(length)
     # One shuffle of the texts serves all three readers. They read it in order, so a rerun task gives the same rows.
     placed = docs.repartition(*_key_values())
     texts = placed.select(*(value.alias(name) for name, value in zip(_KEY, _key_values())), text_bytes().alias("text"))
 
     suspects = texts.join(_by_text(_suspect_windows(texts, windows)).hint("shuffle_hash"), _KEY)
-    crowded = docs.sparkSession.sparkContext.broadcast(_crowded_cores(docs, windows, crowd_size))
-    make_runs = partial(_sorted_runs, windows, crowded, _bucket_count(docs))
+    n_bytes, crowded = _size_up(docs, windows, crowd_size)
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(math.ceil(n_bytes / TEXT_BYTES_PER_BUCKET), 4 * n_tasks)
+    make_runs = partial(_sorted_runs, windows, spark.sparkContext.broadcast(crowded), n_buckets)
     runs = suspects.sortWithinPartitions(*_KEY).mapInArrow(make_runs, "bucket long, run binary, settled binary")
     exchanged = runs.repartition("bucket").sortWithinPartitions("bucket")
     covered = exchanged.mapInArrow(partial(_merge_buckets, windows), _SPANS)
@@ -94,12 +97,6 @@ def _by_text(spans: DataFrame) -> DataFrame:
     return spans.groupBy(*_KEY).agg(F.collect_set("span").alias("spans"))
 
 
-def _bucket_count(docs: DataFrame) -> int:
-    total = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(math.ceil(total / TEXT_BYTES_PER_BUCKET), 4 * partitions)
-
-
 def _suspect_windows(texts: DataFrame, windows: Windows) -> DataFrame:
     """Spans of the starts of those windows whose anchor's fingerprint occurs more than once."""
     fingerprint = partial(_fingerprint_batches, windows)
@@ -123,10 +120,18 @@ def _fingerprint_batches(windows: Windows, batches: Iterator[pa.RecordBatch]) ->
         yield pa.record_batch(columns, names=[*_KEY, "span", "fingerprint", "repeats"])
 
 
-def _crowded_cores(docs: DataFrame, windows: Windows, crowd_size: int) -> frozenset[int]:
-    """The checksums of the cores that would overfill a bucket, as a sample of the texts shows them."""
+def _size_up(docs: DataFrame, windows: Windows, crowd_size: int) -> tuple[int, frozenset[int]]:
+    """The bytes of all texts, and the cores that a sample of them shows to be crowded, from one scan."""
     rate = max(crowd_size // _SIGHTINGS_OF_A_CROWD, 1)
-    sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(rate)) == 0).select(text_bytes().alias("text"))
+    total = Observation()
+    texts = docs.select(text_bytes().alias("text")).observe(total, F.zeroifnull(F.sum(F.length("text"))).alias("bytes"))
+    with Scratch(docs.sparkSession) as scratch:
+        sample = scratch.keep(texts.where(F.pmod(F.xxhash64("text"), F.lit(rate)) == 0))
+        return total.get["bytes"], _crowded_cores(sample, windows, crowd_size // rate)
+
+
+def _crowded_cores(sample: DataFrame, windows: Windows, crowd_size: int) -> frozenset[int]:
+    """The checksums of the cores that have at least ``crowd_size`` different surroundings."""
 
     def sightings(crowded: Set[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,7 +147,7 @@ def _crowded_cores(docs: DataFrame, windows: Windows, crowd_size: int) -> frozen
     for _ in windows.reaches[1:]:
         seen = sample.mapInArrow(partial(sightings, crowded), "core long, segment binary")
         counts = seen.groupBy("core").agg(F.count_distinct(F.xxhash64("segment")).alias("count"))
-        worst = counts.where(F.col("count") * rate >= crowd_size).orderBy(F.desc("count"), "core")
+        worst = counts.where(F.col("count") >= crowd_size).orderBy(F.desc("count"), "core")
         if not (more := {row["core"] for row in worst.limit(MAX_CROWDED_CORES // len(windows.reaches)).collect()}):
             break
         crowded |= more
