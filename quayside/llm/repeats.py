@@ -13,7 +13,6 @@ Hashes only route and rule out; every repeat is confirmed on its bytes.
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence, Set
 from functools import partial
@@ -71,10 +70,10 @@ def remove_repeats(docs: DataFrame, length: int = 200, crowd_size: int = CROWD_S
     suspects = texts.join(_by_text(_suspect_windows(texts, windows)).hint("shuffle_hash"), _KEY)
     n_bytes, crowded = _size_up(docs, windows, crowd_size)
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(math.ceil(n_bytes / TEXT_BYTES_PER_BUCKET), 4 * n_tasks)
+    n_buckets = n_tasks * (n_bytes // (n_tasks * TEXT_BYTES_PER_BUCKET) + 1)
     make_runs = partial(_sorted_runs, windows, spark.sparkContext.broadcast(crowded), n_buckets)
     runs = suspects.sortWithinPartitions(*_KEY).mapInArrow(make_runs, "bucket long, run binary, settled binary")
-    exchanged = runs.repartition("bucket").sortWithinPartitions("bucket")
+    exchanged = runs.repartitionById(n_tasks, F.col("bucket").cast("int")).sortWithinPartitions("bucket")
     covered = exchanged.mapInArrow(partial(_merge_buckets, windows), _SPANS)
 
     name = spare_name(docs, "repeats")
