@@ -13,9 +13,7 @@ from pyspark.sql.types import StructField, StructType
 from quayside.functions.columns import lookup
 from quayside.operators.evolution import clashing_fields, evolve
 from quayside.operators.inference import collect_profiles, keep_profiles, parse_shape
-from quayside.operators.joins import join_per_key
 from quayside.operators.ordering import with_row_number
-from quayside.operators.records import record_totals
 from quayside.plans.outcomes import IS_LOADED, IS_OFFERED, judge_alone, settle_outcomes
 from quayside.plans.resolution import Queue, Resolution
 from quayside.schemas import first_columns, json_name
@@ -75,8 +73,7 @@ class Planner:
     def plan(self, queue: Queue, resolution: Resolution, staged: DataFrame) -> LoadPlan:
         if queue.has_one_run_per_table:
             return self._side_by_side(resolution, staged)
-        members = join_per_key(resolution.members, staged.groupBy(*READING).agg(*record_totals()), READING)
-        return self._in_turn(queue, Resolution(resolution.runs, self.scratch.keep(members)), staged)
+        return self._in_turn(queue, resolution, staged)
 
     def _side_by_side(self, resolution: Resolution, staged: DataFrame) -> LoadPlan:
         """A table's files are one batch, so a single pass gives its counts and schema, and no file is shuffled."""
@@ -101,7 +98,7 @@ class Planner:
         """Refusing a batch frees its id and its files for later runs, so outcomes and refusals are settled by turns."""
         runs = resolution.runs.withColumn("clashes", F.lit(None).cast("array<string>"))
         while True:
-            outcomes, offered = settle_outcomes(Resolution(runs, resolution.members), queue, self.scratch)
+            outcomes, offered = settle_outcomes(Resolution(runs, resolution.members), staged, queue, self.scratch)
             outcomes = self._with_append_numbers(outcomes)
             batches = outcomes.where(IS_OFFERED).select("place", "outcome", "batch_id", "manifest_key", "append_no")
             files = staged.join(self.scratch.keep_for_join(offered.join(batches, "place")), READING)
@@ -132,7 +129,7 @@ class Planner:
             F.min("place").alias("place"), F.sum("n_records")
         )
         refused, added_by = set(), {}
-        for table, append_no, shape, place, n_records in shapes.orderBy("place").toLocalIterator():
+        for table, append_no, shape, place, n_records in shapes.coalesce(1).sortWithinPartitions("place").collect():
             before = growth.schemas[table]
             if growth.offer(table, shape, n_records, append_no):
                 refused.add((table, shape))

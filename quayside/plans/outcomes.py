@@ -41,20 +41,21 @@ def judge_alone(runs: DataFrame, members: DataFrame) -> DataFrame:
     return _judge(sized.withColumn("loading_place", F.col("place")))
 
 
-def settle_outcomes(resolution: Resolution, queue: Queue, scratch: Scratch) -> Resolution:
+def settle_outcomes(resolution: Resolution, staged: DataFrame, queue: Queue, scratch: Scratch) -> Resolution:
     """The runs with their outcomes and counts, and the ``place`` and files of each run that offers a batch.
 
-    The members carry ``has_sound`` and ``n_records``. Runs affect later ones in two ways. The first
+    ``staged`` has the members' records. Runs affect later ones in two ways. The first
     run that loads a batch id uses it up, which is one aggregation. And a run that loads takes its
     files away from later prefix runs on the same table, which may then load nothing and so leave
     their other files to still later runs. That is repeated, for the tables in which a file still
     changes hands. A run depends only on earlier ones, so this always ends, and at the sequential result.
     """
     runs, members = resolution
+    counted = join_per_key(members, staged.groupBy(*READING).agg(*record_totals()), READING)
     if queue.files_are_contested:
         runs = scratch.keep(runs)
-        return _share_out_files(runs, scratch.keep(_with_first_to_see(members, runs, "first_place")), scratch)
-    totals = members.groupBy("file_set").agg(F.count("*").alias("n_files"), *record_totals())
+        return _share_out_files(runs, scratch.keep(_with_first_to_see(counted, runs, "first_place")), scratch)
+    totals = counted.groupBy("file_set").agg(F.count("*").alias("n_files"), *record_totals())
     outcomes = _judge(_with_loading_place(scratch.keep(join_per_key(runs, totals, ["file_set"], "left"))))
     offered = members.join(outcomes.where(IS_OFFERED).select("file_set", "place"), "file_set")
     return Resolution(outcomes, offered.select("place", *READING))
