@@ -48,8 +48,7 @@ def run_with_restarts(loader: Loader, requests: DataFrame) -> DataFrame:
     """Run the same requests three times: stopped during an append, stopped after one, and to the end.
 
     The stopped attempts append a single batch at a time, so the second one stops between two batches
-    of a table if it has several. The attempts share nothing but storage.
-    Returns the outcomes of the last one.
+    of a table if it has several. The attempts share nothing but storage. Returns the last one's outcomes.
     """
     for during in (True, False):
         with suppress(Stopped):
