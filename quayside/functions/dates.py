@@ -1,13 +1,27 @@
-"""UTC days and weeks, whatever the time zone of the session."""
+"""Instants, UTC days and weeks, whatever the time zone of the session."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
+_DAY_FIRST = r"\A(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)\z"
+_ISO_INSTANT = r"\A(19|2\d)\d\d-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))\z"
+
+
+def parse_instant(text: Column | str, local_offset: str) -> Column:
+    """The instant that the whole of ``text`` states, on a real date from 1900 to 2999; otherwise null.
+
+    It may be ``2025-03-31T09:30:00`` with ``Z`` or an offset such as ``+02:00``, or else
+    ``31/03/2025 09:30``, which is taken at ``local_offset``.
+    """
+    iso = F.regexp_replace(text, _DAY_FIRST, f"$3-$2-$1T$4:00{local_offset}")
+    return F.regexp_extract(iso, _ISO_INSTANT, 0).try_cast(TimestampType())
+
 
 def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(instant) / MICROS_PER_DAY).cast("int"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import chain, count
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -12,12 +14,14 @@ from pyspark.sql.types import (
     DoubleType,
     LongType,
     NullType,
+    NumericType,
     StringType,
     StructField,
     StructType,
 )
 
 from quayside.errors import IncompatibleSchema
+from quayside.functions.columns import quoted
 from quayside.schemas import HUGE_INTEGER, LOADER_COLUMNS, column_for, json_name, stacked
 
 # Parquet cannot store a struct without fields, so objects that were always empty get a placeholder.
@@ -43,7 +47,7 @@ def evolve(stored: StructType, batch: StructType, *, strict: bool = False) -> St
     columns = _grow(payload(stored), payload(batch), _RESERVED).fields
     for field in payload(batch):
         if not any(json_name(column) == field.name and _holds(column.dataType, field.dataType) for column in columns):
-            columns.append(column_for(field.name, _free_name(f"{field.name}_text", columns, _RESERVED), StringType()))
+            columns.append(column_for(field.name, free_name(f"{field.name}_text", columns, _RESERVED), StringType()))
     return StructType([*columns, *LOADER_COLUMNS])
 
 
@@ -62,6 +66,17 @@ def clashing_fields(stored: StructType, batch: StructType) -> list[str]:
     )
 
 
+def stored_number(schema: StructType, path: Sequence[str]) -> Column:
+    """As a double, the numeric column that the JSON field at ``path`` fills; null if the table has none."""
+    names, data_type = [], schema
+    for field in path:
+        columns = data_type if isinstance(data_type, StructType) else []
+        if (column := next((column for column in columns if json_name(column) == field), None)) is None:
+            return F.lit(None).cast("double")
+        names, data_type = [*names, quoted(column.name)], column.dataType
+    return (F.col(".".join(names)) if isinstance(data_type, NumericType) else F.lit(None)).cast("double")
+
+
 def _kind(data_type: DataType) -> type[DataType]:
     return LongType if isinstance(data_type, DecimalType) else type(data_type)
 
@@ -83,12 +98,13 @@ def _grow(stored: DataType, values: DataType, reserved: Iterable[str] = ()) -> D
                 grown = _grow(column.dataType, fields.pop(json_name(column), NullType()))
                 columns.append(StructField(column.name, grown, True, column.metadata))
             for name, data_type in fields.items():
-                columns.append(column_for(name, _free_name(name, columns, reserved), _storable(data_type)))
+                columns.append(column_for(name, free_name(name, columns, reserved), _storable(data_type)))
             return StructType(columns)
     return stored
 
 
-def _free_name(wanted: str, columns: Iterable[StructField], reserved: Iterable[str]) -> str:
+def free_name(wanted: str, columns: Iterable[StructField], reserved: Iterable[str]) -> str:
+    """``wanted``, with a number if a column or a reserved name equals it in any case."""
     taken = {name.lower() for name in chain(reserved, (column.name for column in columns))}
     candidates = chain([wanted], (f"{wanted}_{number}" for number in count(2)))
     return next(name for name in candidates if name and name.lower() not in taken)

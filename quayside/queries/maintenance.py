@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans import refining, repairs
 from quayside.plans.compaction import compact_tables
+from quayside.plans.flattening import array_values, flatten_files
+from quayside.plans.silver import promote_rows
 from quayside.queries.workspace import Workspace
 from quayside.reports.loads import batch_layout
 from quayside.schemas import BRONZE
@@ -69,3 +71,18 @@ def upsert_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.read().select(
         "target_table", "record_id", "revision", "status", "title", "amount", "_ingested_at", "_source_file"
     )
+
+
+def build_silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the sound bronze rows real timestamps and uniform codes, and set aside those without an id or a time."""
+    work = Workspace(spark, data_dir, empty=True)
+    written = promote_rows(work.snapshot.bronze_rows, work.folder("silver"), work.folder("rejects"))
+    return written.select(
+        *_ROW, "changed_at", "unit_code", "status", "amount", "place.district", "place.ward", "reject_reason"
+    )
+
+
+def flatten_nested_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each feed as a flat parent table and a child table per array, and list the values in the children."""
+    work = Workspace(spark, data_dir, empty=True)
+    return array_values(spark, flatten_files(work.snapshot.files(), work.folder("flat")))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -62,6 +64,13 @@ def under_settings(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
         spark.catalog.dropGlobalTempView(view)
 
 
+def side_by_side[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T], at_once: int) -> list[R]:
+    """Run a job per item, several at once. One that fails stops no other, and raises when all have ended."""
+    with ThreadPoolExecutor(at_once) as pool:
+        jobs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [job.result() for job in jobs]
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows as a local relation, which needs no Python worker and has an exact size."""
     if isinstance(schema, str):

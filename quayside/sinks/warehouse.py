@@ -6,10 +6,8 @@ import re
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +15,7 @@ from pyspark.sql.types import StructType
 from quayside.errors import LoadError
 from quayside.functions.keys import TABLE_NAME
 from quayside.schemas import LINEAGE
+from quayside.session import side_by_side
 
 
 def name_parts(name: str) -> list[str]:
@@ -109,6 +108,4 @@ class Warehouse(ABC):
 
     def for_each_table[T](self, names: Iterable[str], job: Callable[[str], T]) -> list[T]:
         """Run a job per table, several at once, so that small tables do not leave the cluster idle."""
-        with ThreadPoolExecutor(self.tables_at_once) as pool:
-            jobs = [pool.submit(inheritable_thread_target(self.spark)(job), name) for name in names]
-        return [job.result() for job in jobs]
+        return side_by_side(self.spark, job, names, self.tables_at_once)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from datetime import UTC, datetime, time, timedelta
 from operator import itemgetter
@@ -459,3 +460,31 @@ def compact_landing_files(world):
         rows = [as_row(record) for file in files for record in file.records]
         amounts = [row["amount"] for row in rows if row["amount"] is not None]
         yield *day, len(files), len(rows) - _n_corrupt(rows), _n_corrupt(rows), sum(amounts) if amounts else None
+
+
+def _array_leaves(path: str, array_path: str | None, values: list[tuple]):
+    """``values`` are all those of one feed and path, each with its record and its positions."""
+    values = [found for found in values if found[2] is not None]
+    kind = merged_kind(value for *_, value in values)
+    if kind == "object":
+        fields = [(name, (*where, field)) for *where, value in values for name, field in value.items()]
+        for name, named in group(fields, itemgetter(0)).items():
+            yield from _array_leaves(f"{path}.{name}", array_path, [found for _, found in named])
+    elif kind == "array":
+        elements = [(record, (*at, index), item) for record, at, value in values for index, item in enumerate(value)]
+        yield from _array_leaves(f"{path}[]", path, elements)
+    elif array_path is not None:
+        for record, positions, value in values:
+            text = value if isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+            shown = (None, float(value)) if kind in ("integer", "fraction") else (text, None)
+            yield *record, array_path[1:], positions, path[1:], *shown
+
+
+def flatten_nested_arrays(world):
+    for feed in world.feeds:
+        records = [
+            ((feed.table, file.uri, record_no), (), {name: record[name] for name in record.keys() - RESERVED})
+            for file in world.files([feed])
+            for record_no, record in enumerate(sound(file.records))
+        ]
+        yield from _array_leaves("", None, records)
