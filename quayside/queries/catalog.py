@@ -4,25 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
-from quayside.operators.evolution import evolve
-from quayside.operators.feeds import table_names
+from quayside.functions.json_text import convert_marked, mark_values
+from quayside.operators.evolution import evolve, stored_number
+from quayside.operators.feeds import files_with_feeds, table_names
 from quayside.operators.inference import infer_schemas
 from quayside.operators.records import split_files
 from quayside.operators.requests import prefix_requests
 from quayside.plans.loader import Loader
 from quayside.reports.loads import stored_batches
-from quayside.schemas import LOADER_COLUMNS
+from quayside.schemas import CORE_FIELDS, LOADER_COLUMNS, column_for
 from quayside.scratch import Scratch, materialize
 from quayside.session import small_frame
 from quayside.sinks.catalog import CatalogWarehouse
+from quayside.sources.file_store import FileStore
 from quayside.sources.snapshot import Snapshot
 
+_FIRST_RUN = datetime(2025, 4, 7, tzinfo=UTC)
+# A field of mixed kinds becomes text, in which 1.5 and "1.5" look alike. So each place is also kept as it was sent.
+_CORE_AND_PLACE_TEXT = StructType([*CORE_FIELDS, column_for("place", "place_text", StringType())])
+_COORDINATES = StructType().add("geo", StructType().add("lat", DoubleType()).add("lon", DoubleType()))
+_LOCATED_ROW = (
+    "target_table string, _batch_id string, _source_file string, record_id bigint, title string,"
+    " ward bigint, lat double, lon double, _corrupt_record string"
+)
+
 
 def create_table_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create an empty catalog table for each feed with sound records, and list the columns it was given."""
@@ -53,16 +66,55 @@ def append_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
 
+def ingest_files_to_catalog(spark: SparkSession, data_dir: str, first_run: datetime = _FIRST_RUN) -> DataFrame:
+    """Load real files into catalog tables in two runs, of which the second finds the tables in storage alone."""
+    snapshot, landing = Snapshot(spark, data_dir), Scratch(spark).qualified_uri()
+    files = files_with_feeds(snapshot.objects, snapshot.feeds).where("size(feeds) > 0")
+    is_early = F.col("last_modified") < F.lit(first_run)
+    with _trial_namespace(spark) as (warehouse, namespace):
+        requests = snapshot.feeds.select(
+            _table_in(namespace).alias("target_table"), F.col("target_table").alias("feed"), "prefix", "multiline"
+        )
+        for arrivals in (files.where(is_early), files.where(~is_early)):
+            # Like a new process, each run starts with a catalog that knows neither the namespace nor the tables.
+            _forget(spark, namespace)
+            store = FileStore(landing, known_as=snapshot.root)
+            store.put_objects(arrivals)
+            Loader(store, CatalogWarehouse(spark, root=warehouse.root.uri), _CORE_AND_PLACE_TEXT).run(requests)
+
+        feeds = dict(requests.select("target_table", "feed").collect())
+        tables = [_located_rows(spark.table(name), feed) for name, feed in feeds.items() if warehouse.schema(name)]
+        return reduce(DataFrame.union, tables, small_frame(spark, [], _LOCATED_ROW))
+
+
+def _located_rows(table: DataFrame, feed: str) -> DataFrame:
+    """A table's rows with their coordinates. Only a number that its own column cannot hold is read from text."""
+    as_sent = F.expr(convert_marked(mark_values("place_text"), _COORDINATES)).cast(_COORDINATES)
+
+    def coordinate(name: str) -> Column:
+        from_text = F.when(F.expr("place IS NOT NULL AND contains(place_text, 'geo')"), as_sent["geo"][name])
+        return F.coalesce(stored_number(table.schema, ["place", "geo", name]), from_text)
+
+    located = ["place.ward", coordinate("lat"), coordinate("lon")]
+    return table.select(F.lit(feed), "_batch_id", "_source_file", "record_id", "title", *located, "_corrupt_record")
+
+
 def _table_in(namespace: str) -> Column:
-    return F.concat(F.lit(f"{namespace}."), F.replace("target_table", F.lit("."), F.lit("__")))
+    """A catalog ignores case, so a checksum keeps apart the feeds whose names differ in nothing else."""
+    name = F.replace("target_table", F.lit("."), F.lit("__"))
+    return F.format_string(f"{namespace}.%s_%x", name, F.crc32("target_table"))
+
+
+def _forget(spark: SparkSession, namespace: str) -> None:
+    """Take a namespace out of the catalog. Its tables are external, so their files stay."""
+    spark.sql(f"DROP NAMESPACE IF EXISTS {namespace} CASCADE")
 
 
 @contextmanager
 def _trial_namespace(spark: SparkSession) -> Iterator[tuple[CatalogWarehouse, str]]:
-    """A new namespace in a scratch folder. It is dropped afterwards, so the catalog stays as it was."""
-    namespace, folder = f"spark_catalog.quayside_{uuid4().hex}", Scratch(spark).uri
-    spark.sql(f"CREATE NAMESPACE {namespace} LOCATION {{folder}}", folder=folder)
+    """A warehouse in a scratch folder and a new namespace's name. Afterwards the catalog is as it was."""
+    namespace = f"spark_catalog.quayside_{uuid4().hex}"
     try:
-        yield CatalogWarehouse(spark, root=folder), namespace
+        yield CatalogWarehouse(spark, root=Scratch(spark).uri), namespace
     finally:
-        spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
+        _forget(spark, namespace)

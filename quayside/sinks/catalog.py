@@ -6,6 +6,7 @@ import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from threading import Lock
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from quayside.schemas import stacked
 from quayside.scratch import Scratch
 from quayside.session import settings, small_frame
 from quayside.sinks.warehouse import Warehouse, counted, name_parts
-from quayside.storage import Location
+from quayside.storage import Location, OwnFolder
 
 # Formats that are only files in a folder, with no record of their own of a table's columns.
 _PLAIN_FORMATS = ("parquet", "orc")
@@ -28,8 +29,9 @@ _SCHEMAS = ".schemas"
 class CatalogWarehouse(Warehouse):
     """Tables of the format ``provider`` in the catalog that their name starts with.
 
-    Guarantees are the format's own. A transactional one, such as Iceberg, makes each write atomic.
-    Plain Parquet in ``spark_catalog`` survives failed tasks and jobs but not a crash during the job's commit.
+    A transactional format, such as Iceberg, makes each write atomic by itself. In a plain format, an
+    append is written and counted out of sight and then renamed into its table as one folder. That is
+    atomic wherever renaming is, as on HDFS but not on S3.
 
     A table of a plain format is external, in ``<root>/<namespace>.db/<table>``, with its columns saved
     beside it. So a session whose catalog has forgotten the table, as the default one does, declares
@@ -75,6 +77,9 @@ class CatalogWarehouse(Warehouse):
 
     def append(self, rows: DataFrame, tables: Mapping[str, StructType], n_rows: int | None = None) -> None:
         for name, schema in tables.items():
+            if self.provider in _PLAIN_FORMATS and (self.schema(name) is None or self._is_own_folder(name)):
+                self._append_folder(rows, name, schema, n_rows)
+                continue
             with counted(rows, n_rows) as observed:
                 self._fit(observed, name, schema).write.insertInto(name)
 
@@ -86,14 +91,31 @@ class CatalogWarehouse(Warehouse):
                 fitted = self._fit(rows, name, schema)
                 (fitted.sortWithinPartitions(*sort_by) if sort_by else fitted).write.insertInto(name, overwrite=True)
 
+    def _append_folder(self, rows: DataFrame, name: str, schema: StructType, n_rows: int | None) -> None:
+        """The table is created or widened only once its new rows are complete."""
+        append = f"append-{uuid4().hex}"
+        with OwnFolder(self._folder(name, f".{append}")) as draft:
+            with counted(rows, n_rows) as observed:
+                observed.where(F.col("target_table") == name).to(schema).write.save((draft / append).uri, self.provider)
+            self._provide_columns(name, schema)
+            (draft / append).move_to(self._folder(name) / append)
+        self.spark.catalog.refreshTable(name)
+
     def _fit(self, rows: DataFrame, name: str, schema: StructType) -> DataFrame:
         """Give the table every column of ``schema``, and return its rows in the table's column order."""
+        self._provide_columns(name, schema)
+        return rows.where(F.col("target_table") == name).to(self.schema(name))
+
+    def _provide_columns(self, name: str, schema: StructType) -> None:
         if not self.create_if_absent(name, schema) and (added := list(added_columns(self.schema(name), schema))):
             self._widen(name, schema, added)
-        return rows.where(F.col("target_table") == name).to(self.schema(name))
+
+    def _is_own_folder(self, name: str) -> bool:
+        """Whether an existing table is one that this class declared over a folder under its root."""
+        return self._saved_schema(name) is not None and self.spark.catalog.getTable(name).tableType == "EXTERNAL"
 
     def _widen(self, name: str, schema: StructType, added: Sequence[str]) -> None:
-        is_external = self._saved_schema(name) is not None and self.spark.catalog.getTable(name).tableType == "EXTERNAL"
+        is_external = self._is_own_folder(name)
         if is_external:
             self._save_schema(name, schema)
         try:
@@ -109,10 +131,14 @@ class CatalogWarehouse(Warehouse):
 
     def _declare(self, name: str, schema: StructType) -> None:
         catalog, namespace, _ = name_parts(name)
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{catalog}`.`{namespace}`")
+        create_namespace = f"CREATE NAMESPACE IF NOT EXISTS `{catalog}`.`{namespace}`"
         clauses = [f"USING {self.provider}"]
         if self.provider in _PLAIN_FORMATS:
-            clauses.append(f"LOCATION {json.dumps(self._folder(name).uri)}")
+            # Dropping a namespace removes its folder, so that must not be the one with the tables.
+            create_namespace += f" LOCATION {json.dumps((self.root / f'{namespace.lower()}.managed').qualified_uri())}"
+            clauses.append("OPTIONS (recursiveFileLookup true)")
+            clauses.append(f"LOCATION {json.dumps(self._folder(name).qualified_uri())}")
+        self._run(create_namespace)
         if properties := ", ".join(f"{quoted(key)} = {json.dumps(value)}" for key, value in self.properties.items()):
             clauses.append(f"TBLPROPERTIES ({properties})")
         self._run(f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) {' '.join(clauses)}")

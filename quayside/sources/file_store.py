@@ -51,12 +51,20 @@ class FileStore(LandingStore):
     sees empty and hidden files, takes no character of a key for a pattern, and needs no list of the
     many small files in one place. Both use the active session's ``fs.s3a`` settings. With a
     ``filesystem`` of your own, every file is read whole through that.
+
+    For a copy of a landing zone, pass the original's root as ``known_as``. Lineage then has the
+    original URIs, so a file counts as loaded whichever of the two it was read from.
     """
 
     def __init__(
-        self, root: str, filesystem: fs.FileSystem | None = None, split_above_bytes: int = SPLIT_ABOVE_BYTES
+        self,
+        root: str,
+        filesystem: fs.FileSystem | None = None,
+        split_above_bytes: int = SPLIT_ABOVE_BYTES,
+        known_as: str | None = None,
     ) -> None:
         self.root = root if filesystem or urlsplit(root).scheme else os.path.abspath(root)
+        self.known_as = known_as
         self._split_above_bytes = None if filesystem else split_above_bytes
         filesystem, base = (filesystem, root.rpartition("://")[2]) if filesystem else _open_root(self.root)
         self._bucket = _Bucket(filesystem, f"{base.rstrip('/')}/")
@@ -88,7 +96,19 @@ class FileStore(LandingStore):
 
     def put_manifests(self, manifests: DataFrame) -> int:
         """Write each ``body`` under its ``manifest_key``, unless that key exists, and count the new files."""
-        return _for_each(manifests.select("manifest_key", "body"), self._bucket.put, "was_written boolean").count()
+        return self.put_objects(manifests.selectExpr("manifest_key AS object_key", "body"))
+
+    def put_objects(self, objects: DataFrame) -> int:
+        """Likewise under ``object_key``. Each task writes the bodies that it holds, so none is shuffled."""
+        put = self._bucket.put
+
+        def put_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with ThreadPoolExecutor(CALLS_AT_ONCE) as pool:
+                n_written = sum(sum(pool.map(put, batch.to_pylist())) for batch in batches)
+            yield pa.record_batch({"n_written": [n_written]})
+
+        written = objects.select("object_key", "body").mapInArrow(put_all, "n_written bigint")
+        return written.agg(F.sum("n_written")).first()[0] or 0
 
     def inspect(self, declared: DataFrame, scratch: Scratch | None = None) -> DataFrame:
         """Look up sizes first, so that an object of the wrong size is never downloaded."""
@@ -149,18 +169,21 @@ def _open_root(root: str) -> tuple[fs.FileSystem, str]:
 
 @dataclass(frozen=True)
 class _Bucket:
-    """The calls that a task makes for one row. Each yields the columns to add to that row."""
+    """The calls that a task makes for one row. Those that read yield the columns to add to that row."""
 
     filesystem: fs.FileSystem
     base: str
 
-    def _find(self, key: str) -> fs.FileInfo:
-        """Keys come from senders. One that leads out of the root, or that no file can have, is not found."""
-        not_found = fs.FileInfo(key, fs.FileType.NotFound)
+    def _can_hold(self, key: str) -> bool:
         names = key.removesuffix("/").split("/") if key else []
         # In a local folder, an empty name or a dot would be a second key for some other key's file.
         impossible = {"..", "", "."} if isinstance(self.filesystem, fs.LocalFileSystem) else {".."}
-        if impossible.intersection(names) or "\0" in key:
+        return impossible.isdisjoint(names) and "\0" not in key
+
+    def _find(self, key: str) -> fs.FileInfo:
+        """Keys come from senders. One that leads out of the root, or that no file can have, is not found."""
+        not_found = fs.FileInfo(key, fs.FileType.NotFound)
+        if not self._can_hold(key):
             return not_found
         try:
             return self.filesystem.get_file_info(self.base + key)
@@ -187,16 +210,20 @@ class _Bucket:
             with self.filesystem.open_input_file(found.path) as file:
                 yield {"last_modified": found.mtime, "body": file.read()}
 
-    def put(self, row: dict) -> Iterator[dict]:
-        path = self.base + row["manifest_key"]
-        if self.filesystem.get_file_info(path).type == fs.FileType.NotFound:
-            # A task that dies midway must not leave half a manifest under the real name.
-            draft = f"{path}.{uuid4().hex}.draft"
-            self.filesystem.create_dir(path.rpartition("/")[0])
-            with self.filesystem.open_output_stream(draft) as file:
-                file.write(row["body"])
-            self.filesystem.move(draft, path)
-            yield {"was_written": True}
+    def put(self, row: dict) -> bool:
+        if not self._can_hold(row["object_key"]):
+            raise ValueError(f"no file under {self.base} can have the key {row['object_key']!r}")
+        path = self.base + row["object_key"]
+        if self.filesystem.get_file_info(path).is_file:
+            return False
+        # A task that dies midway must not leave half a file under the real name.
+        folder = path.rpartition("/")[0]
+        draft = f"{folder}/.{uuid4().hex}.draft"
+        self.filesystem.create_dir(folder)
+        with self.filesystem.open_output_stream(draft) as file:
+            file.write(row["body"])
+        self.filesystem.move(draft, path)
+        return True
 
     def digest(self, row: dict) -> Iterator[dict]:
         with self._open(row, buffer_size=_HASH_BUFFER_BYTES) as file:

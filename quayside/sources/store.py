@@ -17,9 +17,10 @@ class LandingStore(ABC):
     """
 
     root: str
+    known_as: str | None = None
 
     def uri(self, key: Column | str = "object_key") -> Column:
-        return object_uri(self.root, key)
+        return object_uri(self.known_as or self.root, key)
 
     def feed_files(self, feeds: DataFrame) -> DataFrame:
         """One row per feed and file of it, without its body, as the reports and repairs take them."""
