@@ -46,13 +46,8 @@ _WITH_FRACTIONS = "replace({}, '.0', '.01')"
 _HAS_ODD_ESCAPE = r"(contains(record, r'\u00') AND record RLIKE r'\\u00(2[eE]|30)')"
 _HAS_HUGE_INTEGER = f"record RLIKE '[0-9]{{{MAX_DIGITS}}}'"
 _SHAPE = """replace(schema_of_variant_agg(coalesce(variant, parse_json('{"_corrupt_record": ""}'))), '.01', '.0')"""
-_CERTAIN, _MAYBE_HUGE, _INCOMPLETE = range(3)
-_DOUBT = f"""
-    CASE
-        WHEN count(unparsed) > 0 THEN {_INCOMPLETE}
-        WHEN {_SHAPE} LIKE ANY ('%DOUBLE%', '%DECIMAL({MAX_DIGITS},0)%') THEN {_MAYBE_HUGE}
-        ELSE {_CERTAIN}
-    END"""
+_IS_DOUBTFUL = f"""count(unparsed) > 0
+    OR bool_or(may_be_huge) AND {_SHAPE} LIKE ANY ('%DOUBLE%', '%DECIMAL({MAX_DIGITS},0)%')"""
 _SHAPE_TOKEN = re.compile(r"(?:`[^`]*`)+:|\w+[:<]|\w+(?:\(\d+,0\))?|>")
 _SCALARS = {
     "VOID": NullType(),
@@ -80,9 +75,9 @@ def infer_schemas(split: DataFrame, batch: Sequence[str]) -> dict[tuple, StructT
 def collect_profiles(split: DataFrame, batch: Sequence[str]) -> list[Row]:
     """``shape``, ``n_records`` and ``has_sound`` for each of a few groups that has a record, mostly from one pass."""
 
-    def collect(profiles: DataFrame) -> tuple[list[Row], int]:
+    def collect(profiles: DataFrame) -> tuple[list[Row], bool]:
         rows = profiles.collect()
-        return rows, max((row.doubt for row in rows), default=_CERTAIN)
+        return rows, any(row.is_doubtful for row in rows)
 
     return _profile(split, batch, collect)
 
@@ -90,14 +85,14 @@ def collect_profiles(split: DataFrame, batch: Sequence[str]) -> list[Row]:
 def keep_profiles(split: DataFrame, batch: Sequence[str], scratch: Scratch) -> DataFrame:
     """Like :func:`collect_profiles`, for any number of groups."""
 
-    def keep(profiles: DataFrame) -> tuple[DataFrame, int]:
-        kept, found = scratch.keep_and_measure(profiles, doubt=F.max("doubt"))
-        return kept, found["doubt"] or _CERTAIN
+    def keep(profiles: DataFrame) -> tuple[DataFrame, bool]:
+        kept, found = scratch.keep_and_measure(profiles, n_doubtful=F.count_if("is_doubtful"))
+        return kept, found["n_doubtful"] > 0
 
     return _profile(split, batch, keep)
 
 
-def _profile[T](split: DataFrame, batch: Sequence[str], evaluate: Callable[[DataFrame], tuple[T, int]]) -> T:
+def _profile[T](split: DataFrame, batch: Sequence[str], evaluate: Callable[[DataFrame], tuple[T, bool]]) -> T:
     """Merge the records' schemas in the JVM, first within each task.
 
     A ``VARIANT`` cannot hold a very large record, and takes a huge integer for a double. If there
@@ -108,18 +103,19 @@ def _profile[T](split: DataFrame, batch: Sequence[str], evaluate: Callable[[Data
     def parse(unless: str) -> DataFrame:
         variant = f"try_parse_json({_WITH_FRACTIONS.format('record')})"
         parsed = records.selectExpr("*", f"if({opening('record')} != '{{' OR {unless}, NULL, {variant}) AS variant")
-        return parsed.selectExpr(*batch, "variant", f"if(variant IS NULL AND {IS_SOUND}, record, NULL) AS unparsed")
+        unparsed = f"if(variant IS NULL AND {IS_SOUND}, record, NULL) AS unparsed"
+        return parsed.selectExpr(*batch, "variant", unparsed, f"{_HAS_HUGE_INTEGER} AS may_be_huge")
 
     def aggregate(parsed: DataFrame) -> DataFrame:
         return parsed.groupBy(*batch).agg(
             F.expr(f"regexp_replace({_SHAPE}, r'{_UP_TO_FRACTION}', '$1DOUBLE') AS shape"),
             F.count("*").alias("n_records"),
             F.expr("bool_or(variant IS NOT NULL) AS has_sound"),
-            F.expr(f"{_DOUBT} AS doubt"),
+            F.expr(f"{_IS_DOUBTFUL} AS is_doubtful"),
         )
 
-    result, doubt = evaluate(aggregate(parse(unless=_HAS_ODD_ESCAPE)))
-    if doubt == _CERTAIN or (doubt == _MAYBE_HUGE and records.where(_HAS_HUGE_INTEGER).count() == 0):
+    result, is_doubtful = evaluate(aggregate(parse(unless=_HAS_ODD_ESCAPE)))
+    if not is_doubtful:
         return result
     parsed = with_costly_column(parse(unless=f"{_HAS_ODD_ESCAPE} OR {_HAS_HUGE_INTEGER}"), "to_outline", "unparsed")
     outlined = parsed.withColumn("outline", F.arrow_udf(_outlines, "string")("to_outline"))

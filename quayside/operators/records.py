@@ -10,11 +10,11 @@ Files come with ``object_key``, ``body`` and ``multiline``. Records are text unt
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from quayside.functions.columns import with_costly_column
 from quayside.functions.json_text import (
@@ -44,7 +44,7 @@ _PIECES = f"""
     END"""
 _RECORDS_OF_PIECE = f"""
     CASE
-        WHEN {opening("piece")} NOT IN ('', '[') THEN array(piece)
+        WHEN startswith(piece, '{{') OR {opening("piece")} NOT IN ('', '[') THEN array(piece)
         WHEN {opening("piece")} = '' THEN array()
         WHEN {count_objects("piece")} IS NULL THEN array(piece)
         WHEN NOT {has_long_number("piece")} THEN {from_json("piece", "array<string>")}
@@ -140,7 +140,17 @@ def with_typed_structs(records: DataFrame, structs: Mapping[str, StructType]) ->
 
 def _may_be_rounded(parsed: Column, columns: StructType) -> Column:
     """Whether the parser may have made text out of a number by way of a double. The cheapest tests come first."""
-    with_strings = [column.name for column in columns if "string" in column.dataType.simpleString()]
-    texts = F.concat_ws(" ", *(parsed[name].cast("string") for name in with_strings))
+    texts = F.concat_ws(" ", *_texts(parsed, columns))
     has_double = (texts.contains(".") & texts.rlike(r"[0-9]\.[0-9]")) | texts.contains("Infinity")
     return has_double & F.expr(has_long_number("record"))
+
+
+def _texts(value: Column, data_type: DataType) -> Iterator[Column]:
+    """Texts that together hold all strings of a value. Only arrays have to be copied for that."""
+    if isinstance(data_type, StructType):
+        for column in data_type:
+            yield from _texts(value[column.name], column.dataType)
+    elif data_type == ArrayType(StringType()):
+        yield F.concat_ws(" ", value)
+    elif "string" in data_type.simpleString():
+        yield value.cast("string")
