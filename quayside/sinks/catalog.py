@@ -115,19 +115,20 @@ class CatalogWarehouse(Warehouse):
         return self._saved_schema(name) is not None and self.spark.catalog.getTable(name).tableType == "EXTERNAL"
 
     def _widen(self, name: str, schema: StructType, added: Sequence[str]) -> None:
-        is_external = self._is_own_folder(name)
-        if is_external:
+        if self._is_own_folder(name):
+            stored = self.schema(name)
             self._save_schema(name, schema)
+            if len(added) > len(set(schema.names) - set(stored.names)):
+                # A plain format cannot add nested fields in place. Dropping an external table leaves its files alone.
+                self._run(f"DROP TABLE {name}")
+                self._declare(name, schema)
+                return
         try:
             self._run(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
         except AnalysisException as error:
             if error.getCondition() != "UNSUPPORTED_FEATURE.TABLE_OPERATION":
                 raise
-            if not is_external:
-                raise IncompatibleSchema(added) from error
-            # A plain format cannot add nested fields in place. Dropping an external table leaves its files alone.
-            self._run(f"DROP TABLE {name}")
-            self._declare(name, schema)
+            raise IncompatibleSchema(added) from error
 
     def _declare(self, name: str, schema: StructType) -> None:
         catalog, namespace, _ = name_parts(name)
