@@ -12,15 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
+from quayside.functions.columns import quoted
 from quayside.functions.json_text import convert_marked, mark_values
-from quayside.operators.evolution import evolve, stored_number
+from quayside.operators.evolution import columns_along, evolve, stored_number, stored_text
 from quayside.operators.feeds import files_with_feeds, table_names
 from quayside.operators.inference import infer_schemas
 from quayside.operators.records import split_files
 from quayside.operators.requests import prefix_requests
 from quayside.plans.loader import Loader
 from quayside.reports.loads import stored_batches
-from quayside.schemas import CORE_FIELDS, LOADER_COLUMNS, column_for
+from quayside.schemas import CORE_FIELDS, LOADER_COLUMNS
 from quayside.scratch import Scratch, materialize
 from quayside.session import small_frame
 from quayside.sinks.catalog import CatalogWarehouse
@@ -28,8 +29,6 @@ from quayside.sources.file_store import FileStore
 from quayside.sources.snapshot import Snapshot
 
 _FIRST_RUN = datetime(2025, 4, 7, tzinfo=UTC)
-# A field of mixed kinds becomes text, in which 1.5 and "1.5" look alike. So each place is also kept as it was sent.
-_CORE_AND_PLACE_TEXT = StructType([*CORE_FIELDS, column_for("place", "place_text", StringType())])
 _COORDINATES = StructType().add("geo", StructType().add("lat", DoubleType()).add("lon", DoubleType()))
 _LOCATED_ROW = (
     "target_table string, _batch_id string, _source_file string, record_id bigint, title string,"
@@ -80,19 +79,33 @@ def ingest_files_to_catalog(spark: SparkSession, data_dir: str, first_run: datet
             _forget(spark, namespace)
             store = FileStore(landing, known_as=snapshot.root)
             store.put_objects(arrivals)
-            Loader(store, CatalogWarehouse(spark, root=warehouse.root.uri), _CORE_AND_PLACE_TEXT).run(requests)
+            found_again = CatalogWarehouse(spark, root=warehouse.root.uri)
+            Loader(store, found_again, CORE_FIELDS, evolution=_evolve_with_coordinates).run(requests)
 
         feeds = dict(requests.select("target_table", "feed").collect())
         tables = [_located_rows(spark.table(name), feed) for name, feed in feeds.items() if warehouse.schema(name)]
         return reduce(DataFrame.union, tables, small_frame(spark, [], _LOCATED_ROW))
 
 
+def _evolve_with_coordinates(stored: StructType, batch: StructType) -> StructType:
+    """A coordinate of mixed kinds becomes text, in which 1.5 and "1.5" look alike.
+
+    Such a table also keeps each place as it was sent. Others need not, which saves a second parse of every record.
+    """
+    grown = evolve(stored, batch)
+    columns = (column for name in ("lat", "lon") for column in columns_along(grown, ["place", "geo", name]))
+    if any(isinstance(column.dataType, StringType) for column in columns):
+        return evolve(grown, StructType().add("place", StringType()))
+    return grown
+
+
 def _located_rows(table: DataFrame, feed: str) -> DataFrame:
     """A table's rows with their coordinates. Only a number that its own column cannot hold is read from text."""
-    as_sent = F.expr(convert_marked(mark_values("place_text"), _COORDINATES)).cast(_COORDINATES)
+    text = quoted(column) if (column := stored_text(table.schema, "place")) else "string(NULL)"
+    as_sent = F.expr(convert_marked(mark_values(text), _COORDINATES)).cast(_COORDINATES)
 
     def coordinate(name: str) -> Column:
-        from_text = F.when(F.expr("place IS NOT NULL AND contains(place_text, 'geo')"), as_sent["geo"][name])
+        from_text = F.when(F.expr(f"place IS NOT NULL AND contains({text}, 'geo')"), as_sent["geo"][name])
         return F.coalesce(stored_number(table.schema, ["place", "geo", name]), from_text)
 
     located = ["place.ward", coordinate("lat"), coordinate("lon")]

@@ -10,7 +10,9 @@ import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from itertools import batched
+from functools import lru_cache
+from itertools import batched, islice
+from time import perf_counter
 from urllib.parse import urlsplit
 from uuid import uuid4
 
@@ -31,6 +33,10 @@ from quayside.storage import Location
 SPLIT_ABOVE_BYTES = 8 * 1024 * 1024
 # Most files are small, so a task would mostly wait for the store if it made one call at a time.
 CALLS_AT_ONCE = 8
+# A call that is answered faster than this gains less from a thread than it costs to hand it over.
+_QUICK_CALL_SECONDS = 0.0003
+_CALLS_BETWEEN_TIMINGS = 16 * CALLS_AT_ONCE
+_REMEMBERED_FOLDERS = 16 * 1024
 _OUTPUT_BATCH_BYTES = 16 * 1024 * 1024
 _HASH_BUFFER_BYTES = 4 * 1024 * 1024
 _ROW_BYTES = 1024
@@ -100,11 +106,11 @@ class FileStore(LandingStore):
 
     def put_objects(self, objects: DataFrame) -> int:
         """Likewise under ``object_key``. Each task writes the bodies that it holds, so none is shuffled."""
-        put = self._bucket.put
+        bucket = self._bucket
 
         def put_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with ThreadPoolExecutor(CALLS_AT_ONCE) as pool:
-                n_written = sum(sum(pool.map(put, batch.to_pylist())) for batch in batches)
+            make_folder = lru_cache(_REMEMBERED_FOLDERS)(bucket.filesystem.create_dir)
+            n_written = sum(_call_all(lambda row: bucket.put(row, make_folder), _rows_of(batches)))
             yield pa.record_batch({"n_written": [n_written]})
 
         written = objects.select("object_key", "body").mapInArrow(put_all, "n_written bigint")
@@ -210,7 +216,7 @@ class _Bucket:
             with self.filesystem.open_input_file(found.path) as file:
                 yield {"last_modified": found.mtime, "body": file.read()}
 
-    def put(self, row: dict) -> bool:
+    def put(self, row: dict, make_folder: Callable[[str], None]) -> bool:
         if not self._can_hold(row["object_key"]):
             raise ValueError(f"no file under {self.base} can have the key {row['object_key']!r}")
         path = self.base + row["object_key"]
@@ -219,22 +225,43 @@ class _Bucket:
         # A task that dies midway must not leave half a file under the real name.
         folder = path.rpartition("/")[0]
         draft = f"{folder}/.{uuid4().hex}.draft"
-        self.filesystem.create_dir(folder)
+        make_folder(folder)
         with self.filesystem.open_output_stream(draft) as file:
             file.write(row["body"])
         self.filesystem.move(draft, path)
         return True
 
     def digest(self, row: dict) -> Iterator[dict]:
-        with self._open(row, buffer_size=_HASH_BUFFER_BYTES) as file:
+        with io.BufferedReader(self._open(row), _HASH_BUFFER_BYTES) as file:
             yield {"actual_sha256": hashlib.file_digest(file, "sha256").hexdigest()}
 
     def body(self, row: dict) -> Iterator[dict]:
         with self._open(row) as file:
             yield {"body": file.read()}
 
-    def _open(self, row: dict, buffer_size: int = 64 * 1024) -> io.BufferedReader:
-        return io.BufferedReader(self.filesystem.open_input_file(self.base + row["object_key"]), buffer_size)
+    def _open(self, row: dict) -> pa.NativeFile:
+        return self.filesystem.open_input_file(self.base + row["object_key"])
+
+
+def _call_all[T, R](call: Callable[[T], R], items: Iterator[T]) -> Iterator[R]:
+    """The result of ``call`` for each item, in order. Calls overlap only while the store is slow to answer.
+
+    Only a call that runs alone is timed, because threads slow each other down. One slow call may be chance.
+    """
+    n_slow = 0
+    with ThreadPoolExecutor(CALLS_AT_ONCE) as pool:
+        for item in items:
+            began = perf_counter()
+            result = call(item)
+            n_slow = n_slow + 1 if perf_counter() - began > _QUICK_CALL_SECONDS else 0
+            yield result
+            if n_slow > 1:
+                for some_items in batched(islice(items, _CALLS_BETWEEN_TIMINGS), CALLS_AT_ONCE):
+                    yield from pool.map(call, some_items)
+
+
+def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
 
 
 def _for_each(rows: DataFrame, call: Callable[[dict], Iterator[dict]], added_columns: str) -> DataFrame:
@@ -243,10 +270,8 @@ def _for_each(rows: DataFrame, call: Callable[[dict], Iterator[dict]], added_col
     arrow_schema = to_arrow_schema(schema)
 
     def extended_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        with ThreadPoolExecutor(CALLS_AT_ONCE) as pool:
-            for some_rows in batched((row for batch in batches for row in batch.to_pylist()), CALLS_AT_ONCE):
-                for results in pool.map(lambda row: [row | added for added in call(row)], some_rows):
-                    yield from results
+        for results in _call_all(lambda row: [row | added for added in call(row)], _rows_of(batches)):
+            yield from results
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, pending_bytes = [], 0
@@ -260,4 +285,5 @@ def _for_each(rows: DataFrame, call: Callable[[dict], Iterator[dict]], added_col
 
     # A row of keys is tiny next to the work it stands for, so its size must not decide the task count.
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(n_tasks, *rows.columns).mapInArrow(extend, schema)
+    # In the order of their keys, a task's calls stay in one part of the store, which its caches then hold.
+    return rows.repartition(n_tasks, *rows.columns).sortWithinPartitions(*rows.columns).mapInArrow(extend, schema)

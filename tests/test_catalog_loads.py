@@ -65,6 +65,23 @@ def test_odd_files_and_changing_coordinates_load_in_two_runs(spark, tmp_path):
     assert_loads_like_two_runs(spark, built.write(tmp_path / "snapshot"))
 
 
+def test_places_are_copied_as_text_only_where_a_coordinate_needs_it(spark, tmp_path, monkeypatch):
+    built, copying, append = SnapshotBuilder(), set(), CatalogWarehouse.append
+    add_places(built, "plain", [{"ward": 1}], [{"geo": {"lat": 1.5, "lon": 2}}])
+    add_places(built, "void", [{"geo": {"lat": None}}], [{"geo": {"lat": 1.5}}])
+    add_places(built, "text", [{"geo": "none"}], [{"geo": {"lon": 2.5}}])
+    add_places(built, "taken", [{"ward": 1}], [{"geo": {"lat": "1.5"}}, {"geo": {"lat": 2.5}}])
+    built.land("geo/taken/own.json", json.dumps({"place": {}, "place_text": '{"geo": {"lat": 9}}'}), 0)
+
+    def noting_append(warehouse, rows, tables, n_rows):
+        copying.update(name.split("_")[-2] for name, schema in tables.items() if "place_text" in schema.names)
+        append(warehouse, rows, tables, n_rows)
+
+    monkeypatch.setattr(CatalogWarehouse, "append", noting_append)
+    assert_loads_like_two_runs(spark, built.write(tmp_path / "snapshot"))
+    assert copying == {"void", "text", "taken"}
+
+
 @pytest.mark.parametrize("key", ["../outside.json", "in//a.json"])
 def test_a_key_that_no_file_can_have_is_refused(spark, store, key):
     with pytest.raises(PythonException, match="can have the key"):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import count
+from threading import get_ident
 
 import pytest
 
@@ -10,6 +12,7 @@ from quayside import FileStore, Snapshot
 from quayside.operators.records import explode_records, read_records
 from quayside.session import settings, small_frame
 from quayside.sinks.batches import read_split
+from quayside.sources import file_store
 from quayside.sources.file_store import s3_options
 from tests.support.compare import assert_same_rows
 from tests.support.plans import plan_of
@@ -102,3 +105,12 @@ def test_the_sessions_storage_settings_reach_the_client(spark):
     with settings(spark, values):
         options = s3_options(spark, "zone")
     assert options == {"endpoint_override": "own.invalid", "access_key": "made-up", "scheme": "https"}
+
+
+@pytest.mark.parametrize(("seconds_per_call", "n_alone"), [(0.00001, 200), (0.02, 3)])
+def test_only_calls_to_a_slow_store_are_handed_to_threads(monkeypatch, seconds_per_call, n_alone):
+    clock = count(step=seconds_per_call)
+    monkeypatch.setattr(file_store, "perf_counter", lambda: next(clock))
+    items, threads = zip(*file_store._call_all(lambda item: (item, get_ident()), iter(range(200))))
+    assert items == tuple(range(200))
+    assert threads.count(get_ident()) == n_alone
