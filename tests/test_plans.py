@@ -76,3 +76,11 @@ def test_a_load_looks_up_only_its_own_batch_ids(spark, odd_dir):
         queue = Queue.of(single_request(spark, "lake.raw.done", prefix="in/done/"), scratch)
         runs = Resolver(snapshot.store, snapshot.bronze_rows, scratch).resolve(queue).runs
         assert "StringStartsWith(_batch_id,prefix:in/done/)" in plan_of(runs)
+
+
+def test_a_long_list_of_objects_to_verify_is_not_broadcast(spark, odd_dir):
+    declared = spark.range(100_000).selectExpr("concat('in/', id, '.json') AS object_key", "id AS size_bytes")
+    found = Snapshot(spark, odd_dir).store.inspect(declared)
+    broadcast = re.findall(r"\) BroadcastExchange\nInput.*", plan_of(found))
+    assert broadcast
+    assert not any("object_key" in columns for columns in broadcast)

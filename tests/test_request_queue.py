@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from quayside import Loader, Snapshot
 from quayside.operators import joins, prefixes
 from quayside.operators.requests import prefix_requests, queued_requests
+from quayside.plans import appends
 from quayside.plans.drills import run_with_restarts
 from quayside.plans.resolution import Queue, Resolver
 from quayside.reports.loads import stored_batches
@@ -171,3 +172,45 @@ def test_a_stop_between_two_batches_of_a_table_keeps_the_first(spark, landing, s
     outcomes = run_with_restarts(Loader(store, warehouse), requests).orderBy("turn")
     assert [row.outcome for row in outcomes.collect()] == ["ALREADY_LOADED", "LOADED", "LOADED"]
     assert sorted(row.id for row in warehouse.read(TABLES[0]).collect()) == [0, 1, 2]
+
+
+def queue_of_batches(spark, folder, records: list[str]) -> Snapshot:
+    """One table's queue, with a manifest and a file for each of the made-up records."""
+    built = SnapshotBuilder()
+    for number, record in enumerate(records):
+        built.land(f"in/{number}.json", record)
+        built.manifest(f"m/{number}.json", [built.entry(f"in/{number}.json")], batch_id=f"id-{number}")
+        built.request(number + 1, LINES, manifest_key=f"m/{number}.json")
+    return Snapshot(spark, built.write(folder))
+
+
+def test_a_restarted_queue_collects_no_row_per_batch(spark, tmp_path, warehouse, monkeypatch):
+    snapshot = queue_of_batches(spark, tmp_path / "snapshot", ['{"record_id": 1}'] * 40)
+    frame, lengths = type(snapshot.feeds), []
+    collect = frame.collect
+
+    def noting_collect(rows):
+        lengths.append(len(collected := collect(rows)))
+        return collected
+
+    monkeypatch.setattr(appends, "APPENDS_PER_PAGE", 5, raising=False)
+    monkeypatch.setattr(frame, "collect", noting_collect)
+    run_with_restarts(Loader(snapshot.store, warehouse), queued_requests(snapshot.load_requests))
+    assert max(lengths) <= 5
+    assert warehouse.read(LINES).count() == 40
+
+
+def test_appends_keep_their_order_and_schemas_across_pages(spark, tmp_path, warehouse, monkeypatch):
+    records = ['{"a": 1}', '{"a": 2}', '{"a": "x"}', '{"a": "y"}', '{"b": 3}', '{"a": 4}', '{"c": 5}', '{"a": "z"}']
+    snapshot, columns, append = queue_of_batches(spark, tmp_path / "snapshot", records), [], warehouse.append
+
+    def noting_append(rows, tables, n_rows):
+        columns.append("".join(tables[LINES].names[: -len(LOADER_COLUMNS)]))
+        append(rows, tables, n_rows)
+
+    monkeypatch.setattr(appends, "APPENDS_PER_PAGE", 2)
+    monkeypatch.setattr(warehouse, "append", noting_append)
+    loader = Loader(snapshot.store, warehouse, strict_types=True, batches_per_append=1)
+    loader.run(queued_requests(snapshot.load_requests))
+    assert columns == ["a", "a", "ab", "ab", "abc"]
+    assert_same_rows(warehouse.read(LINES).select("_batch_id").collect(), [(f"id-{n}",) for n in (0, 1, 4, 5, 6)])
